@@ -1,0 +1,344 @@
+"""The command line: one command for each job, and one to run any query."""
+
+import argparse
+import logging
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+from hirestream import schemas
+from hirestream.catalog import QUERIES
+from hirestream.jobs import backfill, deletes, end_to_end, export, ingest, setup, submit, upsert
+from hirestream.metrics import daily, dashboard
+from hirestream.metrics.changelog import published_messages
+from hirestream.metrics.definitions import METRICS
+from hirestream.operators.groups import stack
+from hirestream.plans.scratch import scratch_scope
+from hirestream.quality.messages import split_events
+from hirestream.session import build_session
+from hirestream.sources.dataset import read_table
+from hirestream.sources.folders import Folder
+from hirestream.sources.store import APPLICATION_TOPIC, CANDIDATE_TOPIC, Store
+from hirestream.sources.topics import Source, open_source, open_topic, stream_parquet
+from hirestream.streaming import archive, bursts, deduplicated, latency, leaderboard, replicas, windows
+from hirestream.streaming.applications import apply_for_candidates
+from hirestream.streaming.metrics import serve_metrics
+from hirestream.streaming.runner import StreamOptions
+
+_SHOWN_ROWS = 200
+
+
+class _Call:
+    """The session and the arguments of one command, with what they point to."""
+
+    def __init__(self, spark: SparkSession, args: argparse.Namespace) -> None:
+        self.spark = spark
+        self.args = args
+
+    @property
+    def store(self) -> Store:
+        return Store(Folder(self.spark, self.args.store), self.args.topics, self.args.database)
+
+    @property
+    def options(self) -> StreamOptions:
+        args = self.args
+        return StreamOptions(args.checkpoint, args.interval, args.max_batches, args.state_partitions)
+
+    def rows(self, location: str, schema: StructType) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(location)
+
+    def positions(self) -> DataFrame | None:
+        return self.rows(self.args.positions, schemas.POSITION) if self.args.positions else None
+
+    def source(self, topic: str, option: str = "source") -> Source:
+        """The topic at the location of ``option``, or else the store's own topic of that name."""
+        location, batch_size = getattr(self.args, option), getattr(self.args, "batch_size", None)
+        if location:
+            return open_source(self.spark, location, batch_size)
+        return self.store.topic(topic, batch_size)
+
+
+_Options = dict[str, dict]
+_Command = Callable[[_Call], DataFrame | None]
+_COMMANDS: dict[str, tuple[_Command, _Options]] = {}
+
+
+def _option(flag: str, text: str, **settings) -> _Options:
+    return {flag: {"help": text, **settings}}
+
+
+def _input(flag: str, what: str) -> _Options:
+    return _option(flag, f"Parquet file or folder of {what}", required=True)
+
+
+def _topic(flag: str, what: str) -> _Options:
+    return _option(flag, f"{what}: kafka://host:port/topic, a topic folder or a .parquet archive")
+
+
+_OUTPUT = _option("--output", "new folder for the result as Parquet; without it the result is printed")
+_STORE = (
+    _option("--store", "folder for tables, topics and checkpoints", required=True)
+    | _option("--topics", "keep the topics in this folder or at kafka://host:port instead")
+    | _option("--database", "keep the three stored tables at this JDBC URL instead")
+)
+_SOURCE = _topic("--source", "read this instead of the store's topic")
+_STREAM = (
+    _STORE
+    | _option("--checkpoint", "keep the checkpoint in this folder instead")
+    | _option("--interval", 'keep running, with a batch this often, such as "10 seconds"')
+    | _option("--batch-size", "most messages (Kafka) or files in one batch", type=int)
+    | _option("--max-batches", "end after this many batches", type=int)
+    | _option("--state-partitions", "number of state stores of a new checkpoint", type=int)
+)
+_BOTH_TOPICS = _topic("--candidates", "candidate messages") | _topic("--applications", "application messages")
+_POSITIONS = _option("--positions", "Parquet rows to load into an empty position table")
+
+
+def _command(name: str, options: _Options) -> Callable[[_Command], _Command]:
+    def register(run: _Command) -> _Command:
+        _COMMANDS[name] = (run, options | _OUTPUT)
+        return run
+
+    return register
+
+
+@_command("setup", _STORE | _POSITIONS)
+def _setup(call: _Call) -> DataFrame:
+    """Create the three tables and add the default positions."""
+    setup.create_tables(call.store, call.positions())
+    setup.add_default_positions(call.store)
+    return call.store.positions.read()
+
+
+@_command("import", _STORE | _option("--data", "data folder or snapshot", required=True))
+def _import(call: _Call) -> None:
+    """Fill the store's empty tables from a data folder."""
+    for name, table in reversed(call.store.stored_tables().items()):
+        table.create()
+        if table.read().isEmpty():
+            table.append(read_table(call.spark, call.args.data, name))
+
+
+@_command("ingest", _STORE | _input("--responses", "profile responses"))
+def _ingest(call: _Call) -> DataFrame:
+    """Validate, store and publish the candidates of new profile responses."""
+    responses = call.rows(call.args.responses, schemas.PROFILE_RESPONSE)
+    return ingest.admit_profiles(responses, call.store).groupBy("reason").count()
+
+
+@_command("apply", _STREAM | _SOURCE)
+def _apply(call: _Call) -> None:
+    """Stream the candidate topic into scored, stored and published applications."""
+    store, messages = call.store, call.source(CANDIDATE_TOPIC).stream()
+    apply_for_candidates(messages, store.candidates.read, store.positions.read(), store, call.options)
+
+
+@_command("submit", _STORE | _input("--requests", "application requests"))
+def _submit(call: _Call) -> DataFrame:
+    """Check, score, store and publish a backlog of application requests."""
+    store, requests = call.store, call.rows(call.args.requests, schemas.APPLICATION_REQUEST)
+    decisions = submit.submit_requests(requests, store.candidates.read(), store.positions.read(), store)
+    return decisions.groupBy("reason").count()
+
+
+@_command("metrics", _STREAM | _SOURCE)
+def _metrics(call: _Call) -> None:
+    """Stream the application topic into the three metric topics."""
+    serve_metrics(call.source(APPLICATION_TOPIC).stream(), call.store, call.options)
+
+
+@_command("refresh", _STORE | _option("--source", "read this archive of the metric topics instead"))
+def _refresh(call: _Call) -> DataFrame:
+    """Compute the dashboard's figures, and the change of its totals since the last refresh."""
+    store, source = call.store, call.args.source
+    messages = open_source(call.spark, source).read() if source else published_messages(store)
+    refresh = dashboard.refresh_dashboard(dashboard.table_totals(**store.read_stored()), messages, store)
+    for name, total in sorted(refresh.totals.items()):
+        print(f"{name}: {total} ({refresh.changes[name]:+d})")
+    return refresh.figures.orderBy("panel", "group_value", "label")
+
+
+@_command("run-all", _STORE | _input("--responses", "profile responses") | _POSITIONS)
+def _run_all(call: _Call) -> DataFrame:
+    """Run every stage from profiles to metrics, and count the records at each."""
+    responses = call.rows(call.args.responses, schemas.PROFILE_RESPONSE)
+    end_to_end.run_all_stages(responses, call.positions(), call.store)
+    return end_to_end.stage_totals(call.store)
+
+
+@_command("upsert", _STORE | _input("--loads", "offered candidate rows"))
+def _upsert(call: _Call) -> DataFrame:
+    """Merge offered rows into the candidate table."""
+    loads = call.rows(call.args.loads, schemas.CANDIDATE_LOAD)
+    return upsert.load_candidates(loads, call.store.candidates.read(), call.store).groupBy("outcome").count()
+
+
+@_command("delete", _STORE | _input("--requests", "delete requests"))
+def _delete(call: _Call) -> None:
+    """Delete the requested candidates with their applications, and the requested positions."""
+    store, requests = call.store, call.rows(call.args.requests, schemas.DELETE_REQUEST)
+    deletes.delete_candidates(requests, store.candidates.read(), store.applications.read(), store)
+    deletes.delete_positions(requests, store.positions.read(), store.applications.read(), store)
+
+
+@_command("erase", _STORE | _input("--requests", "delete requests") | _BOTH_TOPICS)
+def _erase(call: _Call) -> DataFrame:
+    """Write archives of both event topics without the messages of deleted candidates."""
+    archives = {
+        "candidate_messages": call.source(CANDIDATE_TOPIC, "candidates").read(),
+        "application_messages": call.source(APPLICATION_TOPIC, "applications").read(),
+    }
+    requests = call.rows(call.args.requests, schemas.DELETE_REQUEST)
+    return deletes.erase_from_archives(requests, archives, call.store)
+
+
+@_command("screen", _STORE | _SOURCE)
+def _screen(call: _Call) -> DataFrame:
+    """Split the application topic into a table of good events and a quarantine."""
+    return split_events(call.source(APPLICATION_TOPIC).read(), call.store).groupBy("reason").count()
+
+
+@_command("backfill-applications", _STORE | _option("--to", "location of the new topic", required=True))
+def _backfill_applications(call: _Call) -> None:
+    """Publish all stored applications to a new topic."""
+    topic = open_topic(call.spark, call.args.to)
+    backfill.publish_stored_applications(**call.store.read_stored(), topic=topic)
+
+
+@_command("backfill-metrics", _STORE)
+def _backfill_metrics(call: _Call) -> None:
+    """Recompute the metrics from the stored tables and publish them."""
+    backfill.publish_stored_metrics(**call.store.read_stored(), store=call.store)
+
+
+@_command("republish", _STORE)
+def _republish(call: _Call) -> None:
+    """Publish the stored candidates that their topic lacks."""
+    topic = call.store.topic(CANDIDATE_TOPIC)
+    backfill.publish_unannounced(call.store.candidates.read(), topic.read(), topic)
+
+
+@_command("snapshot", _STORE | _option("--to", "folder of the snapshots", required=True))
+def _snapshot(call: _Call) -> DataFrame:
+    """Copy the three stored tables to a verified snapshot."""
+    return export.export_snapshot(call.store.read_stored(), Folder(call.spark, call.args.to))
+
+
+@_command("daily", _STORE)
+def _daily(call: _Call) -> DataFrame:
+    """Merge newly stored applications into the per-day summary."""
+    daily.merge_new_applications(call.store.applications.read(), call.store)
+    return daily.read_daily_metrics(call.store)
+
+
+@_command("archive", _STREAM | _SOURCE)
+def _archive(call: _Call) -> None:
+    """Stream the application topic into a typed table that is divided by date."""
+    archive.archive_events(call.source(APPLICATION_TOPIC).stream(), call.store, call.options)
+
+
+@_command("replica", _STREAM | _SOURCE)
+def _replica(call: _Call) -> DataFrame:
+    """Stream the candidate topic into a replica of the candidate table."""
+    replicas.replicate_candidates(call.source(CANDIDATE_TOPIC).stream(), call.store, call.options)
+    return replicas.read_candidate_replica(call.store)
+
+
+@_command("current-metrics", _STREAM | _option("--source", "read this archive of the metric topics instead"))
+def _current_metrics(call: _Call) -> DataFrame:
+    """Stream the metric topics into a table of current values."""
+    sources = dict.fromkeys(call.source(metric.topic) for metric in METRICS)
+    replicas.track_current_metrics(stack(source.stream() for source in sources), call.store, call.options)
+    return replicas.read_current_metrics(call.store)
+
+
+@_command("replay-safe-metrics", _STREAM | _SOURCE)
+def _replay_safe_metrics(call: _Call) -> DataFrame:
+    """Keep per-position metrics in which a repeated payload counts once."""
+    deduplicated.track_distinct_events(call.source(APPLICATION_TOPIC).stream(), call.store, call.options)
+    return deduplicated.read_replay_safe_metrics(call.store)
+
+
+@_command("countries", _STREAM | _input("--requests", "application requests"))
+def _countries(call: _Call) -> DataFrame:
+    """Score a stream of requests and keep figures per country."""
+    store, args = call.store, call.args
+    requests = stream_parquet(call.spark, args.requests, schemas.APPLICATION_REQUEST, args.batch_size)
+    deduplicated.track_countries(requests, store.candidates.read(), store.positions.read(), store, call.options)
+    return deduplicated.read_country_metrics(store)
+
+
+@_command("hours", _STREAM | _SOURCE)
+def _hours(call: _Call) -> DataFrame:
+    """Keep hourly counts and mean scores per position."""
+    windows.track_hours(call.source(APPLICATION_TOPIC).stream(), call.store, call.options)
+    return windows.hourly_metrics(call.store).read()
+
+
+@_command("minutes", _STREAM | _SOURCE)
+def _minutes(call: _Call) -> DataFrame:
+    """Append the final count of each minute that the watermark closes."""
+    windows.close_minutes(call.source(APPLICATION_TOPIC).stream(), call.store, call.options)
+    return windows.minute_counts(call.store).read()
+
+
+@_command("latency", _STREAM | _BOTH_TOPICS)
+def _latency(call: _Call) -> DataFrame:
+    """Measure how soon applications follow a candidate's message."""
+    announcements = call.source(CANDIDATE_TOPIC, "candidates").stream()
+    applications = call.source(APPLICATION_TOPIC, "applications").stream()
+    latency.track_latency(announcements, applications, call.store, call.options)
+    return latency.read_latencies(call.store)
+
+
+@_command("bursts", _STREAM | _SOURCE)
+def _bursts(call: _Call) -> DataFrame:
+    """Group each candidate's application messages into bursts."""
+    bursts.track_bursts(call.source(APPLICATION_TOPIC).stream(), call.store, call.options)
+    return bursts.bursts(call.store).read()
+
+
+@_command("leaderboard", _STREAM | _SOURCE)
+def _leaderboard(call: _Call) -> DataFrame:
+    """Keep the ten best-scoring candidates of each position."""
+    leaderboard.track_leaders(call.source(APPLICATION_TOPIC).stream(), call.store, call.options)
+    return leaderboard.leaderboards(call.store).read()
+
+
+@_command(
+    "query",
+    _option("name", "one of the names that the list command prints", choices=QUERIES, metavar="NAME")
+    | _option("--data", "folder that holds each table as <name>.parquet", required=True),
+)
+def _query(call: _Call) -> DataFrame:
+    """Run a query on a data folder, which it never changes."""
+    return QUERIES[call.args.name](call.spark, call.args.data)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="hirestream", description="Recruitment analytics on Spark.")
+    commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
+    commands.add_parser("list", help="List the queries.")
+    for name, (run, options) in _COMMANDS.items():
+        command = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        for flag, settings in options.items():
+            command.add_argument(flag, **settings)
+    return parser
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run one command, in the given session or a new one."""
+    args = _parser().parse_args(argv)
+    if args.command == "list":
+        for name, query in QUERIES.items():
+            print(f"{name}: {query.__doc__}")
+        return
+    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    run, _ = _COMMANDS[args.command]
+    with scratch_scope():
+        result = run(_Call(spark or build_session(f"hirestream {args.command}"), args))
+        if result is not None and args.output:
+            result.write.parquet(args.output)
+        elif result is not None:
+            result.show(_SHOWN_ROWS, truncate=False)

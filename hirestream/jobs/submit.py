@@ -13,7 +13,15 @@ from hirestream.operators.joins import lookup
 from hirestream.operators.running import highest_id, with_serial_ids
 from hirestream.operators.verdicts import accepted, refused
 from hirestream.plans.scratch import materialize
-from hirestream.schemas import APPLICATION_DETAILS, APPLICATION_REQUEST, CANDIDATE_DETAILS, LONG, TEXT, record
+from hirestream.schemas import (
+    APPLICATION_DETAILS,
+    APPLICATION_REQUEST,
+    CANDIDATE_DETAILS,
+    LONG,
+    MESSAGE,
+    TEXT,
+    record,
+)
 from hirestream.sources.dataset import read_tables
 from hirestream.sources.dimensions import candidate_keys, position_names
 from hirestream.sources.events import application_message
@@ -22,14 +30,17 @@ from hirestream.sources.store import APPLICATION_TOPIC, Store
 
 NEW_STATUS = "submitted"
 
+# What applications are made from: waiting requests, and messages that announce a candidate.
+_SOURCES = {"requests": APPLICATION_REQUEST, "announcements": MESSAGE}
 _DECISION = record(
     APPLICATION_DETAILS, CANDIDATE_DETAILS, application_id=LONG, position_name=TEXT, reason=TEXT
 )
 _ORDER_OF_RECEIPT = ("received_at", "request_id")
 
 
-def application_outbox(store: Store, name: str, source: StructType) -> Outbox:
-    """The journal of decisions on rows of ``source``, which feeds table, topic and quarantine."""
+def application_outbox(store: Store, name: str) -> Outbox:
+    """The journal of decisions on the named source, which feeds table, topic and quarantine."""
+    source = _SOURCES[name]
     topic, quarantine = store.topic(APPLICATION_TOPIC), store.quarantine(name, source)
     source_only = StructType([field for field in source if field.name not in _DECISION.names])
 
@@ -44,6 +55,13 @@ def application_outbox(store: Store, name: str, source: StructType) -> Outbox:
     )
 
 
+def last_application_id(store: Store) -> int:
+    """The highest id given out so far, after storing whatever an interrupted job left pending."""
+    for name in _SOURCES:
+        application_outbox(store, name).deliver_pending()
+    return highest_id(store.applications.read())
+
+
 def number_accepted(decisions: DataFrame, order: Sequence[str], after: int) -> DataFrame:
     """Give the accepted rows an ``application_id``, counting on from ``after`` along ``order``."""
     decisions = materialize(decisions)
@@ -83,9 +101,9 @@ def submit_requests(
 
     def decide(new: DataFrame) -> DataFrame:
         reviewed = review_requests(new, candidates, positions)
-        return number_accepted(reviewed, _ORDER_OF_RECEIPT, highest_id(store.applications.read()))
+        return number_accepted(reviewed, _ORDER_OF_RECEIPT, last_application_id(store))
 
-    outbox = application_outbox(store, "requests", APPLICATION_REQUEST)
+    outbox = application_outbox(store, "requests")
     outbox.send_undecided(requests, "request_id", decide)
     return outbox.journal.read()
 

@@ -2,12 +2,15 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hirestream.sources.folders import Folder
 
-_made_in_this_run: list[Folder] = []
+_made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -25,7 +28,7 @@ def scratch_folder(spark: SparkSession) -> Folder:
     """Make a new, empty folder under ``spark.checkpoint.dir``."""
     folder = Folder(spark, _checkpoint_root(spark)) / f"hirestream-{uuid.uuid4().hex}"
     folder.make()
-    _made_in_this_run.append(folder)
+    _made_in_scope.get([]).append(folder)
     return folder
 
 
@@ -41,7 +44,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
-def discard_scratch() -> None:
-    """Remove the scratch folders that this process made. Call it once all results are saved."""
-    while _made_in_this_run:
-        _made_in_this_run.pop().remove()
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders that the block makes when it ends, so save its results first.
+
+    Outside any scope they stay, because a DataFrame that was handed out may still read them.
+    """
+    made: list[Folder] = []
+    token = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(token)
+        for folder in made:
+            folder.remove()

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hirestream import schemas
-from hirestream.sources.topics import ArchivedTopic
+from hirestream.sources.topics import ArchivedTopic, stream_parquet
 
 SCHEMAS = {
     "positions": schemas.POSITION,
@@ -38,8 +38,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table in place as a stream."""
-    # A file stream takes a single file only if it is named by a pattern.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(table_location(data_dir, f"{{{name}}}"))
+    return stream_parquet(spark, table_location(data_dir, name), SCHEMAS[name])
 
 
 def archived_topic(spark: SparkSession, data_dir: str, name: str) -> ArchivedTopic:

@@ -4,6 +4,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from hirestream.operators.joins import lookup
 from hirestream.sources.tables import FolderTable
 
 Delivery = Callable[[DataFrame, str], None]
@@ -47,7 +48,7 @@ class Outbox:
         """Finish earlier deliveries, then decide and send the rows whose ``key`` is new."""
         self.deliver_pending()
         if self.journal.live_batches():
-            rows = rows.distinct().join(self.journal.read().select(key), key, "left_anti")
+            rows = lookup(rows, self.journal.read().select(key), key, "left_anti")
             if rows.isEmpty():
                 return
         self.send(decide(rows))

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hirestream import schemas
@@ -51,6 +51,14 @@ class Store:
         """The application table."""
         return self._stored("application", schemas.APPLICATION)
 
+    def stored_tables(self) -> dict[str, Table]:
+        """The three stored tables, under the names that they have in a data folder."""
+        return {"applications": self.applications, "candidates": self.candidates, "positions": self.positions}
+
+    def read_stored(self) -> dict[str, DataFrame]:
+        """The current rows of the three stored tables."""
+        return {name: table.read() for name, table in self.stored_tables().items()}
+
     def table(self, name: str, schema: StructType, divided_by: tuple[str, ...] = ()) -> FolderTable:
         """A Parquet table of the store."""
         return FolderTable(self.folder / "tables" / name, schema, divided_by)

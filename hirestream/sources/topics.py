@@ -11,6 +11,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from hirestream.plans.scratch import scratch_folder
 from hirestream.schemas import MESSAGE, MESSAGE_ORDER
@@ -23,11 +24,16 @@ KAFKA_SCHEME = "kafka://"
 _OFFSETS_PER_BATCH = 1 << 33
 
 
-def _stream_files(spark: SparkSession, pattern: str, files_per_batch: int | None) -> DataFrame:
-    reader = spark.readStream.schema(MESSAGE)
+def stream_parquet(
+    spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None
+) -> DataFrame:
+    """Read a Parquet file, folder or pattern in place as a stream."""
+    reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(pattern)
+    # A file stream takes a single file only if it is named by a pattern, hence the braces.
+    parent, slash, name = location.rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
 @dataclass(frozen=True)
@@ -83,7 +89,7 @@ class FolderTopic:
 
     def stream(self) -> DataFrame:
         """The messages as a stream, from the first unless a checkpoint says otherwise."""
-        return _stream_files(self.folder.spark, (self.folder / "batch=*").location, self.batch_size)
+        return stream_parquet(self.folder.spark, (self.folder / "batch=*").location, MESSAGE, self.batch_size)
 
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
         """Send ``msg_key`` and ``msg_value``, exactly once per batch name.
@@ -119,9 +125,7 @@ class ArchivedTopic:
 
     def stream(self) -> DataFrame:
         """The archive replayed in place as a stream."""
-        # A file stream takes a single file only if it is named by a pattern.
-        parent, slash, name = self.location.rstrip("/").rpartition("/")
-        return _stream_files(self.spark, f"{parent}{slash}{{{name}}}", self.batch_size)
+        return stream_parquet(self.spark, self.location, MESSAGE, self.batch_size)
 
     def in_batches(self, count: int) -> ArchivedTopic:
         """The same messages, replayed in about ``count`` batches.
@@ -138,6 +142,7 @@ class ArchivedTopic:
 
 
 Topic = KafkaTopic | FolderTopic
+Source = Topic | ArchivedTopic
 
 
 def open_topic(spark: SparkSession, location: str, batch_size: int | None = None) -> Topic:
@@ -148,9 +153,7 @@ def open_topic(spark: SparkSession, location: str, batch_size: int | None = None
     return FolderTopic(Folder(spark, location), batch_size)
 
 
-def open_source(
-    spark: SparkSession, location: str, batch_size: int | None = None
-) -> Topic | ArchivedTopic:
+def open_source(spark: SparkSession, location: str, batch_size: int | None = None) -> Source:
     """Open a topic for reading; a location that ends in ``.parquet`` is an archive."""
     if location.rstrip("/").endswith(".parquet"):
         return ArchivedTopic(spark, location, batch_size)

@@ -8,16 +8,15 @@ from pyspark.sql import functions as F
 
 from hirestream.functions.constraints import first_reason
 from hirestream.functions.scoring import NOISE_LIMITS, draw, score
-from hirestream.jobs.submit import NEW_STATUS, application_outbox, number_accepted
+from hirestream.jobs.submit import NEW_STATUS, application_outbox, last_application_id, number_accepted
 from hirestream.operators.joins import flag_listed, lookup
-from hirestream.operators.running import highest_id, with_serial_ids
+from hirestream.operators.running import with_serial_ids
 from hirestream.operators.verdicts import accepted, keep_if_refused
 from hirestream.plans.scratch import materialize
-from hirestream.schemas import MESSAGE, MESSAGE_ADDRESS, MESSAGE_ORDER
+from hirestream.schemas import MESSAGE_ADDRESS, MESSAGE_ORDER
 from hirestream.sources.dataset import read_tables, stream_table
 from hirestream.sources.dimensions import candidate_keys, position_names
 from hirestream.sources.events import candidate_events
-from hirestream.sources.outbox import Outbox
 from hirestream.sources.store import Store
 from hirestream.streaming.runner import CATCH_UP, StreamOptions, run_stream
 
@@ -54,11 +53,6 @@ def draft_applications(
     return lookup(keep_if_refused(drafts, "msg_value"), openings, "opening")
 
 
-def announcement_outbox(store: Store) -> Outbox:
-    """The journal of decisions on candidate messages."""
-    return application_outbox(store, "announcements", MESSAGE)
-
-
 def apply_for_candidates(
     messages: DataFrame,
     read_candidates: Callable[[], DataFrame],
@@ -76,9 +70,8 @@ def apply_for_candidates(
         _log.warning("There are no positions, so no candidate can apply.")
         return
     openings = materialize(with_serial_ids(position_names(positions), "opening", ["position_id"], after=0))
-    outbox = announcement_outbox(store)
-    outbox.deliver_pending()
-    last_id = highest_id(store.applications.read())
+    outbox = application_outbox(store, "announcements")
+    last_id = last_application_id(store)
 
     def submit(rows: DataFrame, batch: str) -> None:
         nonlocal last_id
@@ -98,7 +91,7 @@ def stream_candidates_to_applications(spark: SparkSession, data_dir: str) -> Dat
     messages = stream_table(spark, data_dir, "candidate_messages")
     store = Store.scratch(spark)
     apply_for_candidates(messages, lambda: candidates, positions, store)
-    return accepted(announcement_outbox(store).journal.read()).select(
+    return accepted(application_outbox(store, "announcements").journal.read()).select(
         *MESSAGE_ADDRESS,
         "candidate_id",
         "age",

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from hirestream.plans.scratch import scratch_scope
 from hirestream.plans.sizing import shuffle_partitions
 from hirestream.sources.store import Store
 
@@ -127,7 +128,8 @@ def run_stream(
     def on_batch(rows: DataFrame, number: int) -> None:
         if len(handled) == options.max_batches:
             raise RuntimeError(_LIMIT_REACHED)
-        handle(rows, f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}")
+        with scratch_scope():
+            handle(rows, f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}")
         handled.append(number)
 
     trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
