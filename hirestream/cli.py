@@ -273,14 +273,14 @@ def _countries(call: _Call) -> DataFrame:
 def _hours(call: _Call) -> DataFrame:
     """Keep hourly counts and mean scores per position."""
     windows.track_hours(call.source(APPLICATION_TOPIC).stream(), call.store, call.options)
-    return windows.hourly_metrics(call.store).read()
+    return windows.read_hours(call.store)
 
 
 @_command("minutes", _STREAM | _SOURCE)
 def _minutes(call: _Call) -> DataFrame:
     """Append the final count of each minute that the watermark closes."""
     windows.close_minutes(call.source(APPLICATION_TOPIC).stream(), call.store, call.options)
-    return windows.minute_counts(call.store).read()
+    return windows.read_minutes(call.store)
 
 
 @_command("latency", _STREAM | _BOTH_TOPICS)
@@ -296,14 +296,14 @@ def _latency(call: _Call) -> DataFrame:
 def _bursts(call: _Call) -> DataFrame:
     """Group each candidate's application messages into bursts."""
     bursts.track_bursts(call.source(APPLICATION_TOPIC).stream(), call.store, call.options)
-    return bursts.bursts(call.store).read()
+    return bursts.read_bursts(call.store)
 
 
 @_command("leaderboard", _STREAM | _SOURCE)
 def _leaderboard(call: _Call) -> DataFrame:
     """Keep the ten best-scoring candidates of each position."""
     leaderboard.track_leaders(call.source(APPLICATION_TOPIC).stream(), call.store, call.options)
-    return leaderboard.leaderboards(call.store).read()
+    return leaderboard.read_leaders(call.store)
 
 
 @_command(

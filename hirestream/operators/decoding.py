@@ -41,9 +41,11 @@ def _parse(payload: str, shape: DataType) -> Column:
     return F.from_json(F.when(F.is_valid_utf8(text), framed), frame, _STANDARD_JSON)
 
 
-def _content(frame: Column) -> Column:
+def _content(payload: str, frame: Column) -> Column:
     intact = frame["end"].isNotNull() & (F.array_size(frame["body"]) == 1)
-    return F.when(intact, F.get(frame["body"], 0))
+    # The reader carries on after a fault in a field, be it one of type or of syntax.
+    syntax = F.from_json(F.col(payload).cast("string"), record(fault=TEXT), _STANDARD_JSON)
+    return F.when(intact & (frame["fault"].isNull() | syntax["fault"].isNull()), F.get(frame["body"], 0))
 
 
 def json_object(payload: str, shape: DataType) -> Column:
@@ -51,7 +53,7 @@ def json_object(payload: str, shape: DataType) -> Column:
 
     The column is a one-row generator, so that filters on it do not parse the payload again.
     """
-    return F.explode(F.transform(F.array(_parse(payload, shape)), _content))
+    return F.explode(F.transform(F.array(_parse(payload, shape)), lambda frame: _content(payload, frame)))
 
 
 def _iso_time(text: str) -> str:
@@ -152,7 +154,7 @@ def decode_json(
     values = ", ".join(f"{field.value()} AS {field.name}" for field in fields)
     decoded = (
         rows.withColumn("_frame", typed)
-        .withColumn("_typed", _content(F.col("_frame")))
+        .withColumn("_typed", _content(payload, F.col("_frame")))
         .withColumn("_exact", F.when(F.expr(f"_typed IS NOT NULL AND ({doubts})"), exact))
         # A one-row generator: filters on the fields stay above it instead of parsing again.
         .selectExpr("*", f"inline(array(struct(_typed IS NOT NULL AS is_object, {values})))")

@@ -33,14 +33,13 @@ def complete_events(messages: DataFrame) -> DataFrame:
     return keep_if_refused(events, "msg_value")
 
 
-def event_archive(store: Store) -> FolderTable:
-    """The archive: all 18 fields of each event, divided by ``event_date``."""
+def _event_archive(store: Store) -> FolderTable:
     return store.table("application_events", _ARCHIVED, divided_by=("event_date",))
 
 
 def archive_events(messages: DataFrame, store: Store, options: StreamOptions = CATCH_UP) -> None:
     """Archive each message under its own date, or quarantine it if it names no candidate."""
-    archive, quarantine = event_archive(store), store.quarantine("application_events", MESSAGE)
+    archive, quarantine = _event_archive(store), store.quarantine("application_events", MESSAGE)
 
     def land(events: DataFrame, batch: str) -> None:
         archive.append(accepted(events), batch)
@@ -49,12 +48,16 @@ def archive_events(messages: DataFrame, store: Store, options: StreamOptions = C
     run_stream("archive", complete_events(messages), computed_once(land), store, options)
 
 
+def read_archive(store: Store) -> DataFrame:
+    """All 18 fields of each archived event. A filter on ``event_date`` skips the other dates."""
+    return _event_archive(store).read()
+
+
 def stream_archive_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the application topic into a scratch store and return the archive."""
     store = Store.scratch(spark)
     archive_events(stream_table(spark, data_dir, "application_messages"), store)
-    archived = event_archive(store).read()
-    return archived.select(
+    return read_archive(store).select(
         *MESSAGE_ADDRESS,
         "event_date",
         "candidate_id",

@@ -41,8 +41,7 @@ def merge_spans(spans: DataFrame) -> DataFrame:
     return _unite(numbered.groupBy("candidate_id", "burst"))
 
 
-def bursts(store: Store) -> MergedTable:
-    """All bursts so far, also those that may still grow."""
+def _bursts(store: Store) -> MergedTable:
     return MergedTable(store.table("bursts", _SPAN), merge_spans)
 
 
@@ -54,11 +53,16 @@ def track_bursts(messages: DataFrame, store: Store, options: StreamOptions = CAT
         F.col("msg_time").alias("last_at"),
         F.lit(1).alias("message_count"),
     )
-    run_stream("bursts", spans, bursts(store).upsert, store, options)
+    run_stream("bursts", spans, _bursts(store).upsert, store, options)
+
+
+def read_bursts(store: Store) -> DataFrame:
+    """All bursts so far, also those that may still grow."""
+    return _bursts(store).read()
 
 
 def stream_application_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the application topic and return every candidate's bursts."""
     store = Store.scratch(spark)
     track_bursts(stream_table(spark, data_dir, "application_messages"), store)
-    return bursts(store).read()
+    return read_bursts(store)

@@ -21,7 +21,7 @@ def _best_entries(entries: DataFrame) -> DataFrame:
     return top_per_key(best, ["position_id"], [F.desc("best_score"), "candidate_id"], BOARD_SIZE)
 
 
-def leaderboards(store: Store) -> MergedTable:
+def _leaderboards(store: Store) -> MergedTable:
     """The boards. Best scores never fall, so nobody below them has to be remembered."""
     return MergedTable(store.table("leaderboards", _ENTRY), _best_entries)
 
@@ -31,11 +31,16 @@ def track_leaders(messages: DataFrame, store: Store, options: StreamOptions = CA
     fields = ["position_id", "id", "score"]
     scores = application_events(messages, *fields).select(fields).dropna()
     entries = scores.toDF("position_id", "candidate_id", "best_score").withColumn("place", F.lit(0))
-    run_stream("leaderboards", entries, leaderboards(store).upsert, store, options)
+    run_stream("leaderboards", entries, _leaderboards(store).upsert, store, options)
+
+
+def read_leaders(store: Store) -> DataFrame:
+    """Each position's best candidates so far, with their places."""
+    return _leaderboards(store).read()
 
 
 def stream_position_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the application topic and return each position's ten best candidates."""
     store = Store.scratch(spark)
     track_leaders(stream_table(spark, data_dir, "application_messages"), store)
-    return leaderboards(store).read()
+    return read_leaders(store)

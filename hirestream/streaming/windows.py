@@ -20,7 +20,7 @@ def _timed_events(messages: DataFrame, *fields: str) -> DataFrame:
     return events.dropna(subset="id").select(event_time().alias("event_time"), *fields)
 
 
-def hourly_metrics(store: Store) -> MergedTable:
+def _hourly_metrics(store: Store) -> MergedTable:
     """Count and mean score per hour and position. Counts only grow, so the highest is current."""
     table = store.table("hourly_metrics", record(_HOUR_KEY, application_count=LONG, avg_score=DOUBLE))
     return MergedTable(table, lambda rows: latest_per_key(rows, _HOUR_KEY.names, ["application_count"]))
@@ -33,11 +33,15 @@ def track_hours(messages: DataFrame, store: Store, options: StreamOptions = CATC
         .groupBy(utc_hour("event_time").alias("hour_start"), "position_id")
         .agg(F.count("*").alias("application_count"), F.avg("score").alias("avg_score"))
     )
-    run_stream("hourly_metrics", hours, hourly_metrics(store).upsert, store, options, State.LARGE)
+    run_stream("hourly_metrics", hours, _hourly_metrics(store).upsert, store, options, State.LARGE)
 
 
-def minute_counts(store: Store) -> FolderTable:
-    """The final number of applications in each closed minute."""
+def read_hours(store: Store) -> DataFrame:
+    """The current count and mean score of each hour and position."""
+    return _hourly_metrics(store).read()
+
+
+def _minute_counts(store: Store) -> FolderTable:
     return store.table("minute_counts", record(minute_start=TIME, application_count=LONG))
 
 
@@ -54,19 +58,24 @@ def close_minutes(messages: DataFrame, store: Store, options: StreamOptions = CA
         .agg(F.count("*").alias("application_count"))
         .select(F.col("window.start").alias("minute_start"), "application_count")
     )
-    append = minute_counts(store).append
+    append = _minute_counts(store).append
     run_stream("minute_counts", minutes, append, store, options, State.SMALL, mode="append")
 
 
+def read_minutes(store: Store) -> DataFrame:
+    """The final number of applications in each closed minute."""
+    return _minute_counts(store).read()
+
+
 def stream_hourly_position_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the application topic; return the final count and mean score per hour and position."""
     store = Store.scratch(spark)
     track_hours(stream_table(spark, data_dir, "application_messages"), store)
-    return hourly_metrics(store).read()
+    return read_hours(store)
 
 
 def stream_closed_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the application topic; return the counts of the minutes that the watermark closed."""
     store = Store.scratch(spark)
     close_minutes(stream_table(spark, data_dir, "application_messages"), store)
-    return minute_counts(store).read()
+    return read_minutes(store)

@@ -1,7 +1,9 @@
 """Compare results as sets of rows, and run plain SQL over a data folder."""
 
+import io
 import json
 import math
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -24,6 +26,18 @@ def run_sql(statement: str, data_dir: str) -> pa.Table:
         return database.sql(statement).to_arrow_table()
 
 
+def sql_rows(statement: str, data_dir: str) -> list[tuple]:
+    """The rows of a statement as tuples."""
+    return [tuple(row.values()) for row in run_sql(statement, data_dir).to_pylist()]
+
+
+def physical_plan(frame: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(io.StringIO()) as printed:
+        frame.explain()
+    return printed.getvalue()
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or the named columns of them, as sorted tuples."""
     rows = (frame.select(*columns) if columns else frame).collect()
