@@ -43,7 +43,7 @@ class _Call:
     @property
     def options(self) -> StreamOptions:
         args = self.args
-        return StreamOptions(args.checkpoint, args.interval, args.max_batches, args.state_partitions)
+        return StreamOptions(args.checkpoint, args.interval, args.single_batch, args.state_partitions)
 
     def rows(self, location: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(location)
@@ -88,7 +88,7 @@ _STREAM = (
     | _option("--checkpoint", "keep the checkpoint in this folder instead")
     | _option("--interval", 'keep running, with a batch this often, such as "10 seconds"')
     | _option("--batch-size", "most messages (Kafka) or files in one batch", type=int)
-    | _option("--max-batches", "end after this many batches", type=int)
+    | _option("--single-batch", "end after one batch, even if input is left", action="store_true")
     | _option("--state-partitions", "number of state stores of a new checkpoint", type=int)
 )
 _BOTH_TOPICS = _topic("--candidates", "candidate messages") | _topic("--applications", "application messages")

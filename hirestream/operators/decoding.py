@@ -3,25 +3,25 @@
 A payload counts only if it is one complete UTF-8 JSON object. A field that is absent or of the
 wrong type is null, and its neighbours survive. The last of a repeated key wins.
 
-Spark's typed JSON reader is fast, but it does not tell ``true`` from ``"true"`` in a text field,
-and it keeps an earlier value when a repeated key is mistyped. The few payloads where that could
-matter are read a second time with VARIANT fields, which keep the JSON type of each value.
+``from_json`` is fast, but it does not tell ``true`` from ``"true"`` in a text field, and it keeps
+an earlier value when a repeated key is mistyped. The few payloads where that could matter are
+read a second time with VARIANT fields, which keep the JSON type of each value.
+
+The helpers return Spark SQL text, which for a wide schema is planned much faster than the same
+expressions built column by column.
 """
 
-from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterable, Iterator
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType, VariantType
+from pyspark.sql.types import ArrayType, DataType, StructType
 
-from hirestream.schemas import DOUBLE, TEXT, TIME, record
+from hirestream.schemas import DOUBLE, TEXT, TIME, VARIANT, record
 
-_STANDARD_JSON = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "fault",
-}
+_STANDARD_JSON = (
+    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
+)
 
 # The parts of an ISO-8601 time.
 _DATE = r"\d{4}-\d\d-\d\d"
@@ -30,114 +30,103 @@ _SECOND = r":\d\d(\.\d+)?"
 _ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
 
 # The first and last second of the years 1 to 9999.
-_EPOCH_SECONDS = (-62_135_596_800, 253_402_300_799)
+_FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
+
+
+def _leaves(schema: StructType, prefix: str = "") -> Iterator[tuple[str, DataType]]:
+    """The dotted path and the type of every field that is not itself a struct."""
+    for field in schema:
+        if isinstance(field.dataType, StructType):
+            yield from _leaves(field.dataType, f"{prefix}{field.name}.")
+        else:
+            yield prefix + field.name, field.dataType
 
 
-def _parse(payload: str, shape: DataType) -> Column:
-    """Parse the payload inside a frame, which exposes anything that trails the first value."""
-    text = F.col(payload).cast("string")
-    framed = F.concat(F.lit('{"body":['), text, F.lit('],"end":""}'))
+def _retyped(kind: DataType, leaf_type: Callable[[DataType], DataType]) -> DataType:
+    if isinstance(kind, StructType):
+        return record(**{field.name: _retyped(field.dataType, leaf_type) for field in kind})
+    return leaf_type(kind)
+
+
+def _any(conditions: Iterable[str]) -> str:
+    return f"({' OR '.join(conditions) or 'false'})"
+
+
+def _frame(payload: str, shape: DataType) -> str:
+    """Parse the payload as the ``body`` of a frame, which exposes anything that trails it."""
+    text = f"string({payload})"
+    # Bad bytes do not survive a Java string. This check is four times as fast as is_valid_utf8.
+    is_utf8 = rf"regexp_replace({text}, r'\A', '') = {text}"
+    framed = f"""concat('{{"body":[', {text}, '],"end":""}}')"""
     frame = record(body=ArrayType(shape), end=TEXT, fault=TEXT)
-    return F.from_json(F.when(F.is_valid_utf8(text), framed), frame, _STANDARD_JSON)
+    return f"from_json(if({is_utf8}, {framed}, NULL), '{frame.simpleString()}', {_STANDARD_JSON})"
 
 
-def _content(payload: str, frame: Column) -> Column:
-    intact = frame["end"].isNotNull() & (F.array_size(frame["body"]) == 1)
-    # The reader carries on after a fault in a field, be it one of type or of syntax.
-    syntax = F.from_json(F.col(payload).cast("string"), record(fault=TEXT), _STANDARD_JSON)
-    return F.when(intact & (frame["fault"].isNull() | syntax["fault"].isNull()), F.get(frame["body"], 0))
+def _is_intact(payload: str) -> str:
+    """Whether ``_frame`` holds exactly one value, without any error of syntax."""
+    # A fault may be one of type or of syntax. Parsing without any field finds only the latter.
+    syntax_fault = f"from_json(string({payload}), 'fault string', {_STANDARD_JSON}).fault"
+    is_closed = "_frame.end IS NOT NULL AND array_size(_frame.body) = 1"
+    return f"{is_closed} AND (_frame.fault IS NULL OR {syntax_fault} IS NULL)"
 
 
-def json_object(payload: str, shape: DataType) -> Column:
-    """The payload as a struct or map of ``shape``; null unless it is one complete JSON object.
+def _may_be_no_text(text: str, kind: DataType) -> str:
+    """Whether what ``from_json`` took for a text or a time may have been another JSON type."""
+    is_scalar = f"NOT contains({text}, ':')" if kind == TIME else f"{text} IN ('true', 'false')"
+    return f"startswith({text}, '{{') OR startswith({text}, '[') OR {is_scalar}"
 
-    The column is a one-row generator, so that filters on it do not parse the payload again.
-    """
-    return F.explode(F.transform(F.array(_parse(payload, shape)), lambda frame: _content(payload, frame)))
+
+def _number(variant: str, kind: DataType) -> str:
+    """The variant as a number of ``kind``; null if it was sent as anything else."""
+    allowed = "^(BIGINT|DECIMAL|DOUBLE)" if kind == DOUBLE else "^BIGINT"
+    value = f"try_cast({variant} AS {kind.simpleString()})"
+    return f"if(schema_of_variant({variant}) RLIKE '{allowed}', {value}, NULL)"
+
+
+def _corrected(first: str, variant: str, kind: DataType) -> str:
+    """The ``first`` reading of a value, corrected by its reading as a variant. Times stay text."""
+    if isinstance(kind, StructType):
+        parts = {f.name: _corrected(f"{first}.{f.name}", f"{variant}.{f.name}", f.dataType) for f in kind}
+        return f"struct({', '.join(f'{value} AS {name}' for name, value in parts.items())})"
+    sent_as = f"schema_of_variant({variant})"
+    if kind == TEXT:
+        return f"if({sent_as} RLIKE '^(STRING|BIGINT|DECIMAL|DOUBLE)', {first}, NULL)"
+    if kind == TIME:
+        seconds = f"try_cast({first} AS bigint)"
+        return f"""CASE WHEN {sent_as} = 'STRING' THEN {first}
+            WHEN {sent_as} = 'BIGINT' AND {seconds} BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}
+            THEN string(timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ '1970-01-01')) END"""
+    return _number(variant, kind)
 
 
 def _iso_time(text: str) -> str:
-    """SQL that reads ISO-8601 text, in UTC if it names no zone. Spark's cast alone takes more."""
+    """Read ISO-8601 text, in UTC if it names no zone. A cast alone would also take ``now``."""
     day = f"left({text}, 10)"
     minute = f"if(length({text}) > 10, substr({text}, 12, 5), '00:00')"
     second = f"if(substr({text}, 17, 1) = ':', '', ':00')"
     zone = f"if(substr({text}, 17) RLIKE '[Z+-]', '', 'Z')"
-    return f"""try_cast(CASE
-        WHEN {text} RLIKE r'^{_DATE}{_MINUTE}{_SECOND}{_ZONE}\\z' THEN {text}
-        WHEN {text} RLIKE r'^{_DATE}({_MINUTE}({_SECOND})?{_ZONE}?)?\\z'
+    return rf"""try_cast(CASE
+        WHEN {text} RLIKE r'^{_DATE}{_MINUTE}{_SECOND}{_ZONE}\z' THEN {text}
+        WHEN {text} RLIKE r'^{_DATE}({_MINUTE}({_SECOND})?{_ZONE}?)?\z'
         THEN concat({day}, 'T', {minute}, {second}, substr({text}, 17), {zone})
     END AS timestamp)"""
 
 
-@dataclass(frozen=True)
-class _Field:
-    """One leaf of the schema, and the SQL that reads it from ``_typed`` and ``_exact``."""
-
-    path: tuple[str, ...]
-    kind: DataType
-
-    @property
-    def name(self) -> str:
-        return "_".join(self.path)
-
-    @property
-    def typed(self) -> str:
-        return ".".join(("_typed", *self.path))
-
-    @property
-    def exact(self) -> str:
-        return ".".join(("_exact", *self.path))
-
-    def doubt(self) -> str:
-        """Whether what the typed reader took for text may have been another JSON type."""
-        if self.kind == TEXT:
-            return f"left({self.typed}, 1) IN ('{{', '[') OR {self.typed} IN ('true', 'false')"
-        if self.kind == TIME:
-            return f"{self.typed} NOT RLIKE r'^{_DATE}'"
-        return "false"
-
-    def value(self) -> str:
-        """The field's value, or null if it is mistyped."""
-        sent_as = f"schema_of_variant({self.exact})"
-        if self.kind == TEXT:
-            scalar = f"{sent_as} RLIKE '^(STRING|BIGINT|DECIMAL|DOUBLE)'"
-            return f"if(_exact IS NULL OR {scalar}, {self.typed}, NULL)"
-        if self.kind == TIME:
-            seconds = f"try_cast({self.typed} AS bigint)"
-            in_calendar = f"{seconds} BETWEEN {_EPOCH_SECONDS[0]} AND {_EPOCH_SECONDS[1]}"
-            is_epoch = f"{sent_as} = 'BIGINT' AND {in_calendar}"
-            return f"if({is_epoch}, timestamp_seconds({seconds}), {_iso_time(self.typed)})"
-        allowed = "^(BIGINT|DECIMAL|DOUBLE)" if self.kind == DOUBLE else "^BIGINT"
-        return f"""CASE WHEN _exact IS NULL THEN {self.typed}
-            WHEN {sent_as} RLIKE '{allowed}'
-            THEN try_cast({self.exact} AS {self.kind.simpleString()}) END"""
-
-    def offered(self) -> str:
-        """Whether a number field was sent with any value, or a time field with text."""
-        if self.kind == TIME:
-            is_text = f"coalesce(schema_of_variant({self.exact}), 'STRING') = 'STRING'"
-            return f"{self.typed} IS NOT NULL AND {is_text}"
-        return f"{self.exact} IS NOT NULL AND NOT is_variant_null({self.exact})"
-
-
-def _leaves(schema: StructType, parents: tuple[str, ...] = ()) -> Iterator[_Field]:
-    for field in schema:
-        path = (*parents, field.name)
-        if isinstance(field.dataType, StructType):
-            yield from _leaves(field.dataType, path)
-        else:
-            yield _Field(path, field.dataType)
+def _open(framed: DataFrame, payload: str, body: str, column: str) -> DataFrame:
+    """Add as ``column`` the one value of ``body``, or null unless ``_frame`` is intact.
 
+    Filters on the column stay above the generator, where they do not parse the payload again.
+    """
+    checked = framed.withColumn("_body", F.expr(f"if({_is_intact(payload)}, {body}, NULL)"))
+    return checked.withColumn(column, F.explode_outer("_body")).drop("_frame", "_body")
 
-def _retyped(kind: DataType, leaf_type: Callable[[DataType], DataType]) -> DataType:
-    if isinstance(kind, StructType):
-        return record(**{field.name: _retyped(field.dataType, leaf_type) for field in kind})
-    return leaf_type(kind)
 
+def with_json_object(rows: DataFrame, payload: str, shape: DataType, column: str) -> DataFrame:
+    """Add the payload as a struct or map of ``shape``; null unless it is one complete JSON object."""
+    return _open(rows.withColumn("_frame", F.expr(_frame(payload, shape))), payload, "_frame.body", column)
 
-def decode_json(
-    rows: DataFrame, payload: str, schema: StructType, flag_mistyped: bool = False
-) -> DataFrame:
+
+def decode_json(rows: DataFrame, payload: str, schema: StructType, flag_mistyped: bool = False) -> DataFrame:
     """Add a column for each field of ``schema``, read from the JSON in column ``payload``.
 
     Integers must be whole-number literals that fit their type. Times are ISO-8601 text or whole
@@ -147,19 +136,36 @@ def decode_json(
     ``is_object`` tells whether the payload could be read at all. With ``flag_mistyped``,
     ``is_mistyped`` tells whether a number field held something else, or a time field bad text.
     """
-    fields = list(_leaves(schema))
-    typed = _parse(payload, _retyped(schema, lambda kind: TEXT if kind == TIME else kind))
-    exact = F.get(_parse(payload, _retyped(schema, lambda _: VariantType()))["body"], 0)
-    doubts = " OR ".join(["_frame.fault IS NOT NULL", *(field.doubt() for field in fields)])
-    values = ", ".join(f"{field.value()} AS {field.name}" for field in fields)
-    decoded = (
-        rows.withColumn("_frame", typed)
-        .withColumn("_typed", _content(payload, F.col("_frame")))
-        .withColumn("_exact", F.when(F.expr(f"_typed IS NOT NULL AND ({doubts})"), exact))
-        # A one-row generator: filters on the fields stay above it instead of parsing again.
-        .selectExpr("*", f"inline(array(struct(_typed IS NOT NULL AS is_object, {values})))")
-    )
+    leaves = dict(_leaves(schema))
+    texts = {path: kind for path, kind in leaves.items() if kind in (TEXT, TIME)}
+    first = _frame(payload, _retyped(schema, lambda kind: TEXT if kind == TIME else kind))
+    second = _frame(payload, _retyped(schema, lambda _: VARIANT)) + ".body"
+    framed = rows.withColumn("_frame", F.expr(first))
+
+    values = {
+        path.replace(".", "_"): _iso_time(f"_fields.{path}") if kind == TIME else f"_fields.{path}"
+        for path, kind in leaves.items()
+    }
+    values["is_object"] = "_fields IS NOT NULL"
     if flag_mistyped:
-        lost = (f"{f.offered()} AND {f.name} IS NULL" for f in fields if f.kind != TEXT)
-        decoded = decoded.withColumn("is_mistyped", F.expr(" OR ".join(["false", *lost])))
-    return decoded.drop("_frame", "_typed", "_exact")
+        bad_numbers = _any(
+            f"NOT is_variant_null(sent.{path}) AND sent.{path} IS NOT NULL AND {_number(f'sent.{path}', kind)} IS NULL"
+            for path, kind in leaves.items()
+            if path not in texts
+        )
+        bad_times = _any(
+            f"_fields.{path} IS NOT NULL AND {_iso_time(f'_fields.{path}')} IS NULL"
+            for path, kind in texts.items()
+            if kind == TIME
+        )
+        has_bad_number = f"_frame.fault IS NOT NULL AND exists({second}, sent -> {bad_numbers})"
+        framed = framed.withColumn("_bad_number", F.expr(has_bad_number))
+        values["is_mistyped"] = f"_fields IS NOT NULL AND (_bad_number OR {bad_times})"
+
+    in_doubt = _any(_may_be_no_text(f"_frame.body[0].{path}", kind) for path, kind in texts.items())
+    corrected = f"transform({second}, sent -> {_corrected('_frame.body[0]', 'sent', schema)})"
+    body = f"if(_frame.fault IS NOT NULL OR {in_doubt}, {corrected}, _frame.body)"
+    decoded = _open(framed, payload, body, "_fields")
+    return decoded.selectExpr("*", *(f"{value} AS {name}" for name, value in values.items())).drop(
+        "_fields", "_bad_number"
+    )

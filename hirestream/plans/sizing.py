@@ -1,10 +1,16 @@
 """Size checks that choose between the strategies of an operator."""
 
+from collections.abc import Sequence
+from contextlib import closing
+
 from pyspark.sql import DataFrame, SparkSession
 
 # The most rows that an iterative operator hands to one task to settle sequentially.
 TASK_ROWS = 250_000
 
+# Fewer payloads than this are decoded sooner than another task starts.
+_LEAST_PAYLOADS_PER_TASK = 4_000
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """The number of tasks that the session spreads a shuffle over."""
@@ -18,3 +24,27 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """
     size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def _row_groups_and_rows(spark: SparkSession, file: str) -> tuple[int, int]:
+    hadoop, parquet = spark._jvm.org.apache.hadoop, spark._jvm.org.apache.parquet.hadoop
+    source = parquet.util.HadoopInputFile.fromPath(
+        hadoop.fs.Path(spark._jvm.java.net.URI(file)), spark._jsc.hadoopConfiguration()
+    )
+    with closing(parquet.ParquetFileReader.open(source)) as footer:
+        return footer.getRowGroups().size(), footer.getRecordCount()
+
+
+def spread_for_decoding(rows: DataFrame, files: Sequence[str]) -> DataFrame:
+    """Deal out ``rows`` if their Parquet ``files`` would leave half of the cores or more idle.
+
+    Spark never splits a row group, and decoding a payload costs far more than moving it. Input
+    with enough row groups, as all large input has, is not shuffled.
+    """
+    spark = rows.sparkSession
+    cores = spark.sparkContext.defaultParallelism
+    if not 0 < 2 * len(files) <= cores:
+        return rows
+    row_groups, count = map(sum, zip(*(_row_groups_and_rows(spark, file) for file in files), strict=True))
+    tasks = min(cores, count // _LEAST_PAYLOADS_PER_TASK)
+    return rows.repartition(tasks) if 0 < 2 * row_groups <= tasks else rows

@@ -4,66 +4,72 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType
+from pyspark.sql.types import MapType, StructType
 
 from hirestream.functions.constraints import first_reason
 from hirestream.functions.times import MILLISECOND, SECOND, elapsed
-from hirestream.operators.decoding import decode_json, json_object
+from hirestream.operators.decoding import decode_json, with_json_object
 from hirestream.operators.groups import stack
 from hirestream.operators.running import max_before, running
-from hirestream.operators.verdicts import accepted, keep_if_refused, refused
+from hirestream.operators.verdicts import accepted, refused
 from hirestream.plans.scratch import materialize
 from hirestream.schemas import APPLICATION_EVENT, MESSAGE, MESSAGE_ADDRESS, TEXT, pick, record
-from hirestream.sources.dataset import read_table
+from hirestream.sources.dataset import MESSAGE_TABLES, archived_topic, read_table
 from hirestream.sources.events import ALLOWED_LAG_SECONDS, application_events, event_time
 from hirestream.sources.store import Store
 
-_ARCHIVES = ("application_messages", "candidate_messages", "metric_messages")
 _GOOD_EVENT = record(pick(MESSAGE, *MESSAGE_ADDRESS, "msg_time", "msg_key"), APPLICATION_EVENT)
+# Only numbers and times can make a message mistyped.
+_SCREENED_FIELDS = StructType([field for field in APPLICATION_EVENT if field.dataType != TEXT])
 
 
-def screen_events(messages: DataFrame) -> DataFrame:
+def screen_events(messages: DataFrame, fields: StructType = APPLICATION_EVENT) -> DataFrame:
     """Decode application messages, with a ``reason`` where one is empty, unreadable or mistyped."""
     reason = first_reason(
         empty=F.coalesce(F.octet_length("msg_value"), F.lit(0)) == 0,
         unreadable=~F.col("is_object"),
         mistyped=F.col("is_mistyped"),
     )
-    decoded = decode_json(messages, "msg_value", APPLICATION_EVENT, flag_mistyped=True)
-    return decoded.withColumn("reason", reason)
+    return decode_json(messages, "msg_value", fields, flag_mistyped=True).withColumn("reason", reason)
 
 
 def split_events(messages: DataFrame, store: Store) -> DataFrame:
-    """Write the good events decoded and the bad messages unchanged; return the quarantine."""
-    screened = materialize(keep_if_refused(screen_events(messages), "msg_value"))
+    """Write the good events decoded and the bad messages unchanged; return the quarantine.
+
+    Reading six fields a second time costs less than keeping every decoded event in between.
+    """
     quarantine = store.quarantine("screened_events", MESSAGE)
-    store.table("screened_events", _GOOD_EVENT).replace(accepted(screened))
-    quarantine.replace(refused(screened))
+    store.table("screened_events", _GOOD_EVENT).replace(accepted(screen_events(messages)))
+    quarantine.replace(refused(screen_events(messages, _SCREENED_FIELDS)))
     return quarantine.read()
 
 
 def compare_keys(messages: DataFrame, declared: list[str]) -> DataFrame:
     """How often, and when, each declared or sent top-level key occurs in readable payloads."""
-    parsed = messages.select("msg_time", json_object("msg_value", MapType(TEXT, TEXT)).alias("sent"))
-    # The null key stands for the payload itself, so the same pass counts all readable payloads.
-    keys = F.array_append(F.array_distinct(F.map_keys("sent")), F.lit(None).cast(TEXT))
-    sightings = parsed.select(F.explode(keys).alias("field_name"), "msg_time")
+    payloads = with_json_object(messages, "msg_value", MapType(TEXT, TEXT), "sent").dropna(subset="sent")
+    # Producers use few lists of keys, so the lists are counted first and taken apart afterwards.
+    layouts = materialize(
+        payloads.groupBy(F.map_keys("sent").alias("keys")).agg(
+            F.count("*").alias("messages"), F.min("msg_time").alias("first"), F.max("msg_time").alias("last")
+        )
+    )
+    sent = layouts.withColumn("field_name", F.explode(F.array_distinct("keys")))
     expected = messages.sparkSession.range(1).select(F.explode(F.lit(declared)).alias("field_name"))
-    counts = materialize(
-        stack([sightings, expected])
+    message_count = F.coalesce(F.sum("messages"), F.lit(0))
+    counts = (
+        stack([sent, expected])
         .groupBy("field_name")
         .agg(
-            F.count("msg_time").alias("present_count"),
-            F.min("msg_time").alias("first_seen"),
-            F.max("msg_time").alias("last_seen"),
+            message_count.alias("present_count"),
+            F.min("first").alias("first_seen"),
+            F.max("last").alias("last_seen"),
         )
     )
-    payloads = counts.agg(F.max("present_count")).scalar()
-    return counts.dropna(subset="field_name").select(
+    return counts.select(
         "field_name",
         F.col("field_name").isin(declared).alias("declared"),
         "present_count",
-        (payloads - F.col("present_count")).alias("absent_count"),
+        (layouts.agg(message_count).scalar() - F.col("present_count")).alias("absent_count"),
         "first_seen",
         "last_seen",
     )
@@ -116,7 +122,7 @@ def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_offset_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a replay of each topic partition would cover, and how many offsets it would miss."""
-    return offset_ranges({name: read_table(spark, data_dir, name) for name in _ARCHIVES})
+    return offset_ranges({name: archived_topic(spark, data_dir, name).read() for name in MESSAGE_TABLES})
 
 
 def late_event_report(spark: SparkSession, data_dir: str) -> DataFrame:

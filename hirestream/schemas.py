@@ -12,6 +12,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
+    VariantType,
 )
 
 BYTES = BinaryType()
@@ -21,6 +22,7 @@ INT = IntegerType()
 LONG = LongType()
 TEXT = StringType()
 TIME = TimestampType()
+VARIANT = VariantType()
 
 
 def record(*parts: StructType, **fields: DataType) -> StructType:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hirestream import schemas
+from hirestream.plans.sizing import spread_for_decoding
 from hirestream.sources.topics import ArchivedTopic, stream_parquet
 
 SCHEMAS = {
@@ -19,6 +20,8 @@ SCHEMAS = {
     "dashboard_refreshes": schemas.DASHBOARD_REFRESH,
 }
 STORED_TABLES = ("applications", "candidates", "positions")
+MESSAGE_TABLES = ("application_messages", "candidate_messages", "metric_messages")
+_WITH_PAYLOADS = (*MESSAGE_TABLES, "profile_responses")
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -26,21 +29,29 @@ def table_location(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table with its declared schema."""
+def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_location(data_dir, name))
 
 
+def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Read one table with its declared schema. Payloads reach enough tasks to be decoded."""
+    rows = _scan(spark, data_dir, name)
+    return spread_for_decoding(rows, rows.inputFiles()) if name in _WITH_PAYLOADS else rows
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Read several tables, in the order of their names."""
     return [read_table(spark, data_dir, name) for name in names]
 
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table in place as a stream."""
-    return stream_parquet(spark, table_location(data_dir, name), SCHEMAS[name])
+    """Read one table in place as a stream, otherwise like ``read_table``."""
+    rows = stream_parquet(spark, table_location(data_dir, name), SCHEMAS[name])
+    if name not in _WITH_PAYLOADS:
+        return rows
+    return spread_for_decoding(rows, _scan(spark, data_dir, name).inputFiles())
 
 
 def archived_topic(spark: SparkSession, data_dir: str, name: str) -> ArchivedTopic:
-    """One of the message tables as a topic."""
+    """One of the message tables as a topic, which is read as it lies, without any shuffle."""
     return ArchivedTopic(spark, table_location(data_dir, name))

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirestream.functions.constraints import first_reason
-from hirestream.operators.decoding import decode_json, json_object
+from hirestream.operators.decoding import decode_json, with_json_object
 from hirestream.operators.verdicts import accepted, refused
 from hirestream.schemas import CANDIDATE, PROFILE, PROFILE_ENVELOPE, PROFILE_RESPONSE
 from hirestream.sources.dataset import read_table
@@ -23,10 +23,11 @@ _CANDIDATE_COLUMNS = {
 
 def _first_result() -> Column:
     """The JSON of the first result, unless that is a text which merely spells an object."""
-    typed = F.from_json("body", "results variant")["results"]
-    kind = F.schema_of_variant(F.try_variant_get(typed, "$[0]", "variant"))
-    is_text = F.col("body").rlike(r'\[\s*"') & (kind == "STRING")
-    return F.when(is_text, None).otherwise(F.get("envelope.results", 0))
+    body, first = F.col("body"), F.get("envelope.results", 0)
+    kind = F.schema_of_variant(F.try_variant_get(F.from_json(body, "results variant")["results"], "$[0]", "variant"))
+    # Only a body in which some text opens with a brace, plain or escaped, is parsed again.
+    is_text = (body.contains('"{') | body.contains('"\\u007')) & kind.eqNullSafe("STRING")
+    return F.when(first.startswith("{") & ~is_text, first)
 
 
 def read_profiles(responses: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def read_profiles(responses: DataFrame) -> DataFrame:
     ``result_count`` is the number of results. ``reason`` is null if the first is a profile,
     however incomplete, and otherwise says why the response carries none.
     """
-    opened = responses.withColumn("envelope", json_object("body", PROFILE_ENVELOPE))
+    opened = with_json_object(responses, "body", PROFILE_ENVELOPE, "envelope")
     profiles = decode_json(opened.withColumn("profile", _first_result()), "profile", PROFILE)
     names = ("name_first", "name_last")
     derived = {

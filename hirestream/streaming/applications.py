@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from hirestream.functions.constraints import first_reason
 from hirestream.functions.scoring import NOISE_LIMITS, draw, score
 from hirestream.jobs.submit import NEW_STATUS, application_outbox, last_application_id, number_accepted
-from hirestream.operators.joins import flag_listed, lookup
+from hirestream.operators.joins import flag_listed, lookup, probe
 from hirestream.operators.running import with_serial_ids
 from hirestream.operators.verdicts import accepted, keep_if_refused
 from hirestream.plans.scratch import materialize
@@ -34,9 +34,10 @@ def draft_applications(
     ``openings`` are the positions, numbered from 1 in ``opening``. Position, experience and
     noise are drawn from the candidate's id, so they are the same in every run.
     """
-    events = materialize(candidate_events(messages).withColumnRenamed("id", "candidate_id"))
+    events = candidate_events(messages).withColumnRenamed("id", "candidate_id")
+    probed = candidate_events(probe(messages), "id").withColumnRenamed("id", "candidate_id")
     years = draw("candidate_id", "experience", *EXPERIENCE_LIMITS)
-    drafts = flag_listed(events, candidate_keys(candidates), "is_stored").withColumns(
+    drafts = flag_listed(events, candidate_keys(candidates), "is_stored", probed).withColumns(
         {
             "opening": draw("candidate_id", "position", 1, opening_count).cast("long"),
             "status": F.lit(NEW_STATUS),

@@ -5,32 +5,28 @@ from pyspark.sql import functions as F
 
 from hirestream.functions.constraints import first_reason
 from hirestream.functions.times import utc_date
-from hirestream.operators.verdicts import accepted, keep_if_refused, refused
+from hirestream.operators.verdicts import accepted, refused
 from hirestream.schemas import APPLICATION_EVENT, DATE, MESSAGE, MESSAGE_ADDRESS, pick, record
 from hirestream.sources.dataset import stream_table
 from hirestream.sources.events import application_events, event_time
 from hirestream.sources.store import Store
 from hirestream.sources.tables import FolderTable
-from hirestream.streaming.runner import CATCH_UP, StreamOptions, computed_once, run_stream
+from hirestream.streaming.runner import CATCH_UP, StreamOptions, run_stream
 
 _ARCHIVED = record(pick(MESSAGE, *MESSAGE_ADDRESS), APPLICATION_EVENT, event_date=DATE)
 
 
-def complete_events(messages: DataFrame) -> DataFrame:
-    """Decode messages and fill in the two fields that most producers omit.
-
-    A message that names no candidate gets a ``reason``, and only then keeps its payload.
-    """
+def _identified(messages: DataFrame, *fields: str) -> DataFrame:
+    """Decoded messages with their ``candidate_id`` filled in, or a ``reason`` if they name none."""
     candidate_id = F.coalesce("candidate_id", "id")
-    events = application_events(messages).withColumns(
-        {
-            "candidate_id": candidate_id,
-            "submitted_at": event_time(),
-            "event_date": utc_date(event_time()),
-            "reason": first_reason(unreadable=~F.col("is_object"), no_candidate=candidate_id.isNull()),
-        }
-    )
-    return keep_if_refused(events, "msg_value")
+    reason = first_reason(unreadable=~F.col("is_object"), no_candidate=candidate_id.isNull())
+    return application_events(messages, *fields).withColumns({"candidate_id": candidate_id, "reason": reason})
+
+
+def complete_events(messages: DataFrame) -> DataFrame:
+    """The events that name a candidate, with the two fields filled in that most producers omit."""
+    times = {"submitted_at": event_time(), "event_date": utc_date(event_time())}
+    return accepted(_identified(messages)).withColumns(times)
 
 
 def _event_archive(store: Store) -> FolderTable:
@@ -41,11 +37,12 @@ def archive_events(messages: DataFrame, store: Store, options: StreamOptions = C
     """Archive each message under its own date, or quarantine it if it names no candidate."""
     archive, quarantine = _event_archive(store), store.quarantine("application_events", MESSAGE)
 
-    def land(events: DataFrame, batch: str) -> None:
-        archive.append(accepted(events), batch)
-        quarantine.append(refused(events), batch)
+    def land(rows: DataFrame, batch: str) -> None:
+        archive.append(complete_events(rows), batch)
+        # Reading two fields a second time costs less than caching the decoded batch.
+        quarantine.append(refused(_identified(rows, "id", "candidate_id")), batch)
 
-    run_stream("archive", complete_events(messages), computed_once(land), store, options)
+    run_stream("archive", messages, land, store, options)
 
 
 def read_archive(store: Store) -> DataFrame:

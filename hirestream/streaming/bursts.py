@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from hirestream.functions.times import MINUTE, elapsed, period_number
 from hirestream.schemas import LONG, TEXT, TIME, record
-from hirestream.sources.dataset import stream_table
+from hirestream.sources.dataset import archived_topic
 from hirestream.sources.store import Store
 from hirestream.sources.tables import MergedTable
 from hirestream.streaming.runner import CATCH_UP, StreamOptions, run_stream
@@ -64,5 +64,5 @@ def read_bursts(store: Store) -> DataFrame:
 def stream_application_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the application topic and return every candidate's bursts."""
     store = Store.scratch(spark)
-    track_bursts(stream_table(spark, data_dir, "application_messages"), store)
+    track_bursts(archived_topic(spark, data_dir, "application_messages").stream(), store)
     return read_bursts(store)

@@ -13,7 +13,7 @@ from hirestream.operators.joins import lookup
 from hirestream.operators.running import max_before, running
 from hirestream.plans.scratch import materialize
 from hirestream.schemas import INT, LONG, MESSAGE, MESSAGE_ADDRESS, TEXT, TIME, pick, record
-from hirestream.sources.dataset import stream_table
+from hirestream.sources.dataset import archived_topic
 from hirestream.sources.store import Store
 from hirestream.sources.tables import MergedTable
 from hirestream.streaming.runner import CATCH_UP, StreamOptions, run_stream
@@ -95,6 +95,7 @@ def read_latencies(store: Store) -> DataFrame:
 def stream_application_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream both event topics; return how long after its announcement each application came."""
     store = Store.scratch(spark)
-    announcements = stream_table(spark, data_dir, "candidate_messages")
-    track_latency(announcements, stream_table(spark, data_dir, "application_messages"), store)
+    announcements = archived_topic(spark, data_dir, "candidate_messages").stream()
+    applications = archived_topic(spark, data_dir, "application_messages").stream()
+    track_latency(announcements, applications, store)
     return read_latencies(store)

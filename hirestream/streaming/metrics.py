@@ -68,6 +68,6 @@ def stream_all_metrics_with_restart(spark: SparkSession, data_dir: str) -> DataF
     """Stop the service halfway through the topic, resume it, and return all its final values."""
     topic = archived_topic(spark, data_dir, "application_messages").in_batches(2)
     store = Store.scratch(spark)
-    serve_metrics(topic.stream(), store, StreamOptions(max_batches=1))
+    serve_metrics(topic.stream(), store, StreamOptions(single_batch=True))
     serve_metrics(topic.stream(), store)
     return last_published(store)

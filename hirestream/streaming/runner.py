@@ -5,7 +5,6 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import Enum
 
-from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -23,7 +22,7 @@ _ROCKSDB = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _POLL_SECONDS = 0.02
-_LIMIT_REACHED = "This run has handled as many batches as it may."
+_NEVER_AGAIN = "100000 days"
 
 
 class State(Enum):
@@ -39,13 +38,13 @@ class StreamOptions:
     """How a streaming job runs. By default it catches up with its source and then ends.
 
     ``checkpoint`` overrides the job's folder in the store. ``interval``, such as "10 seconds",
-    keeps the job running. ``max_batches`` ends it early, to go on in the next run.
-    ``state_partitions`` counts only when the checkpoint is new.
+    keeps the job running. ``single_batch`` ends it after one batch and leaves the rest of the
+    input to the next run. ``state_partitions`` counts only when the checkpoint is new.
     """
 
     checkpoint: str | None = None
     interval: str | None = None
-    max_batches: int | None = None
+    single_batch: bool = False
     state_partitions: int | None = None
 
 
@@ -76,7 +75,7 @@ def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[No
                 spark.conf.set(key, value)
 
 
-def computed_once(handle: BatchHandler) -> BatchHandler:
+def _computed_once(handle: BatchHandler) -> BatchHandler:
     """Compute each batch exactly once, whether ``handle`` reads it several times or not at all."""
 
     def handle_cached(rows: DataFrame, batch: str) -> None:
@@ -90,17 +89,20 @@ def computed_once(handle: BatchHandler) -> BatchHandler:
     return handle_cached
 
 
-def _await_end(query: StreamingQuery, final_batch: Callable[[], int | None]) -> None:
-    """Wait until the query ends by itself, or has committed the final batch that it may handle."""
+def _trigger(options: StreamOptions) -> dict[str, str | bool]:
+    # A timed trigger fires at once when its query starts, and only then waits for its interval.
+    interval = _NEVER_AGAIN if options.single_batch else options.interval
+    return {"processingTime": interval} if interval else {"availableNow": True}
+
+
+def _await_end(query: StreamingQuery, options: StreamOptions) -> None:
+    """Wait until the query ends by itself, or has committed the single batch that it may handle."""
     try:
-        while not query.awaitTermination(_POLL_SECONDS):
-            final = final_batch()
-            if final is not None and query.lastProgress and query.lastProgress.batchId == final:
-                break
-    except StreamingQueryException as failure:
-        # The next batch may begin before the stop arrives. It refuses to work and stays open.
-        if _LIMIT_REACHED not in str(failure):
-            raise
+        if options.single_batch:
+            while not query.lastProgress and not query.awaitTermination(_POLL_SECONDS):
+                pass
+        else:
+            query.awaitTermination()
     finally:
         query.stop()
 
@@ -122,23 +124,18 @@ def run_stream(
     spark = stream.sparkSession
     if state is not State.NONE:
         # The state advances only when the batch is computed, also if its output is a repeat.
-        handle = computed_once(handle)
-    handled: list[int] = []
+        handle = _computed_once(handle)
 
     def on_batch(rows: DataFrame, number: int) -> None:
-        if len(handled) == options.max_batches:
-            raise RuntimeError(_LIMIT_REACHED)
         with scratch_scope():
             handle(rows, f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}")
-        handled.append(number)
 
-    trigger = {"processingTime": options.interval} if options.interval else {"availableNow": True}
     with _configured(spark, _state_settings(spark, state, options)):
         query = (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", options.checkpoint or store.checkpoint(job))
-            .trigger(**trigger)
+            .trigger(**_trigger(options))
             .foreachBatch(on_batch)
             .start()
         )
-    _await_end(query, lambda: handled[-1] if len(handled) == options.max_batches else None)
+    _await_end(query, options)

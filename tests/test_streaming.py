@@ -146,7 +146,7 @@ def test_a_limited_run_stops_while_input_is_left_and_restores_the_session(spark,
     messages = file_by_file(spark, awkward_dir, APPLICATIONS)
     settings = spark.conf.getAll
     counted = []
-    for options in (StreamOptions(max_batches=1, interval="1 second", state_partitions=1), StreamOptions()):
+    for options in (StreamOptions(single_batch=True, interval="1 second", state_partitions=1), StreamOptions()):
         serve_metrics(messages, store, options, [PER_SCORE_RANGE])
         counted.append(last_published(store).agg(F.sum("application_count")).first()[0])
     in_all = sum(run_sql(plain_sql("stream_score_ranges"), awkward_dir)["application_count"].to_pylist())
