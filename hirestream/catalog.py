@@ -17,7 +17,7 @@ from hirestream.jobs.deletes import (
 )
 from hirestream.jobs.end_to_end import profiles_to_dashboard
 from hirestream.jobs.export import export_table_snapshot, positions_as_json
-from hirestream.jobs.ingest import ingest_profiles
+from hirestream.jobs.ingest import ingest_profiles, profile_intake_by_day
 from hirestream.jobs.setup import create_tables_and_default_positions
 from hirestream.jobs.submit import assign_serial_ids, submit_application_requests
 from hirestream.jobs.upsert import upsert_candidates
@@ -31,7 +31,7 @@ from hirestream.metrics.dashboard import (
     score_histogram,
 )
 from hirestream.metrics.definitions import application_metrics
-from hirestream.metrics.refreshes import refresh_deltas
+from hirestream.metrics.refreshes import dashboard_sessions, dashboard_staleness, refresh_deltas
 from hirestream.models.acceptance import predict_acceptance
 from hirestream.models.recommendations import recommend_positions
 from hirestream.models.scores import fit_score_rule, predict_scores
@@ -64,6 +64,7 @@ from hirestream.reports.candidates import (
     candidate_version_history,
     registration_cohorts,
 )
+from hirestream.reports.decisions import decision_funnel, selection_rates
 from hirestream.reports.estimates import (
     approx_distinct_applicants,
     approx_frequent_values,
@@ -109,6 +110,7 @@ _ALL: tuple[Query, ...] = (
     export_table_snapshot,
     positions_as_json,
     ingest_profiles,
+    profile_intake_by_day,
     create_tables_and_default_positions,
     submit_application_requests,
     assign_serial_ids,
@@ -139,6 +141,8 @@ _ALL: tuple[Query, ...] = (
     dashboard_refresh,
     application_metrics,
     refresh_deltas,
+    dashboard_staleness,
+    dashboard_sessions,
     primary_key_violations,
     unique_email_violations,
     length_violations,
@@ -171,6 +175,8 @@ _ALL: tuple[Query, ...] = (
     daily_position_trend,
     position_overlap,
     top_applicants_per_position,
+    decision_funnel,
+    selection_rates,
     stable_shortlists,
     predict_acceptance,
     recommend_positions,

@@ -48,6 +48,9 @@ class _Call:
     def rows(self, location: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(location)
 
+    def arriving_rows(self, location: str, schema: StructType) -> DataFrame:
+        return stream_parquet(self.spark, location, schema, self.args.batch_size)
+
     def positions(self) -> DataFrame | None:
         return self.rows(self.args.positions, schemas.POSITION) if self.args.positions else None
 
@@ -83,15 +86,17 @@ _STORE = (
     | _option("--database", "keep the three stored tables at this JDBC URL instead")
 )
 _SOURCE = _topic("--source", "read this instead of the store's topic")
+_BATCH_SIZE = _option("--batch-size", "most messages (Kafka) or files in one batch", type=int)
 _STREAM = (
     _STORE
     | _option("--checkpoint", "keep the checkpoint in this folder instead")
     | _option("--interval", 'keep running, with a batch this often, such as "10 seconds"')
-    | _option("--batch-size", "most messages (Kafka) or files in one batch", type=int)
+    | _BATCH_SIZE
     | _option("--single-batch", "end after one batch, even if input is left", action="store_true")
     | _option("--state-partitions", "number of state stores of a new checkpoint", type=int)
 )
 _BOTH_TOPICS = _topic("--candidates", "candidate messages") | _topic("--applications", "application messages")
+_RESPONSES = _input("--responses", "profile responses")
 _POSITIONS = _option("--positions", "Parquet rows to load into an empty position table")
 
 
@@ -120,13 +125,20 @@ def _import(call: _Call) -> None:
             table.append(read_table(call.spark, call.args.data, name))
 
 
-@_command("ingest", _STORE | _input("--responses", "profile responses"))
+@_command("ingest", _STORE | _RESPONSES)
 def _ingest(call: _Call) -> DataFrame:
     """Validate, store and publish the candidates of new profile responses."""
     responses = call.rows(call.args.responses, schemas.PROFILE_RESPONSE)
     return ingest.admit_profiles(responses, call.store).groupBy("reason").count()
 
 
+@_command("ingest-stream", _STREAM | _RESPONSES)
+def _ingest_stream(call: _Call) -> None:
+    """Ingest the files of profile responses as they arrive."""
+    responses = call.arriving_rows(call.args.responses, schemas.PROFILE_RESPONSE)
+    ingest.admit_continuously(responses, call.store, call.options)
+
+
 @_command("apply", _STREAM | _SOURCE)
 def _apply(call: _Call) -> None:
     """Stream the candidate topic into scored, stored and published applications."""
@@ -142,10 +154,14 @@ def _submit(call: _Call) -> DataFrame:
     return decisions.groupBy("reason").count()
 
 
-@_command("metrics", _STREAM | _SOURCE)
+@_command(
+    "metrics",
+    _STREAM | _SOURCE | _option("--only", "keep just this metric", choices=[m.topic for m in METRICS]),
+)
 def _metrics(call: _Call) -> None:
     """Stream the application topic into the three metric topics."""
-    serve_metrics(call.source(APPLICATION_TOPIC).stream(), call.store, call.options)
+    metrics = [metric for metric in METRICS if call.args.only in (None, metric.topic)]
+    serve_metrics(call.source(APPLICATION_TOPIC).stream(), call.store, call.options, metrics)
 
 
 @_command("refresh", _STORE | _option("--source", "read this archive of the metric topics instead"))
@@ -159,7 +175,7 @@ def _refresh(call: _Call) -> DataFrame:
     return refresh.figures.orderBy("panel", "group_value", "label")
 
 
-@_command("run-all", _STORE | _input("--responses", "profile responses") | _POSITIONS)
+@_command("run-all", _STORE | _RESPONSES | _POSITIONS)
 def _run_all(call: _Call) -> DataFrame:
     """Run every stage from profiles to metrics, and count the records at each."""
     responses = call.rows(call.args.responses, schemas.PROFILE_RESPONSE)
@@ -167,6 +183,18 @@ def _run_all(call: _Call) -> DataFrame:
     return end_to_end.stage_totals(call.store)
 
 
+@_command(
+    "serve",
+    _STORE | _RESPONSES | _BATCH_SIZE | _option("--interval", "time between batches", default="10 seconds"),
+)
+def _serve(call: _Call) -> None:
+    """Keep every stage running, from arriving profile responses to metrics, until one of them fails."""
+    responses = call.arriving_rows(call.args.responses, schemas.PROFILE_RESPONSE)
+    call.spark.streams.resetTerminated()
+    with end_to_end.running_stages(responses, call.store, call.args.interval):
+        call.spark.streams.awaitAnyTermination()
+
+
 @_command("upsert", _STORE | _input("--loads", "offered candidate rows"))
 def _upsert(call: _Call) -> DataFrame:
     """Merge offered rows into the candidate table."""
@@ -225,6 +253,13 @@ def _snapshot(call: _Call) -> DataFrame:
     return export.export_snapshot(call.store.read_stored(), Folder(call.spark, call.args.to))
 
 
+@_command("superseded", _STORE)
+def _superseded(call: _Call) -> None:
+    """List the folders that the tables no longer need, for a retention job to remove."""
+    for location in call.store.superseded():
+        print(location)
+
+
 @_command("daily", _STORE)
 def _daily(call: _Call) -> DataFrame:
     """Merge newly stored applications into the per-day summary."""
@@ -263,9 +298,9 @@ def _replay_safe_metrics(call: _Call) -> DataFrame:
 @_command("countries", _STREAM | _input("--requests", "application requests"))
 def _countries(call: _Call) -> DataFrame:
     """Score a stream of requests and keep figures per country."""
-    store, args = call.store, call.args
-    requests = stream_parquet(call.spark, args.requests, schemas.APPLICATION_REQUEST, args.batch_size)
-    deduplicated.track_countries(requests, store.candidates.read(), store.positions.read(), store, call.options)
+    store, requests = call.store, call.arriving_rows(call.args.requests, schemas.APPLICATION_REQUEST)
+    candidates, positions = store.candidates.read(), store.positions.read()
+    deduplicated.track_countries(requests, candidates, positions, store, call.options)
     return deduplicated.read_country_metrics(store)
 
 
@@ -334,7 +369,8 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
         for name, query in QUERIES.items():
             print(f"{name}: {query.__doc__}")
         return
-    logging.basicConfig(format="%(levelname)s %(name)s: %(message)s")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("hirestream").setLevel(logging.INFO)
     run, _ = _COMMANDS[args.command]
     with scratch_scope():
         result = run(_Call(spark or build_session(f"hirestream {args.command}"), args))

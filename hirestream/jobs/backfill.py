@@ -16,7 +16,7 @@ def publish_stored_applications(
 ) -> DataFrame:
     """Publish, with all 18 fields, every application of a stored candidate; return the messages."""
     detailed = with_details(applications, candidates, positions, candidate_join="inner")
-    messages = materialize(detailed.select("application_id", *application_message()))
+    messages = detailed.select("application_id", *application_message())
     topic.publish(messages, "backfill")
     return messages
 

@@ -9,7 +9,7 @@ from hirestream.metrics.totals import add_up, as_totals
 from hirestream.operators.groups import stack
 from hirestream.operators.joins import flag_listed, lookup, probe
 from hirestream.plans.scratch import materialize
-from hirestream.schemas import MESSAGE, MESSAGE_ADDRESS
+from hirestream.schemas import FLAG, MESSAGE, MESSAGE_ADDRESS
 from hirestream.sources.dataset import STORED_TABLES, read_table, read_tables
 from hirestream.sources.dimensions import candidate_keys, position_keys
 from hirestream.sources.events import application_events
@@ -44,8 +44,8 @@ def delete_candidates(
     The applications go first: a stop in between leaves no orphans, and a rerun finishes the job.
     """
     doomed = _doomed(requests, candidate_keys(candidates))
-    store.applications.replace(lookup(applications, doomed, "candidate_id", "left_anti"))
-    store.candidates.replace(_surviving(candidates, doomed))
+    store.rewrite("application", lookup(applications, doomed, "candidate_id", "left_anti"))
+    store.rewrite("candidate", _surviving(candidates, doomed))
 
 
 def delete_positions(
@@ -58,9 +58,9 @@ def delete_positions(
     doomed = _doomed(requests, position_keys(positions))
     marked = flag_listed(applications, doomed, "detached")
     updated = marked.withColumn("position_id", _position_unless("detached"))
-    store.applications.replace(updated)
-    store.positions.replace(_surviving(positions, doomed))
-    return updated
+    written = store.rewrite("application", updated, detached=FLAG)
+    store.rewrite("position", _surviving(positions, doomed))
+    return written
 
 
 def _named_candidates(messages: DataFrame) -> DataFrame:

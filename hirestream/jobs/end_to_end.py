@@ -1,9 +1,13 @@
 """Run the whole service, from raw profiles to dashboard figures, and account for every record."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from hirestream.jobs.ingest import admit_profiles, profile_outbox
+from hirestream.jobs.ingest import admit_continuously, admit_profiles, profile_outbox
 from hirestream.jobs.setup import create_tables
 from hirestream.metrics.dashboard import table_totals
 from hirestream.metrics.definitions import PER_EXPERIENCE_RANGE, PER_POSITION, PER_SCORE_RANGE, Metric
@@ -12,17 +16,38 @@ from hirestream.sources.dataset import read_tables
 from hirestream.sources.store import APPLICATION_TOPIC, CANDIDATE_TOPIC, Store
 from hirestream.streaming.applications import apply_for_candidates
 from hirestream.streaming.metrics import last_published, serve_metrics
+from hirestream.streaming.runner import CATCH_UP, StreamOptions
+
+
+def _apply(store: Store, options: StreamOptions = CATCH_UP) -> StreamingQuery | None:
+    announcements = store.topic(CANDIDATE_TOPIC).stream()
+    return apply_for_candidates(announcements, store.candidates.read, store.positions.read(), store, options)
 
 
 def run_all_stages(responses: DataFrame, positions: DataFrame | None, store: Store) -> None:
     """Run each stage on what the one before it published. A second run changes nothing."""
     create_tables(store, positions)
     admit_profiles(responses, store)
-    announcements = store.topic(CANDIDATE_TOPIC).stream()
-    apply_for_candidates(announcements, store.candidates.read, store.positions.read(), store)
+    _apply(store)
     serve_metrics(store.topic(APPLICATION_TOPIC).stream(), store)
 
 
+@contextmanager
+def running_stages(responses: DataFrame, store: Store, interval: str) -> Iterator[list[StreamingQuery]]:
+    """Keep all stages running side by side on a stream of responses, and stop them with the block."""
+    options = StreamOptions(interval=interval, background=True)
+    queries = []
+    try:
+        queries.append(admit_continuously(responses, store, options))
+        if applying := _apply(store, options):
+            queries.append(applying)
+        queries.append(serve_metrics(store.topic(APPLICATION_TOPIC).stream(), store, options))
+        yield queries
+    finally:
+        for query in queries:
+            query.stop()
+
+
 def stage_totals(store: Store) -> DataFrame:
     """One row with the number of records at every stage, read from what the stages wrote."""
 

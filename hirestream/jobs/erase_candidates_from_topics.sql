@@ -2,7 +2,7 @@ WITH messages AS (
     SELECT 'candidate' AS source, msg_partition, msg_offset, msg_key FROM candidate_messages
     UNION ALL
     SELECT 'application', msg_partition, msg_offset, msg_key FROM application_messages
-), judged AS (
+), marked AS (
     SELECT *,
         EXISTS (FROM delete_requests WHERE candidate_id = msg_key)
         OR EXISTS (
@@ -14,5 +14,5 @@ WITH messages AS (
 )
 SELECT source || '_messages' AS source_table, msg_partition,
     count(*) FILTER (erased) AS erased_count, count(*) FILTER (NOT erased) AS kept_count
-FROM judged
+FROM marked
 GROUP BY ALL

@@ -9,10 +9,10 @@ from hirestream.functions.payloads import json_payload
 from hirestream.functions.times import utc_date
 from hirestream.operators.groups import stack
 from hirestream.plans.scratch import scratch_folder
+from hirestream.sources.batches import commit_batch, live_batches
 from hirestream.sources.dataset import SCHEMAS, STORED_TABLES, read_table, table_location
 from hirestream.sources.dimensions import position_names
 from hirestream.sources.folders import Folder
-from hirestream.sources.tables import commit_batch, list_batches
 
 
 def check_schema(name: str, rows: DataFrame) -> None:
@@ -39,7 +39,7 @@ def manifest(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def latest_snapshot(location: Folder) -> str:
     """The data folder of the newest snapshot, on which the queries of stored tables can run."""
-    return list_batches(location)[-1].folder.location
+    return live_batches(location)[-1].folder.location
 
 
 def export_snapshot(tables: Mapping[str, DataFrame], location: Folder) -> DataFrame:
@@ -64,7 +64,7 @@ def export_snapshot(tables: Mapping[str, DataFrame], location: Folder) -> DataFr
         if not sides.where(F.col("count") != 2).isEmpty():
             raise OSError(f"The copy in {target.location} differs from its source.")
 
-    commit_batch(location, write, replaces=True)
+    commit_batch(location, write, since=0)
     return saved_manifest(latest_snapshot(location))
 
 

@@ -1,10 +1,13 @@
 """Turn profile responses into validated candidates, store them and announce each one."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from hirestream.functions.constraints import candidate_fault, first_reason
-from hirestream.operators.joins import flag_listed
+from hirestream.functions.numbers import percent
+from hirestream.functions.times import utc_date
+from hirestream.operators.joins import flag_listed, probe
 from hirestream.operators.verdicts import accepted, keep_if_refused, refused
 from hirestream.plans.scratch import materialize
 from hirestream.schemas import CANDIDATE, CANDIDATE_DETAILS, PROFILE_RESPONSE, TEXT, record
@@ -13,6 +16,7 @@ from hirestream.sources.events import candidate_message
 from hirestream.sources.outbox import Outbox
 from hirestream.sources.profiles import read_profiles
 from hirestream.sources.store import CANDIDATE_TOPIC, Store
+from hirestream.streaming.runner import CATCH_UP, StreamOptions, run_stream
 
 _REVIEWED = record(PROFILE_RESPONSE, CANDIDATE)
 
@@ -37,8 +41,9 @@ def review_profiles(responses: DataFrame, candidates: DataFrame) -> DataFrame:
         .distinct()
     )
     claims = accepted(profiles).select("response_id", "id", "email")
-    claims = flag_listed(claims, candidates.select("id"), "stored_id")
-    claims = materialize(flag_listed(claims, candidates.select("email").distinct(), "stored_email"))
+    probed = probe(claims)
+    claims = flag_listed(claims, candidates.select("id"), "stored_id", probed)
+    claims = materialize(flag_listed(claims, candidates.select("email").distinct(), "stored_email", probed))
     first = _first_claims(claims.where(~F.col("stored_id") & ~F.col("stored_email")))
     clash = first_reason(
         stored_id=F.col("stored_id"),
@@ -73,6 +78,22 @@ def admit_profiles(responses: DataFrame, store: Store) -> DataFrame:
     return outbox.journal.read()
 
 
+def admit_continuously(
+    responses: DataFrame, store: Store, options: StreamOptions = CATCH_UP
+) -> StreamingQuery:
+    """Admit a stream of responses batch by batch. Where two batches clash, the earlier one wins."""
+    return run_stream("profiles", responses, lambda rows, _batch: admit_profiles(rows, store), store, options)
+
+
+def count_outcomes(verdicts: DataFrame) -> DataFrame:
+    """Per UTC date of fetching, the responses that are admitted and those refused for each reason."""
+    outcome = F.coalesce("reason", F.lit("admitted")).alias("outcome")
+    groups = verdicts.groupBy(utc_date("fetched_at").alias("fetched_on"), outcome)
+    count = F.col("response_count")
+    share = percent(count, F.sum(count).over(Window.partitionBy("fetched_on")))
+    return groups.agg(F.count("*").alias("response_count")).withColumn("percent", share)
+
+
 def ingest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest the responses into a copy of the candidate table and return those admitted."""
     responses, candidates = read_tables(spark, data_dir, "profile_responses", "candidates")
@@ -80,3 +101,8 @@ def ingest_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     store.candidates.append(candidates)
     admitted = accepted(admit_profiles(responses, store))
     return admitted.select("id", "response_id", *CANDIDATE_DETAILS.names)
+
+
+def profile_intake_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the ingest: how many of each day's responses it would admit, or refuse and why."""
+    return count_outcomes(review_profiles(*read_tables(spark, data_dir, "profile_responses", "candidates")))

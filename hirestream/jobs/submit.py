@@ -1,85 +1,45 @@
-"""Check, score, store and publish applications."""
-
-from collections.abc import Sequence
+"""Check, score, store and publish a backlog of application requests."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hirestream.functions.constraints import first_reason
 from hirestream.functions.scoring import score
-from hirestream.operators.groups import stack
-from hirestream.operators.joins import lookup
+from hirestream.jobs.application_outbox import NEW_STATUS, last_application_id, request_outbox
+from hirestream.operators.joins import lookup, probe
 from hirestream.operators.running import highest_id, with_serial_ids
-from hirestream.operators.verdicts import accepted, refused
+from hirestream.operators.verdicts import accepted
 from hirestream.plans.scratch import materialize
-from hirestream.schemas import (
-    APPLICATION_DETAILS,
-    APPLICATION_REQUEST,
-    CANDIDATE_DETAILS,
-    LONG,
-    MESSAGE,
-    TEXT,
-    record,
-)
+from hirestream.schemas import CANDIDATE_DETAILS
 from hirestream.sources.dataset import read_tables
 from hirestream.sources.dimensions import candidate_keys, position_names
-from hirestream.sources.events import application_message
-from hirestream.sources.outbox import Outbox
-from hirestream.sources.store import APPLICATION_TOPIC, Store
-
-NEW_STATUS = "submitted"
+from hirestream.sources.store import Store
 
-# What applications are made from: waiting requests, and messages that announce a candidate.
-_SOURCES = {"requests": APPLICATION_REQUEST, "announcements": MESSAGE}
-_DECISION = record(
-    APPLICATION_DETAILS, CANDIDATE_DETAILS, application_id=LONG, position_name=TEXT, reason=TEXT
-)
 _ORDER_OF_RECEIPT = ("received_at", "request_id")
 
 
-def application_outbox(store: Store, name: str) -> Outbox:
-    """The journal of decisions on the named source, which feeds table, topic and quarantine."""
-    source = _SOURCES[name]
-    topic, quarantine = store.topic(APPLICATION_TOPIC), store.quarantine(name, source)
-    source_only = StructType([field for field in source if field.name not in _DECISION.names])
-
-    def append(rows: DataFrame, batch: str) -> None:
-        store.applications.append(accepted(rows).withColumnRenamed("application_id", "id"), batch)
-
-    return Outbox(
-        store.table(f"{name}_journal", record(source_only, _DECISION)),
-        table=append,
-        topic=lambda rows, batch: topic.publish(accepted(rows).select(application_message()), batch),
-        quarantine=lambda rows, batch: quarantine.append(refused(rows), batch),
-    )
-
-
-def last_application_id(store: Store) -> int:
-    """The highest id given out so far, after storing whatever an interrupted job left pending."""
-    for name in _SOURCES:
-        application_outbox(store, name).deliver_pending()
-    return highest_id(store.applications.read())
-
+def with_table_defaults(requests: DataFrame, last_id: int) -> DataFrame:
+    """Each request once, with the next serial id in order of receipt and a submission time.
 
-def number_accepted(decisions: DataFrame, order: Sequence[str], after: int) -> DataFrame:
-    """Give the accepted rows an ``application_id``, counting on from ``after`` along ``order``."""
-    decisions = materialize(decisions)
-    numbered = with_serial_ids(accepted(decisions), "application_id", order, after)
-    return stack([numbered, refused(decisions)])
+    As with a database sequence, a request that is refused afterwards leaves a gap in the ids.
+    """
+    numbered = with_serial_ids(materialize(requests.distinct()), "application_id", _ORDER_OF_RECEIPT, last_id)
+    flagged = numbered.withColumn("time_defaulted", F.col("submitted_at").isNull())
+    return flagged.withColumn("submitted_at", F.coalesce("submitted_at", "received_at"))
 
 
-def review_requests(requests: DataFrame, candidates: DataFrame, positions: DataFrame) -> DataFrame:
-    """One scored row per request, with all details and the ``reason`` for refusing it, if any."""
-    found = F.lit(True)
+def review_requests(
+    requests: DataFrame, candidates: DataFrame, positions: DataFrame, last_id: int
+) -> DataFrame:
+    """One numbered and scored row per request, with all details and any ``reason`` to refuse it."""
+    found, probed = F.lit(True), probe(requests)
     people = candidate_keys(candidates, *CANDIDATE_DETAILS.names).withColumn("has_candidate", found)
     places = position_names(positions).withColumn("has_position", found)
-    detailed = lookup(lookup(requests.distinct(), people, "candidate_id"), places, "position_id")
-    return detailed.withColumns(
+    placed = lookup(with_table_defaults(requests, last_id), places, "position_id", probed=probed)
+    return lookup(placed, people, "candidate_id", probed=probed).withColumns(
         {
             "status": F.lit(NEW_STATUS),
             "score": score(F.col("experience_years"), F.col("age"), F.col("score_noise")),
-            "submitted_at": F.coalesce("submitted_at", "received_at"),
             "reason": first_reason(
                 unknown_candidate=F.col("has_candidate").isNull(),
                 unknown_position=F.col("has_position").isNull(),
@@ -88,7 +48,7 @@ def review_requests(requests: DataFrame, candidates: DataFrame, positions: DataF
                 missing_noise=F.col("score_noise").isNull(),
             ),
         }
-    ).drop("has_candidate", "has_position")
+    )
 
 
 def submit_requests(
@@ -100,25 +60,13 @@ def submit_requests(
     """
 
     def decide(new: DataFrame) -> DataFrame:
-        reviewed = review_requests(new, candidates, positions)
-        return number_accepted(reviewed, _ORDER_OF_RECEIPT, last_application_id(store))
+        return review_requests(new, candidates, positions, last_application_id(store))
 
-    outbox = application_outbox(store, "requests")
+    outbox = request_outbox(store)
     outbox.send_undecided(requests, "request_id", decide)
     return outbox.journal.read()
 
 
-def with_table_defaults(requests: DataFrame, applications: DataFrame) -> DataFrame:
-    """Give each request the next serial id, in order of receipt, and a submission time."""
-    times = materialize(requests.select("request_id", "submitted_at", "received_at").distinct())
-    return with_serial_ids(times, "application_id", _ORDER_OF_RECEIPT, highest_id(applications)).select(
-        "request_id",
-        "application_id",
-        F.coalesce("submitted_at", "received_at").alias("submitted_at"),
-        F.col("submitted_at").isNull().alias("time_defaulted"),
-    )
-
-
 def submit_application_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Submit the backlog to a copy of the application table and return the accepted requests."""
     requests, candidates, positions, applications = read_tables(
@@ -141,4 +89,7 @@ def submit_application_requests(spark: SparkSession, data_dir: str) -> DataFrame
 
 def assign_serial_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """The serial id and submission time that every waiting request would be stored with."""
-    return with_table_defaults(*read_tables(spark, data_dir, "application_requests", "applications"))
+    requests, applications = read_tables(spark, data_dir, "application_requests", "applications")
+    times = requests.select("request_id", "submitted_at", "received_at")
+    numbered = with_table_defaults(times, highest_id(applications))
+    return numbered.select("request_id", "application_id", "submitted_at", "time_defaulted")

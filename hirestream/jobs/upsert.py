@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from hirestream.functions.constraints import candidate_fault
 from hirestream.operators.groups import latest_per_key
 from hirestream.operators.verdicts import accepted, refused
-from hirestream.plans.scratch import materialize
-from hirestream.schemas import CANDIDATE_DETAILS, CANDIDATE_LOAD
+from hirestream.schemas import CANDIDATE_DETAILS, CANDIDATE_LOAD, TEXT
 from hirestream.sources.dataset import read_tables
 from hirestream.sources.store import Store
 
@@ -40,9 +39,7 @@ def load_candidates(loads: DataFrame, candidates: DataFrame, store: Store) -> Da
     quarantine = store.quarantine("candidate_loads", CANDIDATE_LOAD)
     listed = quarantine.read().select("load_id")
     quarantine.append(refused(checked).distinct().join(listed, "load_id", "left_anti"))
-    merged = materialize(merge_offers(accepted(checked), candidates))
-    store.candidates.replace(merged)
-    return merged
+    return store.rewrite("candidate", merge_offers(accepted(checked), candidates), outcome=TEXT)
 
 
 def upsert_candidates(spark: SparkSession, data_dir: str) -> DataFrame:

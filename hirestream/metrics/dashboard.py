@@ -25,7 +25,7 @@ from hirestream.sources.store import Store
 
 _log = logging.getLogger(__name__)
 
-_PANELS = {PER_POSITION: "position", PER_SCORE_RANGE: "score", PER_EXPERIENCE_RANGE: "experience"}
+PANELS = {PER_POSITION: "position", PER_SCORE_RANGE: "score", PER_EXPERIENCE_RANGE: "experience"}
 _SAVED_TOTAL = record(refreshed_at=TIME, label=TEXT, amount=LONG)
 
 
@@ -67,8 +67,8 @@ def position_table(messages: DataFrame) -> DataFrame:
 def dashboard_figures(totals: DataFrame, metric_messages: DataFrame) -> DataFrame:
     """One row per figure of the four panels, given ``table_totals`` and the metric topics."""
     overview = totals.toDF(*STORED_TABLES).unpivot([], None, "label", "amount")
-    panels = charted_values(metric_messages, *_PANELS).select(
-        by_topic(lambda metric: F.lit(_PANELS[metric])).alias("panel"),
+    panels = charted_values(metric_messages, *PANELS).select(
+        by_topic(lambda metric: F.lit(PANELS[metric])).alias("panel"),
         "group_value",
         F.col("position_name").alias("label"),
         F.col("application_count").alias("amount"),
@@ -86,12 +86,12 @@ def refresh_dashboard(totals: DataFrame, metric_messages: DataFrame, store: Stor
         F.collect_set("panel").alias("panels"),
         F.collect_list(F.when(is_total, F.struct("label", "amount"))).alias("totals"),
     ).first()
-    empty_panels = [panel for panel in _PANELS.values() if panel not in summary.panels]
+    empty_panels = [panel for panel in PANELS.values() if panel not in summary.panels]
     for panel in empty_panels:
         _log.warning("The %s panel has no data yet.", panel)
 
-    history = store.table("dashboard_totals", _SAVED_TOTAL)
-    last_saved = history.read(history.live_batches()[-1:]).select("label", "amount")
+    history = store.growing_table("dashboard_totals", _SAVED_TOTAL)
+    last_saved = history.read_newest().select("label", "amount")
     before, now = dict(last_saved.take(len(STORED_TABLES))), dict(summary.totals)
     history.append(figures.where(is_total).withColumn("refreshed_at", F.current_timestamp()))
     changes = {name: total - before.get(name, total) for name, total in now.items()}

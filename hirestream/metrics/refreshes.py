@@ -1,13 +1,16 @@
-"""What the dashboard's log says: the totals that each past refresh showed."""
+"""What the dashboard's log says: what each past refresh showed, how fresh it was and how regular."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirestream.functions.times import MILLISECOND, SECOND, elapsed
+from hirestream.metrics.changelog import metric_updates
+from hirestream.metrics.dashboard import PANELS
 from hirestream.operators.groups import stack
 from hirestream.operators.joins import lookup
-from hirestream.operators.running import previous_row, running, running_sum
+from hirestream.operators.running import max_before, previous_row, running, running_sum
 from hirestream.plans.scratch import materialize
-from hirestream.sources.dataset import STORED_TABLES, read_tables
+from hirestream.sources.dataset import STORED_TABLES, read_table, read_tables
 
 _GROWING = ("applications", "candidates")
 _BEFORE_ALL_TIMES = -(2**63)
@@ -56,6 +59,46 @@ def totals_at_refreshes(
     )
 
 
+def panel_ages(refreshes: DataFrame, metric_messages: DataFrame) -> DataFrame:
+    """For every logged refresh, the time since each panel's last update; null before its first."""
+    updates = metric_updates(metric_messages).selectExpr("topic", "msg_time AS moment", "0 AS is_refresh")
+    looks = refreshes.selectExpr("refresh_id", "session_id", "refreshed_at AS moment", "1 AS is_refresh")
+    timeline = materialize(stack([updates.distinct(), looks]).fillna(0, "refresh_id"))
+    updated = {panel: max_before(F.when(m.is_topic(), F.col("moment"))) for m, panel in PANELS.items()}
+    compared = running(timeline, [], ["moment", "is_refresh", "refresh_id"], **updated)
+    return compared.where(F.col("is_refresh") == 1).select(
+        "refresh_id",
+        "session_id",
+        F.col("moment").alias("refreshed_at"),
+        *(elapsed(panel, "moment", MILLISECOND).alias(f"{panel}_age_ms") for panel in updated),
+    )
+
+
+def summarise_sessions(refreshes: DataFrame) -> DataFrame:
+    """Per session: its refreshes, its longest pause, and the refreshes that its timer skipped."""
+    before = previous_row("refreshed_at", "interval_seconds")
+    paired = running(refreshes, ["session_id"], ["refreshed_at", "refresh_id"], before=before)
+    gap, expected = elapsed("before.refreshed_at", "refreshed_at", SECOND), F.col("before.interval_seconds")
+    missed = F.when((expected > 0) & (gap > expected), F.floor(gap / expected) - 1).otherwise(0)
+    return paired.groupBy("session_id").agg(
+        F.count("*").alias("refresh_count"),
+        F.min("refreshed_at").alias("first_at"),
+        F.max("refreshed_at").alias("last_at"),
+        F.max(gap).alias("longest_gap_seconds"),
+        F.sum(missed).alias("missed_refreshes"),
+    )
+
+
 def refresh_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The totals and changes that each logged dashboard refresh showed."""
     return totals_at_refreshes(*read_tables(spark, data_dir, "dashboard_refreshes", *STORED_TABLES))
+
+
+def dashboard_staleness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How old the figures of each panel were at every logged dashboard refresh."""
+    return panel_ages(*read_tables(spark, data_dir, "dashboard_refreshes", "metric_messages"))
+
+
+def dashboard_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long each dashboard was open, and whether it refreshed as often as it was set to."""
+    return summarise_sessions(read_table(spark, data_dir, "dashboard_refreshes"))

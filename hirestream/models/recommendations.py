@@ -69,7 +69,8 @@ def suggest_positions(
         .where(F.col("taken") == 0)
     )
     best_first = [F.desc_nulls_last("appeal"), F.desc("applicants"), "position_id"]
-    return top_per_key(options, ["candidate_id"], best_first, count).select("candidate_id", "place", "position_id")
+    best = top_per_key(options, ["candidate_id"], best_first, count)
+    return best.select("candidate_id", "place", "position_id")
 
 
 def recommend_positions(spark: SparkSession, data_dir: str) -> DataFrame:

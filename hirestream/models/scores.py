@@ -74,7 +74,8 @@ def estimate_scores(
 
     is_past = submitted_before(cutoff) & F.col("score").isNotNull()
     past, asked = with_inputs(applications.where(is_past)), with_inputs(applications.where(~is_past))
-    cells = materialize(past.groupBy(_FEATURES).agg(F.avg("score").alias("label"), F.count("*").alias("rows")))
+    label, weight = F.avg("score").alias("label"), F.count("*").alias("rows")
+    cells = materialize(past.groupBy(_FEATURES).agg(label, weight))
     if learned_from := cells.agg(F.sum("rows")).first()[0]:
         features = VectorAssembler(inputCols=_FEATURES, outputCol="features")
         leaf_share = min(0.25, _LEAST_LEAF_ROWS / learned_from)

@@ -19,9 +19,9 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from hirestream.schemas import DOUBLE, TEXT, TIME, VARIANT, record
 
-_STANDARD_JSON = (
-    "map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault')"
-)
+_STANDARD_JSON = """map(
+    'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault'
+)"""
 
 # The parts of an ISO-8601 time.
 _DATE = r"\d{4}-\d\d-\d\d"
@@ -55,11 +55,9 @@ def _any(conditions: Iterable[str]) -> str:
 def _frame(payload: str, shape: DataType) -> str:
     """Parse the payload as the ``body`` of a frame, which exposes anything that trails it."""
     text = f"string({payload})"
-    # Bad bytes do not survive a Java string. This check is four times as fast as is_valid_utf8.
-    is_utf8 = rf"regexp_replace({text}, r'\A', '') = {text}"
     framed = f"""concat('{{"body":[', {text}, '],"end":""}}')"""
     frame = record(body=ArrayType(shape), end=TEXT, fault=TEXT)
-    return f"from_json(if({is_utf8}, {framed}, NULL), '{frame.simpleString()}', {_STANDARD_JSON})"
+    return f"from_json(if(is_valid_utf8({text}), {framed}, NULL), '{frame.simpleString()}', {_STANDARD_JSON})"
 
 
 def _is_intact(payload: str) -> str:
@@ -112,6 +110,14 @@ def _iso_time(text: str) -> str:
     END AS timestamp)"""
 
 
+def _is_bad_number(variant: str, kind: DataType) -> str:
+    return f"{variant} IS NOT NULL AND NOT is_variant_null({variant}) AND {_number(variant, kind)} IS NULL"
+
+
+def _is_bad_time(text: str) -> str:
+    return f"{text} IS NOT NULL AND {_iso_time(text)} IS NULL"
+
+
 def _open(framed: DataFrame, payload: str, body: str, column: str) -> DataFrame:
     """Add as ``column`` the one value of ``body``, or null unless ``_frame`` is intact.
 
@@ -148,16 +154,9 @@ def decode_json(rows: DataFrame, payload: str, schema: StructType, flag_mistyped
     }
     values["is_object"] = "_fields IS NOT NULL"
     if flag_mistyped:
-        bad_numbers = _any(
-            f"NOT is_variant_null(sent.{path}) AND sent.{path} IS NOT NULL AND {_number(f'sent.{path}', kind)} IS NULL"
-            for path, kind in leaves.items()
-            if path not in texts
-        )
-        bad_times = _any(
-            f"_fields.{path} IS NOT NULL AND {_iso_time(f'_fields.{path}')} IS NULL"
-            for path, kind in texts.items()
-            if kind == TIME
-        )
+        numbers = {path: kind for path, kind in leaves.items() if path not in texts}
+        bad_numbers = _any(_is_bad_number(f"sent.{path}", kind) for path, kind in numbers.items())
+        bad_times = _any(_is_bad_time(f"_fields.{path}") for path, kind in texts.items() if kind == TIME)
         has_bad_number = f"_frame.fault IS NOT NULL AND exists({second}, sent -> {bad_numbers})"
         framed = framed.withColumn("_bad_number", F.expr(has_bad_number))
         values["is_mistyped"] = f"_fields IS NOT NULL AND (_bad_number OR {bad_times})"

@@ -83,8 +83,8 @@ def fit_centres(points: DataFrame, columns: Sequence[str], count: int) -> np.nda
 
     means = centres
     for done in range(_MOST_PASSES):
-        assignments = [nearest_centre(columns, centres).alias("old"), nearest_centre(columns, means).alias("new")]
-        labels, sizes, middles = _summarise(points, columns, assignments)
+        before, after = nearest_centre(columns, centres), nearest_centre(columns, means)
+        labels, sizes, middles = _summarise(points, columns, [before.alias("old"), after.alias("new")])
         old, new = labels.T
         if done and sizes[old == new].sum() >= _SETTLED_SHARE * sizes.sum():
             break

@@ -155,7 +155,7 @@ def highest_id(table: DataFrame, column: str = "id") -> int:
     return table.agg(F.max(column)).first()[0] or 0
 
 
-def with_serial_ids(rows: DataFrame, column: str, order: Sequence[str], after: int) -> DataFrame:
+def with_serial_ids(rows: DataFrame, column: str, order: Sequence[str], after: int | Column) -> DataFrame:
     """Number all rows along ``order`` without gaps, starting at ``after`` plus one."""
     numbered = running(rows, [], order, **{column: row_number()})
     return numbered.withColumn(column, F.col(column) + after)

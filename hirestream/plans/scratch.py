@@ -10,7 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hirestream.sources.folders import Folder
 
-_made_in_scope: ContextVar[list[Folder]] = ContextVar("made_in_scope")
+
+class _OwnFolder(Folder):
+    """A folder that ``scratch_folder`` made under a random name: the only kind that is ever removed."""
+
+    def remove(self) -> None:
+        system, path = self._open()
+        system.delete(path, True)
+
+
+_made_in_scope: ContextVar[list[_OwnFolder]] = ContextVar("made_in_scope")
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
@@ -26,7 +35,7 @@ def _checkpoint_root(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession) -> Folder:
     """Make a new, empty folder under ``spark.checkpoint.dir``."""
-    folder = Folder(spark, _checkpoint_root(spark)) / f"hirestream-{uuid.uuid4().hex}"
+    folder = _OwnFolder(spark, f"{_checkpoint_root(spark).rstrip('/')}/hirestream-{uuid.uuid4().hex}")
     folder.make()
     _made_in_scope.get([]).append(folder)
     return folder

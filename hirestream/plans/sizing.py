@@ -1,5 +1,6 @@
 """Size checks that choose between the strategies of an operator."""
 
+import math
 from collections.abc import Sequence
 from contextlib import closing
 
@@ -10,6 +11,8 @@ TASK_ROWS = 250_000
 
 # Fewer payloads than this are decoded sooner than another task starts.
 _LEAST_PAYLOADS_PER_TASK = 4_000
+# Footers are read one after another, so input of more files is taken as it is.
+_MOST_FOOTERS = 32
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
@@ -26,25 +29,27 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def _row_groups_and_rows(spark: SparkSession, file: str) -> tuple[int, int]:
+def _tasks_and_rows(spark: SparkSession, file: str) -> tuple[int, int]:
+    """How many tasks can share a Parquet file, and how many rows it has."""
     hadoop, parquet = spark._jvm.org.apache.hadoop, spark._jvm.org.apache.parquet.hadoop
     source = parquet.util.HadoopInputFile.fromPath(
         hadoop.fs.Path(spark._jvm.java.net.URI(file)), spark._jsc.hadoopConfiguration()
     )
+    splits = math.ceil(source.getLength() / max(1, spark._jconf.filesOpenCostInBytes()))
     with closing(parquet.ParquetFileReader.open(source)) as footer:
-        return footer.getRowGroups().size(), footer.getRecordCount()
+        return min(splits, footer.getRowGroups().size()), footer.getRecordCount()
 
 
 def spread_for_decoding(rows: DataFrame, files: Sequence[str]) -> DataFrame:
     """Deal out ``rows`` if their Parquet ``files`` would leave half of the cores or more idle.
 
-    Spark never splits a row group, and decoding a payload costs far more than moving it. Input
-    with enough row groups, as all large input has, is not shuffled.
+    Spark splits neither a row group nor a small file, and decoding a payload costs far more than
+    moving it. Input with enough splits, as all large input has, is not shuffled.
     """
     spark = rows.sparkSession
     cores = spark.sparkContext.defaultParallelism
-    if not 0 < 2 * len(files) <= cores:
+    if not 0 < len(files) <= min(cores // 2, _MOST_FOOTERS):
         return rows
-    row_groups, count = map(sum, zip(*(_row_groups_and_rows(spark, file) for file in files), strict=True))
+    busy, count = map(sum, zip(*(_tasks_and_rows(spark, file) for file in files), strict=True))
     tasks = min(cores, count // _LEAST_PAYLOADS_PER_TASK)
-    return rows.repartition(tasks) if 0 < 2 * row_groups <= tasks else rows
+    return rows.repartition(tasks) if 0 < 2 * busy <= tasks else rows

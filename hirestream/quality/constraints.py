@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hirestream.functions.constraints import TEXT_LIMITS, candidate_fault, first_reason, is_uuid
 from hirestream.operators.first_come import grant_first_come
 from hirestream.operators.groups import stack
-from hirestream.operators.joins import flag_listed, lookup
+from hirestream.operators.joins import flag_listed, lookup, probe
 from hirestream.plans.scratch import materialize
 from hirestream.sources.dataset import STORED_TABLES, read_table, read_tables
 from hirestream.sources.dimensions import candidate_keys, position_keys
@@ -26,7 +26,8 @@ def check_primary_key(loads: DataFrame, candidates: DataFrame) -> DataFrame:
         stored=F.col("is_stored"),
         repeated=F.col("first_load_id") < F.col("load_id"),
     )
-    checked = lookup(offers, firsts.join(stored, "candidate_id", "left"), "candidate_id")
+    known = firsts.join(stored, "candidate_id", "left")
+    checked = lookup(offers, known, "candidate_id", probed=probe(loads).select(key))
     return checked.select("load_id", "id", problem.alias("problem"), "first_load_id").dropna(subset="problem")
 
 
@@ -62,7 +63,7 @@ def check_lengths(loads: DataFrame) -> DataFrame:
 def check_foreign_keys(rows: DataFrame, candidates: DataFrame, positions: DataFrame) -> DataFrame:
     """The distinct rows that name a candidate or position which is not stored. Null is allowed."""
     flagged = flag_listed(rows, candidate_keys(candidates), "has_candidate")
-    flagged = flag_listed(flagged, position_keys(positions), "has_position")
+    flagged = flag_listed(flagged, position_keys(positions), "has_position", probe(rows))
     checked = flagged.select(
         *rows.columns,
         (F.col("candidate_id").isNotNull() & ~F.col("has_candidate")).alias("unknown_candidate"),
@@ -74,9 +75,10 @@ def check_foreign_keys(rows: DataFrame, candidates: DataFrame, positions: DataFr
 def insert_outcomes(loads: DataFrame, candidates: DataFrame) -> DataFrame:
     """What a database would answer to each offered row if they came one by one, by ``load_id``."""
     is_valid = candidate_fault().isNull().alias("is_valid")
-    offers = loads.select("load_id", F.lower("id").alias("id"), "email", is_valid).distinct()
-    offers = flag_listed(offers, candidates.select("id"), "id_stored")
-    offers = materialize(flag_listed(offers, candidates.select("email").distinct(), "email_stored"))
+    offers = loads.select("load_id", F.lower("id").alias("id"), "email", is_valid)
+    probed = probe(offers)
+    offers = flag_listed(offers.distinct(), candidates.select("id"), "id_stored", probed)
+    offers = materialize(flag_listed(offers, candidates.select("email").distinct(), "email_stored", probed))
 
     contenders = offers.where(F.col("is_valid") & ~F.col("id_stored") & ~F.col("email_stored"))
     # A null email clashes with nothing, so it claims a value that no other row can have.

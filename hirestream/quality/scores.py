@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hirestream.functions.numbers import score_range
 from hirestream.functions.scoring import NOISE_LIMITS, earns_bonus, score
+from hirestream.operators.joins import probe
 from hirestream.sources.dataset import read_tables
 from hirestream.sources.dimensions import with_known_age
 
@@ -30,7 +31,7 @@ def rescore_without_bonus(requests: DataFrame, candidates: DataFrame) -> DataFra
     inputs = F.col("experience_years"), F.col("age"), F.col("score_noise")
     with_bonus, without_bonus = score(*inputs), score(*inputs, bonus=0)
     return (
-        with_known_age(scorable.distinct(), candidates)
+        with_known_age(scorable.distinct(), candidates, probe(scorable))
         .groupBy(
             earns_bonus(F.col("age")).alias("bonus_eligible"),
             score_range(with_bonus).alias("range_with_bonus"),

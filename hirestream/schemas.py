@@ -3,6 +3,7 @@
 from pyspark.sql.types import (
     ArrayType,
     BinaryType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -18,6 +19,7 @@ from pyspark.sql.types import (
 BYTES = BinaryType()
 DATE = DateType()
 DOUBLE = DoubleType()
+FLAG = BooleanType()
 INT = IntegerType()
 LONG = LongType()
 TEXT = StringType()
@@ -74,14 +76,10 @@ APPLICATION_REQUEST = record(
     received_at=TIME,
 )
 DELETE_REQUEST = record(delete_id=LONG, requested_at=TIME, candidate_id=TEXT, position_id=LONG)
-DASHBOARD_REFRESH = record(
-    refresh_id=LONG, session_id=LONG, refreshed_at=TIME, interval_seconds=INT
-)
+DASHBOARD_REFRESH = record(refresh_id=LONG, session_id=LONG, refreshed_at=TIME, interval_seconds=INT)
 
 # A message of any topic. An archive that lacks the topic or the key reads it as null.
-MESSAGE = record(
-    topic=TEXT, msg_partition=INT, msg_offset=LONG, msg_time=TIME, msg_key=TEXT, msg_value=BYTES
-)
+MESSAGE = record(topic=TEXT, msg_partition=INT, msg_offset=LONG, msg_time=TIME, msg_key=TEXT, msg_value=BYTES)
 MESSAGE_ADDRESS = ("msg_partition", "msg_offset")
 MESSAGE_ORDER = ("msg_time", *MESSAGE_ADDRESS)
 

@@ -21,6 +21,6 @@ def position_names(positions: DataFrame) -> DataFrame:
     return positions.select(F.col("id").alias("position_id"), F.col("name").alias("position_name"))
 
 
-def with_known_age(rows: DataFrame, candidates: DataFrame) -> DataFrame:
+def with_known_age(rows: DataFrame, candidates: DataFrame, probed: DataFrame | None = None) -> DataFrame:
     """Keep the rows whose candidate is stored with an age, and add that ``age``."""
-    return lookup(rows, candidate_keys(candidates, "age").dropna(), "candidate_id", "inner")
+    return lookup(rows, candidate_keys(candidates, "age").dropna(), "candidate_id", "inner", probed)

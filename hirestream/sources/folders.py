@@ -46,10 +46,10 @@ class Folder:
         if system.exists(new_path) or not system.rename(path, new_path):
             raise OSError(f"Cannot rename {self.location} to {target.location}")
 
-    def remove(self) -> None:
-        """Remove the folder with all it holds. Only for scratch folders made in this run."""
+    def size(self) -> int:
+        """The bytes of all files in the folder."""
         system, path = self._open()
-        system.delete(path, True)
+        return system.getContentSummary(path).getLength()
 
     def _open(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)

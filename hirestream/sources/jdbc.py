@@ -4,12 +4,15 @@ import os
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from hirestream.plans.scratch import materialize
 from hirestream.sources.tables import conform, no_rows
 
 _LOGIN_VARIABLES = {"user": "HIRESTREAM_DB_USER", "password": "HIRESTREAM_DB_PASSWORD"}
+# Lets PostgreSQL take a text for a UUID column, and a batch of inserts as one statement.
+_POSTGRESQL = {"stringtype": "unspecified", "reWriteBatchedInserts": "true"}
 
 
 def uuid_ranges(count: int) -> list[str]:
@@ -34,7 +37,7 @@ class JdbcTable:
     connections: int = 16
 
     def create(self) -> None:
-        """Create the table, empty, unless it exists."""
+        """Create the table, empty and without constraints, unless it exists."""
         no_rows(self.spark, self.schema).write.jdbc(self.url, self.name, "ignore", self._login())
 
     def read(self) -> DataFrame:
@@ -54,19 +57,19 @@ class JdbcTable:
         return conform(reader.jdbc(self.url, self.name, properties=login, **ranges), self.schema)
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Insert the rows whose key is absent, which also completes an interrupted insert."""
-        absent = conform(rows, self.schema).join(self.read().select("id"), "id", "left_anti")
-        writer = materialize(absent).write.option("numPartitions", self.connections)
-        writer.jdbc(self.url, self.name, "append", self._login())
+        """Insert the rows whose key is absent, which also completes an interrupted insert.
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Refuse: Spark would drop the table and its constraints, outside any transaction."""
-        raise ValueError(f"Table {self.name} is in a database, where jobs only read and append.")
+        The database is asked only for the keys from the lowest new one on: for serial ids, none.
+        """
+        rows = materialize(conform(rows, self.schema))
+        lowest = rows.agg(F.min("id")).first()[0]
+        if lowest is None:
+            return
+        present = self.read().where(F.col("id") >= lowest).select("id")
+        absent = materialize(rows.join(present, "id", "left_anti"))
+        settings = self._login() | (_POSTGRESQL if self.url.startswith("jdbc:postgresql:") else {})
+        absent.write.option("numPartitions", self.connections).jdbc(self.url, self.name, "append", settings)
 
     @staticmethod
     def _login() -> dict[str, str]:
-        return {
-            option: os.environ[variable]
-            for option, variable in _LOGIN_VARIABLES.items()
-            if variable in os.environ
-        }
+        return {option: os.environ[name] for option, name in _LOGIN_VARIABLES.items() if name in os.environ}

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from hirestream.operators.joins import lookup
+from hirestream.plans.scratch import materialize
 from hirestream.sources.tables import FolderTable
 
 Delivery = Callable[[DataFrame, str], None]
@@ -23,10 +24,6 @@ class Outbox:
         self._deliveries = deliveries
         self._receipts = journal.folder / "_receipts"
 
-    def holds(self, batch: str) -> bool:
-        """Whether the decisions of this batch are saved."""
-        return any(saved.name == batch for saved in self.journal.live_batches())
-
     def deliver_pending(self) -> None:
         """Make every delivery that has no receipt yet."""
         receipts = set(self._receipts.children())
@@ -42,13 +39,11 @@ class Outbox:
         self.journal.append(decisions, batch)
         self.deliver_pending()
 
-    def send_undecided(
-        self, rows: DataFrame, key: str, decide: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def send_undecided(self, rows: DataFrame, key: str, decide: Callable[[DataFrame], DataFrame]) -> None:
         """Finish earlier deliveries, then decide and send the rows whose ``key`` is new."""
         self.deliver_pending()
         if self.journal.live_batches():
-            rows = lookup(rows, self.journal.read().select(key), key, "left_anti")
+            rows = materialize(lookup(rows, self.journal.read().select(key), key, "left_anti"))
             if rows.isEmpty():
                 return
         self.send(decide(rows))

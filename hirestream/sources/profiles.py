@@ -24,34 +24,37 @@ _CANDIDATE_COLUMNS = {
 def _first_result() -> Column:
     """The JSON of the first result, unless that is a text which merely spells an object."""
     body, first = F.col("body"), F.get("envelope.results", 0)
-    kind = F.schema_of_variant(F.try_variant_get(F.from_json(body, "results variant")["results"], "$[0]", "variant"))
+    results = F.from_json(body, "results variant")["results"]
+    kind = F.schema_of_variant(F.try_variant_get(results, "$[0]", "variant"))
     # Only a body in which some text opens with a brace, plain or escaped, is parsed again.
     is_text = (body.contains('"{') | body.contains('"\\u007')) & kind.eqNullSafe("STRING")
     return F.when(first.startswith("{") & ~is_text, first)
 
 
-def read_profiles(responses: DataFrame) -> DataFrame:
-    """Add to each response the candidate columns of its first result.
+def open_responses(responses: DataFrame) -> DataFrame:
+    """Add to each response its first result as the JSON text ``profile``.
 
     ``result_count`` is the number of results. ``reason`` is null if the first is a profile,
     however incomplete, and otherwise says why the response carries none.
     """
     opened = with_json_object(responses, "body", PROFILE_ENVELOPE, "envelope")
-    profiles = decode_json(opened.withColumn("profile", _first_result()), "profile", PROFILE)
+    reason = first_reason(
+        http_error=~F.col("http_status").eqNullSafe(200),
+        unreadable=F.col("envelope").isNull(),
+        no_results=F.col("envelope.results").isNull(),
+        empty_results=F.col("profile").isNull(),
+    )
+    derived = {"result_count": F.array_size("envelope.results"), "reason": reason}
+    return opened.withColumn("profile", _first_result()).withColumns(derived).drop("envelope")
+
+
+def read_profiles(responses: DataFrame) -> DataFrame:
+    """Like ``open_responses``, with the candidate columns in place of the profile's JSON."""
     names = ("name_first", "name_last")
-    derived = {
-        "full_name": F.when(F.coalesce(*names).isNotNull(), F.concat_ws(" ", *names)),
-        "result_count": F.array_size("envelope.results"),
-        "reason": first_reason(
-            http_error=~F.col("http_status").eqNullSafe(200),
-            unreadable=F.col("envelope").isNull(),
-            no_results=F.col("envelope.results").isNull(),
-            empty_results=~F.col("is_object"),
-        ),
-    }
     return (
-        profiles.withColumnsRenamed(_CANDIDATE_COLUMNS)
-        .withColumns(derived)
+        decode_json(open_responses(responses), "profile", PROFILE)
+        .withColumnsRenamed(_CANDIDATE_COLUMNS)
+        .withColumn("full_name", F.when(F.coalesce(*names).isNotNull(), F.concat_ws(" ", *names)))
         .select(*PROFILE_RESPONSE.names, *CANDIDATE.names, "result_count", "reason")
     )
 
@@ -64,5 +67,5 @@ def flatten_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The responses that carry no profile, with the reason, so that they can be fetched again."""
-    profiles = read_profiles(read_table(spark, data_dir, "profile_responses"))
-    return refused(profiles).select("response_id", "fetched_at", "http_status", "reason").distinct()
+    opened = open_responses(read_table(spark, data_dir, "profile_responses"))
+    return refused(opened).select("response_id", "fetched_at", "http_status", "reason").distinct()

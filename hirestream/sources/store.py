@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
 from hirestream import schemas
 from hirestream.plans.scratch import scratch_folder
+from hirestream.sources.batches import superseded_batches
 from hirestream.sources.folders import Folder
 from hirestream.sources.jdbc import JdbcTable
-from hirestream.sources.tables import FolderTable, Table
+from hirestream.sources.tables import FolderTable, GrowingTable, Table
 from hirestream.sources.topics import Topic, open_topic
 
 # The names of the two event topics.
 CANDIDATE_TOPIC = "candidates_topic"
 APPLICATION_TOPIC = "applications_topic"
 
+_STORED = {"candidate": schemas.CANDIDATE, "position": schemas.POSITION, "application": schemas.APPLICATION}
+
 
 @dataclass(frozen=True)
 class Store:
@@ -39,17 +43,17 @@ class Store:
     @property
     def candidates(self) -> Table:
         """The candidate table."""
-        return self._stored("candidate", schemas.CANDIDATE)
+        return self._stored("candidate")
 
     @property
     def positions(self) -> Table:
         """The position table."""
-        return self._stored("position", schemas.POSITION)
+        return self._stored("position")
 
     @property
     def applications(self) -> Table:
         """The application table."""
-        return self._stored("application", schemas.APPLICATION)
+        return self._stored("application")
 
     def stored_tables(self) -> dict[str, Table]:
         """The three stored tables, under the names that they have in a data folder."""
@@ -59,14 +63,30 @@ class Store:
         """The current rows of the three stored tables."""
         return {name: table.read() for name, table in self.stored_tables().items()}
 
-    def table(self, name: str, schema: StructType, divided_by: tuple[str, ...] = ()) -> FolderTable:
-        """A Parquet table of the store."""
-        return FolderTable(self.folder / "tables" / name, schema, divided_by)
+    def rewrite(self, name: str, rows: DataFrame, **notes: DataType) -> DataFrame:
+        """Swap all rows of a stored table in one step, and return them as written.
+
+        ``notes`` are further columns that say what the job did to each row. They are saved with
+        it, so that reporting them repeats no work, but readers of the table do not see them.
+        """
+        if self.database_url:
+            # Spark would drop the table and its constraints, outside any transaction.
+            raise ValueError(f"Table {name} is in a database, where jobs only read and append.")
+        table = self.table(name, schemas.record(_STORED[name], **notes))
+        table.replace(rows)
+        return table.read()
+
+    def table(self, name: str, schema: StructType) -> FolderTable:
+        """A Parquet table of the store whose batches stay as they were written."""
+        return FolderTable(self.folder / "tables" / name, schema)
+
+    def growing_table(self, name: str, schema: StructType, divided_by: Sequence[str] = ()) -> GrowingTable:
+        """A Parquet table of the store that compacts itself as batches are appended."""
+        return GrowingTable(self.folder / "tables" / name, schema, divided_by)
 
-    def quarantine(self, name: str, schema: StructType) -> FolderTable:
+    def quarantine(self, name: str, schema: StructType) -> GrowingTable:
         """The table of refused rows of ``schema``, each with its ``reason``."""
-        with_reason = schemas.record(schema, reason=schemas.TEXT)
-        return FolderTable(self.folder / "quarantine" / name, with_reason)
+        return GrowingTable(self.folder / "quarantine" / name, schemas.record(schema, reason=schemas.TEXT))
 
     def topic(self, name: str, batch_size: int | None = None) -> Topic:
         """A topic of the store."""
@@ -77,7 +97,13 @@ class Store:
         """Where a streaming job keeps its checkpoint unless it is told otherwise."""
         return (self.folder / "checkpoints" / job).location
 
-    def _stored(self, name: str, schema: StructType) -> Table:
+    def superseded(self) -> list[str]:
+        """The folders that rewrites and compactions have left behind, for a retention job to remove."""
+        shelves = (self.folder / "tables", self.folder / "quarantine")
+        tables = (shelf / name for shelf in shelves for name in shelf.children())
+        return sorted(batch.folder.location for table in tables for batch in superseded_batches(table))
+
+    def _stored(self, name: str) -> Table:
         if self.database_url:
-            return JdbcTable(self.folder.spark, self.database_url, name, schema)
-        return self.table(name, schema)
+            return JdbcTable(self.folder.spark, self.database_url, name, _STORED[name])
+        return self.growing_table(name, _STORED[name])

@@ -1,23 +1,18 @@
-"""Parquet tables that are written in named, all-or-nothing batches.
+"""Parquet tables that jobs append to, replace or upsert into, one atomic batch at a time."""
 
-A batch is written to a hidden folder and then renamed to ``batch=<number>-<kind>-<name>``.
-Readers therefore never see half a write, and a writer that repeats a name after a restart adds
-nothing. Like a streaming checkpoint, a table needs atomic renames and one writer at a time.
-"""
-
-import re
-import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from hirestream.sources.batches import Batch, commit_batch, has_batch, live_batches
 from hirestream.sources.folders import Folder
 
-_BATCH_FOLDER = re.compile(r"batch=(\d+)-(add|all)-(.+)")
+Merge = Callable[[DataFrame], DataFrame]
+
+_MOST_BATCHES = 16
 
 
 class Table(Protocol):
@@ -32,53 +27,19 @@ class Table(Protocol):
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows. Repeating the call with the same batch changes nothing."""
 
-    def replace(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Swap all rows for new ones in one step."""
+
+def _as_field(value: str, field: StructField) -> str:
+    return f"CAST({value} AS {field.dataType.simpleString()}) AS `{field.name}`"
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """Exactly the columns of ``schema``, in its order and types."""
-    return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))
+    return rows.selectExpr(*(_as_field(f"`{field.name}`", field) for field in schema))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     """An empty frame that the optimizer knows to be empty."""
-    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    return spark.range(1).select(*nulls).where(F.lit(False))
-
-
-@dataclass(frozen=True)
-class Batch:
-    """One finished write. If it ``replaces``, the batches before it no longer count."""
-
-    number: int
-    replaces: bool
-    name: str
-    folder: Folder
-
-
-def list_batches(folder: Folder) -> list[Batch]:
-    """The finished batches in ``folder``, oldest first."""
-    matches = filter(None, map(_BATCH_FOLDER.fullmatch, folder.children()))
-    return [Batch(int(m[1]), m[2] == "all", m[3], folder / m[0]) for m in matches]
-
-
-def commit_batch(
-    folder: Folder,
-    write: Callable[[Folder, int], None],
-    name: str | None = None,
-    replaces: bool = False,
-) -> None:
-    """Have ``write(target, number)`` fill the next batch, unless one of this name exists."""
-    done = list_batches(folder)
-    if any(batch.name == name for batch in done):
-        return
-    attempt = uuid.uuid4().hex
-    number = done[-1].number + 1 if done else 0
-    staging = folder / "_staging" / attempt
-    write(staging, number)
-    kind = "all" if replaces else "add"
-    staging.rename(folder / f"batch={number:010d}-{kind}-{name or attempt}")
+    return spark.range(1).where("false").selectExpr(*(_as_field("NULL", field) for field in schema))
 
 
 @dataclass(frozen=True)
@@ -91,14 +52,16 @@ class FolderTable:
 
     def create(self) -> None:
         """Write a first batch without rows, which records the schema, unless the table exists."""
-        if not list_batches(self.folder):
+        if not self.live_batches():
             self.append(no_rows(self.folder.spark, self.schema), "created")
 
     def live_batches(self) -> list[Batch]:
-        """The batches that make up the table: those from the last replacement on."""
-        batches = list_batches(self.folder)
-        start = max((at for at, batch in enumerate(batches) if batch.replaces), default=0)
-        return batches[start:]
+        """The batches that make up the table, oldest first."""
+        return live_batches(self.folder)
+
+    def holds(self, batch: str | None) -> bool:
+        """Whether a batch of this name was written."""
+        return has_batch(self.folder, batch)
 
     def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         """The current rows, or those of the given batches. Later writes do not affect them."""
@@ -106,17 +69,35 @@ class FolderTable:
         if not batches:
             return no_rows(self.folder.spark, self.schema)
         reader = self.folder.spark.read.schema(self.schema).option("basePath", self.folder.location)
-        return reader.parquet(*(batch.folder.location for batch in batches)).select(self.schema.names)
+        return reader.parquet(*(batch.folder.location for batch in batches)).to(self.schema)
+
+    def read_newest(self) -> DataFrame:
+        """The rows of the last write."""
+        return self.read(self.live_batches()[-1:])
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows, unless a batch of this name was written before."""
-        self._commit(rows, batch, replaces=False)
+        self._commit(rows, batch, since=None)
 
     def replace(self, rows: DataFrame, batch: str | None = None) -> None:
         """Swap all rows for new ones. The earlier files stay, for readers that are under way."""
-        self._commit(rows, batch, replaces=True)
-
-    def _commit(self, rows: DataFrame, batch: str | None, replaces: bool) -> None:
+        self._commit(rows, batch, since=0)
+
+    def compact(self, merge: Merge | None = None, most_batches: int = _MOST_BATCHES) -> None:
+        """Once the table has ``most_batches`` batches, rewrite the newest ones as a single batch.
+
+        An older batch takes part only if it is no larger than all newer ones together. A row is
+        thus rewritten about once per doubling of the table, however often small batches arrive.
+        """
+        batches = self.live_batches()
+        if len(batches) < most_batches:
+            return
+        sizes = [batch.folder.size() for batch in batches]
+        first = next((at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :])), -2)
+        rows = self.read(batches[first:])
+        self._commit(merge(rows) if merge else rows, None, since=batches[first].since)
+
+    def _commit(self, rows: DataFrame, batch: str | None, since: int | None) -> None:
         rows = conform(rows, self.schema)
         if self.divided_by:
             # Few files per value, while a value that holds much of the data is still split.
@@ -125,30 +106,37 @@ class FolderTable:
         def write(target: Folder, _number: int) -> None:
             rows.write.partitionBy(*self.divided_by).parquet(target.location)
 
-        commit_batch(self.folder, write, batch, replaces)
+        commit_batch(self.folder, write, batch, since)
+
+
+class GrowingTable(FolderTable):
+    """A table that a stream can append to for years, without small batches piling up."""
+
+    def append(self, rows: DataFrame, batch: str | None = None) -> None:
+        """Compact the earlier batches if they are many, and add the rows as a batch of their own."""
+        if not self.holds(batch):
+            self.compact()
+            super().append(rows, batch)
 
 
 @dataclass(frozen=True)
 class MergedTable:
-    """A table that is kept up to date by upserts, without a full rewrite for each of them.
+    """A table that is kept up to date by upserts, at a cost that follows their size, not its own.
 
     ``merge`` reduces rows that belong together (to the latest, to their sum, ...) and must not
-    depend on how they were split into batches. An upsert stores only its own merged rows, reads
-    merge what is pending, and once ``most_pending`` batches are there the next one folds them.
+    depend on how they were split into batches. An upsert stores only its own merged rows. Reads
+    merge the pending batches, of which compaction leaves at most ``most_pending``.
     """
 
     table: FolderTable
-    merge: Callable[[DataFrame], DataFrame]
-    most_pending: int = 16
+    merge: Merge
+    most_pending: int = _MOST_BATCHES
 
     def upsert(self, rows: DataFrame, batch: str | None = None) -> None:
         """Merge rows into the table, unless a batch of this name was merged before."""
-        rows = conform(rows, self.table.schema)
-        pending = self.table.live_batches()
-        if len(pending) < self.most_pending:
-            self.table.append(self.merge(rows), batch)
-        else:
-            self.table.replace(self.merge(self.table.read(pending).unionByName(rows)), batch)
+        if not self.table.holds(batch):
+            self.table.compact(self.merge, self.most_pending)
+            self.table.append(self.merge(conform(rows, self.table.schema)), batch)
 
     def read(self) -> DataFrame:
         """The merged rows."""

@@ -7,22 +7,31 @@ a job does not know which kind it works on.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from typing import TypeVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from hirestream.plans.scratch import scratch_folder
-from hirestream.schemas import MESSAGE, MESSAGE_ORDER
+from hirestream.plans.sizing import spread_for_decoding
+from hirestream.schemas import MESSAGE
+from hirestream.sources.batches import commit_batch
 from hirestream.sources.folders import Folder
-from hirestream.sources.tables import FolderTable, commit_batch, conform
+from hirestream.sources.tables import FolderTable, conform
 
 KAFKA_SCHEME = "kafka://"
+# Session settings that start like this reach the Kafka client, such as those for its login.
+KAFKA_SETTINGS = "spark.hirestream.kafka."
 
 # monotonically_increasing_id() counts the rows of a task in its lower 33 bits.
 _OFFSETS_PER_BATCH = 1 << 33
 
+_Client = TypeVar("_Client", DataFrameReader, DataStreamReader, DataFrameWriter)
+
 
 def stream_parquet(
     spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None
@@ -59,13 +68,17 @@ class KafkaTopic:
     def publish(self, messages: DataFrame, batch: str | None = None) -> None:
         """Send ``msg_key`` and ``msg_value``. Spark delivers to Kafka at least once."""
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        writer = records.write.format("kafka").option("kafka.bootstrap.servers", self.servers)
-        writer.option("topic", self.name).mode("append").save()
+        self._connect(records.write).option("topic", self.name).mode("append").save()
+
+    def _connect(self, client: _Client) -> _Client:
+        for key, value in self.spark.conf.getAll.items():
+            if key.startswith(KAFKA_SETTINGS):
+                client = client.option(f"kafka.{key.removeprefix(KAFKA_SETTINGS)}", value)
+        return client.format("kafka").option("kafka.bootstrap.servers", self.servers)
 
-    def _load(self, reader) -> DataFrame:
+    def _load(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         records = (
-            reader.format("kafka")
-            .option("kafka.bootstrap.servers", self.servers)
+            self._connect(reader)
             .option("subscribe", self.name)
             .option("startingOffsets", "earliest")
             # Splits the offset range of a crowded partition over several tasks.
@@ -132,13 +145,35 @@ class ArchivedTopic:
 
         A stream never splits a file, so an archive of too few files is copied into more.
         """
-        files = len(self.read().inputFiles())
-        if files >= count:
-            return ArchivedTopic(self.spark, self.location, math.ceil(files / count))
-        copy = (scratch_folder(self.spark) / "messages").location
-        files_per_batch = self.spark.sparkContext.defaultParallelism
-        self.read().repartitionByRange(count * files_per_batch, *MESSAGE_ORDER).write.parquet(copy)
-        return ArchivedTopic(self.spark, copy, files_per_batch)
+        location, files = self.location, len(self.read().inputFiles())
+        if files < count:
+            location = (scratch_folder(self.spark) / "messages").location
+            per_file = math.ceil(self.read().count() / count)
+            self._spread().write.option("maxRecordsPerFile", per_file).parquet(location)
+            files = len(ArchivedTopic(self.spark, location).read().inputFiles())
+        return ArchivedTopic(self.spark, location, math.ceil(files / count))
+
+    def replay(self, periods: int) -> Iterator[DataFrame]:
+        """Yield one stream several times, each time grown by the next period of ``msg_time``.
+
+        A job with a watermark needs this: an archive's files are in no order, so reading them a
+        few at a time would make most of the messages late.
+        """
+        sent = F.unix_micros("msg_time")
+        first, last = (moment or 0 for moment in self.read().agg(F.min(sent), F.max(sent)).first())
+        period = F.call_function("div", sent - first, F.lit((last - first) // periods + 1))
+        waiting, arrived = scratch_folder(self.spark) / "messages", scratch_folder(self.spark)
+        self._spread().withColumn("period", period).write.partitionBy("period").parquet(waiting.location)
+        stream = stream_parquet(self.spark, (arrived / "*").location, MESSAGE)
+        written = waiting.children()
+        for number in range(periods):
+            if f"period={number}" in written:
+                (waiting / f"period={number}").rename(arrived / str(number))
+                yield stream
+
+    def _spread(self) -> DataFrame:
+        messages = self.read()
+        return spread_for_decoding(messages, messages.inputFiles())
 
 
 Topic = KafkaTopic | FolderTopic

@@ -5,15 +5,16 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from hirestream.functions.constraints import first_reason
 from hirestream.functions.scoring import NOISE_LIMITS, draw, score
-from hirestream.jobs.submit import NEW_STATUS, application_outbox, last_application_id, number_accepted
+from hirestream.jobs.application_outbox import NEW_STATUS, announcement_outbox, last_application_id
 from hirestream.operators.joins import flag_listed, lookup, probe
 from hirestream.operators.running import with_serial_ids
 from hirestream.operators.verdicts import accepted, keep_if_refused
 from hirestream.plans.scratch import materialize
-from hirestream.schemas import MESSAGE_ADDRESS, MESSAGE_ORDER
+from hirestream.schemas import MESSAGE_ADDRESS
 from hirestream.sources.dataset import read_tables, stream_table
 from hirestream.sources.dimensions import candidate_keys, position_names
 from hirestream.sources.events import candidate_events
@@ -60,7 +61,7 @@ def apply_for_candidates(
     positions: DataFrame,
     store: Store,
     options: StreamOptions = CATCH_UP,
-) -> None:
+) -> StreamingQuery | None:
     """Store and publish an application for each usable message, and quarantine the others.
 
     The candidates are read anew for each batch, as their table grows while the job runs.
@@ -69,21 +70,20 @@ def apply_for_candidates(
     opening_count = positions.count()
     if not opening_count:
         _log.warning("There are no positions, so no candidate can apply.")
-        return
+        return None
     openings = materialize(with_serial_ids(position_names(positions), "opening", ["position_id"], after=0))
-    outbox = application_outbox(store, "announcements")
+    outbox = announcement_outbox(store)
     last_id = last_application_id(store)
 
     def submit(rows: DataFrame, batch: str) -> None:
         nonlocal last_id
-        if outbox.holds(batch):
+        if outbox.journal.holds(batch):
             return
         drafts = draft_applications(rows, read_candidates(), openings, opening_count)
-        outbox.send(number_accepted(drafts, MESSAGE_ORDER, last_id), batch)
-        sent = outbox.journal.read(outbox.journal.live_batches()[-1:])
-        last_id += accepted(sent).count()
+        outbox.send(drafts.withColumn("ids_after", F.lit(last_id)), batch)
+        last_id += accepted(outbox.journal.read_newest()).count()
 
-    run_stream("applications", messages, submit, store, options)
+    return run_stream("applications", messages, submit, store, options)
 
 
 def stream_candidates_to_applications(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,7 +92,7 @@ def stream_candidates_to_applications(spark: SparkSession, data_dir: str) -> Dat
     messages = stream_table(spark, data_dir, "candidate_messages")
     store = Store.scratch(spark)
     apply_for_candidates(messages, lambda: candidates, positions, store)
-    return accepted(application_outbox(store, "announcements").journal.read()).select(
+    return accepted(announcement_outbox(store).journal.read()).select(
         *MESSAGE_ADDRESS,
         "candidate_id",
         "age",

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from hirestream.functions.constraints import first_reason
 from hirestream.functions.times import utc_date
@@ -10,7 +11,7 @@ from hirestream.schemas import APPLICATION_EVENT, DATE, MESSAGE, MESSAGE_ADDRESS
 from hirestream.sources.dataset import stream_table
 from hirestream.sources.events import application_events, event_time
 from hirestream.sources.store import Store
-from hirestream.sources.tables import FolderTable
+from hirestream.sources.tables import GrowingTable
 from hirestream.streaming.runner import CATCH_UP, StreamOptions, run_stream
 
 _ARCHIVED = record(pick(MESSAGE, *MESSAGE_ADDRESS), APPLICATION_EVENT, event_date=DATE)
@@ -29,11 +30,11 @@ def complete_events(messages: DataFrame) -> DataFrame:
     return accepted(_identified(messages)).withColumns(times)
 
 
-def _event_archive(store: Store) -> FolderTable:
-    return store.table("application_events", _ARCHIVED, divided_by=("event_date",))
+def _event_archive(store: Store) -> GrowingTable:
+    return store.growing_table("application_events", _ARCHIVED, divided_by=("event_date",))
 
 
-def archive_events(messages: DataFrame, store: Store, options: StreamOptions = CATCH_UP) -> None:
+def archive_events(messages: DataFrame, store: Store, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Archive each message under its own date, or quarantine it if it names no candidate."""
     archive, quarantine = _event_archive(store), store.quarantine("application_events", MESSAGE)
 
@@ -42,7 +43,7 @@ def archive_events(messages: DataFrame, store: Store, options: StreamOptions = C
         # Reading two fields a second time costs less than caching the decoded batch.
         quarantine.append(refused(_identified(rows, "id", "candidate_id")), batch)
 
-    run_stream("archive", messages, land, store, options)
+    return run_stream("archive", messages, land, store, options)
 
 
 def read_archive(store: Store) -> DataFrame:

@@ -6,6 +6,7 @@ table of spans that merge when they come close does neither.
 
 from pyspark.sql import DataFrame, GroupedData, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from hirestream.functions.times import MINUTE, elapsed, period_number
 from hirestream.schemas import LONG, TEXT, TIME, record
@@ -45,7 +46,7 @@ def _bursts(store: Store) -> MergedTable:
     return MergedTable(store.table("bursts", _SPAN), merge_spans)
 
 
-def track_bursts(messages: DataFrame, store: Store, options: StreamOptions = CATCH_UP) -> None:
+def track_bursts(messages: DataFrame, store: Store, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Merge a stream of application messages into the bursts; a late one may join two of them."""
     spans = messages.dropna(subset="msg_key").select(
         F.col("msg_key").alias("candidate_id"),
@@ -53,7 +54,7 @@ def track_bursts(messages: DataFrame, store: Store, options: StreamOptions = CAT
         F.col("msg_time").alias("last_at"),
         F.lit(1).alias("message_count"),
     )
-    run_stream("bursts", spans, _bursts(store).upsert, store, options)
+    return run_stream("bursts", spans, _bursts(store).upsert, store, options)
 
 
 def read_bursts(store: Store) -> DataFrame:

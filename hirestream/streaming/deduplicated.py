@@ -4,6 +4,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from hirestream.functions.scoring import score
@@ -42,14 +43,17 @@ def _country_totals(store: Store) -> MergedTable:
     return _totals(store, "country_metrics", pick(CANDIDATE, "country"), ["score"])
 
 
-def track_distinct_events(messages: DataFrame, store: Store, options: StreamOptions = CATCH_UP) -> None:
+def track_distinct_events(
+    messages: DataFrame, store: Store, options: StreamOptions = CATCH_UP
+) -> StreamingQuery:
     """Keep per-position totals in which messages with byte-identical payloads are one event."""
     events = metric_events(messages, [PER_POSITION]).dropna(subset="id")
     digest = F.unhex(F.sha2("msg_value", 256)).alias("digest")
     shares = first_sightings(events.select(digest, *PER_POSITION.reads)).select(
         *PER_POSITION.keys, F.lit(1).alias("events"), *as_totals(MEANS.values())
     )
-    run_stream("replay_safe_metrics", shares, _position_totals(store).upsert, store, options, State.LARGE)
+    add = _position_totals(store).upsert
+    return run_stream("replay_safe_metrics", shares, add, store, options, State.LARGE)
 
 
 def read_replay_safe_metrics(store: Store) -> DataFrame:
@@ -65,7 +69,7 @@ def track_countries(
     positions: DataFrame,
     store: Store,
     options: StreamOptions = CATCH_UP,
-) -> None:
+) -> StreamingQuery:
     """Score a stream of requests against the stored candidates and keep totals per country."""
 
     def add(new: DataFrame, batch: str) -> None:
@@ -76,7 +80,7 @@ def track_countries(
         _country_totals(store).upsert(scored.select("country", "events", *as_totals(["score"])), batch)
 
     new_requests = first_sightings(requests.drop("submitted_at", "received_at"))
-    run_stream("country_metrics", new_requests, add, store, options, State.LARGE)
+    return run_stream("country_metrics", new_requests, add, store, options, State.LARGE)
 
 
 def read_country_metrics(store: Store) -> DataFrame:

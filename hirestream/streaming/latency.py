@@ -7,6 +7,7 @@ application takes the latest announcement before it.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from hirestream.functions.times import HOUR, MILLISECOND, elapsed
 from hirestream.operators.joins import lookup
@@ -66,13 +67,13 @@ def _matches(store: Store) -> MergedTable:
 
 def track_latency(
     announcements: DataFrame, applications: DataFrame, store: Store, options: StreamOptions = CATCH_UP
-) -> None:
+) -> StreamingQuery:
     """Match each application message to its key's latest candidate message of the hour before.
 
     The keys and times of all messages are logged, so that a late message of either stream still
     finds its partners, or improves an earlier match.
     """
-    log = store.table("latency_sightings", _SIGHTING)
+    log = store.growing_table("latency_sightings", _SIGHTING)
 
     def update(rows: DataFrame, batch: str) -> None:
         log.append(rows, batch)
@@ -83,7 +84,7 @@ def track_latency(
         _matches(store).upsert(_match(sightings), batch)
 
     both = _sightings(announcements, _ANNOUNCEMENT).union(_sightings(applications, _APPLICATION))
-    run_stream("latency", both, update, store, options)
+    return run_stream("latency", both, update, store, options)
 
 
 def read_latencies(store: Store) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from hirestream.operators.groups import top_per_key
 from hirestream.schemas import INT, TEXT, record
@@ -26,12 +27,12 @@ def _leaderboards(store: Store) -> MergedTable:
     return MergedTable(store.table("leaderboards", _ENTRY), _best_entries)
 
 
-def track_leaders(messages: DataFrame, store: Store, options: StreamOptions = CATCH_UP) -> None:
+def track_leaders(messages: DataFrame, store: Store, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Merge the best candidates of each batch of application messages into the boards."""
     fields = ["position_id", "id", "score"]
     scores = application_events(messages, *fields).select(fields).dropna()
     entries = scores.toDF("position_id", "candidate_id", "best_score").withColumn("place", F.lit(0))
-    run_stream("leaderboards", entries, _leaderboards(store).upsert, store, options)
+    return run_stream("leaderboards", entries, _leaderboards(store).upsert, store, options)
 
 
 def read_leaders(store: Store) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from hirestream.metrics.changelog import current_values, metric_updates, published_messages
 from hirestream.metrics.definitions import (
@@ -23,7 +24,7 @@ from hirestream.streaming.runner import CATCH_UP, State, StreamOptions, run_stre
 
 def serve_metrics(
     messages: DataFrame, store: Store, options: StreamOptions = CATCH_UP, metrics: Sequence[Metric] = METRICS
-) -> None:
+) -> StreamingQuery:
     """Keep the metrics over a stream of application messages; publish what each batch changes.
 
     The metrics share one query, so each message is read and decoded once, and they succeed or
@@ -35,7 +36,7 @@ def serve_metrics(
     def publish(groups: DataFrame, batch: str) -> None:
         publish_metrics(groups, store, batch, metrics)
 
-    run_stream(job, changes, publish, store, options, State.SMALL)
+    return run_stream(job, changes, publish, store, options, State.SMALL)
 
 
 def last_published(store: Store, metrics: Sequence[Metric] = METRICS) -> DataFrame:

@@ -1,6 +1,7 @@
 """Tables that hold the latest message of each key, in whatever order the messages arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from hirestream.metrics.changelog import current_values, metric_updates
 from hirestream.metrics.definitions import MEANS
@@ -42,10 +43,12 @@ def _with_update_time(table: MergedTable) -> DataFrame:
     return table.read().withColumnRenamed("msg_time", "updated_at").drop(*MESSAGE_ADDRESS)
 
 
-def replicate_candidates(messages: DataFrame, store: Store, options: StreamOptions = CATCH_UP) -> None:
+def replicate_candidates(
+    messages: DataFrame, store: Store, options: StreamOptions = CATCH_UP
+) -> StreamingQuery:
     """Upsert a stream of candidate messages into the store's replica of the candidate table."""
     versions = candidate_events(messages).dropna(subset="id").select(*CANDIDATE.names, *MESSAGE_ORDER)
-    run_stream("candidate_replica", versions, _candidate_replica(store).upsert, store, options)
+    return run_stream("candidate_replica", versions, _candidate_replica(store).upsert, store, options)
 
 
 def read_candidate_replica(store: Store) -> DataFrame:
@@ -53,9 +56,12 @@ def read_candidate_replica(store: Store) -> DataFrame:
     return _with_update_time(_candidate_replica(store))
 
 
-def track_current_metrics(messages: DataFrame, store: Store, options: StreamOptions = CATCH_UP) -> None:
+def track_current_metrics(
+    messages: DataFrame, store: Store, options: StreamOptions = CATCH_UP
+) -> StreamingQuery:
     """Upsert a stream of metric messages into the store's table of current values."""
-    run_stream("current_metrics", metric_updates(messages), _current_metrics(store).upsert, store, options)
+    updates = metric_updates(messages)
+    return run_stream("current_metrics", updates, _current_metrics(store).upsert, store, options)
 
 
 def read_current_metrics(store: Store) -> DataFrame:

@@ -1,5 +1,7 @@
 """Run a stream batch by batch, with a checkpoint and a stable name for each batch."""
 
+import logging
+import time
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
@@ -12,6 +14,8 @@ from hirestream.plans.scratch import scratch_scope
 from hirestream.plans.sizing import shuffle_partitions
 from hirestream.sources.store import Store
 
+_log = logging.getLogger(__name__)
+
 BatchHandler = Callable[[DataFrame, str], None]
 
 _SMALL_STATE_PARTITIONS = 4
@@ -39,13 +43,15 @@ class StreamOptions:
 
     ``checkpoint`` overrides the job's folder in the store. ``interval``, such as "10 seconds",
     keeps the job running. ``single_batch`` ends it after one batch and leaves the rest of the
-    input to the next run. ``state_partitions`` counts only when the checkpoint is new.
+    input to the next run. ``state_partitions`` counts only when the checkpoint is new. With
+    ``background`` the job returns as soon as its query has started, and the caller stops it.
     """
 
     checkpoint: str | None = None
     interval: str | None = None
     single_batch: bool = False
     state_partitions: int | None = None
+    background: bool = False
 
 
 CATCH_UP = StreamOptions()
@@ -115,8 +121,8 @@ def run_stream(
     options: StreamOptions = CATCH_UP,
     state: State = State.NONE,
     mode: str = "update",
-) -> None:
-    """Pass each batch of ``stream`` to ``handle``; return when the query ends, raise if it fails.
+) -> StreamingQuery:
+    """Pass each batch of ``stream`` to ``handle``; return the query once it ends, raise if it fails.
 
     ``handle`` also gets the batch's name, which is the same if a restart repeats the batch and
     differs between checkpoints. Tables and folder topics use it to ignore repeats.
@@ -127,8 +133,10 @@ def run_stream(
         handle = _computed_once(handle)
 
     def on_batch(rows: DataFrame, number: int) -> None:
+        started = time.monotonic()
         with scratch_scope():
             handle(rows, f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}")
+        _log.info("%s: batch %d took %.1f s", job, number, time.monotonic() - started)
 
     with _configured(spark, _state_settings(spark, state, options)):
         query = (
@@ -138,4 +146,6 @@ def run_stream(
             .foreachBatch(on_batch)
             .start()
         )
-    _await_end(query, options)
+    if not options.background:
+        _await_end(query, options)
+    return query

@@ -1,8 +1,20 @@
--- What one catch-up batch leaves: nothing is late yet, and the newest minutes are still open.
-WITH events AS (
-    SELECT coalesce(submitted_at, msg_time) AS event_time FROM application_events WHERE id IS NOT NULL
+-- The messages arrive in three equal periods of msg_time. Each meets the watermark of those before it.
+WITH sent AS (
+    SELECT id, coalesce(submitted_at, msg_time) AS event_time, epoch_us(msg_time) AS moment
+    FROM application_events
+), events AS (
+    SELECT event_time, time_bucket(INTERVAL 1 MINUTE, event_time) AS minute_start,
+        (moment - min(moment) OVER ()) // ((max(moment) OVER () - min(moment) OVER ()) // 3 + 1) AS period
+    FROM sent
+    QUALIFY id IS NOT NULL
+), watermarks AS (
+    SELECT period, max(max(event_time)) OVER earlier - INTERVAL 1 MINUTE AS watermark
+    FROM events
+    GROUP BY period
+    WINDOW earlier AS (ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
 )
-SELECT time_bucket(INTERVAL 1 MINUTE, event_time) AS minute_start, count(*) AS application_count
-FROM events
+SELECT minute_start, count(*) AS application_count
+FROM events JOIN watermarks USING (period)
+WHERE minute_start + INTERVAL 1 MINUTE > greatest(watermark, to_timestamp(0))
 GROUP BY minute_start
 HAVING minute_start + INTERVAL 2 MINUTE <= (SELECT max(event_time) FROM events)

@@ -2,17 +2,20 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from hirestream.functions.times import utc_hour
 from hirestream.operators.groups import latest_per_key
 from hirestream.schemas import DOUBLE, INT, LONG, TIME, record
-from hirestream.sources.dataset import stream_table
+from hirestream.sources.dataset import archived_topic, stream_table
 from hirestream.sources.events import ALLOWED_LAG_SECONDS, application_events, event_time
 from hirestream.sources.store import Store
-from hirestream.sources.tables import FolderTable, MergedTable
+from hirestream.sources.tables import GrowingTable, MergedTable
 from hirestream.streaming.runner import CATCH_UP, State, StreamOptions, run_stream
 
 _HOUR_KEY = record(hour_start=TIME, position_id=INT)
+# The watermark moves only between batches, so a replay in a single batch would find nothing late.
+_REPLAY_PERIODS = 3
 
 
 def _timed_events(messages: DataFrame, *fields: str) -> DataFrame:
@@ -26,14 +29,14 @@ def _hourly_metrics(store: Store) -> MergedTable:
     return MergedTable(table, lambda rows: latest_per_key(rows, _HOUR_KEY.names, ["application_count"]))
 
 
-def track_hours(messages: DataFrame, store: Store, options: StreamOptions = CATCH_UP) -> None:
+def track_hours(messages: DataFrame, store: Store, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Keep the hourly metrics, correcting an hour however late its events arrive."""
     hours = (
         _timed_events(messages, "position_id", "score")
         .groupBy(utc_hour("event_time").alias("hour_start"), "position_id")
         .agg(F.count("*").alias("application_count"), F.avg("score").alias("avg_score"))
     )
-    run_stream("hourly_metrics", hours, _hourly_metrics(store).upsert, store, options, State.LARGE)
+    return run_stream("hourly_metrics", hours, _hourly_metrics(store).upsert, store, options, State.LARGE)
 
 
 def read_hours(store: Store) -> DataFrame:
@@ -41,15 +44,16 @@ def read_hours(store: Store) -> DataFrame:
     return _hourly_metrics(store).read()
 
 
-def _minute_counts(store: Store) -> FolderTable:
-    return store.table("minute_counts", record(minute_start=TIME, application_count=LONG))
+def _minute_counts(store: Store) -> GrowingTable:
+    return store.growing_table("minute_counts", record(minute_start=TIME, application_count=LONG))
 
 
-def close_minutes(messages: DataFrame, store: Store, options: StreamOptions = CATCH_UP) -> None:
+def close_minutes(messages: DataFrame, store: Store, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Append each minute's count once the watermark has passed it, and then forget the minute.
 
     The watermark trails the newest event by the allowed lag. Events of a closed minute are
-    dropped, and the newest minutes stay open until a later run closes them.
+    dropped, which the query's progress reports, and the newest minutes stay open until a later
+    run closes them.
     """
     minutes = (
         _timed_events(messages)
@@ -59,7 +63,7 @@ def close_minutes(messages: DataFrame, store: Store, options: StreamOptions = CA
         .select(F.col("window.start").alias("minute_start"), "application_count")
     )
     append = _minute_counts(store).append
-    run_stream("minute_counts", minutes, append, store, options, State.SMALL, mode="append")
+    return run_stream("minute_counts", minutes, append, store, options, State.SMALL, mode="append")
 
 
 def read_minutes(store: Store) -> DataFrame:
@@ -75,7 +79,8 @@ def stream_hourly_position_metrics(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def stream_closed_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the application topic; return the counts of the minutes that the watermark closed."""
+    """Replay the application topic in order of time; return the minutes that the watermark closed."""
     store = Store.scratch(spark)
-    close_minutes(stream_table(spark, data_dir, "application_messages"), store)
+    for messages in archived_topic(spark, data_dir, "application_messages").replay(_REPLAY_PERIODS):
+        close_minutes(messages, store)
     return read_minutes(store)

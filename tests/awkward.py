@@ -19,7 +19,12 @@ FILES_PER_TABLE = 3
 START = datetime(2025, 3, 9, 22, 30, tzinfo=UTC)
 
 _INT_EXTREMES = [-(2**31), 2**31 - 1]
-_ABSENT_COLUMN = {"application_messages": "topic", "candidate_messages": "topic", "metric_messages": "msg_key"}
+_ABSENT_COLUMN = {
+    "application_messages": "topic",
+    "candidate_messages": "topic",
+    "metric_messages": "msg_key",
+}
+_POSITIONS = {1: "Data Analyst", 2: "data analyst", 3: None, 5: 'Café "Nord", A/B', 70: "", -4: None}
 _BROKEN_PAYLOADS = [
     None,
     b"",
@@ -43,7 +48,6 @@ class _Maker:
     def __init__(self, seed: int) -> None:
         self.random = random.Random(seed)
         self.ids = [str(uuid.UUID(int=self.random.getrandbits(128))) for _ in range(120)]
-        self.positions = {1: "Data Analyst", 2: "data analyst", 3: None, 5: 'Café "Nord", A/B', 70: "", -4: None}
         self.candidates = {key: self.person(key) for key in self.ids[:60]}
 
     def one_of(self, *values):
@@ -68,7 +72,7 @@ class _Maker:
         return self.mostly(self.hot(self.ids[:70]), None, "", self.ids[1].upper())
 
     def position_id(self) -> int | None:
-        return self.mostly(self.hot(list(self.positions)[:-1]), None, 9, 2**40)
+        return self.mostly(self.hot(list(_POSITIONS)[:-1]), None, 9, 2**40)
 
     def score(self) -> int | None:
         return self.mostly(self.random.randrange(28, 102), None, -12, 20, 21, *_INT_EXTREMES)
@@ -82,6 +86,7 @@ class _Maker:
 
     def person(self, key: str | None) -> dict:
         email = f"user{self.random.randrange(150)}@mail.example"
+        before_the_epoch = datetime(1969, 12, 28, 23, 59, 59, tzinfo=UTC)
         return {
             "id": key,
             "full_name": self.mostly("Ada Example", None, "", "  ", "😀" * 100, "é" * 101, "[Ada]", "a\tb\\"),
@@ -93,7 +98,7 @@ class _Maker:
             "country": self.one_of("Aland", "aland", "Borland", None),
             "nationality": self.one_of("XA", "XB", None),
             "picture_url": self.mostly("https://faces.example/1.jpg", None, "u" * 500),
-            "registered_at": self.mostly(self.time(), None, datetime(1969, 12, 28, 23, 59, 59, tzinfo=UTC)),
+            "registered_at": self.mostly(self.time(), None, before_the_epoch),
         }
 
     def spelled(self, time: datetime):
@@ -125,7 +130,7 @@ class _Maker:
         event, position = self.announcement(), self.position_id()
         fields = {
             "position_id": position,
-            "position_name": self.mostly(self.positions.get(position), "Former name"),
+            "position_name": self.mostly(_POSITIONS.get(position), "Former name"),
             "status": "submitted",
             "score": self.score(),
             "experience_years": self.mostly(self.years(), *_INT_EXTREMES),
@@ -137,7 +142,7 @@ class _Maker:
         position = self.position_id()
         means = {"total_score": self.random.uniform(30, 100), "total_experience_years": 4, "average_age": 3e1}
         groups = {
-            "applications_per_position": {"position_id": position, "position_name": self.positions.get(position)},
+            "applications_per_position": {"position_id": position, "position_name": _POSITIONS.get(position)},
             "applications_per_score_range": {"score_range": self.one_of(30, 40, None), "position_name": "x"},
             "applications_per_experience_years": {"experience_years_range": self.one_of(0, 2, -2, None)},
             "another_topic": {"score_range": 30},
@@ -173,7 +178,8 @@ class _Maker:
         }
         branch = self.one_of("name", "dob", "location", "picture", "registered")
         profile = self.mostly(profile, profile | {branch: self.one_of(None, "text", 5, [1, {"age": 2}])})
-        others = ([], None, "none", profile, [None, profile], [profile, 5, {}], [json.dumps(profile)], [[profile]])
+        odd_lists = ([None, profile], [profile, 5, {}], [json.dumps(profile)], [[profile]])
+        others = ([], None, "none", profile, *odd_lists)
         body = json.dumps({"results": self.mostly([profile], [{}], *others), "info": {"page": 1}})
         return {
             "response_id": number,
@@ -230,7 +236,7 @@ def make_tables(seed: int) -> dict[str, list[dict]]:
     """The rows of all tables, in random order."""
     maker = _Maker(seed)
     tables = {
-        "positions": [{"id": key, "name": name} for key, name in maker.positions.items()],
+        "positions": [{"id": key, "name": name} for key, name in _POSITIONS.items()],
         "candidates": list(maker.candidates.values()),
         "applications": [maker.application(number) for number in range(400)],
         "application_messages": maker.messages(maker.application_event, 500),

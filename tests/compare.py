@@ -1,9 +1,7 @@
 """Compare results as sets of rows, and run plain SQL over a data folder."""
 
-import io
 import json
 import math
-from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -32,10 +30,8 @@ def sql_rows(statement: str, data_dir: str) -> list[tuple]:
 
 
 def physical_plan(frame: DataFrame) -> str:
-    """What ``explain`` prints."""
-    with redirect_stdout(io.StringIO()) as printed:
-        frame.explain()
-    return printed.getvalue()
+    """What ``explain`` would print."""
+    return frame._jdf.queryExecution().executedPlan().toString()
 
 
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:

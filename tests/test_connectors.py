@@ -12,6 +12,7 @@ from hirestream.schemas import CANDIDATE, MESSAGE, POSITION
 from hirestream.sources.jdbc import uuid_ranges
 from hirestream.sources.store import Store
 from hirestream.sources.tables import no_rows
+from hirestream.sources.topics import open_topic
 from tests.compare import rows_of
 
 KAFKA_RECORD = "key binary, value binary, topic string, partition int, offset long, timestamp timestamp"
@@ -41,7 +42,11 @@ def test_kafka_records_become_messages_from_the_earliest_offset(spark, store, op
     for messages in (topic.read(), topic.stream()):
         assert messages.schema == MESSAGE
         assert rows_of(messages) == [("events", 2, 7, sent, "k", b"{}")]
-    shared = {"kafka.bootstrap.servers": "one:9092,two:9092", "subscribe": "events", "startingOffsets": "earliest"}
+    shared = {
+        "kafka.bootstrap.servers": "one:9092,two:9092",
+        "subscribe": "events",
+        "startingOffsets": "earliest",
+    }
     assert options[DataFrameReader].items() >= (shared | {"endingOffsets": "latest"}).items()
     assert options[DataStreamReader].items() >= (shared | {"maxOffsetsPerTrigger": 500}).items()
 
@@ -55,16 +60,25 @@ def test_messages_go_to_kafka_as_key_and_value(spark, store, options, monkeypatc
     assert options[DataFrameWriter] == {"kafka.bootstrap.servers": "one:9092", "topic": "events"}
 
 
+def test_kafka_client_settings_come_from_the_session(spark, options, monkeypatch):
+    session = spark.newSession()
+    session.conf.set("spark.hirestream.kafka.security.protocol", "SSL")
+    monkeypatch.setattr(DataFrameReader, "load", lambda self: session.createDataFrame([], KAFKA_RECORD))
+    open_topic(session, "kafka://one:9092/events").read()
+    assert options[DataFrameReader]["kafka.security.protocol"] == "SSL"
+
+
 @pytest.mark.parametrize("count", [1, 3, 16])
 def test_every_uuid_lies_in_exactly_one_range(spark, count):
-    ids = [(f"{digit}{fill * 7}-0000-0000-0000-000000000000",) for digit in "0123456789abcdef" for fill in "0f"]
+    ids = [(f"{digit:x}{fill * 7}-0000-0000-0000-000000000000",) for digit in range(16) for fill in "0f"]
     matches = sum(F.expr(condition).cast("int") for condition in uuid_ranges(count))
     assert set(rows_of(spark.createDataFrame(ids, "id string").select(matches))) == {(1,)}
 
 
 def test_a_database_table_is_read_in_ranges_and_gets_only_absent_rows(spark, store, monkeypatch):
     reads, inserted = {}, []
-    tables = {"position": spark.createDataFrame([(1, "a"), (9, "b")], POSITION), "candidate": no_rows(spark, CANDIDATE)}
+    positions = spark.createDataFrame([(1, "a"), (9, "b")], POSITION)
+    tables = {"position": positions, "candidate": no_rows(spark, CANDIDATE)}
 
     def read(self, url, table, **settings):
         reads[table] = settings
@@ -80,5 +94,12 @@ def test_a_database_table_is_read_in_ranges_and_gets_only_absent_rows(spark, sto
     database.positions.append(spark.createDataFrame([(9, "b"), (10, "c")], POSITION))
     database.candidates.read()
     assert inserted == [(10, "c")]
-    assert reads["position"].items() >= {"lowerBound": 1, "upperBound": 9, "properties": {"user": "tester"}}.items()
+    assert reads["position"].items() >= {"lowerBound": 1, "upperBound": 9}.items()
+    assert reads["position"]["properties"] == {"user": "tester"}
     assert len(reads["candidate"]["predicates"]) == 16
+
+
+def test_a_database_table_is_never_rewritten(spark, store):
+    database = Store(store.folder, database_url="jdbc:postgresql://db.example/hiring")
+    with pytest.raises(ValueError, match="only read and append"):
+        database.rewrite("position", no_rows(spark, POSITION))

@@ -42,7 +42,8 @@ def test_integers_are_whole_literals_within_their_type(spark):
 
 
 def test_numbers(spark):
-    expected = {"4": 4.0, "0.1": 0.1, "1e-3": 0.001, '"4"': None, '45.123456789012345, "n": "x"': 45.123456789012345}
+    expected = {"4": 4.0, "0.1": 0.1, "1e-3": 0.001, '"4"': None}
+    expected |= {'45.123456789012345, "n": "x"': 45.123456789012345}
     assert decode_field(spark, "x", expected) == expected
 
 
@@ -54,15 +55,16 @@ def test_texts_take_numbers_but_no_other_type(spark):
 
 def test_times_are_iso_text_or_epoch_seconds(spark):
     ten = datetime(2025, 2, 3, 10, tzinfo=UTC)
-    spellings = ["T10:00:00Z", "T10:00:00", "T10:00", "T10:00Z", "T12:00:00+02:00", "T08:30:00-0130", "T11:00+01"]
+    spellings = ["T10:00:00Z", "T10:00:00", "T10:00", "T10:00Z"]
+    spellings += ["T12:00:00+02:00", "T08:30:00-0130", "T11:00+01"]
     expected = {f'"2025-02-03{rest}"': ten for rest in spellings}
     expected |= {
         '"2025-02-03"': ten.replace(hour=0),
         '"2025-02-03T10:00:00.123456Z"': ten.replace(microsecond=123456),
         "1738576800": ten,
     }
-    invalid = ['"1738576800"', "1738576800.5", "9" * 18, '"2025"', '"10:00"', '"now"', '"2025-02-30T10:00:00Z"']
-    expected |= dict.fromkeys(invalid)
+    invalid = ['"1738576800"', "1738576800.5", "9" * 18, '"2025"', '"10:00"', '"now"']
+    expected |= dict.fromkeys([*invalid, '"2025-02-30T10:00:00Z"'])
     assert decode_field(spark, "at", expected) == expected
 
 
@@ -102,6 +104,7 @@ def test_damaged_payloads_read_like_in_the_standard_library(spark):
 
 def test_the_last_repeated_key_counts_inside_a_profile(spark):
     profile = '{"dob": {"age": 1, "age": 2}, "nat": "A", "nat": "B", "name": 5, "registered": {"date": 0}}'
-    responses = spark.createDataFrame([(1, None, 200, f'{{"results": [], "results": [{profile}]}}')], PROFILE_RESPONSE)
-    profiles = read_profiles(responses).selectExpr("age", "nationality", "full_name", "unix_seconds(registered_at)")
-    assert rows_of(profiles) == [(2, "B", None, 0)]
+    body = f'{{"results": [], "results": [{profile}]}}'
+    profiles = read_profiles(spark.createDataFrame([(1, None, 200, body)], PROFILE_RESPONSE))
+    fields = profiles.selectExpr("age", "nationality", "full_name", "unix_seconds(registered_at)")
+    assert rows_of(fields) == [(2, "B", None, 0)]

@@ -77,7 +77,8 @@ def test_uuid_must_fill_the_whole_text(spark):
 
 
 def test_payloads_cut_times_to_milliseconds_and_keep_or_drop_nulls(spark):
-    rows = spark.createDataFrame([(datetime(2025, 2, 3, 10, 11, 12, 345999, UTC), None)], "t timestamp, n int")
+    moment = datetime(2025, 2, 3, 10, 11, 12, 345999, UTC)
+    rows = spark.createDataFrame([(moment, None)], "t timestamp, n int")
     kept, dropped = rows.select(json_payload("t", "n"), json_payload("t", "n", keep_nulls=False)).first()
     assert kept == '{"t":"2025-02-03T10:11:12.345Z","n":null}'
     assert dropped == '{"t":"2025-02-03T10:11:12.345Z"}'

@@ -1,6 +1,8 @@
 """What the batch jobs write, and that a stop or a second run neither loses nor doubles it."""
 
 import logging
+import shutil
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -20,10 +22,10 @@ from hirestream.schemas import (
     POSITION,
     PROFILE_RESPONSE,
 )
-from hirestream.sources.dataset import STORED_TABLES, read_table, read_tables
+from hirestream.sources.dataset import STORED_TABLES, read_table, read_tables, table_location
 from hirestream.sources.events import application_events, candidate_events
 from hirestream.sources.store import APPLICATION_TOPIC, CANDIDATE_TOPIC
-from hirestream.sources.topics import FolderTopic
+from hirestream.sources.topics import FolderTopic, stream_parquet
 from hirestream.streaming.metrics import last_published
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.failures import Stopped, data_files, stop_after
@@ -180,3 +182,25 @@ def test_a_second_run_of_all_stages_writes_nothing(spark, store, awkward_dir):
     written = data_files(store)
     end_to_end.run_all_stages(*inputs, store)
     assert data_files(store) == written
+
+
+def test_running_stages_take_each_arriving_file_through_to_the_metrics(spark, store, awkward_dir, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    setup.add_default_positions(store)
+    responses = stream_parquet(spark, str(inbox), PROFILE_RESPONSE)
+    with end_to_end.running_stages(responses, store, "200 milliseconds") as queries:
+        for file in sorted(Path(table_location(awkward_dir, "profile_responses")).iterdir())[:2]:
+            Path(shutil.copy(file, inbox / "_arriving")).rename(inbox / file.name)
+            for query in queries:
+                # The first wait may end on a look at the source that began before the arrival.
+                query.processAllAvailable()
+                query.processAllAvailable()
+    assert not any(query.isActive for query in queries)
+
+    totals, candidates = end_to_end.stage_totals(store).first(), store.candidates.read()
+    assert totals.responses == spark.read.parquet(str(inbox)).distinct().count()
+    assert totals.responses - totals.rejected_responses == candidates.select("id").distinct().count()
+    assert candidates.dropna(subset="email").groupBy("email").count().where("count > 1").isEmpty()
+    assert totals.total_applications == candidates.dropna(subset="age").count() > 0
+    assert totals.total_applications == totals.position_total == totals.score_range_total

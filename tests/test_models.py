@@ -26,16 +26,16 @@ def test_predicted_scores_beat_a_line_on_experience(spark, sample_dir):
     assert sorted(predicted.index) == sorted(rows.index[~is_training])
 
     complete = rows.dropna(subset=["score", "experience_years"])
-    training, judged = complete[complete.is_past], complete[~complete.is_past]
-    line = np.polyval(np.polyfit(training.experience_years, training.score, 1), judged.experience_years)
-    assert (predicted[judged.index] - judged.score).abs().mean() <= 0.5 * (line - judged.score).abs().mean()
+    training, later = complete[complete.is_past], complete[~complete.is_past]
+    line = np.polyval(np.polyfit(training.experience_years, training.score, 1), later.experience_years)
+    assert (predicted[later.index] - later.score).abs().mean() <= 0.5 * (line - later.score).abs().mean()
 
 
 def test_predicted_scores_ignore_later_scores_and_stay_in_range(spark, awkward_dir):
     applications, candidates = read_tables(spark, awkward_dir, "applications", "candidates")
     blinded = applications.withColumn("score", F.when(submitted_before(DEFAULT_CUTOFF), F.col("score")))
-    seeing, blind = (estimate_scores(rows, candidates).drop("actual_score") for rows in (applications, blinded))
-    assert_same_rows(seeing, blind)
+    seeing, blind = (estimate_scores(rows, candidates) for rows in (applications, blinded))
+    assert_same_rows(seeing.drop("actual_score"), blind.drop("actual_score"))
     assert seeing.toPandas().predicted_score.between(30, 100).all()
 
 
@@ -45,12 +45,12 @@ def test_acceptance_chances_beat_the_base_rate(spark, sample_dir):
     predicted = predict_acceptance(spark, sample_dir).toPandas()
     assert sorted(predicted.application_id) == sorted(rows.index[~is_training])
 
-    judged = predicted.dropna(subset="accepted")
+    later = predicted.dropna(subset="accepted")
 
     def log_loss(chance):
-        return -np.log(np.where(judged.accepted.astype(bool), chance, 1 - chance)).mean()
+        return -np.log(np.where(later.accepted.astype(bool), chance, 1 - chance)).mean()
 
-    assert log_loss(judged.probability) <= 0.85 * log_loss((rows.status[is_training] == "accepted").mean())
+    assert log_loss(later.probability) <= 0.85 * log_loss((rows.status[is_training] == "accepted").mean())
 
 
 @pytest.mark.parametrize("kept", ["true", "status != 'accepted'"], ids=["both outcomes", "one outcome"])
@@ -96,12 +96,14 @@ def suggested(frame) -> pd.Series:
 def test_suggestions_foresee_more_applications_than_popularity(spark, sample_dir):
     history, later = histories(sample_dir), histories(sample_dir, past=False)
     suggestions = suggested(recommend_positions(spark, sample_dir))
-    popular = history.explode().value_counts().sort_index().sort_values(ascending=False, kind="stable").index
+    applicants = history.explode().value_counts().sort_index()
+    popular = applicants.sort_values(ascending=False, kind="stable").index
     learned_hits = popular_hits = 0
     for candidate, own in history.items():
         targets = later.get(candidate, set()) - own
         learned_hits += len(targets.intersection(suggestions.get(candidate, [])))
-        popular_hits += len(targets.intersection([position for position in popular if position not in own][:5]))
+        untried = [position for position in popular if position not in own]
+        popular_hits += len(targets.intersection(untried[:5]))
     assert learned_hits >= 1.5 * popular_hits > 0
 
 

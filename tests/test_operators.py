@@ -34,7 +34,8 @@ def skewed(spark):
 
 
 def largest_task(rows):
-    return max(Counter(rows.withColumn("task", F.spark_partition_id()).toArrow()["task"].to_pylist()).values())
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow()["task"]
+    return max(Counter(tasks.to_pylist()).values())
 
 
 @pytest.fixture
@@ -143,7 +144,7 @@ def test_cooccurrence_equals_counting_pairs(spark, matrix_cells):
     chance = random.Random(5)
     items = [-(2**62), *range(30), 2**62 + 1]
     baskets = [chance.sample(items, chance.randrange(5)) for _ in range(200)] + [items]
-    expected = Counter(pair for basket in baskets for pair in combinations_with_replacement(sorted(basket), 2))
+    expected = Counter(pair for held in baskets for pair in combinations_with_replacement(sorted(held), 2))
     rows = spark.createDataFrame([(basket,) for basket in baskets], "items array<long>")
     assert rows_of(cooccurrence(rows, "items", matrix_cells)) == sorted((*p, n) for p, n in expected.items())
 

@@ -8,7 +8,9 @@ from pyspark.sql import SparkSession
 
 from hirestream.catalog import QUERIES
 from hirestream.plain_sql import has_plain_sql, plain_sql
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, physical_plan, run_sql
+
+_UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def _check(spark: SparkSession, name: str, data: str, data_dir: str) -> None:
@@ -17,6 +19,8 @@ def _check(spark: SparkSession, name: str, data: str, data_dir: str) -> None:
         # No broadcasts, so that joins take the path that they take on large tables.
         session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     result = QUERIES[name](session, data_dir)
+    plan = physical_plan(result)
+    assert not [step for step in _UNSCALABLE_STEPS if step in plan]
     if has_plain_sql(name):
         assert_same_rows(result, run_sql(plain_sql(name), data_dir))
     else:

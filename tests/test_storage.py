@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from hirestream.metrics.totals import add_up
 from hirestream.plans.scratch import materialize, scratch_folder, scratch_scope
-from hirestream.schemas import LONG, MESSAGE_ADDRESS, record
+from hirestream.schemas import LONG, MESSAGE_ADDRESS, TEXT, record
+from hirestream.sources.dataset import archived_topic
 from hirestream.sources.outbox import Outbox
 from hirestream.sources.tables import MergedTable
+from hirestream.streaming.runner import run_stream
 from tests.compare import rows_of
 
 IDS = record(id=LONG)
@@ -47,6 +49,55 @@ def test_upserts_are_folded_and_never_applied_twice(spark, store):
     assert rows_of(table.read()) == [(0, 5), (1, 5)]
 
 
+def test_small_batches_are_compacted_without_rewriting_a_large_one(spark, store):
+    table = store.table("numbers", IDS)
+    table.append(spark.range(100, 50_000))
+    (large,) = table.live_batches()
+    for start in range(5):
+        table.append(spark.range(start, start + 1, 1, 1))
+        table.compact(most_batches=3)
+        assert table.live_batches()[:-1] == [large]
+
+    table.append(spark.range(50_000, 150_000))
+    table.compact(most_batches=3)
+    assert len(table.live_batches()) == 1
+    assert table.read().count() == table.read().distinct().count() == 150_000 - 95
+
+
+def test_a_growing_table_keeps_few_batches_and_every_row_once(spark, store):
+    table = store.growing_table("numbers", record(IDS, side=LONG), divided_by=["side"])
+    for start in [*range(18), 0, 17]:
+        table.append(spark.range(start, start + 1, 1, 1).withColumn("side", F.col("id") % 2), f"b{start}")
+    assert len(table.live_batches()) == 3
+    assert rows_of(table.read()) == [(at, at % 2) for at in range(18)]
+    assert rows_of(table.read_newest()) == [(17, 1)]
+
+
+def test_a_rewrite_hides_its_notes_and_lists_what_it_superseded(spark, store):
+    store.positions.append(spark.range(2).withColumn("name", F.lit("old")))
+    (first,) = store.positions.live_batches()
+    assert store.superseded() == []
+    renamed = store.positions.read().selectExpr("id", "'new' AS name", "name AS former")
+    assert rows_of(store.rewrite("position", renamed, former=TEXT)) == [(0, "new", "old"), (1, "new", "old")]
+    assert rows_of(store.positions.read()) == [(0, "new"), (1, "new")]
+    assert store.superseded() == [first.folder.location]
+
+
+def test_a_replay_brings_every_message_once_and_period_by_period(spark, store, awkward_dir):
+    topic, batches = archived_topic(spark, awkward_dir, "candidate_messages"), []
+    for stream in topic.replay(4):
+        run_stream("replay", stream, lambda rows, _: batches.append(rows_of(rows, "msg_time")), store)
+    assert len(batches) > 1
+    assert [row for batch in batches for row in batch] == rows_of(topic.read(), "msg_time")
+
+
+def test_a_single_file_is_replayed_in_several_batches(spark, store, sample_dir):
+    topic, sizes = archived_topic(spark, sample_dir, "candidate_messages"), []
+    run_stream("replay", topic.in_batches(3).stream(), lambda rows, _: sizes.append(rows.count()), store)
+    assert len(sizes) == 3
+    assert sum(sizes) == topic.read().count()
+
+
 def test_a_folder_topic_gives_each_message_its_own_ascending_address(spark, store):
     topic = store.topic("numbers")
     for start, batch in ((0, "a"), (0, "a"), (20, "b")):

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from hirestream.jobs.submit import application_outbox
+from hirestream.jobs.application_outbox import announcement_outbox
 from hirestream.metrics.changelog import published_messages
 from hirestream.metrics.definitions import PER_SCORE_RANGE
 from hirestream.operators.verdicts import accepted
@@ -97,9 +97,10 @@ def test_each_usable_candidate_message_becomes_one_application(spark, store, awk
         apply_for_candidates(*inputs, store)
     apply_for_candidates(*inputs, store)
 
-    made = accepted(application_outbox(store, "announcements").journal.read())
+    made = accepted(announcement_outbox(store).journal.read())
     usable = f"""
-        SELECT msg_partition, msg_offset, id AS candidate_id, age, 'submitted' AS status, msg_time AS submitted_at
+        SELECT msg_partition, msg_offset, id AS candidate_id, age,
+            'submitted' AS status, msg_time AS submitted_at
         FROM ({plain_sql("candidate_events")}) SEMI JOIN candidates USING (id) WHERE age IS NOT NULL"""
     expected = run_sql(usable, awkward_dir)
     assert_same_rows(made.select(expected.column_names), expected)
@@ -133,7 +134,7 @@ def test_without_positions_the_job_warns_and_stores_nothing(spark, store, awkwar
 def test_only_changed_groups_are_published_and_without_null_fields(spark, store):
     for payloads in ([{"score": 35}, {"score": 55}, {}], [{"score": 36}]):
         serve_metrics(publish(spark, store, *payloads), store, metrics=[PER_SCORE_RANGE])
-    sent = published_messages(store).orderBy("msg_time", "msg_value").select(F.col("msg_value").cast("string"))
+    sent = published_messages(store).orderBy("msg_time", "msg_value").selectExpr("string(msg_value)")
     assert [row[0] for row in sent.collect()] == [
         '{"application_count":1}',
         '{"score_range":30,"application_count":1}',
@@ -146,7 +147,8 @@ def test_a_limited_run_stops_while_input_is_left_and_restores_the_session(spark,
     messages = file_by_file(spark, awkward_dir, APPLICATIONS)
     settings = spark.conf.getAll
     counted = []
-    for options in (StreamOptions(single_batch=True, interval="1 second", state_partitions=1), StreamOptions()):
+    limited = StreamOptions(single_batch=True, interval="1 second", state_partitions=1)
+    for options in (limited, StreamOptions()):
         serve_metrics(messages, store, options, [PER_SCORE_RANGE])
         counted.append(last_published(store).agg(F.sum("application_count")).first()[0])
     in_all = sum(run_sql(plain_sql("stream_score_ranges"), awkward_dir)["application_count"].to_pylist())
@@ -160,4 +162,5 @@ def test_a_closed_minute_is_final(spark, store):
         payloads = [{"submitted_at": (start + timedelta(seconds=at)).isoformat()} for at in seconds]
         windows.close_minutes(publish(spark, store, *payloads), store)
     minute = F.unix_seconds("minute_start") - int(start.timestamp())
-    assert rows_of(windows.read_minutes(store).select(minute, "application_count")) == [(0, 2), (60, 2), (120, 1)]
+    counts = windows.read_minutes(store).select(minute, "application_count")
+    assert rows_of(counts) == [(0, 2), (60, 2), (120, 1)]
