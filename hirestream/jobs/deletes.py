@@ -9,6 +9,7 @@ from hirestream.metrics.totals import add_up, as_totals
 from hirestream.operators.groups import stack
 from hirestream.operators.joins import flag_listed, lookup, probe
 from hirestream.plans.scratch import materialize
+from hirestream.plans.sizing import fits_broadcast
 from hirestream.schemas import FLAG, MESSAGE, MESSAGE_ADDRESS
 from hirestream.sources.dataset import STORED_TABLES, read_table, read_tables
 from hirestream.sources.dimensions import candidate_keys, position_keys
@@ -17,6 +18,10 @@ from hirestream.sources.store import Store
 
 EVENT_ARCHIVES = ("candidate_messages", "application_messages")
 
+# Where a message can name a candidate: in its key, and in two fields of its payload.
+_NAMING_FIELDS = ("id", "candidate_id")
+_NAMING_COLUMNS = ("msg_key", *_NAMING_FIELDS)
+
 
 def _requested(requests: DataFrame, key: str) -> DataFrame:
     return requests.select(key).dropna().distinct()
@@ -65,36 +70,42 @@ def delete_positions(
 
 def _named_candidates(messages: DataFrame) -> DataFrame:
     """One row per message and candidate that its key or payload names."""
-    named = F.array_distinct(F.array("msg_key", "id", "candidate_id"))
-    events = application_events(messages, "id", "candidate_id")
-    return events.select(*MESSAGE_ADDRESS, F.explode(named).alias("candidate_id")).dropna()
+    named = F.explode(F.array_distinct(F.array(*_NAMING_COLUMNS))).alias("candidate_id")
+    return application_events(messages, *_NAMING_FIELDS).select(*MESSAGE_ADDRESS, named).dropna()
+
+
+def without_candidates(messages: DataFrame, erased_ids: DataFrame) -> DataFrame:
+    """The messages that name none of the distinct values of ``erased_ids.candidate_id``.
+
+    Ids that are few enough to broadcast filter the messages where they are read. More ids are
+    matched to the messages' addresses first, so that the payloads are shuffled at most once.
+    """
+    if fits_broadcast(erased_ids):
+        kept = application_events(messages, *_NAMING_FIELDS)
+        for name in _NAMING_COLUMNS:
+            kept = kept.join(F.broadcast(erased_ids.toDF(name)), name, "left_anti")
+        return kept.select(messages.columns)
+    named, probed = _named_candidates(messages), _named_candidates(probe(messages))
+    hits = lookup(named, erased_ids, "candidate_id", "left_semi", probed).select(*MESSAGE_ADDRESS)
+    return messages.join(materialize(hits), list(MESSAGE_ADDRESS), "left_anti")
 
 
 def erase_from_archives(requests: DataFrame, archives: Mapping[str, DataFrame], store: Store) -> DataFrame:
     """Write each archive, under its name, without the messages that name a deleted candidate.
 
-    Only message addresses are matched against the deleted ids, so the payloads are shuffled at
-    most once. Returns the numbers of erased and kept messages per archive and partition.
+    Returns the numbers of erased and kept messages per archive and partition.
     """
-    erased_ids = _requested(requests, "candidate_id")
-    outcomes = []
+    erased_ids = materialize(_requested(requests, "candidate_id"))
+    tallies = []
     for name, messages in archives.items():
-        named, probed = _named_candidates(messages), _named_candidates(probe(messages))
-        hits = lookup(named, erased_ids, "candidate_id", "left_semi", probed)
-        erased = materialize(hits.select(*MESSAGE_ADDRESS).distinct())
-        kept = store.table(name, MESSAGE)
-        kept.replace(messages.join(erased, list(MESSAGE_ADDRESS), "left_anti"))
-        for rows, is_erased in ((erased, True), (kept.read(), False)):
-            tags = (F.lit(name).alias("source_table"), F.lit(is_erased).alias("is_erased"))
-            outcomes.append(rows.select("msg_partition", *tags))
-    return (
-        stack(outcomes)
-        .groupBy("source_table", "msg_partition")
-        .agg(
-            F.count_if("is_erased").alias("erased_count"),
-            F.count_if(~F.col("is_erased")).alias("kept_count"),
-        )
-    )
+        copy = store.table(name, MESSAGE)
+        copy.replace(without_candidates(messages, erased_ids))
+        for rows, is_copy in ((messages, False), (copy.read(), True)):
+            tags = (F.lit(name).alias("source_table"), F.lit(is_copy).alias("is_copy"))
+            tallies.append(rows.select("msg_partition", *tags))
+    before, kept = F.count_if(~F.col("is_copy")), F.count_if("is_copy")
+    partitions = stack(tallies).groupBy("source_table", "msg_partition")
+    return partitions.agg((before - kept).alias("erased_count"), kept.alias("kept_count"))
 
 
 def preview_deletes(

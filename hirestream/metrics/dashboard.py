@@ -2,6 +2,7 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -33,6 +34,7 @@ _SAVED_TOTAL = record(refreshed_at=TIME, label=TEXT, amount=LONG)
 class Refresh:
     """What one refresh shows: all figures, the totals with their changes, and the empty panels."""
 
+    refreshed_at: datetime
     figures: DataFrame
     totals: dict[str, int]
     changes: dict[str, int]
@@ -80,6 +82,7 @@ def dashboard_figures(totals: DataFrame, metric_messages: DataFrame) -> DataFram
 
 def refresh_dashboard(totals: DataFrame, metric_messages: DataFrame, store: Store) -> Refresh:
     """Compute the figures, compare the totals with those of the last refresh, and save them."""
+    refreshed_at = datetime.now(UTC)
     figures = materialize(dashboard_figures(totals, metric_messages))
     is_total = F.col("panel") == "overview"
     summary = figures.agg(
@@ -93,9 +96,9 @@ def refresh_dashboard(totals: DataFrame, metric_messages: DataFrame, store: Stor
     history = store.growing_table("dashboard_totals", _SAVED_TOTAL)
     last_saved = history.read_newest().select("label", "amount")
     before, now = dict(last_saved.take(len(STORED_TABLES))), dict(summary.totals)
-    history.append(figures.where(is_total).withColumn("refreshed_at", F.current_timestamp()))
+    history.append(figures.where(is_total).withColumn("refreshed_at", F.lit(refreshed_at)))
     changes = {name: total - before.get(name, total) for name, total in now.items()}
-    return Refresh(figures, now, changes, empty_panels)
+    return Refresh(refreshed_at, figures, now, changes, empty_panels)
 
 
 def overview_totals(spark: SparkSession, data_dir: str) -> DataFrame:

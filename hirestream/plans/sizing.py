@@ -6,9 +6,15 @@ from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hirestream.plans.scratch import materialize
+from hirestream.sources.folders import java_class
+
 # The most rows that an iterative operator hands to one task to settle sequentially.
 TASK_ROWS = 250_000
 
+# Spark sizes a source that it knows nothing about at 2^63 bytes, and a projection at a share of that.
+_UNKNOWN_BYTES = 2**56
+
 # Fewer payloads than this are decoded sooner than another task starts.
 _LEAST_PAYLOADS_PER_TASK = 4_000
 # Footers are read one after another, so input of more files is taken as it is.
@@ -20,23 +26,33 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def _planned_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the planner sizes ``rows`` within ``spark.sql.autoBroadcastJoinThreshold``.
 
     The size comes from file lengths and costs no job. Rows of unknown size never fit.
     """
-    size = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    return size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return _planned_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def with_known_size(rows: DataFrame) -> DataFrame:
+    """``rows``, or a written copy if their source tells the planner no size, as Kafka does not.
+
+    A small batch of known size can filter a large table where it lies, instead of shuffling it.
+    """
+    return materialize(rows) if _planned_bytes(rows) >= _UNKNOWN_BYTES else rows
 
 
 def _tasks_and_rows(spark: SparkSession, file: str) -> tuple[int, int]:
     """How many tasks can share a Parquet file, and how many rows it has."""
-    hadoop, parquet = spark._jvm.org.apache.hadoop, spark._jvm.org.apache.parquet.hadoop
-    source = parquet.util.HadoopInputFile.fromPath(
-        hadoop.fs.Path(spark._jvm.java.net.URI(file)), spark._jsc.hadoopConfiguration()
-    )
+    path = java_class(spark, "org.apache.hadoop.fs.Path")(java_class(spark, "java.net.URI")(file))
+    files = java_class(spark, "org.apache.parquet.hadoop.util.HadoopInputFile")
+    source = files.fromPath(path, spark._jsc.hadoopConfiguration())
     splits = math.ceil(source.getLength() / max(1, spark._jconf.filesOpenCostInBytes()))
-    with closing(parquet.ParquetFileReader.open(source)) as footer:
+    with closing(java_class(spark, "org.apache.parquet.hadoop.ParquetFileReader").open(source)) as footer:
         return min(splits, footer.getRowGroups().size()), footer.getRecordCount()
 
 

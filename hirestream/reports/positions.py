@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from hirestream.functions.numbers import experience_range, percent, score_range
 from hirestream.functions.times import utc_date
+from hirestream.metrics.totals import add_up, as_totals, mean_of
 from hirestream.operators.cooccurrence import cooccurrence
 from hirestream.operators.joins import lookup
 from hirestream.plans.scratch import materialize
@@ -13,6 +14,8 @@ from hirestream.sources.dataset import read_table, read_tables
 from hirestream.sources.dimensions import candidate_keys, position_keys, position_names
 
 _QUARTILES = {"score_q1": 0.25, "score_median": 0.5, "score_q3": 0.75}
+# The dimensions of the cube, with what each adds to rolled_up where a row sums over it.
+_DIMENSIONS = {"position_id": 4, "score_range": 2, "experience_years_range": 1}
 _DEMOGRAPHICS = ["gender", "country", "nationality"]
 
 
@@ -49,29 +52,33 @@ def summarise_positions(positions: DataFrame, applications: DataFrame) -> DataFr
     )
 
 
+def _subtotal(rolled_up: int) -> Column:
+    kept = (F.when(F.lit(not rolled_up & bit), F.col(name)).alias(name) for name, bit in _DIMENSIONS.items())
+    return F.struct(F.lit(rolled_up).alias("rolled_up"), *kept)
+
+
 def cube_applications(applications: DataFrame) -> DataFrame:
     """Applications by position, score range and experience range, with every subtotal.
 
-    ``rolled_up`` adds 4, 2 and 1 for these dimensions where a row sums over them.
+    ``rolled_up`` adds 4, 2 and 1 for these dimensions where a row sums over them. ``cube`` with a
+    distinct count would shuffle eight copies of every row. Here a candidate's cells, of which even
+    the busiest has no more than the result has rows, meet in one task before they are copied.
     """
-    ranges = {
-        "score_range": score_range(F.col("score")),
-        "experience_years_range": experience_range(F.col("experience_years")),
-    }
-    measures = {
-        "application_count": F.count("*"),
-        "applicant_count": F.count_distinct("candidate_id"),
-        "avg_score": F.avg("score"),
-    }
-    return (
-        applications.withColumns(ranges)
-        .cube("position_id", *ranges)
-        .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            *(measure.alias(name) for name, measure in measures.items()),
-        )
-        .select("rolled_up", "position_id", *ranges, *measures)
+    shares = applications.select(
+        "candidate_id",
+        "position_id",
+        score_range(F.col("score")).alias("score_range"),
+        experience_range(F.col("experience_years")).alias("experience_years_range"),
+        F.lit(1).alias("application_count"),
+        *as_totals(["score"]),
     )
+    key, totals = ["rolled_up", *_DIMENSIONS], ["application_count", "score_sum", "score_count"]
+    cells = add_up(shares, ["candidate_id", *_DIMENSIONS]).repartition("candidate_id")
+    subtotals = F.inline(F.array(*map(_subtotal, range(2 ** len(_DIMENSIONS)))))
+    own = add_up(cells.select("candidate_id", subtotals, *totals), ["candidate_id", *key])
+    is_applicant = F.col("candidate_id").isNotNull().cast("long").alias("applicant_count")
+    cube = add_up(own.select(*key, *totals, is_applicant), key)
+    return cube.select(*key, "application_count", "applicant_count", mean_of("score").alias("avg_score"))
 
 
 def break_down_applicants(applications: DataFrame, candidates: DataFrame) -> DataFrame:

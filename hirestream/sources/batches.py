@@ -24,6 +24,11 @@ class Batch:
     name: str
     folder: Folder
 
+    @property
+    def is_rewrite(self) -> bool:
+        """Whether the batch takes the place of earlier ones, rather than adding to them."""
+        return self.since < self.number
+
 
 def _finished_batches(folder: Folder) -> list[Batch]:
     matches = filter(None, map(_BATCH_FOLDER.fullmatch, folder.children()))

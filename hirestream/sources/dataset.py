@@ -1,6 +1,7 @@
 """A read-only data folder, which holds each table or archived topic as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from hirestream import schemas
 from hirestream.plans.sizing import spread_for_decoding
@@ -29,6 +30,14 @@ def table_location(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def read_input(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """Read a job's input, refusing files that lack a declared column, which Spark would read as null."""
+    present = spark.read.parquet(location).columns
+    if absent := [name for name in schema.names if name not in present]:
+        raise ValueError(f"{location} lacks the columns {', '.join(absent)}.")
+    return spark.read.schema(schema).parquet(location)
+
+
 def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_location(data_dir, name))
 

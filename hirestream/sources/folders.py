@@ -7,6 +7,11 @@ from dataclasses import dataclass
 from pyspark.sql import SparkSession
 
 
+def java_class(spark: SparkSession, name: str):
+    """Find a class of Spark's JVM in one call; a chain of attributes takes one per package."""
+    return getattr(spark._jvm, name)
+
+
 @dataclass(frozen=True)
 class Folder:
     """A location, handled through Hadoop's file system API with the session's credentials."""
@@ -27,10 +32,9 @@ class Folder:
         system, path = self._open()
         if not system.exists(path):
             return []
-        jvm = self.spark._jvm
-        paths = jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(system.listStatus(path))
+        paths = java_class(self.spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.listStatus(path))
         # Joined on the JVM side, so a long listing costs one call rather than one per entry.
-        lines = jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+        lines = java_class(self.spark, "scala.Predef").genericWrapArray(paths).mkString("\n")
         return sorted(line.rpartition("/")[2] for line in lines.splitlines())
 
     def make(self) -> None:
@@ -52,5 +56,5 @@ class Folder:
         return system.getContentSummary(path).getLength()
 
     def _open(self):
-        path = self.spark._jvm.org.apache.hadoop.fs.Path(self.location)
+        path = java_class(self.spark, "org.apache.hadoop.fs.Path")(self.location)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -22,27 +22,31 @@ class Outbox:
     def __init__(self, journal: FolderTable, **deliveries: Delivery) -> None:
         self.journal = journal
         self._deliveries = deliveries
-        self._receipts = journal.folder / "_receipts"
 
     def deliver_pending(self) -> None:
-        """Make every delivery that has no receipt yet."""
-        receipts = set(self._receipts.children())
-        for batch in self.journal.live_batches():
-            for destination, deliver in self._deliveries.items():
-                receipt = f"{batch.name}-{destination}"
-                if receipt not in receipts:
-                    deliver(self.journal.read([batch]), batch.name)
-                    (self._receipts / receipt).make()
+        """Make every delivery that has no receipt yet. Only the newest batch can lack any."""
+        batches = self.journal.live_batches()
+        if not batches or batches[-1].is_rewrite:
+            return
+        newest = batches[-1]
+        rows, receipts = self.journal.read([newest]), newest.folder / "_receipts"
+        delivered = receipts.children()
+        for destination, deliver in self._deliveries.items():
+            if destination not in delivered:
+                deliver(rows, newest.name)
+                (receipts / destination).make()
 
     def send(self, decisions: DataFrame, batch: str | None = None) -> None:
-        """Save the decisions and deliver them."""
+        """Finish earlier deliveries, then save the decisions and deliver them."""
+        self.deliver_pending()
         self.journal.append(decisions, batch)
         self.deliver_pending()
 
     def send_undecided(self, rows: DataFrame, key: str, decide: Callable[[DataFrame], DataFrame]) -> None:
-        """Finish earlier deliveries, then decide and send the rows whose ``key`` is new."""
-        self.deliver_pending()
+        """Decide and send the rows whose ``key`` is new. ``decide`` sees all earlier deliveries made."""
         if self.journal.live_batches():
+            self.deliver_pending()
+            self.journal.compact()
             rows = materialize(lookup(rows, self.journal.read().select(key), key, "left_anti"))
             if rows.isEmpty():
                 return

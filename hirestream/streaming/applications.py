@@ -14,6 +14,7 @@ from hirestream.operators.joins import flag_listed, lookup, probe
 from hirestream.operators.running import with_serial_ids
 from hirestream.operators.verdicts import accepted, keep_if_refused
 from hirestream.plans.scratch import materialize
+from hirestream.plans.sizing import with_known_size
 from hirestream.schemas import MESSAGE_ADDRESS
 from hirestream.sources.dataset import read_tables, stream_table
 from hirestream.sources.dimensions import candidate_keys, position_names
@@ -79,7 +80,7 @@ def apply_for_candidates(
         nonlocal last_id
         if outbox.journal.holds(batch):
             return
-        drafts = draft_applications(rows, read_candidates(), openings, opening_count)
+        drafts = draft_applications(with_known_size(rows), read_candidates(), openings, opening_count)
         outbox.send(drafts.withColumn("ids_after", F.lit(last_id)), batch)
         last_id += accepted(outbox.journal.read_newest()).count()
 

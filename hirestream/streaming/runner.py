@@ -1,8 +1,9 @@
 """Run a stream batch by batch, with a checkpoint and a stable name for each batch."""
 
 import logging
+import threading
 import time
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 from enum import Enum
@@ -27,6 +28,8 @@ _ROCKSDB = {
 }
 _POLL_SECONDS = 0.02
 _NEVER_AGAIN = "100000 days"
+# Jobs that start at once in one session must not take each other's settings for the session's own.
+_STARTING = threading.Lock()
 
 
 class State(Enum):
@@ -66,7 +69,7 @@ def _state_settings(spark: SparkSession, state: State, options: StreamOptions) -
 
 
 @contextmanager
-def _configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _configured(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """A query copies the session's settings when it starts, so they can be restored at once."""
     before = {key: spark.conf.get(key, None) for key in settings}
     try:
@@ -138,7 +141,7 @@ def run_stream(
             handle(rows, f"{spark.sparkContext.getLocalProperty('sql.streaming.queryId')}-{number}")
         _log.info("%s: batch %d took %.1f s", job, number, time.monotonic() - started)
 
-    with _configured(spark, _state_settings(spark, state, options)):
+    with _STARTING, _configured(spark, _state_settings(spark, state, options)):
         query = (
             stream.writeStream.outputMode(mode)
             .option("checkpointLocation", options.checkpoint or store.checkpoint(job))

@@ -17,7 +17,8 @@ from tests import awkward
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     settings = {
-        "spark.master": "local[*]",
+        # Like a cluster, the session gives a failed task another attempt.
+        "spark.master": "local[*, 2]",
         "spark.sql.shuffle.partitions": "4",
         "spark.ui.showConsoleProgress": "false",
         # A zone with a half-hour offset exposes any calendar step that is not in UTC.
@@ -25,6 +26,8 @@ def spark() -> Iterator[SparkSession]:
         # The tests plan much and compute little, which suits the quick compiler.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
+        "spark.sql.codegen.cache.maxEntries": "4000",
+        "spark.sql.ui.explainMode": "simple",
     }
     session = build_session("tests", settings)
     session.sparkContext.setLogLevel("OFF")

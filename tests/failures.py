@@ -1,10 +1,12 @@
-"""Stop a job at a chosen point, and see what it has written."""
+"""Stop a job at a chosen point or make its tasks fail, and see what it has written."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 
 from hirestream.sources.store import Store
 
@@ -31,6 +33,17 @@ def stop_after(owner: object, name: str, calls: int = 1) -> Iterator[None]:
         yield
 
 
+def lost_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after it has passed them all on."""
+
+    def die_late(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise ConnectionError("The executor is gone.")
+
+    return rows.mapInArrow(die_late, rows.schema)
+
+
 def data_files(store: Store) -> set[Path]:
     """All Parquet files of the store's tables and topics."""
     return set(Path(store.folder.location).rglob("*.parquet"))

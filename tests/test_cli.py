@@ -32,6 +32,18 @@ def test_a_query_is_saved_before_its_scratch_files_go(spark, awkward_dir, tmp_pa
     assert_same_rows(spark.read.parquet(output), run_sql(plain_sql("score_standing"), awkward_dir))
 
 
+def test_a_check_can_fail_a_scheduled_run(spark, awkward_dir, empty_dir):
+    main(["query", "length_violations", "--data", empty_dir, "--expect-empty"], spark)
+    with pytest.raises(SystemExit, match="should have found none"):
+        main(["query", "length_violations", "--data", awkward_dir, "--expect-empty"], spark)
+
+
+def test_a_job_refuses_the_wrong_input_before_it_changes_anything(run, store):
+    with pytest.raises(ValueError, match="lacks the columns delete_id, requested_at"):
+        run("delete --requests @application_requests")
+    assert store.folder.children() == []
+
+
 def test_from_an_empty_store_to_the_dashboard(run, awkward_dir):
     assert "UI/UX Designer" in run("setup")
     assert "applications: 0 (+0)" in run("refresh")
@@ -58,6 +70,8 @@ def test_maintenance_commands_work_on_an_imported_store(run, awkward_dir, tmp_pa
     assert "application_messages" in run("erase --requests @delete_requests")
     assert "null_cells" in run(f"snapshot --to {tmp_path}/snapshots")
     assert "2025-03-10" in run("daily")
+    assert "tables/application/batch=" in run("superseded")
+    assert "predicted_score" in run("predict scores --cutoff 2025-03-12")
     assert "Borland" in run("countries --requests @application_requests")
 
 
@@ -69,6 +83,7 @@ def test_maintenance_commands_work_on_an_imported_store(run, awkward_dir, tmp_pa
         ("replay-safe-metrics --source @application_messages", "Former name"),
         ("hours --source @application_messages", "hour_start"),
         ("minutes --source @application_messages", "minute_start"),
+        ("minutes --source @application_messages --replay-periods 2", "minute_start"),
         ("bursts --source @application_messages --batch-size 2", "message_count"),
         ("latency --candidates @candidate_messages --applications @application_messages", "latency_ms"),
     ],

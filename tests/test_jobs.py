@@ -5,6 +5,7 @@ import shutil
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from hirestream.jobs import backfill, deletes, end_to_end, export, ingest, setup, submit, upsert
@@ -28,7 +29,7 @@ from hirestream.sources.store import APPLICATION_TOPIC, CANDIDATE_TOPIC
 from hirestream.sources.topics import FolderTopic, stream_parquet
 from hirestream.streaming.metrics import last_published
 from tests.compare import assert_same_rows, rows_of, run_sql
-from tests.failures import Stopped, data_files, stop_after
+from tests.failures import Stopped, data_files, lost_once, stop_after
 
 
 def test_setup_creates_typed_tables_and_is_safe_to_repeat(spark, store):
@@ -79,6 +80,13 @@ def test_submit_continues_with_new_requests_only(spark, store, awkward_dir):
     assert quarantined.count() + expected.num_rows == requests.distinct().count()
 
 
+def test_losing_every_writing_task_once_changes_no_id_and_doubles_no_row(spark, awkward_dir, monkeypatch):
+    flaky_writer = property(lambda rows: DataFrameWriter(lost_once(rows)))
+    monkeypatch.setattr(type(spark.range(1)), "write", flaky_writer)
+    submitted = submit.submit_application_requests(spark, awkward_dir)
+    assert_same_rows(submitted, run_sql(plain_sql("submit_application_requests"), awkward_dir))
+
+
 def test_merging_the_same_loads_again_changes_nothing(spark, store, awkward_dir):
     loads, candidates = read_tables(spark, awkward_dir, "candidate_loads", "candidates")
     quarantine = store.quarantine("candidate_loads", CANDIDATE_LOAD)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hirestream.metrics.totals import add_up
 from hirestream.plans.scratch import materialize, scratch_folder, scratch_scope
+from hirestream.plans.sizing import fits_broadcast, with_known_size
 from hirestream.schemas import LONG, MESSAGE_ADDRESS, TEXT, record
 from hirestream.sources.dataset import archived_topic
 from hirestream.sources.outbox import Outbox
@@ -123,6 +124,22 @@ def test_the_outbox_repeats_only_the_delivery_that_failed(spark, store):
     assert calls == ["sound", "flaky", "flaky"]
 
 
+def test_a_compacted_journal_is_not_delivered_again(spark, store):
+    delivered = []
+    outbox = Outbox(store.table("journal", IDS), log=lambda rows, batch: delivered.extend(rows_of(rows)))
+    for end in (1, 2, 3):
+        outbox.send_undecided(spark.range(end), "id", decide=lambda rows: rows)
+        outbox.journal.compact(most_batches=2)
+    assert delivered == rows_of(outbox.journal.read()) == [(0,), (1,), (2,)]
+
+
+def test_only_rows_of_unknown_size_are_copied_to_be_sized(spark):
+    sized, unsized = spark.range(3), spark.createDataFrame([(1,)], IDS)
+    assert with_known_size(sized) is sized
+    assert not fits_broadcast(unsized)
+    assert fits_broadcast(with_known_size(unsized))
+
+
 def test_a_scope_removes_only_its_own_scratch_folders(spark):
     with scratch_scope():
         outer = materialize(spark.range(3))
