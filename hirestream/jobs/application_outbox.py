@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from hirestream.operators.groups import stack
 from hirestream.operators.running import highest_id, with_serial_ids
 from hirestream.operators.verdicts import accepted, refused
 from hirestream.schemas import (
@@ -62,7 +63,17 @@ def announcement_outbox(store: Store) -> Outbox:
 
 
 def last_application_id(store: Store) -> int:
-    """The highest stored id, after storing whatever an interrupted job left pending."""
-    for outbox in (request_outbox(store), announcement_outbox(store)):
-        outbox.deliver_pending()
-    return highest_id(store.applications.read())
+    """The highest id given out so far, after storing whatever an interrupted job left pending.
+
+    The journals count too, so that they never give out the id of a deleted application again.
+    """
+    last_in_journal = {
+        request_outbox(store): F.max("application_id"),
+        announcement_outbox(store): F.max("ids_after") + F.count_if(F.col("reason").isNull()),
+    }
+    given = []
+    for outbox, last in last_in_journal.items():
+        if outbox.journal.live_batches():
+            outbox.deliver_pending()
+            given.append(outbox.journal.read_newest().agg(last.alias("id")))
+    return highest_id(stack([store.applications.read().select("id"), *given]))

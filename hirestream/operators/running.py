@@ -7,7 +7,7 @@ what each slice inherits from the others. The cuts decide only the balance, neve
 
 import json
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -48,7 +48,7 @@ def running_sum(value: Column) -> Measure:
 
 def row_number() -> Measure:
     """The row's place in its group, from 1, as a bigint."""
-    return running_sum(F.lit(1))
+    return replace(running_sum(F.lit(1)), within=lambda window: F.row_number().over(window).cast("long"))
 
 
 def max_before(value: Column) -> Measure:
@@ -95,20 +95,22 @@ def _cuts(rows: DataFrame, place: Column) -> list[list[int]]:
     slices = min(wanted, _MOST_SLICES, size // _LEAST_SLICE_ROWS)
     if slices < 2:
         return []
-    sample = rows.select(place).sample(min(1.0, slices * _SAMPLES_PER_SLICE / size), seed=0)
+    sample = rows.sample(min(1.0, slices * _SAMPLES_PER_SLICE / size), seed=0).select(place)
     groups = groupby(sorted(row[0] for row in sample.collect()), key=lambda found: found[0])
     return [cut for _, found in groups for cut in list(found)[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]]
 
 
-def _slice_number(group: Column, place: Column, cuts: list[list[int]]) -> Column:
-    """The number of cuts up to the row, by binary search; null in groups that are not cut."""
-    table = F.from_json(F.lit(json.dumps(cuts)), "array<array<bigint>>")
-    steps = F.lit([1 << bit for bit in reversed(range(len(cuts).bit_length()))])
+def _with_slice(rows: DataFrame, is_cut: Column, place: Column, cuts: list[list[int]]) -> DataFrame:
+    """Add ``_slice``: the number of cuts up to the row; null in groups that are not cut.
 
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(table, passed + step - 1) <= place, passed + step).otherwise(passed)
-
-    return F.when(group.isin({cut[0] for cut in cuts}), F.aggregate(steps, F.lit(0), advance))
+    This is a binary search with one projection per step, which stays within generated code where a
+    loop over an array would be interpreted.
+    """
+    rows = rows.withColumns({"_place": place, "_slice": F.when(is_cut, 0)})
+    for bit in reversed(range(len(cuts).bit_length())):
+        pivots = f"from_json('{json.dumps(cuts[2**bit - 1 :: 2 ** (bit + 1)])}', 'array<array<bigint>>')"
+        rows = rows.withColumn("_slice", F.expr(f"2 * _slice + if(get({pivots}, _slice) <= _place, 1, 0)"))
+    return rows.drop("_place")
 
 
 def running(
@@ -128,12 +130,13 @@ def running(
         return rows.withColumns({name: m.within(whole) for name, m in measures.items()})
 
     address = [*keys, "_slice"]
-    sliced = rows.withColumn("_slice", _slice_number(group, place, cuts))
+    is_cut = group.isin({cut[0] for cut in cuts})
+    sliced = _with_slice(rows, is_cut, place, cuts)
     within = Window.partitionBy(*address).orderBy(*order)
     across = Window.partitionBy(*keys).orderBy("_slice")
     # One row per slice, so _MOST_SLICES bounds this table whatever the size of the data.
     inherited = (
-        sliced.where(F.col("_slice").isNotNull())
+        sliced.where(is_cut)
         .groupBy(address)
         .agg(*(m.summary(F.struct(*order)).alias(name) for name, m in measures.items()))
         .select(

@@ -13,6 +13,16 @@ from hirestream.sources.folders import Folder
 from hirestream.sources.store import Store
 from tests import awkward
 
+# The tests plan much and compute little, which suits the quick compiler and a plain collector.
+_JVM_OPTIONS = (
+    "-XX:+IgnoreUnrecognizedVMOptions",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-XX:+UseTransparentHugePages",
+    "-Xms4g",
+)
+
 
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
@@ -23,8 +33,7 @@ def spark() -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         # A zone with a half-hour offset exposes any calendar step that is not in UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
-        # The tests plan much and compute little, which suits the quick compiler.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.extraJavaOptions": " ".join(_JVM_OPTIONS),
         "spark.driver.memory": "4g",
         "spark.sql.codegen.cache.maxEntries": "4000",
         "spark.sql.ui.explainMode": "simple",

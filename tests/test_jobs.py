@@ -80,6 +80,15 @@ def test_submit_continues_with_new_requests_only(spark, store, awkward_dir):
     assert quarantined.count() + expected.num_rows == requests.distinct().count()
 
 
+def test_the_ids_of_deleted_applications_are_not_given_out_again(spark, store, awkward_dir):
+    requests, *parents = read_tables(spark, awkward_dir, "application_requests", "candidates", "positions")
+    submit.submit_requests(requests.where("request_id < 30"), *parents, store)
+    deleted = rows_of(store.applications.read(), "id")
+    store.rewrite("application", store.applications.read().where("false"))
+    submit.submit_requests(requests.where("request_id < 60"), *parents, store)
+    assert max(deleted) < min(rows_of(store.applications.read(), "id"))
+
+
 def test_losing_every_writing_task_once_changes_no_id_and_doubles_no_row(spark, awkward_dir, monkeypatch):
     flaky_writer = property(lambda rows: DataFrameWriter(lost_once(rows)))
     monkeypatch.setattr(type(spark.range(1)), "write", flaky_writer)
