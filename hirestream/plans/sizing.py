@@ -46,6 +46,11 @@ def with_known_size(rows: DataFrame) -> DataFrame:
     return materialize(rows) if _planned_bytes(rows) >= _UNKNOWN_BYTES else rows
 
 
+def input_files(rows: DataFrame) -> Sequence[str]:
+    """Like ``inputFiles``, but the names stay in the JVM until they are used: there may be millions."""
+    return rows._jdf.inputFiles()
+
+
 def _tasks_and_rows(spark: SparkSession, file: str) -> tuple[int, int]:
     """How many tasks can share a Parquet file, and how many rows it has."""
     path = java_class(spark, "org.apache.hadoop.fs.Path")(java_class(spark, "java.net.URI")(file))

@@ -1,6 +1,10 @@
-"""Estimates from mergeable sketches: one pass, and a shuffle that does not grow with the rows."""
+"""Estimates in one pass, from sketches of bounded size.
 
-from pyspark.sql import DataFrame, SparkSession
+Each task sketches its own rows. The sketches are merged in two levels, so that no task has to
+take in those of all others.
+"""
+
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from hirestream.functions.times import SECOND, elapsed, utc_week
@@ -10,9 +14,9 @@ from hirestream.sources.events import application_events
 
 # 2^14 hashes per sketch: exact up to that many applicants, 0.8% standard error beyond.
 _THETA_SIZE_BITS = 14
-# Ranks are off by at most 1/1000 of the group's size.
-_QUANTILE_ACCURACY = 1_000
-_WAIT_QUANTILES = {"wait_p50": 0.5, "wait_p90": 0.9, "wait_p99": 0.99}
+# A KLL sketch of this size is exact up to that many waits; beyond, ranks are off by about 0.1%.
+_KLL_SIZE = 2_048
+_QUANTILES = {"wait_p50": 0.5, "wait_p90": 0.9, "wait_p99": 0.99}
 
 _FLOOD_FIELDS = ["id", "phone", "city"]
 # With 2,000 tracked values a count is off by under 0.1% of all. Reporting from 0.75% on thus
@@ -20,16 +24,22 @@ _FLOOD_FIELDS = ["id", "phone", "city"]
 _TRACKED_VALUES = 2_000
 _REPORTED_SHARE = 0.0075
 _LISTED_VALUES = 200
+
 _MERGE_GROUPS = 512
 
 
+def _first_level(rows: DataFrame, *keys: Column | str) -> GroupedData:
+    grouped = rows.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+    return grouped.groupBy(*keys, "merge_group")
+
+
 def estimate_applicants(messages: DataFrame) -> DataFrame:
     """Distinct applicants per position and week, per position, per week and overall.
 
     A theta sketch keeps the smallest hashes, so neither order nor repeats change an estimate.
     """
     events = application_events(messages, "id", "position_id").dropna(subset=["id", "position_id"])
-    finest = events.groupBy("position_id", utc_week("msg_time").alias("week_start")).agg(
+    finest = _first_level(events, "position_id", utc_week("msg_time").alias("week_start")).agg(
         F.count("*").alias("messages"),
         # Hashed first, because a sketch would skip an empty text.
         F.theta_sketch_agg(F.xxhash64("id"), _THETA_SIZE_BITS).alias("sketch"),
@@ -44,29 +54,23 @@ def estimate_applicants(messages: DataFrame) -> DataFrame:
 def estimate_waits(applications: DataFrame, candidates: DataFrame) -> DataFrame:
     """Per position, the median and tail of the seconds from registration to application."""
     wait = elapsed("registered_at", "submitted_at", SECOND)
-    quantiles = F.percentile_approx(wait, list(_WAIT_QUANTILES.values()), _QUANTILE_ACCURACY)
-    return (
-        after_registration(applications, candidates)
-        .groupBy("position_id")
-        .agg(
-            F.count("*").alias("wait_count"),
-            *(quantiles[at].alias(name) for at, name in enumerate(_WAIT_QUANTILES)),
-        )
+    partial = _first_level(after_registration(applications, candidates), "position_id").agg(
+        F.count("*").alias("waits"), F.kll_sketch_agg_bigint(wait, _KLL_SIZE).alias("sketch")
+    )
+    merged = partial.groupBy("position_id").agg(
+        F.sum("waits").alias("wait_count"), F.kll_merge_agg_bigint("sketch", _KLL_SIZE).alias("sketch")
     )
+    quantiles = {name: F.kll_sketch_get_quantile_bigint("sketch", F.lit(p)) for name, p in _QUANTILES.items()}
+    return merged.withColumns(quantiles).drop("sketch")
 
 
 def estimate_floods(messages: DataFrame) -> DataFrame:
     """The ids, phone numbers and cities that make up about a percent of the messages or more."""
     events = application_events(messages, *_FLOOD_FIELDS)
     values = events.unpivot([], _FLOOD_FIELDS, "field_name", "value").dropna()
-    # Merged in two levels, so that no task has to take in the sketches of all others.
-    partial = (
-        values.withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
-        .groupBy("field_name", "merge_group")
-        .agg(
-            F.count("*").alias("seen"),
-            F.expr(f"approx_top_k_accumulate(value, {_TRACKED_VALUES})").alias("sketch"),
-        )
+    partial = _first_level(values, "field_name").agg(
+        F.count("*").alias("seen"),
+        F.expr(f"approx_top_k_accumulate(value, {_TRACKED_VALUES})").alias("sketch"),
     )
     merged = partial.groupBy("field_name").agg(
         F.sum("seen").alias("field_total"),

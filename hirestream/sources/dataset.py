@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from hirestream import schemas
-from hirestream.plans.sizing import spread_for_decoding
+from hirestream.plans.sizing import input_files, spread_for_decoding
 from hirestream.sources.topics import ArchivedTopic, stream_parquet
 
 SCHEMAS = {
@@ -23,6 +23,8 @@ SCHEMAS = {
 STORED_TABLES = ("applications", "candidates", "positions")
 MESSAGE_TABLES = ("application_messages", "candidate_messages", "metric_messages")
 _WITH_PAYLOADS = (*MESSAGE_TABLES, "profile_responses")
+# Enough for several waves of tasks, yet a stop during a long backlog costs only one such batch.
+_BATCH_BYTES_PER_CORE = 2**30
 
 
 def table_location(data_dir: str, name: str) -> str:
@@ -45,7 +47,7 @@ def _scan(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table with its declared schema. Payloads reach enough tasks to be decoded."""
     rows = _scan(spark, data_dir, name)
-    return spread_for_decoding(rows, rows.inputFiles()) if name in _WITH_PAYLOADS else rows
+    return spread_for_decoding(rows, input_files(rows)) if name in _WITH_PAYLOADS else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -55,10 +57,11 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table in place as a stream, otherwise like ``read_table``."""
-    rows = stream_parquet(spark, table_location(data_dir, name), SCHEMAS[name])
+    limit = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    rows = stream_parquet(spark, table_location(data_dir, name), SCHEMAS[name], bytes_per_batch=limit)
     if name not in _WITH_PAYLOADS:
         return rows
-    return spread_for_decoding(rows, _scan(spark, data_dir, name).inputFiles())
+    return spread_for_decoding(rows, input_files(_scan(spark, data_dir, name)))
 
 
 def archived_topic(spark: SparkSession, data_dir: str, name: str) -> ArchivedTopic:

@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from hirestream.plans.scratch import scratch_folder
-from hirestream.plans.sizing import spread_for_decoding
+from hirestream.plans.sizing import input_files, spread_for_decoding
 from hirestream.schemas import MESSAGE
 from hirestream.sources.batches import commit_batch
 from hirestream.sources.folders import Folder
@@ -34,12 +34,18 @@ _Client = TypeVar("_Client", DataFrameReader, DataStreamReader, DataFrameWriter)
 
 
 def stream_parquet(
-    spark: SparkSession, location: str, schema: StructType, files_per_batch: int | None = None
+    spark: SparkSession,
+    location: str,
+    schema: StructType,
+    files_per_batch: int | None = None,
+    bytes_per_batch: int | None = None,
 ) -> DataFrame:
-    """Read a Parquet file, folder or pattern in place as a stream."""
+    """Read a Parquet file, folder or pattern in place as a stream, with at most one limit per batch."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     # A file stream takes a single file only if it is named by a pattern, hence the braces.
     parent, slash, name = location.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")
@@ -145,12 +151,12 @@ class ArchivedTopic:
 
         A stream never splits a file, so an archive of too few files is copied into more.
         """
-        location, files = self.location, len(self.read().inputFiles())
+        location, files = self.location, len(input_files(self.read()))
         if files < count:
             location = (scratch_folder(self.spark) / "messages").location
             per_file = math.ceil(self.read().count() / count)
             self._spread().write.option("maxRecordsPerFile", per_file).parquet(location)
-            files = len(ArchivedTopic(self.spark, location).read().inputFiles())
+            files = len(input_files(ArchivedTopic(self.spark, location).read()))
         return ArchivedTopic(self.spark, location, math.ceil(files / count))
 
     def replay(self, periods: int) -> Iterator[DataFrame]:
@@ -173,7 +179,7 @@ class ArchivedTopic:
 
     def _spread(self) -> DataFrame:
         messages = self.read()
-        return spread_for_decoding(messages, messages.inputFiles())
+        return spread_for_decoding(messages, input_files(messages))
 
 
 Topic = KafkaTopic | FolderTopic

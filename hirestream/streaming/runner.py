@@ -19,7 +19,9 @@ _log = logging.getLogger(__name__)
 
 BatchHandler = Callable[[DataFrame, str], None]
 
-_SMALL_STATE_PARTITIONS = 4
+# Every store costs a checkpoint write per batch, but also takes in a share of all tasks' partial sums.
+_LEAST_SMALL_STORES = 4
+_PARTITIONS_PER_SMALL_STORE = 32
 _ROCKSDB = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -63,7 +65,7 @@ CATCH_UP = StreamOptions()
 def _state_settings(spark: SparkSession, state: State, options: StreamOptions) -> dict[str, str]:
     partitions = shuffle_partitions(spark)
     if state is State.SMALL:
-        partitions = min(partitions, _SMALL_STATE_PARTITIONS)
+        partitions = max(min(partitions, _LEAST_SMALL_STORES), partitions // _PARTITIONS_PER_SMALL_STORE)
     settings = {"spark.sql.shuffle.partitions": str(options.state_partitions or partitions)}
     return settings | _ROCKSDB if state is State.LARGE else settings
 

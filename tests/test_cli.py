@@ -1,5 +1,7 @@
 """The command line, driven the way an operator would."""
 
+from pathlib import Path
+
 import pytest
 
 from hirestream.catalog import QUERIES
@@ -26,6 +28,11 @@ def test_list_describes_every_query_in_one_line(capsys):
     assert [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
 
 
+def test_the_documentation_lists_every_query():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"| `{name}` |" not in listed] == []
+
+
 def test_a_query_is_saved_before_its_scratch_files_go(spark, awkward_dir, tmp_path):
     output = str(tmp_path / "result")
     main(["query", "score_standing", "--data", awkward_dir, "--output", output], spark)

@@ -7,7 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirestream.plans.scratch import materialize
-from hirestream.reports.estimates import approx_wait_quantiles, estimate_applicants, estimate_floods
+from hirestream.reports.estimates import (
+    approx_wait_quantiles,
+    estimate_applicants,
+    estimate_floods,
+    estimate_waits,
+)
 from hirestream.sources.dataset import read_table
 from hirestream.sources.events import application_events
 from tests.compare import rows_of, sql_rows
@@ -61,7 +66,8 @@ def test_every_flooding_value_is_found_and_no_rare_one(messages, events):
     for field in ("id", "phone", "city"):
         counts = Counter(event[field] for event in events if event[field] is not None)
         estimates = {value: (estimate, total) for name, value, estimate, total in found if name == field}
-        assert {value for value, count in counts.items() if count >= 0.01 * counts.total()} <= set(estimates)
+        one_percent = 0.01 * counts.total()
+        assert {value for value, count in counts.items() if count >= one_percent} <= set(estimates)
         for value, (estimate, total) in estimates.items():
             assert total == counts.total()
             assert counts[value] >= 0.005 * total
@@ -83,3 +89,14 @@ def test_wait_quantiles_are_real_waits_of_nearly_the_right_rank(spark, data_root
         for share, estimate in zip((0.5, 0.9, 0.99), estimates, strict=True):
             ranks = [rank for rank, wait in enumerate(waits[position], start=1) if wait == estimate]
             assert any(abs(rank - share * count) <= 0.005 * count + 1 for rank in ranks)
+
+
+def test_wait_quantiles_stay_close_when_many_full_sketches_are_merged(spark):
+    count = 400_000
+    candidates = spark.sql("SELECT 'only' AS id, timestamp_seconds(0) AS registered_at")
+    applications = spark.range(1, count + 1, 1, 20).selectExpr(
+        "'only' AS candidate_id", "1 AS position_id", "timestamp_seconds(id) AS submitted_at"
+    )
+    _, wait_count, *estimates = estimate_waits(applications, candidates).first()
+    assert wait_count == count
+    assert estimates == pytest.approx([share * count for share in (0.5, 0.9, 0.99)], abs=0.003 * count)

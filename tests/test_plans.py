@@ -28,6 +28,8 @@ def scanned_columns(frame) -> set[str]:
     [
         ("overview_totals", set()),
         ("application_metrics", {"msg_value"}),
+        ("approx_distinct_applicants", {"msg_time", "msg_value"}),
+        ("approx_wait_quantiles", {"id", "candidate_id", "position_id", "registered_at", "submitted_at"}),
         ("decision_funnel", {"position_id", "status"}),
         ("audit_scores", {"id", "candidate_id", "score", "experience_years", "age"}),
         ("registration_cohorts", {"id", "candidate_id", "registered_at", "submitted_at"}),
@@ -37,6 +39,15 @@ def test_only_the_needed_columns_are_read(verbose, sample_dir, name, columns):
     assert scanned_columns(QUERIES[name](verbose, sample_dir)) == columns
 
 
+def test_a_salted_join_reads_no_more_columns_than_a_plain_one(verbose, awkward_dir):
+    session = verbose.newSession()
+    session.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    cohorts = QUERIES["registration_cohorts"](session, awkward_dir)
+    assert "_salt" in physical_plan(cohorts)
+    assert scanned_columns(cohorts) == {"id", "candidate_id", "registered_at", "submitted_at"}
+
+
 def test_a_panel_reads_only_its_own_topic(verbose, sample_dir):
     plan = physical_plan(QUERIES["score_histogram"](verbose, sample_dir))
     assert "EqualTo(topic,applications_per_score_range)" in plan

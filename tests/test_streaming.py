@@ -13,6 +13,7 @@ from hirestream.metrics.definitions import PER_SCORE_RANGE
 from hirestream.operators.verdicts import accepted
 from hirestream.plain_sql import plain_sql
 from hirestream.schemas import MESSAGE, MESSAGE_ADDRESS
+from hirestream.sources import dataset
 from hirestream.sources.dataset import SCHEMAS, read_tables, table_location
 from hirestream.sources.events import application_events
 from hirestream.sources.folders import Folder
@@ -156,6 +157,14 @@ def test_a_limited_run_stops_while_input_is_left_and_restores_the_session(spark,
     assert spark.conf.getAll == settings
 
 
+def test_a_long_backlog_is_worked_off_in_several_batches(spark, store, awkward_dir, monkeypatch):
+    monkeypatch.setattr(dataset, "_BATCH_BYTES_PER_CORE", 1)
+    messages = dataset.stream_table(spark, awkward_dir, APPLICATIONS)
+    assert serve_metrics(messages, store, metrics=[PER_SCORE_RANGE]).lastProgress.batchId > 0
+    published = last_published(store).select(*PER_SCORE_RANGE.columns())
+    assert_same_rows(published, run_sql(plain_sql("stream_score_ranges"), awkward_dir))
+
+
 def test_a_closed_minute_is_final(spark, store):
     start = datetime(2025, 2, 3, 10, tzinfo=UTC)
     for seconds in ([0, 30, 70, 125], [10, 80, 300]):
