@@ -117,10 +117,12 @@ def _hours(call: Call) -> DataFrame:
 def _minutes(call: Call) -> DataFrame:
     """Append the final count of each minute that the watermark closes."""
     source, periods = call.source(APPLICATION_TOPIC), call.args.replay_periods
-    if periods and not isinstance(source, ArchivedTopic):
+    if not periods:
+        windows.close_minutes(source.stream(), call.store, call.options)
+    elif isinstance(source, ArchivedTopic):
+        windows.replay_minutes(source, periods, call.store, call.options)
+    else:
         raise SystemExit("--replay-periods needs a .parquet archive as --source.")
-    for messages in source.replay(periods) if periods else [source.stream()]:
-        windows.close_minutes(messages, call.store, call.options)
     return windows.read_minutes(call.store)
 
 

@@ -9,8 +9,10 @@ from hirestream.operators.groups import latest_per_key
 from hirestream.schemas import DOUBLE, INT, LONG, TIME, record
 from hirestream.sources.dataset import archived_topic, stream_table
 from hirestream.sources.events import ALLOWED_LAG_SECONDS, application_events, event_time
+from hirestream.sources.folders import Folder
 from hirestream.sources.store import Store
 from hirestream.sources.tables import GrowingTable, MergedTable
+from hirestream.sources.topics import ArchivedTopic
 from hirestream.streaming.runner import CATCH_UP, State, StreamOptions, run_stream
 
 _HOUR_KEY = record(hour_start=TIME, position_id=INT)
@@ -66,6 +68,20 @@ def close_minutes(messages: DataFrame, store: Store, options: StreamOptions = CA
     return run_stream("minute_counts", minutes, append, store, options, State.SMALL, mode="append")
 
 
+def replay_minutes(
+    archive: ArchivedTopic, periods: int, store: Store, options: StreamOptions = CATCH_UP
+) -> None:
+    """Run ``close_minutes`` over an archive, one period of time after another.
+
+    A replay cannot be resumed: to an earlier checkpoint, all of its messages would look new.
+    """
+    checkpoint = options.checkpoint or store.checkpoint("minute_counts")
+    if Folder(archive.spark, checkpoint).children():
+        raise ValueError(f"A replay needs a new store and checkpoint, but {checkpoint} is in use.")
+    for messages in archive.replay(periods):
+        close_minutes(messages, store, StreamOptions(checkpoint, state_partitions=options.state_partitions))
+
+
 def read_minutes(store: Store) -> DataFrame:
     """The final number of applications in each closed minute."""
     return _minute_counts(store).read()
@@ -81,6 +97,5 @@ def stream_hourly_position_metrics(spark: SparkSession, data_dir: str) -> DataFr
 def stream_closed_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replay the application topic in order of time; return the minutes that the watermark closed."""
     store = Store.scratch(spark)
-    for messages in archived_topic(spark, data_dir, "application_messages").replay(_REPLAY_PERIODS):
-        close_minutes(messages, store)
+    replay_minutes(archived_topic(spark, data_dir, "application_messages"), _REPLAY_PERIODS, store)
     return read_minutes(store)

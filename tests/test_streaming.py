@@ -22,7 +22,7 @@ from hirestream.sources.topics import stream_parquet
 from hirestream.streaming import archive, bursts, deduplicated, latency, leaderboard, replicas, windows
 from hirestream.streaming.applications import apply_for_candidates
 from hirestream.streaming.metrics import last_published, serve_metrics
-from hirestream.streaming.runner import StreamOptions
+from hirestream.streaming.runner import StreamOptions, run_stream
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.failures import stop_after
 
@@ -173,3 +173,16 @@ def test_a_closed_minute_is_final(spark, store):
     minute = F.unix_seconds("minute_start") - int(start.timestamp())
     counts = windows.read_minutes(store).select(minute, "application_count")
     assert rows_of(counts) == [(0, 2), (60, 2), (120, 1)]
+
+
+def test_a_replay_refuses_a_checkpoint_that_has_counted_before(spark, store, awkward_dir):
+    (Folder(spark, store.checkpoint("minute_counts")) / "commits").make()
+    with pytest.raises(ValueError, match="in use"):
+        windows.replay_minutes(dataset.archived_topic(spark, awkward_dir, APPLICATIONS), 2, store)
+
+
+def test_batches_of_different_checkpoints_never_share_a_name(spark, store):
+    messages, names = publish(spark, store, {}), []
+    for job in ("one", "other"):
+        run_stream(job, messages, lambda rows, batch: names.append(batch), store)
+    assert len(set(names)) == 2
