@@ -1,5 +1,7 @@
 """The constraints that a single candidate row has to meet."""
 
+from string import ascii_lowercase, ascii_uppercase
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -27,6 +29,14 @@ def is_uuid(text: Column) -> Column:
     return text.rlike(_UUID)
 
 
+def ascii_lower(text: Column | str) -> Column:
+    """Lower-case only A to Z, which is all that a UUID needs.
+
+    The first ``lower`` in a JVM spends several seconds on building Unicode case tables.
+    """
+    return F.translate(text, ascii_uppercase, ascii_lowercase)
+
+
 def candidate_fault() -> Column:
     """Why a row of candidate columns could not be stored even in an empty table, or null."""
     overlong = [F.length(name) > limit for name, limit in TEXT_LIMITS.items()]

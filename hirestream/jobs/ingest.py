@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirestream.functions.constraints import candidate_fault, first_reason
+from hirestream.functions.constraints import ascii_lower, candidate_fault, first_reason
 from hirestream.functions.numbers import percent
 from hirestream.functions.times import utc_date
 from hirestream.operators.joins import flag_listed, probe
@@ -37,7 +37,7 @@ def review_profiles(responses: DataFrame, candidates: DataFrame) -> DataFrame:
     """
     profiles = materialize(
         keep_if_refused(read_profiles(responses), "body")
-        .withColumns({"id": F.lower("id"), "reason": F.coalesce("reason", candidate_fault())})
+        .withColumns({"id": ascii_lower("id"), "reason": F.coalesce("reason", candidate_fault())})
         .distinct()
     )
     claims = accepted(profiles).select("response_id", "id", "email")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirestream.functions.constraints import candidate_fault
+from hirestream.functions.constraints import ascii_lower, candidate_fault
 from hirestream.operators.groups import latest_per_key
 from hirestream.operators.verdicts import accepted, refused
 from hirestream.schemas import CANDIDATE_DETAILS, CANDIDATE_LOAD, TEXT
@@ -17,7 +17,7 @@ def merge_offers(offers: DataFrame, candidates: DataFrame) -> DataFrame:
     The latest offer for an id replaces all of its fields, nulls included.
     """
     details = F.struct(*CANDIDATE_DETAILS.names)
-    winners = latest_per_key(offers.withColumn("id", F.lower("id")), ["id"], ["loaded_at", "load_id"])
+    winners = latest_per_key(offers.withColumn("id", ascii_lower("id")), ["id"], ["loaded_at", "load_id"])
     both = candidates.select("id", details.alias("stored")).join(
         winners.select("id", details.alias("offered")), "id", "full"
     )

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirestream.functions.constraints import TEXT_LIMITS, candidate_fault, first_reason, is_uuid
+from hirestream.functions.constraints import TEXT_LIMITS, ascii_lower, candidate_fault, first_reason, is_uuid
 from hirestream.operators.first_come import grant_first_come
 from hirestream.operators.groups import stack
 from hirestream.operators.joins import flag_listed, lookup, probe
@@ -16,7 +16,7 @@ from hirestream.sources.dimensions import candidate_keys, position_keys
 
 def check_primary_key(loads: DataFrame, candidates: DataFrame) -> DataFrame:
     """The offered rows whose id is missing, malformed, stored already or offered before."""
-    key = F.when(is_uuid(F.col("id")), F.lower("id")).alias("candidate_id")
+    key = F.when(is_uuid(F.col("id")), ascii_lower("id")).alias("candidate_id")
     stored = candidate_keys(candidates).withColumn("is_stored", F.lit(True))
     firsts = loads.groupBy(key).agg(F.min("load_id").alias("first_load_id")).dropna()
     offers = loads.select("load_id", "id").distinct().select("*", key)
@@ -75,7 +75,7 @@ def check_foreign_keys(rows: DataFrame, candidates: DataFrame, positions: DataFr
 def insert_outcomes(loads: DataFrame, candidates: DataFrame) -> DataFrame:
     """What a database would answer to each offered row if they came one by one, by ``load_id``."""
     is_valid = candidate_fault().isNull().alias("is_valid")
-    offers = loads.select("load_id", F.lower("id").alias("id"), "email", is_valid)
+    offers = loads.select("load_id", ascii_lower("id").alias("id"), "email", is_valid)
     probed = probe(offers)
     offers = flag_listed(offers.distinct(), candidates.select("id"), "id_stored", probed)
     offers = materialize(flag_listed(offers, candidates.select("email").distinct(), "email_stored", probed))

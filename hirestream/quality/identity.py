@@ -1,10 +1,9 @@
 """Candidate records that share contact details, which the exact unique-email rule lets through."""
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirestream.functions.constraints import ascii_lower
 from hirestream.operators.components import connected_components
 from hirestream.operators.joins import lookup
 from hirestream.plans.scratch import materialize
@@ -15,7 +14,7 @@ def _contacts(candidates: DataFrame) -> DataFrame:
     """One row per candidate and non-empty contact detail, in its plain spelling."""
     plain = candidates.select(
         "id",
-        F.translate(F.trim("email"), ascii_uppercase, ascii_lowercase).alias("email"),
+        ascii_lower(F.trim("email")).alias("email"),
         F.regexp_replace("phone", "[^0-9]+", "").alias("phone"),
     )
     return plain.unpivot("id", None, "kind", "contact").where(F.col("contact") != "")
