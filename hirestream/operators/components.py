@@ -1,18 +1,20 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirestream.operators.joins import lookup
-from hirestream.plans.scratch import materialize
-from hirestream.plans.sizing import TASK_ROWS
-from hirestream.schemas import record
+from hirestream.plans.scratch import materialize, materialize_counted
 
 
 def _leaders(edges: DataFrame, step: int) -> DataFrame:
-    """For each node, whichever of itself and its neighbours comes first in a fresh random order."""
-    ends = F.array(*(F.struct(F.xxhash64(F.lit(step), end), F.col(end).alias("end")) for end in "ab"))
+    """For each node, whichever of itself and its neighbours comes first.
+
+    Even steps use the nodes' own order, in which a star around its least node closes at once. Odd
+    steps use a fresh random order, which shortens any chain by a constant share.
+    """
+    ranks = {end: F.xxhash64(F.lit(step), end) if step % 2 else F.lit(0) for end in "ab"}
+    ends = F.array(*(F.struct(rank.alias("rank"), F.col(end).alias("end")) for end, rank in ranks.items()))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.array_min(ends).alias("best"))
     return offers.groupBy("node").agg(F.min("best")["end"].alias("component"))
 
@@ -25,43 +27,21 @@ def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     return crossing.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _finish(edges: DataFrame) -> DataFrame:
-    """Label the few remaining edges by union-find in one task."""
-
-    def label(group: pd.DataFrame) -> pd.DataFrame:
-        parent = {}
-
-        def root(node):
-            while parent.setdefault(node, node) != node:
-                parent[node] = parent[parent[node]]
-                node = parent[node]
-            return node
-
-        for a, b in zip(group["a"], group["b"], strict=True):
-            parent[root(a)] = root(b)
-        return pd.DataFrame({"node": list(parent), "component": [root(node) for node in parent]})
-
-    kind = edges.schema["a"].dataType
-    return edges.groupBy(F.lit("rest")).applyInPandas(label, record(node=kind, component=kind))
-
-
-def connected_components(edges: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """Give every ``node`` of the edges ``(a, b)`` the label of its ``component``.
 
-    Each step merges every node into a neighbour, which removes a constant share of them even in
-    a long chain, and drops the components that are done. Once at most ``task_rows`` edges are
-    left, one task finishes them. A label is some node of the component.
+    Each step merges every node into a neighbour and drops the components that are done, until no
+    edge is left. The steps grow with the logarithm of the longest chain. A label is some node of
+    the component.
     """
     edges = materialize(edges)
-    steps = []
-    while edges.count() > task_rows:
+    steps, left = [], True
+    while left:
         steps.append(materialize(_leaders(edges, len(steps))))
-        edges = materialize(_contract(edges, steps[-1]))
+        edges, left = materialize_counted(_contract(edges, steps[-1]))
 
-    labels = materialize(_finish(edges))
+    labels = steps.pop()
     for leaders in reversed(steps):
         followed = lookup(leaders, labels.toDF("component", "final"), "component")
-        labels = materialize(
-            followed.select("node", F.coalesce("final", "component").alias("component"))
-        )
+        labels = materialize(followed.select("node", F.coalesce("final", "component").alias("component")))
     return labels

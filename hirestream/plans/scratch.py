@@ -6,7 +6,8 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from hirestream.sources.folders import Folder
 
@@ -53,6 +54,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize`` the rows, and count them during the write instead of in another pass."""
+    counter = Observation()
+    written = materialize(rows.observe(counter, F.count("*").alias("rows")))
+    return written, counter.get["rows"]
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Remove the scratch folders that the block makes when it ends, so save its results first.

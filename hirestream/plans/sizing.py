@@ -61,7 +61,9 @@ def _tasks_and_rows(spark: SparkSession, file: str) -> tuple[int, int]:
         return min(splits, footer.getRowGroups().size()), footer.getRecordCount()
 
 
-def spread_for_decoding(rows: DataFrame, files: Sequence[str]) -> DataFrame:
+def spread_for_decoding(
+    rows: DataFrame, files: Sequence[str], least_per_task: int = _LEAST_PAYLOADS_PER_TASK
+) -> DataFrame:
     """Deal out ``rows`` if their Parquet ``files`` would leave half of the cores or more idle.
 
     Spark splits neither a row group nor a small file, and decoding a payload costs far more than
@@ -72,5 +74,5 @@ def spread_for_decoding(rows: DataFrame, files: Sequence[str]) -> DataFrame:
     if not 0 < len(files) <= min(cores // 2, _MOST_FOOTERS):
         return rows
     busy, count = map(sum, zip(*(_tasks_and_rows(spark, file) for file in files), strict=True))
-    tasks = min(cores, count // _LEAST_PAYLOADS_PER_TASK)
+    tasks = min(cores, count // least_per_task)
     return rows.repartition(tasks) if 0 < 2 * busy <= tasks else rows
