@@ -86,7 +86,6 @@ def fingerprint_documents(docs: DataFrame, k: int = 2, picks: int = 2, slots: in
 
 def likeness(left: Column, right: Column) -> Column:
     """The share of slots, from 0 to 1, in which two fingerprints agree; null if either is null."""
-    starts = F.sequence(F.lit(1), F.length(left), F.lit(_SLOT_DIGITS))
-    width = F.lit(_SLOT_DIGITS)
-    agreeing = F.filter(starts, lambda start: left.substr(start, width) == right.substr(start, width))
-    return F.when(right.isNotNull(), F.array_size(agreeing) / F.array_size(starts))
+    ours, theirs = (F.regexp_extract_all(side, F.lit(f".{{{_SLOT_DIGITS}}}"), 0) for side in (left, right))
+    agreements = F.zip_with(ours, theirs, lambda one, other: one.eqNullSafe(other))
+    return let(agreements, lambda slots: F.try_divide(F.array_size(F.array_remove(slots, False)), F.array_size(slots)))
