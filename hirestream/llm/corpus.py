@@ -7,8 +7,8 @@ from hirestream.plans.scratch import materialize
 from hirestream.plans.sizing import input_files, spread_for_decoding
 from hirestream.sources.dataset import table_location
 
-# In Java's patterns, white space is the blank and the five controls from tab to carriage return.
-WORD = r"\S+"
+# What separates words: the blank and the five controls from tab to carriage return.
+WHITE_SPACE = " \t\n\v\f\r"
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _LEAST_DOCUMENTS_PER_TASK = 500
@@ -30,9 +30,16 @@ def or_empty(text: Column | str) -> Column:
     return F.coalesce(text, F.lit(""))
 
 
+def blanked(text: Column, keep: str = "") -> Column:
+    """The text with a blank for all white space but that in ``keep``; far cheaper than any pattern."""
+    for control in sorted(set(WHITE_SPACE) - {" ", *keep}):
+        text = F.replace(text, F.lit(control), F.lit(" "))
+    return text
+
+
 def words(text: Column | str) -> Column:
     """The runs of characters between white space; none in a null text."""
-    return F.regexp_extract_all(or_empty(text), F.lit(WORD), 0)
+    return F.array_remove(F.split(blanked(or_empty(text)), " "), "")
 
 
 def document_key() -> Column:
@@ -44,6 +51,14 @@ def document_key() -> Column:
     return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
 
 
+def join_by_document(docs: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:
+    """Join texts to narrow ``notes`` that have each key ``doc`` once.
+
+    Such notes grow with the corpus, so they are never broadcast. Hashing them spares the texts a sort.
+    """
+    return docs.join(notes.hint("shuffle_hash"), "doc", how)
+
+
 def packed(rows: DataFrame, **working: Column) -> DataFrame:
     """Fold the caller's columns into the struct ``row``, where no working column can clash with them."""
     return rows.select(F.struct("*").alias("row"), *(value.alias(name) for name, value in working.items()))

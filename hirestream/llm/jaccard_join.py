@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hirestream.llm.corpus import document_key, packed, save_step, unpacked
+from hirestream.llm.corpus import document_key, join_by_document, packed, save_step, unpacked
 from hirestream.llm.hashing import (
     Runs,
     bounds_of,
@@ -100,7 +100,7 @@ def _tiles(texts: DataFrame, candidates: DataFrame) -> DataFrame:
     groups = candidates.withColumn("leader", leader).groupBy("leader")
     large = save_step(groups.agg(F.least(blocks, F.count("*")).alias("blocks")).where("blocks > 1"))
 
-    with_text = top_per_key(lookup(texts, candidates, "doc", "inner"), ["doc"], ["node"], 1)
+    with_text = join_by_document(top_per_key(texts, ["doc"], ["doc"], 1), candidates)
     seats = lookup(save_step(with_text.drop("doc", "place")).withColumn("leader", leader), large, "leader")
     return (
         seats.fillna(1, ["blocks"])
@@ -229,5 +229,6 @@ def drop_near_duplicates(
     by the other columns, and of identical rows one stays.
     """
     firsts = _classes(docs, n, threshold, recall, max_hashes).where("doc = first").select("doc").distinct()
-    kept = lookup(packed(docs, doc=document_key()), save_step(firsts), "doc", "left_semi")
-    return unpacked(top_per_key(kept, ["doc"], [F.col("row").dropFields("text").cast("string")], 1))
+    other_columns = F.col("row").dropFields("text").cast("string")
+    distinct = top_per_key(packed(docs, doc=document_key()), ["doc"], [other_columns], 1)
+    return unpacked(join_by_document(distinct, save_step(firsts)))

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirestream.llm.arrays import let, prefix_scan
-from hirestream.llm.corpus import WORD, document_key, packed, save_step, unpacked, words
+from hirestream.llm.corpus import document_key, packed, save_step, unpacked, words
 from hirestream.operators.groups import stack
 from hirestream.operators.joins import lookup
 
@@ -43,7 +43,7 @@ def _anchors(tokens: Column, max_edits: int) -> Column:
 def _first_occurrences(docs: DataFrame, max_edits: int, min_words: int) -> DataFrame:
     """The place (``doc``, ``line_no``) at which each distinct line first stands, and its ``anchors``."""
     lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(WORD)).withColumn("words", words("line"))
+    lines = lines.where(F.col("line").rlike(r"\S")).withColumn("words", words("line"))
     hashed = lines.select(
         F.unhex(F.md5(F.concat_ws(" ", "words"))).alias("digest"),
         F.struct(
@@ -162,7 +162,7 @@ def _only_lines(lines: Column, kept: Column) -> Column:
         chosen = F.transform(F.sort_array(F.concat(kept, blank)), lambda at: lines[at])
         return F.struct(F.concat_ws("\n", chosen).alias("text"), (F.size(lines) - F.size(blank)).alias("n_lines"))
 
-    return let(F.array_compact(F.transform(lines, lambda line, at: F.when(~line.rlike(WORD), at))), rebuilt)
+    return let(F.array_compact(F.transform(lines, lambda line, at: F.when(~line.rlike(r"\S"), at))), rebuilt)
 
 
 def dedup_lines(

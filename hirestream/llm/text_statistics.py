@@ -2,12 +2,12 @@
 
 import numpy as np
 
+from hirestream.llm.corpus import WHITE_SPACE
 from hirestream.llm.hashing import Runs, in_word, mix
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _SYMBOLS = "#*$%&|<>"
-_WHITE_SPACE = " \t\n\v\f\r"
 _WINDOW_WORDS = 5
 
 
@@ -19,7 +19,7 @@ def count_marks(chars: Runs, marks: str) -> np.ndarray:
 
 
 def _duplicate_lines(text: str) -> int:
-    lines = [line for line in text.split("\n") if line.strip(_WHITE_SPACE)]
+    lines = [line for line in text.split("\n") if line.strip(WHITE_SPACE)]
     return len(lines) - len(set(lines))
 
 
