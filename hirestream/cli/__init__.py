@@ -1,7 +1,9 @@
 """The command line: one command for each job, and one to run any query."""
 
 import argparse
+import csv
 import logging
+import sys
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,6 @@ from hirestream.plans.scratch import scratch_scope
 from hirestream.session import build_session
 
 _COMMANDS = batch_commands.COMMANDS | stream_commands.COMMANDS
-_SHOWN_ROWS = 200
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -27,11 +28,19 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _print_rows(result: DataFrame) -> None:
+    """Print every row, separated by tabs, fetching one partition at a time."""
+    lines = csv.writer(sys.stdout, delimiter="\t", lineterminator="\n")
+    lines.writerow(result.columns)
+    as_text = result.select(*(result[name].cast("string") for name in result.columns))
+    lines.writerows(as_text.fillna("NULL").toLocalIterator())
+
+
 def _hand_over(result: DataFrame, args: argparse.Namespace) -> None:
     if args.output:
         result.write.parquet(args.output)
     else:
-        result.show(_SHOWN_ROWS, truncate=False)
+        _print_rows(result)
     if getattr(args, "expect_empty", False) and not result.isEmpty():
         raise SystemExit(f"{args.name} found rows, but should have found none.")
 

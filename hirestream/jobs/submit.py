@@ -9,7 +9,7 @@ from hirestream.jobs.application_outbox import NEW_STATUS, last_application_id,
 from hirestream.operators.joins import lookup, probe
 from hirestream.operators.running import highest_id, with_serial_ids
 from hirestream.operators.verdicts import accepted
-from hirestream.plans.scratch import materialize
+from hirestream.plans.scratch import materialize_counted
 from hirestream.schemas import CANDIDATE_DETAILS
 from hirestream.sources.dataset import read_tables
 from hirestream.sources.dimensions import candidate_keys, position_names
@@ -23,7 +23,8 @@ def with_table_defaults(requests: DataFrame, last_id: int) -> DataFrame:
 
     As with a database sequence, a request that is refused afterwards leaves a gap in the ids.
     """
-    numbered = with_serial_ids(materialize(requests.distinct()), "application_id", _ORDER_OF_RECEIPT, last_id)
+    distinct, count = materialize_counted(requests.distinct())
+    numbered = with_serial_ids(distinct, "application_id", _ORDER_OF_RECEIPT, last_id, count)
     flagged = numbered.withColumn("time_defaulted", F.col("submitted_at").isNull())
     return flagged.withColumn("submitted_at", F.coalesce("submitted_at", "received_at"))
 

@@ -1,18 +1,18 @@
 """First come, first served under two unique keys, decided for all rows in parallel."""
 
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from collections import Counter
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirestream.operators.components import connected_components
-from hirestream.operators.groups import stack
+from hirestream.operators.groups import stack, top_per_key
 from hirestream.operators.joins import lookup
-from hirestream.operators.running import row_number, running
-from hirestream.plans.scratch import materialize
-from hirestream.plans.sizing import TASK_ROWS
+from hirestream.plans.scratch import materialize, materialize_counted
 
-# A step that leaves more than this share of its claims open has run into long chains.
-_STALLED_SHARE = 0.75
+_FIRST_DEPTH = 16
 
 
 def _unopposed(claims: DataFrame) -> DataFrame:
@@ -22,46 +22,54 @@ def _unopposed(claims: DataFrame) -> DataFrame:
     return first_for_a.join(first_for_b, "turn")
 
 
-def _grant_in_turn(claims: DataFrame, group: Column) -> DataFrame:
-    def grant(waiting: pd.DataFrame) -> pd.DataFrame:
-        waiting = waiting.sort_values("turn")[["turn", "a", "b"]]
-        taken_a, taken_b, granted = set(), set(), []
-        for at, (a, b) in enumerate(zip(waiting["a"], waiting["b"], strict=True)):
-            if a not in taken_a and b not in taken_b:
-                taken_a.add(a)
-                taken_b.add(b)
-                granted.append(at)
-        return waiting.iloc[granted]
+def _chains(claims: DataFrame, depth: int) -> DataFrame:
+    """The claims among the first ``depth`` for both keys, with their places there and their ``component``."""
+    for_a = top_per_key(claims.drop("b"), ["a"], ["turn"], depth).withColumnRenamed("place", "place_a")
+    for_b = top_per_key(claims.drop("a"), ["b"], ["turn"], depth).withColumnRenamed("place", "place_b")
+    front = materialize(for_a.join(for_b, "turn"))
+    nodes = {end: F.xxhash64(F.lit(end), end) for end in "ab"}
+    components = connected_components(front.withColumns(nodes).select("a", "b"))
+    return lookup(front.withColumn("node", nodes["a"]), components, "node")
+
 
-    return claims.groupBy(group).applyInPandas(grant, "turn long, a string, b string")
+def _grant_along_chains(claims: DataFrame, depth: int) -> DataFrame:
+    """Walk each chain in order of turn, and grant a claim if all before it for both keys were refused."""
 
+    def grant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        component, taken, refusals = None, set(), Counter()
+        for batch in batches:
+            granted = []
+            for claim in batch.to_pylist():
+                if claim["component"] != component:
+                    component, taken, refusals = claim["component"], set(), Counter()
+                places = {(end, claim[end]): claim[f"place_{end}"] for end in "ab"}
+                is_blocked = not taken.isdisjoint(places)
+                granted.append(not is_blocked and all(refusals[key] == place - 1 for key, place in places.items()))
+                if is_blocked:
+                    refusals.update(places.keys())
+                elif granted[-1]:
+                    taken.update(places)
+            yield batch.filter(granted)
 
-def _grant_along_chains(claims: DataFrame, task_rows: int) -> DataFrame:
-    """Settle the earliest ``task_rows`` claims of each chain, which no later claim can affect."""
-    nodes = {end: F.concat(F.lit(end), end) for end in "ab"}
-    chains = connected_components(claims.withColumns(nodes).select("a", "b"), task_rows)
-    chained = materialize(lookup(claims.withColumn("node", nodes["a"]), chains, "node").drop("node"))
-    numbered = running(chained, ["component"], ["turn"], place=row_number())
-    return _grant_in_turn(numbered.where(F.col("place") <= task_rows), F.col("component"))
+    chains = _chains(claims, depth).repartition("component").sortWithinPartitions("component", "turn")
+    return chains.mapInArrow(grant, chains.schema).select("turn", "a", "b")
 
 
-def grant_first_come(claims: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+def grant_first_come(claims: DataFrame) -> DataFrame:
     """The claims ``(turn, a, b)`` that succeed when tried one by one in order of ``turn``.
 
-    A claim succeeds if no earlier successful claim has its text ``a`` or its text ``b``. A failed
-    claim blocks nothing, so outcomes form chains. Each step grants the claims that are certain
-    and drops those that they block; no task ever holds more than ``task_rows`` claims.
+    A claim succeeds if no earlier successful claim has its key ``a`` or its key ``b``. A failed
+    claim blocks nothing, so outcomes form chains. Each step grants the claims that are certain and
+    drops those that they block, until none is left. Only the first few claims of a key enter a
+    step, so a key that many want burdens no task; the others wait for a later, deeper step.
     """
     claims = materialize(claims)
-    waiting = claims.count()
-    granted = [materialize(_unopposed(claims))]
+    granted, depth = [materialize(_unopposed(claims))], _FIRST_DEPTH
     while True:
         for end in "ab":
             claims = lookup(claims, granted[-1].select(end), end, "left_anti")
-        claims = materialize(claims)
-        before, waiting = waiting, claims.count()
-        if waiting <= task_rows:
-            return stack([*granted, _grant_in_turn(claims, F.lit("rest"))])
-        stalled = waiting > _STALLED_SHARE * before
-        certain = _grant_along_chains(claims, task_rows) if stalled else _unopposed(claims)
-        granted.append(materialize(certain))
+        claims, waiting = materialize_counted(claims)
+        if not waiting:
+            return stack(granted)
+        granted.append(materialize(_grant_along_chains(claims, depth)))
+        depth *= 2

@@ -12,7 +12,7 @@ from hirestream.functions.scoring import clamp
 _CELLS_PER_DEVIATION = 2
 _OUTERMOST_CELL = 8
 _STARTS = 10
-_MOST_PASSES = 50
+_MOST_PASSES = 300
 _SETTLED_SHARE = 0.99
 
 
@@ -69,7 +69,7 @@ def fit_centres(points: DataFrame, columns: Sequence[str], count: int) -> np.nda
 
     One pass sums the points into a grid of fixed size, on which several random starts are
     compared. The best is refined by passes over all points, until 99% of them are nearest to
-    the mean of their own cluster.
+    the mean of their own cluster. Centres that do not settle are an error, never a result.
     """
     grid = [
         clamp(F.rint(F.col(name) * _CELLS_PER_DEVIATION), -_OUTERMOST_CELL, _OUTERMOST_CELL)
@@ -87,6 +87,6 @@ def fit_centres(points: DataFrame, columns: Sequence[str], count: int) -> np.nda
         labels, sizes, middles = _summarise(points, columns, [before.alias("old"), after.alias("new")])
         old, new = labels.T
         if done and sizes[old == new].sum() >= _SETTLED_SHARE * sizes.sum():
-            break
+            return centres
         centres, means = means, _recentre(means, middles, sizes, new)
-    return centres
+    raise RuntimeError(f"The centres did not settle in {_MOST_PASSES} passes.")

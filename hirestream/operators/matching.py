@@ -1,17 +1,12 @@
 """Stable matching with capacities, by deferred acceptance (Gale and Shapley, 1962)."""
 
-import heapq
-from collections import defaultdict
-
-import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirestream.operators.groups import stack
 from hirestream.operators.joins import lookup
 from hirestream.operators.running import row_number, running, running_sum
-from hirestream.plans.scratch import materialize
-from hirestream.plans.sizing import TASK_ROWS
+from hirestream.plans.scratch import materialize, materialize_measured
 
 _PAIR = ["guest", "host", "wish", "standing"]
 
@@ -22,12 +17,10 @@ def _propose(pairs: DataFrame) -> DataFrame:
     return pairs.select(*_PAIR, "seats", (F.col("wish") == best).alias("proposed"))
 
 
-def _drop_outbid(pairs: DataFrame) -> DataFrame:
+def _drop_outbid(pairs: DataFrame, count: int) -> DataFrame:
     """Drop the pairs that stand behind a full house of proposals; mark those beyond all risk."""
     proposal = F.col("proposed").cast("int")
-    ranked = running(
-        pairs, ["host"], ["standing", "wish"], place=row_number(), proposals=running_sum(proposal)
-    )
+    ranked = running(pairs, ["host"], ["standing", "wish"], count, place=row_number(), proposals=running_sum(proposal))
     in_reach = ranked.where(F.col("proposals") - proposal < F.col("seats"))
     is_safe = F.col("proposed") & (F.col("place") <= F.col("seats"))
     return in_reach.select(*pairs.columns, is_safe.alias("safe"))
@@ -42,44 +35,19 @@ def _without_seated(pairs: DataFrame) -> DataFrame:
     return left.where(~F.col("seated"))
 
 
-def _finish(pairs: DataFrame) -> DataFrame:
-    """Let the few remaining guests propose one after another in one task."""
-
-    def settle(group: pd.DataFrame) -> pd.DataFrame:
-        wishes, held = defaultdict(list), defaultdict(list)
-        for pair in group.sort_values("wish", ascending=False).itertuples():
-            wishes[pair.guest].append(pair)
-        free = list(wishes)
-        while free:
-            untried = wishes[free.pop()]
-            if untried:
-                pair = untried.pop()
-                heapq.heappush(held[pair.host], (-pair.standing, -pair.wish, pair))
-                if len(held[pair.host]) > pair.seats:
-                    free.append(heapq.heappop(held[pair.host])[-1].guest)
-        return group.loc[[seat[-1].Index for seats in held.values() for seat in seats], _PAIR]
-
-    return pairs.groupBy(F.lit("rest")).applyInPandas(settle, pairs.select(_PAIR).schema)
-
-
-def stable_matching(pairs: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
+def stable_matching(pairs: DataFrame) -> DataFrame:
     """The stable matching that is best for every guest, as the pairs that get a seat.
 
     A pair has a ``guest``, a ``host`` and that host's number of ``seats``. Guests prefer the
     lower ``wish``, which is unique over all pairs; hosts prefer the lower ``standing``, then the
-    lower wish. In each step all guests propose at once. Pairs that can no longer win and guests
-    who can no longer lose leave the table, so it shrinks quickly. Once at most ``task_rows``
-    pairs are open, one task settles them.
+    lower wish. In each step all guests propose at once, until nobody is refused. Pairs that can no
+    longer win and guests who can no longer lose leave the table, so it shrinks quickly.
     """
-    pairs = materialize(_propose(pairs))
-    seated = []
+    proposals, seated = F.count_if("proposed"), []
     while True:
-        in_reach = materialize(_drop_outbid(pairs))
-        still_open = materialize(_propose(_without_seated(in_reach)))
+        pairs, count, made = materialize_measured(_propose(pairs), F.count("*"), proposals)
+        in_reach, held = materialize_measured(_drop_outbid(pairs, count), proposals)
+        if held == made:
+            return stack([*seated, in_reach.where("proposed")]).select(_PAIR)
         seated.append(in_reach.where("safe"))
-        if still_open.count() <= task_rows:
-            return stack([*seated, _finish(still_open)]).select(_PAIR)
-        nobody_refused = in_reach.where("proposed").count() == pairs.where("proposed").count()
-        if nobody_refused:
-            return stack([*seated, still_open.where("proposed")]).select(_PAIR)
-        pairs = still_open
+        pairs = _without_seated(in_reach)

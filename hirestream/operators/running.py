@@ -88,9 +88,8 @@ def _as_number(rows: DataFrame, name: str) -> Column:
     return F.unix_micros(name) if is_time else F.col(name).cast("long")
 
 
-def _cuts(rows: DataFrame, place: Column) -> list[list[int]]:
+def _cuts(rows: DataFrame, size: int, place: Column) -> list[list[int]]:
     """The sorted places at which a new slice starts, from a sample of bounded size."""
-    size = rows.count()
     wanted = _SLICES_PER_TASK * shuffle_partitions(rows.sparkSession)
     slices = min(wanted, _MOST_SLICES, size // _LEAST_SLICE_ROWS)
     if slices < 2:
@@ -114,17 +113,17 @@ def _with_slice(rows: DataFrame, is_cut: Column, place: Column, cuts: list[list[
 
 
 def running(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], **measures: Measure
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count: int | None = None, **measures: Measure
 ) -> DataFrame:
     """Add ``measures``, computed along ``order`` within each group of ``keys``.
 
     The order columns are never-null whole numbers or times, ascending. Null is a key like any
     other, and without keys all rows form one group. ``rows`` are read several times, so
-    materialize them first if they are costly to compute.
+    materialize them first if they are costly to compute. Their ``count``, if known, saves a pass.
     """
     group = F.xxhash64(F.lit(0), *keys)
     place = F.array(group, *(_as_number(rows, name) for name in order))
-    cuts = _cuts(rows, place)
+    cuts = _cuts(rows, rows.count() if count is None else count, place)
     if not cuts:
         whole = Window.partitionBy(*keys).orderBy(*order)
         return rows.withColumns({name: m.within(whole) for name, m in measures.items()})
@@ -158,7 +157,9 @@ def highest_id(table: DataFrame, column: str = "id") -> int:
     return table.agg(F.max(column)).first()[0] or 0
 
 
-def with_serial_ids(rows: DataFrame, column: str, order: Sequence[str], after: int | Column) -> DataFrame:
+def with_serial_ids(
+    rows: DataFrame, column: str, order: Sequence[str], after: int | Column, count: int | None = None
+) -> DataFrame:
     """Number all rows along ``order`` without gaps, starting at ``after`` plus one."""
-    numbered = running(rows, [], order, **{column: row_number()})
+    numbered = running(rows, [], order, count, **{column: row_number()})
     return numbered.withColumn(column, F.col(column) + after)

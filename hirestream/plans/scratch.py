@@ -6,7 +6,7 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from hirestream.sources.folders import Folder
@@ -54,11 +54,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(location)
 
 
+def materialize_measured(rows: DataFrame, *measures: Column) -> tuple:
+    """``materialize`` the rows; return them and each aggregate in ``measures``, taken during the write."""
+    observed = Observation()
+    written = materialize(rows.observe(observed, *(value.alias(f"m{at}") for at, value in enumerate(measures))))
+    return written, *(observed.get[f"m{at}"] for at in range(len(measures)))
+
+
 def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
-    """``materialize`` the rows, and count them during the write instead of in another pass."""
-    counter = Observation()
-    written = materialize(rows.observe(counter, F.count("*").alias("rows")))
-    return written, counter.get["rows"]
+    """``materialize`` the rows, and count them without another pass."""
+    return materialize_measured(rows, F.count("*"))
 
 
 @contextmanager

@@ -9,9 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from hirestream.plans.scratch import materialize
 from hirestream.sources.folders import java_class
 
-# The most rows that an iterative operator hands to one task to settle sequentially.
-TASK_ROWS = 250_000
-
 # Spark sizes a source that it knows nothing about at 2^63 bytes, and a projection at a share of that.
 _UNKNOWN_BYTES = 2**56
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from hirestream.operators import kmeans
 from hirestream.operators import running as measures
 from hirestream.operators.components import connected_components
 from hirestream.operators.cooccurrence import cooccurrence
@@ -103,30 +104,32 @@ def test_top_rows_are_cut_before_the_shuffle(wide):
     assert "3, Partial" in plan.partition("Exchange")[2]
 
 
-@pytest.mark.parametrize("task_rows", [12, 1000], ids=["contracted", "finished at once"])
-def test_components_of_chains_stars_and_loose_pairs(spark, task_rows):
+def test_components_of_chains_stars_and_loose_pairs(spark):
     chance = random.Random(2)
     edges = [(at, at + 1) for at in range(80)] + [(100, at) for at in range(100, 160)]
     edges += [(chance.randrange(200, 300), chance.randrange(200, 300)) for _ in range(50)]
     found = defaultdict(set)
-    labels = rows_of(connected_components(spark.createDataFrame(edges, "a long, b long"), task_rows))
+    labels = rows_of(connected_components(spark.createDataFrame(edges, "a long, b long")))
     for node, component in labels:
         found[component].add(node)
     assert set(map(frozenset, found.values())) == brute_force.components(edges)
     assert len(labels) == len(dict(labels))
 
 
-@pytest.mark.parametrize("task_rows", [60, 1000], ids=["chain by chain", "finished at once"])
-def test_first_come_follows_chains_of_any_length(spark, task_rows):
+def test_first_come_follows_chains_of_any_length(spark):
     chance = random.Random(3)
     claims = [(turn, f"a{turn // 2}", f"b{(turn + 1) // 2}") for turn in range(150)]
     claims += [(turn, f"x{chance.randrange(9)}", f"x{chance.randrange(9)}") for turn in range(200, 230)]
-    granted = grant_first_come(spark.createDataFrame(claims, "turn long, a string, b string"), task_rows)
+    # A much wanted key whose first 20 claims all fail, but only once their own short chains are settled.
+    for at in range(20):
+        links = [("p", "q"), ("r", "q"), ("r", "s")]
+        claims += [(300 + 3 * at + step, f"{a}{at}", f"{b}{at}") for step, (a, b) in enumerate(links)]
+    claims += [(400 + at, f"r{at}", "wanted") for at in range(200)]
+    granted = grant_first_come(spark.createDataFrame(claims, "turn long, a string, b string"))
     assert rows_of(granted, "turn", "a", "b") == brute_force.first_come(claims)
 
 
-@pytest.mark.parametrize("task_rows", [0, 1000], ids=["in parallel to the end", "finished in one task"])
-def test_stable_matching_is_best_for_the_guests(spark, task_rows):
+def test_stable_matching_is_best_for_the_guests(spark):
     chance = random.Random(4)
     met = sorted({(chance.randrange(30), chance.choice([0, 0, 1, 2, 3])) for _ in range(70)})
     wishes = chance.sample(range(len(met)), len(met))
@@ -136,7 +139,7 @@ def test_stable_matching_is_best_for_the_guests(spark, task_rows):
     seats = {0: 4, 1: 2, 2: 1, 3: 30, 8: 1, 9: 1}
     schema = "guest long, host long, wish long, standing long, seats long"
     rows = spark.createDataFrame([(*pair, seats[pair[1]]) for pair in pairs], schema)
-    assert rows_of(stable_matching(rows, task_rows)) == brute_force.stable_matching(pairs, seats)
+    assert rows_of(stable_matching(rows)) == brute_force.stable_matching(pairs, seats)
 
 
 @pytest.mark.parametrize("matrix_cells", [50, 10**6])
@@ -154,3 +157,9 @@ def test_kmeans_finds_separate_clouds(spark):
     cloud = np.repeat(middles, 100, axis=0) + np.random.default_rng(0).normal(0, 0.1, (300, 2))
     centres = fit_centres(spark.createDataFrame(cloud.tolist(), "x double, y double"), ["x", "y"], 3)
     assert np.allclose(sorted(centres.tolist()), middles, atol=0.05)
+
+
+def test_kmeans_never_returns_unsettled_centres(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "_MOST_PASSES", 1)
+    with pytest.raises(RuntimeError, match="did not settle"):
+        fit_centres(spark.range(50).selectExpr("id / 25 - 1 AS x"), ["x"], 3)

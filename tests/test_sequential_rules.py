@@ -1,18 +1,43 @@
 """Queries whose rules are sequential, against a direct run of those rules."""
 
 import math
+import uuid
 from collections import Counter
 
 import pytest
 
 from hirestream.plain_sql import plain_sql
 from hirestream.quality.constraints import replay_candidate_inserts
+from hirestream.quality.identity import candidate_identity_clusters
 from hirestream.reports.shortlists import stable_shortlists
-from tests import brute_force
+from tests import awkward, brute_force
 from tests.compare import rows_of, sql_rows
 
 
-@pytest.fixture(params=["sample_dir", "awkward_dir"])
+def key(number):
+    return str(uuid.UUID(int=number))
+
+
+@pytest.fixture(scope="module")
+def chained_dir(tmp_path_factory):
+    """Made-up tables in which each rule meets one long chain and one key that most rows want."""
+    people = [{"id": key(at), "email": f"{at // 2}@chain", "phone": str((at + 1) // 2)} for at in range(120)]
+    people += [{"id": key(at), "email": f"{at}@crowd", "phone": "999"} for at in range(200, 400)]
+    offers = [(1000 + at // 2, f"{(at + 1) // 2}@offered") for at in range(120)]
+    offers += [(1030 + at, "placeholder") for at in range(200)]
+    loads = [{"load_id": at, "id": key(number), "email": email} for at, (number, email) in enumerate(offers)]
+    # Each candidate of the chain is pushed to a second choice, and there pushes out the next.
+    wishes = [(99, 0, 100), *((at, at + step, 50 + 10 * step) for at in range(6) for step in (0, 1))]
+    wishes += [(at, 50, at % 7) for at in range(200, 400)]
+    applications = [
+        {"id": at, "candidate_id": key(number), "position_id": position, "score": score}
+        for at, (number, position, score) in enumerate(wishes)
+    ]
+    tables = {"candidates": people, "candidate_loads": loads, "applications": applications}
+    return awkward.write_data(tmp_path_factory.mktemp("chained"), tables)
+
+
+@pytest.fixture(params=["sample_dir", "awkward_dir", "chained_dir"])
 def data_dir(request):
     return request.getfixturevalue(request.param)
 
@@ -21,16 +46,16 @@ def test_outcomes_are_those_of_inserting_one_by_one(spark, data_dir):
     ids, emails = map(set, zip(*sql_rows("SELECT id, email FROM candidates", data_dir), strict=True))
     offers = f"SELECT load_id, id, email, is_valid FROM ({plain_sql('checked_loads')}) ORDER BY load_id"
     expected = []
-    for load_id, key, email, is_valid in sql_rows(offers, data_dir):
+    for load_id, offered_id, email, is_valid in sql_rows(offers, data_dir):
         if not is_valid:
             outcome = "invalid"
-        elif key in ids:
+        elif offered_id in ids:
             outcome = "duplicate_id"
         elif email is not None and email in emails:
             outcome = "duplicate_email"
         else:
             outcome = "accepted"
-            ids.add(key)
+            ids.add(offered_id)
             emails.add(email)
         expected.append((load_id, outcome))
     assert rows_of(replay_candidate_inserts(spark, data_dir)) == expected
@@ -46,3 +71,8 @@ def test_shortlists_are_the_candidates_best_stable_matching(spark, data_dir):
     seated = brute_force.stable_matching(pairs, seats)
     expected = [(guest, host, -standing, wish) for guest, host, wish, standing in seated]
     assert rows_of(stable_shortlists(spark, data_dir)) == expected
+
+
+def test_a_long_chain_and_a_shared_phone_each_form_one_cluster(spark, chained_dir):
+    expected = [(key(at), key(0), 120) for at in range(120)] + [(key(at), key(200), 200) for at in range(200, 400)]
+    assert rows_of(candidate_identity_clusters(spark, chained_dir)) == expected
