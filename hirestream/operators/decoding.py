@@ -3,31 +3,39 @@
 A payload counts only if it is one complete UTF-8 JSON object. A field that is absent or of the
 wrong type is null, and its neighbours survive. The last of a repeated key wins.
 
-``from_json`` is fast, but it does not tell ``true`` from ``"true"`` in a text field, and it keeps
-an earlier value when a repeated key is mistyped. The few payloads where that could matter are
-read a second time with VARIANT fields, which keep the JSON type of each value.
+``from_json`` is fast, but it does not tell ``true`` from ``"true"`` in a text field, respells
+fractions there, and keeps an earlier value when a repeated key is mistyped. The few payloads where
+that could matter are read a second time, all as text, after their strings and numbers are tagged.
 
 The helpers return Spark SQL text, which for a wide schema is planned much faster than the same
 expressions built column by column.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+import secrets
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from hirestream.schemas import DOUBLE, TEXT, TIME, VARIANT, record
+from hirestream.schemas import DOUBLE, LONG, TEXT, TIME, record
 
 _STANDARD_JSON = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault'
 )"""
 
-# The parts of an ISO-8601 time.
-_DATE = r"\d{4}-\d\d-\d\d"
-_MINUTE = r"[T ]\d\d:\d\d"
-_SECOND = r":\d\d(\.\d+)?"
-_ZONE = r"(Z|[+-]\d\d(:?\d\d)?)"
+# The key of the frame around a payload, and of the element that ends it. No sender can know it, so
+# no payload can close the frame and pass off its own text as the rest of it.
+_SEAL = f"k{secrets.token_hex(8)}"
+_FIRST_READING = f"get(_frame.{_SEAL}, 0)"
+
+# What stands between the quotes of a JSON string.
+_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
+
+# An ISO-8601 time: as Spark casts it unchanged, and in any basic or extended calendar form.
+_ZONE = r"(Z|[+-]\d\d(?::?\d\d)?)"
+_FULL_TIME = rf"^\d{{4}}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?{_ZONE}\z"
+_ANY_TIME = rf"^(\d{{4}})(-?)(\d\d)\2(\d\d)(?:[T ](\d\d)(?:(:?)(\d\d)(?:\6(\d\d)(?:[.,](\d+))?)?)?{_ZONE}?)?\z"
 
 # The first and last second of the years 1 to 9999.
 _FIRST_SECOND, _LAST_SECOND = -62_135_596_800, 253_402_300_799
@@ -42,111 +50,124 @@ def _leaves(schema: StructType, prefix: str = "") -> Iterator[tuple[str, DataTyp
             yield prefix + field.name, field.dataType
 
 
-def _retyped(kind: DataType, leaf_type: Callable[[DataType], DataType]) -> DataType:
+def _times_as_text(kind: DataType) -> DataType:
     if isinstance(kind, StructType):
-        return record(**{field.name: _retyped(field.dataType, leaf_type) for field in kind})
-    return leaf_type(kind)
+        return record(**{field.name: _times_as_text(field.dataType) for field in kind})
+    return TEXT if kind == TIME else kind
 
 
 def _any(conditions: Iterable[str]) -> str:
     return f"({' OR '.join(conditions) or 'false'})"
 
 
-def _frame(payload: str, shape: DataType) -> str:
-    """Parse the payload as the ``body`` of a frame, which exposes anything that trails it."""
+def _sealed(shape: DataType) -> DataType:
+    return record(shape, **{_SEAL: TEXT}) if isinstance(shape, StructType) else shape
+
+
+def _with_frame(rows: DataFrame, payload: str, shape: DataType) -> DataFrame:
+    """Add ``_frame``: the payload parsed as the first of two elements, which exposes what trails it."""
     text = f"string({payload})"
-    framed = f"""concat('{{"body":[', {text}, '],"end":""}}')"""
-    frame = record(body=ArrayType(shape), end=TEXT, fault=TEXT)
-    return f"from_json(if(is_valid_utf8({text}), {framed}, NULL), '{frame.simpleString()}', {_STANDARD_JSON})"
+    framed = f"""concat('{{"{_SEAL}":[', {text}, ',{{"{_SEAL}":""}}]}}')"""
+    frame = record(**{_SEAL: ArrayType(_sealed(shape))}, fault=TEXT).simpleString()
+    parsed = f"from_json(if(is_valid_utf8({text}), {framed}, NULL), '{frame}', {_STANDARD_JSON})"
+    return rows.withColumn("_frame", F.expr(parsed))
 
 
 def _is_intact(payload: str) -> str:
-    """Whether ``_frame`` holds exactly one value, without any error of syntax."""
+    """Whether ``_frame`` holds exactly one object before its seal, without any error of syntax."""
     # A fault may be one of type or of syntax. Parsing without any field finds only the latter.
     syntax_fault = f"from_json(string({payload}), 'fault string', {_STANDARD_JSON}).fault"
-    is_closed = "_frame.end IS NOT NULL AND array_size(_frame.body) = 1"
-    return f"{is_closed} AND (_frame.fault IS NULL OR {syntax_fault} IS NULL)"
+    is_sealed = f"{_FIRST_READING} IS NOT NULL AND get(_frame.{_SEAL}, 1)['{_SEAL}'] IS NOT NULL"
+    return f"{is_sealed} AND (_frame.fault IS NULL OR {syntax_fault} IS NULL)"
 
 
-def _may_be_no_text(text: str, kind: DataType) -> str:
-    """Whether what ``from_json`` took for a text or a time may have been another JSON type."""
-    is_scalar = f"NOT contains({text}, ':')" if kind == TIME else f"{text} IN ('true', 'false')"
-    return f"startswith({text}, '{{') OR startswith({text}, '[') OR {is_scalar}"
+def _open(framed: DataFrame, payload: str, value: str, column: str) -> DataFrame:
+    """Add ``value`` as ``column``, or null unless ``_frame`` is intact.
+
+    Filters on the column stay above the generator, where they do not parse the payload again.
+    """
+    checked = framed.withColumn("_body", F.expr(f"if({_is_intact(payload)}, array({value}), NULL)"))
+    return checked.withColumn(column, F.explode_outer("_body")).drop("_frame", "_body")
+
 
+def _tagged(payload: str) -> str:
+    """Valid JSON in which each string, keys included, starts with ``s`` and each number is ``"n..."``."""
+    strings = f"""regexp_replace(string({payload}), r'"({_CHARACTERS})"', '"s$1"')"""
+    next_number = rf'\G((?:[^"\d-]++|"{_CHARACTERS}")*+)([\d.eE+-]++)'
+    return f"""regexp_replace({strings}, r'{next_number}', '$1"n$2"')"""
 
-def _number(variant: str, kind: DataType) -> str:
-    """The variant as a number of ``kind``; null if it was sent as anything else."""
-    allowed = "^(BIGINT|DECIMAL|DOUBLE)" if kind == DOUBLE else "^BIGINT"
-    value = f"try_cast({variant} AS {kind.simpleString()})"
-    return f"if(schema_of_variant({variant}) RLIKE '{allowed}', {value}, NULL)"
 
+def _members(tagged: str, names: Iterable[str]) -> str:
+    """The tagged text of each named member's last value, under its tagged name."""
+    fields = ", ".join(f"s{name} string" for name in names)
+    return f"from_json({tagged}, '{fields}')"
 
-def _corrected(first: str, variant: str, kind: DataType) -> str:
-    """The ``first`` reading of a value, corrected by its reading as a variant. Times stay text."""
+
+def _as_sent(tagged: str, kind: DataType) -> str:
+    """A tagged value as ``kind``; null if it was sent as anything else. Times stay text."""
     if isinstance(kind, StructType):
-        parts = {f.name: _corrected(f"{first}.{f.name}", f"{variant}.{f.name}", f.dataType) for f in kind}
-        return f"struct({', '.join(f'{value} AS {name}' for name, value in parts.items())})"
-    sent_as = f"schema_of_variant({variant})"
+        fields = ", ".join(f"{_as_sent(f'sent.s{field.name}', field.dataType)} AS {field.name}" for field in kind)
+        return f"transform(array({_members(tagged, kind.names)}), sent -> struct({fields}))[0]"
+    tag, value = f"left({tagged}, 1)", f"substr({tagged}, 2)"
     if kind == TEXT:
-        return f"if({sent_as} RLIKE '^(STRING|BIGINT|DECIMAL|DOUBLE)', {first}, NULL)"
+        return f"if({tag} IN ('s', 'n'), {value}, NULL)"
     if kind == TIME:
-        seconds = f"try_cast({first} AS bigint)"
-        return f"""CASE WHEN {sent_as} = 'STRING' THEN {first}
-            WHEN {sent_as} = 'BIGINT' AND {seconds} BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}
+        seconds = _as_sent(tagged, LONG)
+        return f"""CASE WHEN {tag} = 's' THEN {value} WHEN {seconds} BETWEEN {_FIRST_SECOND} AND {_LAST_SECOND}
             THEN string(timestampadd(SECOND, {seconds}, TIMESTAMP_NTZ '1970-01-01')) END"""
-    return _number(variant, kind)
+    return f"if({tag} = 'n', try_cast({value} AS {kind.simpleString()}), NULL)"
+
+
+def _may_be_no_text(text: str, kind: DataType) -> str:
+    """Whether what ``from_json`` took for a text or a time may have been sent as something else."""
+    is_fraction = rf"{text} < ':' AND {text} RLIKE r'^(-?\d+\.\d+(E-?\d+)?|.?-?Infinity.?|0)\z'"
+    is_scalar = f"NOT contains({text}, ':')" if kind == TIME else f"{text} IN ('true', 'false') OR {is_fraction}"
+    return f"startswith({text}, '{{') OR startswith({text}, '[') OR {is_scalar}"
 
 
 def _iso_time(text: str) -> str:
     """Read ISO-8601 text, in UTC if it names no zone. A cast alone would also take ``now``."""
-    day = f"left({text}, 10)"
-    minute = f"if(length({text}) > 10, substr({text}, 12, 5), '00:00')"
-    second = f"if(substr({text}, 17, 1) = ':', '', ':00')"
-    zone = f"if(substr({text}, 17) RLIKE '[Z+-]', '', 'Z')"
-    return rf"""try_cast(CASE
-        WHEN {text} RLIKE r'^{_DATE}{_MINUTE}{_SECOND}{_ZONE}\z' THEN {text}
-        WHEN {text} RLIKE r'^{_DATE}({_MINUTE}({_SECOND})?{_ZONE}?)?\z'
-        THEN concat({day}, 'T', {minute}, {second}, substr({text}, 17), {zone})
+    parts = f"regexp_replace({text}, r'{_ANY_TIME}', '$1-$3-$4T$5:$7:$8.$9@$10;')"
+    with_zeros = f"regexp_replace({parts}, '(?<=[T:.])(?=[:.@])', '00')"
+    return f"""try_cast(CASE
+        WHEN {text} RLIKE r'{_FULL_TIME}' THEN {text}
+        WHEN {text} RLIKE r'{_ANY_TIME}' THEN translate(replace({with_zeros}, '@;', 'Z'), '@;', '')
     END AS timestamp)"""
 
 
-def _is_bad_number(variant: str, kind: DataType) -> str:
-    return f"{variant} IS NOT NULL AND NOT is_variant_null({variant}) AND {_number(variant, kind)} IS NULL"
-
+def with_json_keys(rows: DataFrame, payload: str, column: str) -> DataFrame:
+    """Add the payload's top-level keys as ``column``; null unless it is one complete JSON object."""
+    return _open(_with_frame(rows, payload, MapType(TEXT, TEXT)), payload, f"map_keys({_FIRST_READING})", column)
 
-def _is_bad_time(text: str) -> str:
-    return f"{text} IS NOT NULL AND {_iso_time(text)} IS NULL"
 
+def with_json_list(rows: DataFrame, payload: str, key: str, column: str) -> DataFrame:
+    """Add as ``column`` what the payload lists under ``key``; null unless it is one complete JSON object.
 
-def _open(framed: DataFrame, payload: str, body: str, column: str) -> DataFrame:
-    """Add as ``column`` the one value of ``body``, or null unless ``_frame`` is intact.
-
-    Filters on the column stay above the generator, where they do not parse the payload again.
+    Its ``size`` is null unless the key holds a list. Its ``first`` is the JSON text of the first
+    element if that is an object, and not merely a text that spells one.
     """
-    checked = framed.withColumn("_body", F.expr(f"if({_is_intact(payload)}, {body}, NULL)"))
-    return checked.withColumn(column, F.explode_outer("_body")).drop("_frame", "_body")
-
-
-def with_json_object(rows: DataFrame, payload: str, shape: DataType, column: str) -> DataFrame:
-    """Add the payload as a struct or map of ``shape``; null unless it is one complete JSON object."""
-    return _open(rows.withColumn("_frame", F.expr(_frame(payload, shape))), payload, "_frame.body", column)
+    items, sent = f"{_FIRST_READING}.{key}", f"{_members(_tagged(payload), [key])}.s{key}"
+    is_list = f"_frame.fault IS NULL OR startswith({sent}, '[')"
+    may_be_text = rf"""contains({payload}, '"{{') OR contains({payload}, r'"\u007')"""
+    is_object = rf"startswith(get({items}, 0), '{{') AND (NOT ({may_be_text}) OR {sent} RLIKE r'^\[\s*\{{')"
+    listed = f"struct(array_size({items}) AS size, if({is_object}, get({items}, 0), NULL) AS first)"
+    value = f"if({is_list}, {listed}, struct(int(NULL) AS size, string(NULL) AS first))"
+    return _open(_with_frame(rows, payload, record(**{key: ArrayType(TEXT)})), payload, value, column)
 
 
 def decode_json(rows: DataFrame, payload: str, schema: StructType, flag_mistyped: bool = False) -> DataFrame:
     """Add a column for each field of ``schema``, read from the JSON in column ``payload``.
 
     Integers must be whole-number literals that fit their type. Times are ISO-8601 text or whole
-    epoch seconds. A number in a text field reads as text. The field ``a.b`` of a nested schema
-    becomes the column ``a_b``.
+    epoch seconds. A number in a text field reads as it was written. The field ``a.b`` of a nested
+    schema becomes the column ``a_b``.
 
     ``is_object`` tells whether the payload could be read at all. With ``flag_mistyped``,
-    ``is_mistyped`` tells whether a number field held something else, or a time field bad text.
+    ``is_mistyped`` tells whether a top-level number field held something else, or a time bad text.
     """
     leaves = dict(_leaves(schema))
     texts = {path: kind for path, kind in leaves.items() if kind in (TEXT, TIME)}
-    first = _frame(payload, _retyped(schema, lambda kind: TEXT if kind == TIME else kind))
-    second = _frame(payload, _retyped(schema, lambda _: VARIANT)) + ".body"
-    framed = rows.withColumn("_frame", F.expr(first))
+    framed = _with_frame(rows, payload, _times_as_text(schema))
 
     values = {
         path.replace(".", "_"): _iso_time(f"_fields.{path}") if kind == TIME else f"_fields.{path}"
@@ -154,17 +175,18 @@ def decode_json(rows: DataFrame, payload: str, schema: StructType, flag_mistyped
     }
     values["is_object"] = "_fields IS NOT NULL"
     if flag_mistyped:
-        numbers = {path: kind for path, kind in leaves.items() if path not in texts}
-        bad_numbers = _any(_is_bad_number(f"sent.{path}", kind) for path, kind in numbers.items())
-        bad_times = _any(_is_bad_time(f"_fields.{path}") for path, kind in texts.items() if kind == TIME)
-        has_bad_number = f"_frame.fault IS NOT NULL AND exists({second}, sent -> {bad_numbers})"
-        framed = framed.withColumn("_bad_number", F.expr(has_bad_number))
+        numbers = {name: leaves[name] for name in schema.names if name in leaves and name not in texts}
+        bad_numbers = _any(f"m.s{n} IS NOT NULL AND {_as_sent(f'm.s{n}', kind)} IS NULL" for n, kind in numbers.items())
+        times = [f"_fields.{path}" for path, kind in texts.items() if kind == TIME]
+        bad_times = _any(f"{time} IS NOT NULL AND {_iso_time(time)} IS NULL" for time in times)
+        has_bad_number = f"exists(array({_members(_tagged(payload), schema.names)}), m -> {bad_numbers})"
+        is_faulty = f"_frame.fault IS NOT NULL AND {_is_intact(payload)}"
+        framed = framed.withColumn("_bad_number", F.expr(f"{is_faulty} AND {has_bad_number}"))
         values["is_mistyped"] = f"_fields IS NOT NULL AND (_bad_number OR {bad_times})"
 
-    in_doubt = _any(_may_be_no_text(f"_frame.body[0].{path}", kind) for path, kind in texts.items())
-    corrected = f"transform({second}, sent -> {_corrected('_frame.body[0]', 'sent', schema)})"
-    body = f"if(_frame.fault IS NOT NULL OR {in_doubt}, {corrected}, _frame.body)"
-    decoded = _open(framed, payload, body, "_fields")
+    in_doubt = _any(_may_be_no_text(f"{_FIRST_READING}.{path}", kind) for path, kind in texts.items())
+    value = f"if(_frame.fault IS NOT NULL OR {in_doubt}, {_as_sent(_tagged(payload), _sealed(schema))}, {_FIRST_READING})"
+    decoded = _open(framed, payload, value, "_fields")
     return decoded.selectExpr("*", *(f"{value} AS {name}" for name, value in values.items())).drop(
         "_fields", "_bad_number"
     )

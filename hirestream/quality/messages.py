@@ -4,15 +4,15 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType
+from pyspark.sql.types import StructType
 
 from hirestream.functions.constraints import first_reason
 from hirestream.functions.times import MILLISECOND, SECOND, elapsed
-from hirestream.operators.decoding import decode_json, with_json_object
+from hirestream.operators.decoding import decode_json, with_json_keys
 from hirestream.operators.groups import stack
 from hirestream.operators.running import max_before, running
 from hirestream.operators.verdicts import accepted, refused
-from hirestream.plans.scratch import materialize
+from hirestream.plans.scratch import materialize, materialize_counted
 from hirestream.schemas import APPLICATION_EVENT, MESSAGE, MESSAGE_ADDRESS, TEXT, pick, record
 from hirestream.sources.dataset import MESSAGE_TABLES, archived_topic, read_table
 from hirestream.sources.events import ALLOWED_LAG_SECONDS, application_events, event_time
@@ -46,10 +46,10 @@ def split_events(messages: DataFrame, store: Store) -> DataFrame:
 
 def compare_keys(messages: DataFrame, declared: list[str]) -> DataFrame:
     """How often, and when, each declared or sent top-level key occurs in readable payloads."""
-    payloads = with_json_object(messages, "msg_value", MapType(TEXT, TEXT), "sent").dropna(subset="sent")
+    payloads = with_json_keys(messages, "msg_value", "keys").dropna(subset="keys")
     # Producers use few lists of keys, so the lists are counted first and taken apart afterwards.
     layouts = materialize(
-        payloads.groupBy(F.map_keys("sent").alias("keys")).agg(
+        payloads.groupBy("keys").agg(
             F.count("*").alias("messages"), F.min("msg_time").alias("first"), F.max("msg_time").alias("last")
         )
     )
@@ -97,7 +97,8 @@ def find_late_events(messages: DataFrame) -> DataFrame:
         *MESSAGE_ADDRESS, event_time().alias("event_time"), source.alias("time_source")
     )
     newest = max_before(F.col("event_time"))
-    compared = running(materialize(times), ["msg_partition"], ["msg_offset"], newest_before=newest)
+    times, count = materialize_counted(times)
+    compared = running(times, ["msg_partition"], ["msg_offset"], count, newest_before=newest)
     late = compared.where(elapsed("event_time", "newest_before") > ALLOWED_LAG_SECONDS * SECOND)
     return late.withColumn("late_ms", elapsed("event_time", "newest_before", MILLISECOND))
 

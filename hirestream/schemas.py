@@ -1,7 +1,6 @@
 """Declared schemas of every table, message and JSON payload."""
 
 from pyspark.sql.types import (
-    ArrayType,
     BinaryType,
     BooleanType,
     DataType,
@@ -13,7 +12,6 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampType,
-    VariantType,
 )
 
 BYTES = BinaryType()
@@ -24,7 +22,6 @@ INT = IntegerType()
 LONG = LongType()
 TEXT = StringType()
 TIME = TimestampType()
-VARIANT = VariantType()
 
 
 def record(*parts: StructType, **fields: DataType) -> StructType:
@@ -109,7 +106,6 @@ METRIC_PAYLOAD = record(
 )
 
 # The body of a profile response lists its results, each of which should be a PROFILE.
-PROFILE_ENVELOPE = record(results=ArrayType(TEXT))
 PROFILE = record(
     login=record(uuid=TEXT),
     name=record(first=TEXT, last=TEXT),

@@ -1,12 +1,12 @@
 """Nested answers of the profile service, read as flat candidate rows."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirestream.functions.constraints import first_reason
-from hirestream.operators.decoding import decode_json, with_json_object
+from hirestream.operators.decoding import decode_json, with_json_list
 from hirestream.operators.verdicts import accepted, refused
-from hirestream.schemas import CANDIDATE, PROFILE, PROFILE_ENVELOPE, PROFILE_RESPONSE
+from hirestream.schemas import CANDIDATE, PROFILE, PROFILE_RESPONSE
 from hirestream.sources.dataset import read_table
 
 # The profile fields that go by another name as candidate columns.
@@ -21,31 +21,20 @@ _CANDIDATE_COLUMNS = {
 }
 
 
-def _first_result() -> Column:
-    """The JSON of the first result, unless that is a text which merely spells an object."""
-    body, first = F.col("body"), F.get("envelope.results", 0)
-    results = F.from_json(body, "results variant")["results"]
-    kind = F.schema_of_variant(F.try_variant_get(results, "$[0]", "variant"))
-    # Only a body in which some text opens with a brace, plain or escaped, is parsed again.
-    is_text = (body.contains('"{') | body.contains('"\\u007')) & kind.eqNullSafe("STRING")
-    return F.when(first.startswith("{") & ~is_text, first)
-
-
 def open_responses(responses: DataFrame) -> DataFrame:
     """Add to each response its first result as the JSON text ``profile``.
 
     ``result_count`` is the number of results. ``reason`` is null if the first is a profile,
     however incomplete, and otherwise says why the response carries none.
     """
-    opened = with_json_object(responses, "body", PROFILE_ENVELOPE, "envelope")
     reason = first_reason(
         http_error=~F.col("http_status").eqNullSafe(200),
-        unreadable=F.col("envelope").isNull(),
-        no_results=F.col("envelope.results").isNull(),
-        empty_results=F.col("profile").isNull(),
+        unreadable=F.col("results").isNull(),
+        no_results=F.col("results.size").isNull(),
+        empty_results=F.col("results.first").isNull(),
     )
-    derived = {"result_count": F.array_size("envelope.results"), "reason": reason}
-    return opened.withColumn("profile", _first_result()).withColumns(derived).drop("envelope")
+    derived = {"profile": F.col("results.first"), "result_count": F.col("results.size"), "reason": reason}
+    return with_json_list(responses, "body", "results", "results").withColumns(derived).drop("results")
 
 
 def read_profiles(responses: DataFrame) -> DataFrame:

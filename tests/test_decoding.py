@@ -30,6 +30,7 @@ def test_only_one_complete_object_is_readable(spark):
     readable = ["{}", ' {"n": 1}\n', '{"other": [1, {"n": 2}]}', '{"n": "text"}']
     unreadable = [None, "", "null", "5", "[]", '[{"n": 1}]', '{"n": 1', '{"n": 1} x', '{"n": 1},{"n": 2}']
     unreadable += ["{'n': 1}", '{"n": 1,}', '{"x": NaN}', '{"n": 1}]}', b'{"name": "\xff"}']
+    unreadable += ['{"n":1}],"x":[1', '{"n":1}],"end":"x"} junk', '{"n":1},{}],"x":[{}', '{}],"body":[{"n":1}']
     expected = dict.fromkeys(readable, True) | dict.fromkeys(unreadable, False)
     assert decode(spark, expected, "is_object") == expected
     assert set(decode(spark, unreadable, "n").values()) == {None}
@@ -49,6 +50,8 @@ def test_numbers(spark):
 
 def test_texts_take_numbers_but_no_other_type(spark):
     expected = {r'"é\n😀"': "é\n😀", '""': "", "12": "12", '"true"': "true", '"[1]"': "[1]"}
+    expected |= {literal: literal for literal in ("12345678.5", "1.50", "1e2", "-0", "1e999")}
+    expected |= {r'"5 \"n\": \\", "n": "x"': '5 "n": \\', '"' + r"\n" * 20_000 + '", "n": "x"': "\n" * 20_000}
     expected |= dict.fromkeys(["true", "[1]", '{"a": 1}', '"a", "name": null'])
     assert decode_field(spark, "name", expected) == expected
 
@@ -62,6 +65,9 @@ def test_times_are_iso_text_or_epoch_seconds(spark):
         '"2025-02-03"': ten.replace(hour=0),
         '"2025-02-03T10:00:00.123456Z"': ten.replace(microsecond=123456),
         "1738576800": ten,
+        '"20250203T100000Z"': ten,
+        '"20250203T1130+0130"': ten,
+        '"2025-02-03T10:00:00,5Z"': ten.replace(microsecond=500000),
     }
     invalid = ['"1738576800"', "1738576800.5", "9" * 18, '"2025"', '"10:00"', '"now"']
     expected |= dict.fromkeys([*invalid, '"2025-02-30T10:00:00Z"'])
@@ -72,6 +78,9 @@ def test_a_mistyped_field_is_flagged_and_spares_its_neighbours(spark):
     expected = {
         '{"n": "1", "name": "a"}': True,
         '{"n": {"deep": [1]}, "name": "a"}': True,
+        '{"n": {"k": 1, "k": 2}, "name": "a"}': True,
+        '{"n": 1, "n": {"deep": {"k": 1, "k": 2}, "n": 2}, "name": "a"}': True,
+        '{"at": "20250203T101112Z", "name": "a"}': False,
         '{"at": "last spring", "name": "a"}': True,
         '{"n": null, "at": null, "N": "x", "name": "a"}': False,
         '{"n": "1", "n": 1, "name": "a"}': False,
@@ -82,12 +91,12 @@ def test_a_mistyped_field_is_flagged_and_spares_its_neighbours(spark):
 
 def test_damaged_payloads_read_like_in_the_standard_library(spark):
     chance = random.Random(0)
-    payloads = set()
-    for _ in range(3000):
+    payloads, fragments = set(), ['}],"x":[{', '}],"end":""}', "},{", ',"n":{"n":1,"n":2}', ',"n":3']
+    for _ in range(4000):
         text = list('{"name": "a\\"b", "n": "x", "more": [1, {"n": 2}], "n": 15, "x": true}')
         for _ in range(chance.randint(1, 3)):
             at = chance.randrange(len(text))
-            text[at : at + chance.randint(0, 2)] = chance.choice(["", *'{}[]",:\\ 1\t'])
+            text[at : at + chance.randint(0, 2)] = chance.choice(["", *'{}[]",:\\ 1\t', *fragments])
         payloads.add("".join(text))
 
     def parsed(text):
@@ -108,3 +117,18 @@ def test_the_last_repeated_key_counts_inside_a_profile(spark):
     profiles = read_profiles(spark.createDataFrame([(1, None, 200, body)], PROFILE_RESPONSE))
     fields = profiles.selectExpr("age", "nationality", "full_name", "unix_seconds(registered_at)")
     assert rows_of(fields) == [(2, "B", None, 0)]
+
+
+def test_a_repeated_branch_of_another_type_hides_the_earlier_one(spark):
+    expected = {
+        '{"results": [{"nat": "A"}], "results": 5}': (None, None, None, "no_results"),
+        '{"results": 5, "results": [{"nat": "A"}]}': (None, "A", 1, None),
+        '{"results": [{"dob": {"age": 3}, "dob": 7, "nat": "A"}]}': (None, "A", 1, None),
+        '{"results": [{"dob": {"age": 3}, "dob": [{"age": 4}]}]}': (None, None, 1, None),
+        '{"results": [{"dob": 7, "dob": {"age": 3, "age": 4}}]}': (4, None, 1, None),
+        r'{"results": [{"dob": "{\"age\": 3}", "nat": "A"}, 1]}': (None, "A", 2, None),
+        '{"results": ["{}", {"k": 1, "k": 2}]}': (None, None, 2, "empty_results"),
+    }
+    profiles = read_profiles(spark.createDataFrame([(1, None, 200, body) for body in expected], PROFILE_RESPONSE))
+    found = rows_of(profiles, "body", "age", "nationality", "result_count", "reason")
+    assert {row[0]: row[1:] for row in found} == expected
