@@ -15,9 +15,10 @@ from hirestream.jobs.deletes import (
     erase_candidates_from_topics,
     metrics_after_deletes,
 )
-from hirestream.jobs.end_to_end import profiles_to_dashboard
+from hirestream.jobs.end_to_end import profiles_to_dashboard, serve_new_installation
 from hirestream.jobs.export import export_table_snapshot, positions_as_json
 from hirestream.jobs.ingest import ingest_profiles, profile_intake_by_day
+from hirestream.jobs.restore import restore_tables_from_topics
 from hirestream.jobs.setup import create_tables_and_default_positions
 from hirestream.jobs.submit import assign_serial_ids, submit_application_requests
 from hirestream.jobs.upsert import upsert_candidates
@@ -36,6 +37,7 @@ from hirestream.models.acceptance import predict_acceptance
 from hirestream.models.recommendations import recommend_positions
 from hirestream.models.scores import fit_score_rule, predict_scores
 from hirestream.models.segments import applicant_segments
+from hirestream.quality.audit import audit_stored_constraints
 from hirestream.quality.constraints import (
     column_completeness,
     length_violations,
@@ -53,6 +55,7 @@ from hirestream.quality.messages import (
     topic_offset_ranges,
 )
 from hirestream.quality.reconciliation import (
+    reconcile_published_metrics,
     reconcile_table_and_topic,
     stale_event_attributes,
     unprocessed_candidates,
@@ -107,6 +110,8 @@ _ALL: tuple[Query, ...] = (
     erase_candidates_from_topics,
     metrics_after_deletes,
     profiles_to_dashboard,
+    serve_new_installation,
+    restore_tables_from_topics,
     export_table_snapshot,
     positions_as_json,
     ingest_profiles,
@@ -149,6 +154,7 @@ _ALL: tuple[Query, ...] = (
     orphan_requests,
     replay_candidate_inserts,
     column_completeness,
+    audit_stored_constraints,
     candidate_identity_clusters,
     decode_application_events,
     quarantine_application_events,
@@ -158,6 +164,7 @@ _ALL: tuple[Query, ...] = (
     reconcile_table_and_topic,
     unprocessed_candidates,
     stale_event_attributes,
+    reconcile_published_metrics,
     audit_scores,
     age_bonus_impact,
     star_applications,

@@ -3,6 +3,7 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hirestream import schemas
 from hirestream.catalog import QUERIES
@@ -17,25 +18,32 @@ from hirestream.cli.options import (
     option,
     parquet_input,
 )
-from hirestream.jobs import backfill, deletes, end_to_end, export, ingest, setup, submit, upsert
+from hirestream.functions.constraints import CONSTRAINTS
+from hirestream.jobs import backfill, deletes, end_to_end, export, ingest, restore, setup, submit, upsert
+from hirestream.jobs.importing import import_rows
 from hirestream.metrics import daily, dashboard
 from hirestream.metrics.changelog import published_messages
 from hirestream.models.acceptance import estimate_acceptance
 from hirestream.models.recommendations import suggest_positions
 from hirestream.models.scores import estimate_scores
+from hirestream.operators.groups import stack
+from hirestream.quality.audit import audit_tables
 from hirestream.quality.messages import split_events
-from hirestream.sources.dataset import read_table
+from hirestream.sources.batches import superseded_batches
+from hirestream.sources.dataset import table_location
 from hirestream.sources.folders import Folder
 from hirestream.sources.store import APPLICATION_TOPIC, CANDIDATE_TOPIC
 from hirestream.sources.topics import open_source, open_topic
 
 COMMANDS = Commands()
 
-_POSITIONS = option("--positions", "Parquet rows to load into an empty position table")
+_POSITIONS = option("--positions", "Parquet rows to check and load into an empty position table")
 
 
-def _given_positions(call: Call) -> DataFrame | None:
-    return call.rows(call.args.positions, schemas.POSITION) if call.args.positions else None
+def _load_given_positions(call: Call) -> None:
+    setup.create_tables(call.store)
+    if call.args.positions and call.store.positions.read().isEmpty():
+        import_rows(call.rows(call.args.positions, schemas.POSITION), "positions", call.store, ["id"])
 
 
 def _utc_time(text: str) -> datetime:
@@ -46,18 +54,34 @@ def _utc_time(text: str) -> datetime:
 @COMMANDS.add("setup", STORE | _POSITIONS)
 def _setup(call: Call) -> DataFrame:
     """Create the three tables and add the default positions."""
-    setup.create_tables(call.store, _given_positions(call))
+    _load_given_positions(call)
     setup.add_default_positions(call.store)
     return call.store.positions.read()
 
 
 @COMMANDS.add("import", STORE | option("--data", "data folder or snapshot", required=True))
-def _import(call: Call) -> None:
-    """Fill the store's empty tables from a data folder."""
-    for name, table in reversed(call.store.stored_tables().items()):
-        table.create()
-        if table.read().isEmpty():
-            table.append(read_table(call.spark, call.args.data, name))
+def _import(call: Call) -> DataFrame:
+    """Insert a data folder's tables under all constraints, and quarantine the rows that break one."""
+
+    def imported(name: str) -> DataFrame:
+        rows = call.spark.read.parquet(table_location(call.args.data, name))
+        return import_rows(rows, name, call.store).select(F.lit(name).alias("table_name"), "reason")
+
+    return stack(map(imported, CONSTRAINTS)).groupBy("table_name", "reason").count()
+
+
+@COMMANDS.add("audit", STORE)
+def _audit(call: Call) -> DataFrame:
+    """Check the stored tables against all constraints, and write the offending rows to a report."""
+    return audit_tables(call.store.read_stored(), call.store)
+
+
+@COMMANDS.add("restore", STORE | BOTH_TOPICS)
+def _restore(call: Call) -> DataFrame:
+    """Replace the three stored tables by what the two event topics tell."""
+    topics = call.source(CANDIDATE_TOPIC, "candidates"), call.source(APPLICATION_TOPIC, "applications")
+    restore.restore_tables(*(topic.read() for topic in topics), call.store.pinned())
+    return dashboard.table_totals(**call.store.read_stored())
 
 
 @COMMANDS.add("ingest", STORE | RESPONSES)
@@ -91,22 +115,24 @@ def _refresh(call: Call) -> DataFrame:
 def _run_all(call: Call) -> DataFrame:
     """Run every stage from profiles to metrics, and count the records at each."""
     responses = call.rows(call.args.responses, schemas.PROFILE_RESPONSE)
-    end_to_end.run_all_stages(responses, _given_positions(call), call.store)
+    _load_given_positions(call)
+    end_to_end.run_all_stages(responses, None, call.store)
     return end_to_end.stage_totals(call.store)
 
 
 @COMMANDS.add("upsert", STORE | parquet_input("--loads", "offered candidate rows"))
 def _upsert(call: Call) -> DataFrame:
     """Merge offered rows into the candidate table."""
-    loads = call.rows(call.args.loads, schemas.CANDIDATE_LOAD)
-    return upsert.load_candidates(loads, call.store.candidates.read(), call.store).groupBy("outcome").count()
+    store, loads = call.store.pinned(), call.rows(call.args.loads, schemas.CANDIDATE_LOAD)
+    return upsert.load_candidates(loads, store.candidates.read(), store).groupBy("outcome").count()
 
 
 @COMMANDS.add("delete", STORE | parquet_input("--requests", "delete requests"))
 def _delete(call: Call) -> None:
     """Delete the requested candidates with their applications, and the requested positions."""
-    store, requests = call.store, call.rows(call.args.requests, schemas.DELETE_REQUEST)
+    store, requests = call.store.pinned(), call.rows(call.args.requests, schemas.DELETE_REQUEST)
     deletes.delete_candidates(requests, store.candidates.read(), store.applications.read(), store)
+    store = store.pinned()
     deletes.delete_positions(requests, store.positions.read(), store.applications.read(), store)
 
 
@@ -153,10 +179,11 @@ def _snapshot(call: Call) -> DataFrame:
     return export.export_snapshot(call.store.read_stored(), Folder(call.spark, call.args.to))
 
 
-@COMMANDS.add("superseded", STORE)
+@COMMANDS.add("superseded", STORE | option("--snapshots", "also list the replaced snapshots in this folder"))
 def _superseded(call: Call) -> None:
     """List the folders that the tables no longer need, for a retention job to remove."""
-    for location in call.store.superseded():
+    snapshots = superseded_batches(Folder(call.spark, call.args.snapshots)) if call.args.snapshots else []
+    for location in [*call.store.superseded(), *(snapshot.folder.location for snapshot in snapshots)]:
         print(location)
 
 

@@ -20,7 +20,6 @@ from hirestream.jobs import end_to_end, ingest
 from hirestream.metrics.definitions import METRICS
 from hirestream.operators.groups import stack
 from hirestream.sources.store import APPLICATION_TOPIC, CANDIDATE_TOPIC
-from hirestream.sources.topics import ArchivedTopic
 from hirestream.streaming import archive, bursts, deduplicated, latency, leaderboard, replicas, windows
 from hirestream.streaming.applications import apply_for_candidates
 from hirestream.streaming.metrics import serve_metrics
@@ -108,21 +107,10 @@ def _hours(call: Call) -> DataFrame:
     return windows.read_hours(call.store)
 
 
-@COMMANDS.add(
-    "minutes",
-    STREAM
-    | SOURCE
-    | option("--replay-periods", "replay an archive once, in this many periods of time", type=int),
-)
+@COMMANDS.add("minutes", STREAM | SOURCE)
 def _minutes(call: Call) -> DataFrame:
-    """Append the final count of each minute that the watermark closes."""
-    source, periods = call.source(APPLICATION_TOPIC), call.args.replay_periods
-    if not periods:
-        windows.close_minutes(source.stream(), call.store, call.options)
-    elif isinstance(source, ArchivedTopic):
-        windows.replay_minutes(source, periods, call.store, call.options)
-    else:
-        raise SystemExit("--replay-periods needs a .parquet archive as --source.")
+    """Append the final count of each minute that the watermark closes, and quarantine late events."""
+    windows.close_minutes(call.source(APPLICATION_TOPIC).stream(), call.store, call.options)
     return windows.read_minutes(call.store)
 
 

@@ -1,5 +1,7 @@
-"""The constraints that a single candidate row has to meet."""
+"""The declared constraints of the stored tables, and those checks that need only a single row."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass, field
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -37,11 +39,38 @@ def ascii_lower(text: Column | str) -> Column:
     return F.translate(text, ascii_uppercase, ascii_lowercase)
 
 
+@dataclass(frozen=True)
+class Constraints:
+    """What a table demands beyond its primary key ``id``. ``references`` names a table for each column."""
+
+    text_limits: Mapping[str, int]
+    unique: str | None = None
+    references: Mapping[str, str] = field(default_factory=dict)
+    uuids: tuple[str, ...] = ()
+
+    def has_valid_id(self) -> Column:
+        """Whether the row has an id, and a UUID where the table wants one; never null."""
+        return is_uuid(F.col("id")).eqNullSafe(True) if "id" in self.uuids else F.col("id").isNotNull()
+
+    def is_too_long(self) -> Column:
+        """Whether any text of the row is over its limit; never null."""
+        return F.greatest(F.lit(False), *(F.length(name) > limit for name, limit in self.text_limits.items()))
+
+
+# Each table comes after those that it refers to.
+CONSTRAINTS = {
+    "positions": Constraints({"name": 100}, unique="name"),
+    "candidates": Constraints(TEXT_LIMITS, unique="email", uuids=("id",)),
+    "applications": Constraints(
+        {"status": 20}, references={"candidate_id": "candidates", "position_id": "positions"}, uuids=("candidate_id",)
+    ),
+}
+
+
 def candidate_fault() -> Column:
     """Why a row of candidate columns could not be stored even in an empty table, or null."""
-    overlong = [F.length(name) > limit for name, limit in TEXT_LIMITS.items()]
     return first_reason(
         missing_id=F.col("id").isNull(),
         malformed_id=~is_uuid(F.col("id")),
-        too_long=F.greatest(*overlong),
+        too_long=CONSTRAINTS["candidates"].is_too_long(),
     )

@@ -1,4 +1,4 @@
-"""Ranges and shares, as the metrics and reports show them."""
+"""Ranges and shares, as the metrics and reports show them, and checksums."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -27,3 +27,8 @@ def experience_range(years: Column) -> Column:
 def percent(part: Column, whole: Column) -> Column:
     """``part`` as a percentage of ``whole``; null if that is zero."""
     return F.try_divide(part.cast("double") * 100, whole.cast("double"))
+
+
+def checksum(*columns: str) -> Column:
+    """Aggregate rows to a number that depends on all their values, but not on their order."""
+    return F.sum(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28, 0)"))

@@ -1,6 +1,7 @@
 """How decided applications reach the application table, the application topic and a quarantine."""
 
 from collections.abc import Callable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,8 +34,10 @@ def _outbox(
 ) -> Outbox:
     topic, quarantine = store.topic(APPLICATION_TOPIC), store.quarantine(name, source)
     source_only = StructType([field for field in source if field.name not in _DECISION.names])
+    journal = store.table(f"{name}_journal", record(source_only, _DECISION, **{id_column: LONG}))
     return Outbox(
-        store.table(f"{name}_journal", record(source_only, _DECISION, **{id_column: LONG})),
+        # Both journals give out application ids, so a commit to either must fail a writer of the other.
+        replace(journal, shares_head_with=journal.folder.parent / "announcements_journal"),
         table=lambda rows, batch: store.applications.append(with_id(accepted(rows)), batch),
         topic=lambda rows, batch: topic.publish(accepted(rows).select(application_message()), batch),
         quarantine=lambda rows, batch: quarantine.append(refused(rows), batch),
@@ -73,7 +76,11 @@ def last_application_id(store: Store) -> int:
     }
     given = []
     for outbox, last in last_in_journal.items():
-        if outbox.journal.live_batches():
+        if outbox.journal.newest_batch():
             outbox.deliver_pending()
             given.append(outbox.journal.read_newest().agg(last.alias("id")))
-    return highest_id(stack([store.applications.read().select("id"), *given]))
+    if not given:
+        return highest_id(store.applications.read())
+    last_given = highest_id(stack(given))
+    # The filter reaches the files' statistics, so the table is read only where an import went beyond.
+    return highest_id(store.applications.read().where(F.col("id") > last_given)) or last_given

@@ -14,10 +14,15 @@ from hirestream.sources.topics import Topic
 def publish_stored_applications(
     applications: DataFrame, candidates: DataFrame, positions: DataFrame, topic: Topic
 ) -> DataFrame:
-    """Publish, with all 18 fields, every application of a stored candidate; return the messages."""
+    """Publish, with all 18 fields, every application of a stored candidate; return what was published.
+
+    The topic must be empty, or its consumers would count applications twice.
+    """
+    if not topic.read().isEmpty():
+        raise ValueError("A backfill needs a new topic, but this one holds messages.")
     detailed = with_details(applications, candidates, positions, candidate_join="inner")
-    messages = detailed.select("application_id", *application_message())
-    topic.publish(messages, "backfill")
+    messages = materialize(detailed.select("application_id", *application_message()))
+    topic.publish(messages)
     return messages
 
 

@@ -85,7 +85,7 @@ def without_candidates(messages: DataFrame, erased_ids: DataFrame) -> DataFrame:
         for name in _NAMING_COLUMNS:
             kept = kept.join(F.broadcast(erased_ids.toDF(name)), name, "left_anti")
         return kept.select(messages.columns)
-    named, probed = _named_candidates(messages), _named_candidates(probe(messages))
+    named, probed = _named_candidates(messages), probe(messages.select(F.col("msg_key").alias("candidate_id")))
     hits = lookup(named, erased_ids, "candidate_id", "left_semi", probed).select(*MESSAGE_ADDRESS)
     return messages.join(materialize(hits), list(MESSAGE_ADDRESS), "left_anti")
 

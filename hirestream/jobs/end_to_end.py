@@ -8,12 +8,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from hirestream.jobs.ingest import admit_continuously, admit_profiles, profile_outbox
-from hirestream.jobs.setup import create_tables
+from hirestream.jobs.setup import create_tables, prepare_installation
 from hirestream.metrics.dashboard import table_totals
 from hirestream.metrics.definitions import PER_EXPERIENCE_RANGE, PER_POSITION, PER_SCORE_RANGE, Metric
 from hirestream.operators.groups import side_by_side
-from hirestream.sources.dataset import read_tables
+from hirestream.operators.joins import lookup
+from hirestream.plans.scratch import scratch_folder
+from hirestream.schemas import PROFILE_RESPONSE
+from hirestream.sources.dataset import read_table, read_tables
+from hirestream.sources.dimensions import candidate_keys, position_names
 from hirestream.sources.store import APPLICATION_TOPIC, CANDIDATE_TOPIC, Store
+from hirestream.sources.topics import stream_parquet
 from hirestream.streaming.applications import apply_for_candidates
 from hirestream.streaming.metrics import last_published, serve_metrics
 from hirestream.streaming.runner import CATCH_UP, StreamOptions
@@ -25,8 +30,14 @@ def _apply(store: Store, options: StreamOptions = CATCH_UP) -> StreamingQuery |
 
 
 def run_all_stages(responses: DataFrame, positions: DataFrame | None, store: Store) -> None:
-    """Run each stage on what the one before it published. A second run changes nothing."""
-    create_tables(store, positions)
+    """Run each stage on what the one before it published. A second run changes nothing.
+
+    A new store starts with ``positions`` or, if none are given, with the default ones.
+    """
+    if positions is None:
+        prepare_installation(store)
+    else:
+        create_tables(store, positions)
     admit_profiles(responses, store)
     _apply(store)
     serve_metrics(store.topic(APPLICATION_TOPIC).stream(), store)
@@ -34,7 +45,11 @@ def run_all_stages(responses: DataFrame, positions: DataFrame | None, store: Sto
 
 @contextmanager
 def running_stages(responses: DataFrame, store: Store, interval: str) -> Iterator[list[StreamingQuery]]:
-    """Keep all stages running side by side on a stream of responses, and stop them with the block."""
+    """Keep all stages running side by side on a stream of responses, and stop them with the block.
+
+    A new store gets its tables and the default positions first.
+    """
+    prepare_installation(store)
     options = StreamOptions(interval=interval, background=True)
     queries = []
     try:
@@ -48,6 +63,14 @@ def running_stages(responses: DataFrame, store: Store, interval: str) -> Iterato
             query.stop()
 
 
+def drain(stages: list[StreamingQuery]) -> None:
+    """Wait until all that has arrived so far has passed through the ``running_stages``."""
+    for stage in stages:
+        # The first wait may end on a look at the source that began before the arrival.
+        stage.processAllAvailable()
+        stage.processAllAvailable()
+
+
 def stage_totals(store: Store) -> DataFrame:
     """One row with the number of records at every stage, read from what the stages wrote."""
 
@@ -76,3 +99,23 @@ def profiles_to_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     store = Store.scratch(spark)
     run_all_stages(*read_tables(spark, data_dir, "profile_responses", "positions"), store)
     return stage_totals(store)
+
+
+def serve_new_installation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve the responses from an empty store, with a restart halfway; return the applications made."""
+    responses = read_table(spark, data_dir, "profile_responses")
+    is_early = F.col("response_id") <= responses.agg(F.percentile_approx("response_id", 0.5)).first()[0]
+    store, inbox = Store.scratch(spark), scratch_folder(spark).location
+    for arrivals in (responses.where(is_early), responses.where(~is_early)):
+        arrivals.write.mode("append").parquet(inbox)
+        with running_stages(stream_parquet(spark, inbox, PROFILE_RESPONSE), store, "200 milliseconds") as stages:
+            drain(stages)
+
+    counts = last_published(store, [PER_POSITION]).select(
+        F.col("group_value").cast("long").alias("position_id"), F.col("application_count").alias("published_count")
+    )
+    made = lookup(store.applications.read(), candidate_keys(store.candidates.read(), "age"), "candidate_id")
+    made = lookup(made, position_names(store.positions.read()).join(counts, "position_id", "left"), "position_id")
+    return made.select(
+        "candidate_id", "age", "position_id", "position_name", "status", "experience_years", "score", "published_count"
+    )

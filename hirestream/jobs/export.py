@@ -5,11 +5,12 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hirestream.functions.numbers import checksum
 from hirestream.functions.payloads import json_payload
 from hirestream.functions.times import utc_date
 from hirestream.operators.groups import stack
 from hirestream.plans.scratch import scratch_folder
-from hirestream.sources.batches import commit_batch, live_batches
+from hirestream.sources.batches import commit_batch, live_batches, read_head
 from hirestream.sources.dataset import SCHEMAS, STORED_TABLES, read_table, table_location
 from hirestream.sources.dimensions import position_names
 from hirestream.sources.folders import Folder
@@ -23,18 +24,18 @@ def check_schema(name: str, rows: DataFrame) -> None:
 
 
 def manifest(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Count the rows and null cells of each table, those of applications per UTC date."""
+    """The rows, null cells and checksum of each table, those of applications per UTC date."""
 
-    def cells(name: str, rows: DataFrame) -> DataFrame:
+    def described(name: str, rows: DataFrame) -> DataFrame:
         day = utc_date("submitted_at") if name == "applications" else F.lit(None).cast("date")
         nulls = sum(F.col(column).isNull().cast("int") for column in rows.columns)
-        return rows.select(F.lit(name), day, nulls).toDF("table_name", "submitted_on", "nulls")
+        return rows.groupBy(F.lit(name).alias("table_name"), day.alias("submitted_on")).agg(
+            F.count("*").alias("row_count"),
+            F.sum(nulls).alias("null_cells"),
+            checksum(*SCHEMAS[name].names).alias("checksum"),
+        )
 
-    return (
-        stack(cells(name, rows) for name, rows in tables.items())
-        .groupBy("table_name", "submitted_on")
-        .agg(F.count("*").alias("row_count"), F.sum("nulls").alias("null_cells"))
-    )
+    return stack(described(name, rows) for name, rows in tables.items())
 
 
 def latest_snapshot(location: Folder) -> str:
@@ -46,6 +47,7 @@ def export_snapshot(tables: Mapping[str, DataFrame], location: Folder) -> DataFr
     """Copy the tables as one new snapshot, and return the manifest read from the copy.
 
     The snapshot takes the place of the previous one only if its manifest equals the source's.
+    If the previous one's does already, it stays and nothing is written.
     """
     spark = location.spark
     for name, rows in tables.items():
@@ -55,16 +57,21 @@ def export_snapshot(tables: Mapping[str, DataFrame], location: Folder) -> DataFr
     def saved_manifest(snapshot: str) -> DataFrame:
         return spark.read.schema(expected.schema).parquet(table_location(snapshot, "manifest"))
 
+    def is_current(snapshot: str) -> bool:
+        sides = saved_manifest(snapshot).union(expected).groupBy(expected.columns).count()
+        return sides.where(F.col("count") != 2).isEmpty()
+
     def write(target: Folder, _number: int) -> None:
         for name, rows in tables.items():
             rows.write.parquet(table_location(target.location, name))
         copies = {name: read_table(spark, target.location, name) for name in tables}
         manifest(copies).write.parquet(table_location(target.location, "manifest"))
-        sides = saved_manifest(target.location).union(expected).groupBy(expected.columns).count()
-        if not sides.where(F.col("count") != 2).isEmpty():
+        if not is_current(target.location):
             raise OSError(f"The copy in {target.location} differs from its source.")
 
-    commit_batch(location, write, since=0)
+    head = read_head(location)
+    if not (head.batch and is_current(latest_snapshot(location))):
+        commit_batch(location, write, since=0, head=head)
     return saved_manifest(latest_snapshot(location))
 
 

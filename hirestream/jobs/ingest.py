@@ -1,5 +1,7 @@
 """Turn profile responses into validated candidates, store them and announce each one."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -7,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from hirestream.functions.constraints import ascii_lower, candidate_fault, first_reason
 from hirestream.functions.numbers import percent
 from hirestream.functions.times import utc_date
-from hirestream.operators.joins import flag_listed, probe
+from hirestream.operators.groups import stack, top_per_key
+from hirestream.operators.joins import lookup
 from hirestream.operators.verdicts import accepted, keep_if_refused, refused
 from hirestream.plans.scratch import materialize
 from hirestream.schemas import CANDIDATE, CANDIDATE_DETAILS, PROFILE_RESPONSE, TEXT, record
@@ -19,42 +22,50 @@ from hirestream.sources.store import CANDIDATE_TOPIC, Store
 from hirestream.streaming.runner import CATCH_UP, StreamOptions, run_stream
 
 _REVIEWED = record(PROFILE_RESPONSE, CANDIDATE)
+# The columns that can clash, by reason. Of several reasons, the last in the alphabet is given.
+_STORED_KEYS = {"stored_id": "id", "stored_email": "email"}
+_DECIDED_KEYS = {"earlier_response": "id"}
+
 
+def _keys(rows: DataFrame, columns: Mapping[str, str], *kept: str) -> DataFrame:
+    """One row per non-null ``value`` of ``columns``, each under the ``reason`` that a clash with it gives."""
+    keys = rows.select(*kept, *(F.col(column).alias(reason) for reason, column in columns.items()))
+    return keys.unpivot(list(kept), None, "reason", "value").dropna(subset="value")
 
-def _first_claims(new: DataFrame) -> DataFrame:
-    """The earliest response per id, and among those the earliest per email."""
-    per_id = new.groupBy("id").agg(F.min(F.struct("response_id", "email")).alias("first"))
+
+def _first_claims(contenders: DataFrame) -> DataFrame:
+    """The earliest response per id, and among those that are not refused the earliest per email."""
+    per_id = contenders.groupBy("id").agg(F.min(F.struct("response_id", "email", "reason")).alias("first"))
     # Null emails never clash, so each of them forms a group of its own.
     without_email = F.when(F.col("email").isNull(), F.col("response_id"))
-    per_email = per_id.select("first.*").groupBy("email", without_email)
+    per_email = accepted(per_id.select("first.*")).groupBy("email", without_email)
     return per_email.agg(F.min("response_id").alias("response_id")).select("response_id")
 
 
-def review_profiles(responses: DataFrame, candidates: DataFrame) -> DataFrame:
+def _clashes(claims: DataFrame, candidates: DataFrame, decided: DataFrame | None) -> DataFrame:
+    """The claims that lose, each with its ``clash``. One scan of the candidates checks ids and emails."""
+    taken, columns = _keys(candidates, _STORED_KEYS), _STORED_KEYS
+    if decided is not None:
+        taken, columns = taken.union(_keys(decided, _DECIDED_KEYS)), columns | _DECIDED_KEYS
+    clashing = lookup(_keys(claims, columns, *claims.columns), taken, ["reason", "value"], "left_semi")
+    marked = materialize(stack([claims, clashing]).groupBy(claims.columns).agg(F.max("reason").alias("reason")))
+    losers = marked.join(_first_claims(accepted(marked) if decided is None else marked), "response_id", "left_anti")
+    return losers.select("response_id", F.coalesce("reason", F.lit("earlier_response")).alias("clash"))
+
+
+def review_profiles(responses: DataFrame, candidates: DataFrame, decided: DataFrame | None = None) -> DataFrame:
     """One row per response with its candidate columns and the ``reason`` for refusing it, if any.
 
+    A response with a stored email leaves its id to a later response. Given the ids that are
+    ``decided`` already, it does not: then an id's first valid response is final.
     The raw ``body`` is kept only where no profile could be read from it.
     """
-    profiles = materialize(
-        keep_if_refused(read_profiles(responses), "body")
-        .withColumns({"id": ascii_lower("id"), "reason": F.coalesce("reason", candidate_fault())})
-        .distinct()
-    )
-    claims = accepted(profiles).select("response_id", "id", "email")
-    probed = probe(claims)
-    claims = flag_listed(claims, candidates.select("id"), "stored_id", probed)
-    claims = materialize(flag_listed(claims, candidates.select("email").distinct(), "stored_email", probed))
-    first = _first_claims(claims.where(~F.col("stored_id") & ~F.col("stored_email")))
-    clash = first_reason(
-        stored_id=F.col("stored_id"),
-        stored_email=F.col("stored_email"),
-        earlier_response=F.col("is_first").isNull(),
-    )
-    return (
-        profiles.join(claims.drop("id", "email"), "response_id", "left")
-        .join(first.withColumn("is_first", F.lit(True)), "response_id", "left")
-        .select(*_REVIEWED.names, F.coalesce("reason", clash).alias("reason"))
-    )
+    checks = {"id": ascii_lower("id"), "reason": F.coalesce("reason", candidate_fault())}
+    profiles = materialize(keep_if_refused(read_profiles(responses), "body").withColumns(checks))
+    clashes = _clashes(accepted(profiles).select("response_id", "id", "email"), candidates, decided)
+    # Dropping repeats and joining both go by response_id, so the wide rows are shuffled once.
+    reviewed = top_per_key(profiles, ["response_id"], ["response_id"], 1).join(clashes, "response_id", "left")
+    return reviewed.select(*_REVIEWED.names, F.coalesce("reason", "clash").alias("reason"))
 
 
 def profile_outbox(store: Store) -> Outbox:
@@ -81,8 +92,21 @@ def admit_profiles(responses: DataFrame, store: Store) -> DataFrame:
 def admit_continuously(
     responses: DataFrame, store: Store, options: StreamOptions = CATCH_UP
 ) -> StreamingQuery:
-    """Admit a stream of responses batch by batch. Where two batches clash, the earlier one wins."""
-    return run_stream("profiles", responses, lambda rows, _batch: admit_profiles(rows, store), store, options)
+    """Admit a stream of responses batch by batch. Where two batches clash, the earlier one wins.
+
+    An id's first valid response decides about it for good, so the candidates do not depend on where
+    the batches of an ordered stream end.
+    """
+
+    def review(new: DataFrame) -> DataFrame:
+        refusals = store.quarantine("profiles", _REVIEWED).read()
+        decided = refusals.where(F.col("reason").isin("stored_email", "earlier_response")).select("id")
+        return review_profiles(new, store.candidates.read(), decided.distinct())
+
+    def admit(rows: DataFrame, _batch: str) -> None:
+        profile_outbox(store).send_undecided(rows, "response_id", review)
+
+    return run_stream("profiles", responses, admit, store, options)
 
 
 def count_outcomes(verdicts: DataFrame) -> DataFrame:

@@ -29,7 +29,7 @@ def create_tables(store: Store, positions: DataFrame | None = None) -> None:
         store.positions.append(positions)
 
 
-def add_default_positions(store: Store) -> None:
+def add_default_positions(store: Store, batch: str | None = None) -> None:
     """Append the default names that are absent, with ids that continue the stored ones."""
     default_name = F.when(F.col("name").isin(*DEFAULT_POSITIONS), F.col("name"))
     stored = store.positions.read().agg(
@@ -39,7 +39,14 @@ def add_default_positions(store: Store) -> None:
     absent = F.array_except(F.lit(list(DEFAULT_POSITIONS)), "present")
     added = stored.select("last_id", F.posexplode(absent).alias("place", "name"))
     if not added.isEmpty():
-        store.positions.append(added.withColumn("id", F.col("last_id") + F.col("place") + 1))
+        store.positions.append(added.withColumn("id", F.col("last_id") + F.col("place") + 1), batch)
+
+
+def prepare_installation(store: Store) -> None:
+    """Create the tables and, the first time that a store has no positions, add the default ones."""
+    create_tables(store)
+    if store.positions.read().isEmpty():
+        add_default_positions(store, "first-start")
 
 
 def create_tables_and_default_positions(spark: SparkSession, data_dir: str) -> DataFrame:

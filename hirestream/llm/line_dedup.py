@@ -15,44 +15,57 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirestream.llm.arrays import let, prefix_scan
-from hirestream.llm.corpus import document_key, packed, save_step, unpacked, words
+from hirestream.llm.corpus import WHITE_SPACE, blanked, document_key, join_by_document, packed, save_step, unpacked, words
 from hirestream.operators.groups import stack
 from hirestream.operators.joins import lookup
 
+_LENGTH_BITS = 4
 
-def _anchors(tokens: Column, max_edits: int) -> Column:
-    """Hashes of long stretches of a line, of which any line within ``max_edits`` has at least one.
+
+def _anchors(line: Column, count: Column, max_edits: int) -> Column:
+    """Hashes of stretches of a line of ``count`` words, of which any line within ``max_edits`` has one.
 
     k edits leave one of k + 1 disjoint stretches untouched. Either that is the one at the line's
-    end, or it is the s-th from the start and has moved by at most s words. The stretches' length is
-    a power of two, so that lines of nearly equal length mostly agree on it.
+    end, or it is the s-th from the start and has moved by at most s words. The stretches are cut to
+    fit the shorter line, whose length is rounded down so that there are few to choose from.
     """
 
-    def width(count: Column) -> Column:
-        share = F.greatest(F.floor(count / (max_edits + 1)), F.lit(1))
-        return F.pow(2, F.length(F.bin(share)) - 1).cast("int")
+    def width(shorter: Column) -> Column:
+        dropped = F.greatest(F.length(F.bin(shorter)) - _LENGTH_BITS, F.lit(0))
+        rounded = shorter.bitwiseAND(F.call_function("shiftleft", F.lit(-1), dropped))
+        return F.greatest((rounded / (max_edits + 1)).cast("int"), F.lit(1))
 
     def stretches(size: Column) -> Column:
-        starts = [(nth, nth * size + shift + 1) for nth in range(max_edits) for shift in range(-nth, nth + 1)]
-        return F.array(*(F.xxhash64(F.lit(n), F.slice(tokens, at, size)) for n, at in [*starts, (-1, -size)]))
+        def cut(text: Column, length: Column) -> Column:
+            return F.call_function("substring_index", text, F.lit(" "), length)
+
+        ends = [(nth, (nth + 1) * size + shift) for nth in range(1, max_edits) for shift in range(-nth, nth + 1)]
+        found = [(0, cut(line, size)), *((nth, cut(cut(line, end), -size)) for nth, end in ends), (-1, cut(line, -size))]
+        return F.array(*(F.xxhash64(F.lit(nth), stretch) for nth, stretch in found))
 
-    widths = F.array_distinct(F.array(width(F.size(tokens)), width(F.size(tokens) - max_edits)))
+    widths = F.array_distinct(F.array(*(width(count - fewer) for fewer in range(max_edits + 1))))
     return F.array_distinct(F.flatten(F.transform(widths, stretches)))
 
 
 def _first_occurrences(docs: DataFrame, max_edits: int, min_words: int) -> DataFrame:
-    """The place (``doc``, ``line_no``) at which each distinct line first stands, and its ``anchors``."""
-    lines = docs.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    lines = lines.where(F.col("line").rlike(r"\S")).withColumn("words", words("line"))
+    """The place (``doc``, ``line_no``) at which each distinct line first stands, and its ``anchors``.
+
+    This is the only step that looks into every line, so it works on text with single blanks and
+    never splits it into words.
+    """
+    line = F.col("line")
+    lines = (
+        docs.select("doc", F.posexplode(F.split(blanked(F.col("text"), keep="\n"), "\n")).alias("line_no", "line"))
+        .withColumn("line", F.trim(F.when(line.contains("  "), F.regexp_replace(line, " +", " ")).otherwise(line)))
+        .withColumn("count", F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1)
+    )
+    anchors = F.when(F.col("count") >= min_words, _anchors(line, F.col("count"), max_edits))
     hashed = lines.select(
-        F.unhex(F.md5(F.concat_ws(" ", "words"))).alias("digest"),
-        F.struct(
-            "doc",
-            "line_no",
-            F.when(F.size("words") >= min_words, _anchors(F.col("words"), max_edits)).alias("anchors"),
-        ).alias("first"),
+        F.unhex(F.md5(line)).alias("digest"),
+        F.struct("doc", "line_no", anchors.alias("anchors"), (line == "").alias("blank")).alias("first"),
     )
-    return hashed.groupBy("digest").agg(F.min("first").alias("first")).select("first.*")
+    firsts = hashed.groupBy("digest").agg(F.min("first").alias("first")).select("first.*")
+    return firsts.where(~F.col("blank")).drop("blank")
 
 
 def _suspects(docs: DataFrame, firsts: DataFrame) -> DataFrame:
@@ -65,7 +78,7 @@ def _suspects(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     def picked(lines: Column) -> Column:
         return F.transform("line_nos", lambda at: F.struct(at.alias("line_no"), lines[at].alias("line")))
 
-    found = lookup(docs, wanted, "doc", "inner").select("doc", F.inline(let(F.split("text", "\n"), picked)))
+    found = join_by_document(docs, wanted).select("doc", F.inline(let(F.split("text", "\n"), picked)))
     ordered = found.distinct().orderBy("doc", "line_no")
     return ordered.withColumn("rank", F.monotonically_increasing_id())
 
@@ -162,7 +175,8 @@ def _only_lines(lines: Column, kept: Column) -> Column:
         chosen = F.transform(F.sort_array(F.concat(kept, blank)), lambda at: lines[at])
         return F.struct(F.concat_ws("\n", chosen).alias("text"), (F.size(lines) - F.size(blank)).alias("n_lines"))
 
-    return let(F.array_compact(F.transform(lines, lambda line, at: F.when(~line.rlike(r"\S"), at))), rebuilt)
+    places = F.transform(lines, lambda line, at: F.when(F.ltrim(line, F.lit(WHITE_SPACE)) == "", at))
+    return let(F.array_compact(places), rebuilt)
 
 
 def dedup_lines(
@@ -194,7 +208,7 @@ def dedup_lines(
         F.count("near_no").alias("n_near"),
     )
     how = "inner" if drop_emptied else "left"
-    judged = lookup(packed(docs, doc=document_key()), save_step(verdicts), "doc", how)
+    judged = join_by_document(packed(docs, doc=document_key()), save_step(verdicts), how)
     judged = judged.fillna(0, ["n_first", "n_near"]).withColumn(
         "left", let(F.split("row.text", "\n"), lambda lines: _only_lines(lines, F.coalesce("kept", F.array())))
     )

@@ -47,13 +47,14 @@ def table_totals(applications: DataFrame, candidates: DataFrame, positions: Data
     return side_by_side(rows.agg(F.count("*").alias(f"total_{name}")) for name, rows in tables)
 
 
-def charted_values(messages: DataFrame, *metrics: Metric) -> DataFrame:
-    """The current values that the panels show, with each experience range's ``percent``.
+def shown_updates(messages: DataFrame, *metrics: Metric) -> DataFrame:
+    """The updates that reach a panel: the null range has no bar or slice, but the null position has a line."""
+    return metric_updates(messages, metrics).where(PER_POSITION.is_topic() | F.col("group_value").isNotNull())
+
 
-    The null range has no bar or slice, whereas the null position has its line in the table.
-    """
-    current = current_values(metric_updates(messages, metrics))
-    shown = current.where(PER_POSITION.is_topic() | F.col("group_value").isNotNull())
+def charted_values(messages: DataFrame, *metrics: Metric) -> DataFrame:
+    """The current values that the panels show, with each experience range's ``percent``."""
+    shown = current_values(shown_updates(messages, *metrics))
     count = F.col("application_count").cast("double")
     share = percent(count, F.sum(count).over(Window.partitionBy("topic")))
     return shown.withColumn("percent", F.when(PER_EXPERIENCE_RANGE.is_topic(), share))

@@ -1,4 +1,6 @@
-WITH sent AS (SELECT topic, msg_time FROM metric_updates)
+WITH sent AS (
+    SELECT topic, msg_time FROM metric_updates WHERE topic = 'applications_per_position' OR group_value IS NOT NULL
+)
 SELECT refresh_id, session_id, refreshed_at,
     (epoch_us(refreshed_at) - epoch_us(p.msg_time)) // 1000 AS position_age_ms,
     (epoch_us(refreshed_at) - epoch_us(s.msg_time)) // 1000 AS score_age_ms,

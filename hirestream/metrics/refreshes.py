@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirestream.functions.times import MILLISECOND, SECOND, elapsed
-from hirestream.metrics.changelog import metric_updates
-from hirestream.metrics.dashboard import PANELS
+from hirestream.metrics.dashboard import PANELS, shown_updates
 from hirestream.operators.groups import stack
 from hirestream.operators.joins import lookup
 from hirestream.operators.running import max_before, previous_row, running, running_sum
@@ -61,7 +60,7 @@ def totals_at_refreshes(
 
 def panel_ages(refreshes: DataFrame, metric_messages: DataFrame) -> DataFrame:
     """For every logged refresh, the time since each panel's last update; null before its first."""
-    updates = metric_updates(metric_messages).selectExpr("topic", "msg_time AS moment", "0 AS is_refresh")
+    updates = shown_updates(metric_messages, *PANELS).selectExpr("topic", "msg_time AS moment", "0 AS is_refresh")
     looks = refreshes.selectExpr("refresh_id", "session_id", "refreshed_at AS moment", "1 AS is_refresh")
     timeline = materialize(stack([updates.distinct(), looks]).fillna(0, "refresh_id"))
     updated = {panel: max_before(F.when(m.is_topic(), F.col("moment"))) for m, panel in PANELS.items()}

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirestream.functions.constraints import TEXT_LIMITS, ascii_lower, candidate_fault, first_reason, is_uuid
+from hirestream.functions.constraints import CONSTRAINTS, TEXT_LIMITS, ascii_lower, first_reason, is_uuid
 from hirestream.operators.first_come import grant_first_come
 from hirestream.operators.groups import stack
 from hirestream.operators.joins import flag_listed, lookup, probe
@@ -72,27 +72,49 @@ def check_foreign_keys(rows: DataFrame, candidates: DataFrame, positions: DataFr
     return checked.where(F.col("unknown_candidate") | F.col("unknown_position")).distinct()
 
 
+def judge_inserts(offers: DataFrame, table: str, stored: Mapping[str, DataFrame]) -> DataFrame:
+    """Each ``turn`` with the ``reason`` for which ``table`` would refuse its row, if they came one by one.
+
+    Rows with the same turn are copies. A refused row blocks nothing. ``stored`` holds the present
+    rows of the table and of those that it refers to.
+    """
+    rules = CONSTRAINTS[table]
+    unique = [rules.unique] if rules.unique else []
+    fault = first_reason(bad_id=~rules.has_valid_id(), too_long=rules.is_too_long())
+    offers = offers.select("turn", "id", *unique, *rules.references, fault.alias("fault"))
+
+    listed = {name: stored[table].select(name) for name in ("id", *unique)}
+    listed |= {name: stored[parent].select(F.col("id").alias(name)) for name, parent in rules.references.items()}
+    probed, offers = probe(offers), offers.distinct()
+    for name, values in listed.items():
+        offers = flag_listed(offers, values.distinct(), f"has_{name}", probed)
+    bars = [F.col(f"has_{name}") for name in unique]
+    bars += [F.col(name).isNotNull() & ~F.col(f"has_{name}") for name in rules.references]
+    is_barred = F.greatest(F.col("fault").isNotNull(), "has_id", *bars)
+    offers = materialize(offers.select("turn", "id", *unique, "fault", "has_id", is_barred.alias("barred")))
+
+    contenders = offers.where(~F.col("barred"))
+    if rules.unique:
+        # A null clashes with nothing, so it claims a value that no other row can have.
+        claim = F.coalesce(F.concat(F.lit("@"), rules.unique), F.col("turn").cast("string"))
+        holders = grant_first_come(contenders.select("turn", "id", claim).toDF("turn", "a", "b")).select("a", "turn")
+    else:
+        holders = contenders.groupBy("id").agg(F.min("turn"))
+
+    clash = (
+        F.when(F.col("holder") == F.col("turn"), None)
+        .when(F.col("has_id") | (F.col("holder") < F.col("turn")), "duplicate_id")
+        .otherwise("duplicate_value" if rules.unique else "unknown_reference")
+    )
+    return lookup(offers, holders.toDF("id", "holder"), "id").select("turn", F.coalesce("fault", clash).alias("reason"))
+
+
 def insert_outcomes(loads: DataFrame, candidates: DataFrame) -> DataFrame:
     """What a database would answer to each offered row if they came one by one, by ``load_id``."""
-    is_valid = candidate_fault().isNull().alias("is_valid")
-    offers = loads.select("load_id", ascii_lower("id").alias("id"), "email", is_valid)
-    probed = probe(offers)
-    offers = flag_listed(offers.distinct(), candidates.select("id"), "id_stored", probed)
-    offers = materialize(flag_listed(offers, candidates.select("email").distinct(), "email_stored", probed))
-
-    contenders = offers.where(F.col("is_valid") & ~F.col("id_stored") & ~F.col("email_stored"))
-    # A null email clashes with nothing, so it claims a value that no other row can have.
-    email_claim = F.coalesce(F.concat(F.lit("@"), "email"), F.col("load_id").cast("string"))
-    granted = grant_first_come(contenders.select("load_id", "id", email_claim).toDF("turn", "a", "b"))
-    holders = granted.select(F.col("a").alias("id"), F.col("turn").alias("holder"))
-
-    outcome = (
-        F.when(~F.col("is_valid"), "invalid")
-        .when(F.col("holder") == F.col("load_id"), "accepted")
-        .when(F.col("id_stored") | (F.col("holder") < F.col("load_id")), "duplicate_id")
-        .otherwise("duplicate_email")
-    )
-    return lookup(offers, holders, "id").select("load_id", outcome.alias("outcome"))
+    offers = loads.withColumns({"turn": F.col("load_id"), "id": ascii_lower("id")})
+    outcomes = judge_inserts(offers, "candidates", {"candidates": candidates}).toDF("load_id", "outcome")
+    renamed = {"bad_id": "invalid", "too_long": "invalid", "duplicate_value": "duplicate_email"}
+    return outcomes.replace(renamed, subset="outcome").fillna("accepted", "outcome")
 
 
 def profile_columns(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirestream.functions.constraints import first_reason
+from hirestream.metrics.changelog import current_values, metric_updates
+from hirestream.metrics.definitions import GROUP, aggregate_metrics, metric_events
 from hirestream.operators.groups import stack
 from hirestream.operators.joins import lookup, probe
 from hirestream.schemas import MESSAGE_ADDRESS
@@ -12,6 +14,13 @@ from hirestream.sources.dimensions import position_names
 from hirestream.sources.events import application_events, candidate_events
 
 _COPIED_DETAILS = ("full_name", "gender", "age", "email", "phone", "city", "country", "nationality")
+_FIGURES = {
+    "count": "application_count",
+    "score": "total_score",
+    "experience": "total_experience_years",
+    "age": "average_age",
+}
+_TOLERANCE = 1e-6
 
 
 def compare_applications(applications: DataFrame, messages: DataFrame) -> DataFrame:
@@ -76,9 +85,9 @@ def find_stale_details(messages: DataFrame, candidates: DataFrame, positions: Da
 
     people = candidates.select("id", F.struct(*_COPIED_DETAILS).alias("candidate"))
     places = position_names(positions).select("position_id", F.struct("position_name").alias("position"))
-    probed = decode(probe(messages))
-    events = lookup(decode(messages, "position_name", *_COPIED_DETAILS), people, "id", probed=probed)
-    events = lookup(events, places, "position_id", probed=probed)
+    keys = probe(messages.select(F.col("msg_key").alias("id")))
+    events = lookup(decode(messages, "position_name", *_COPIED_DETAILS), people, "id", probed=keys)
+    events = lookup(events, places, "position_id", probed=decode(probe(messages)))
     comparisons = F.array(
         *(comparison(name, "candidate") for name in _COPIED_DETAILS),
         comparison("position_name", "position"),
@@ -86,6 +95,36 @@ def find_stale_details(messages: DataFrame, candidates: DataFrame, positions: Da
     return events.select(*MESSAGE_ADDRESS, F.inline(comparisons)).where("differs").drop("differs")
 
 
+def compare_metrics(application_messages: DataFrame, metric_messages: DataFrame) -> DataFrame:
+    """Each metric group's recomputed and last published figures, and a ``finding`` on how they compare."""
+    sides = {
+        "recomputed": aggregate_metrics(metric_events(application_messages)),
+        "published": current_values(metric_updates(metric_messages)),
+    }
+    both = stack(
+        rows.select(*GROUP, *(F.col(column).alias(f"{side}_{name}") for name, column in _FIGURES.items()))
+        for side, rows in sides.items()
+    )
+    paired = both.groupBy(*GROUP).agg(*(F.max(name).alias(name) for name in both.columns if name not in GROUP))
+
+    def agrees(name: str) -> Column:
+        ours, theirs = (F.col(f"{side}_{name}").cast("double") for side in sides)
+        return F.coalesce(F.abs(ours - theirs) <= _TOLERANCE, ours.eqNullSafe(theirs))
+
+    finding = first_reason(
+        unpublished=F.col("published_count").isNull(),
+        no_events=F.col("recomputed_count").isNull(),
+        equal=F.least(*map(agrees, _FIGURES)),
+        differs=F.lit(True),
+    )
+    return paired.withColumn("finding", finding)
+
+
+def reconcile_published_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The metric groups as the dashboard shows them, beside what the application topic adds up to."""
+    return compare_metrics(*read_tables(spark, data_dir, "application_messages", "metric_messages"))
+
+
 def reconcile_table_and_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The applications that were never published, published too often, or never stored."""
     return compare_applications(*read_tables(spark, data_dir, "applications", "application_messages"))

@@ -42,13 +42,17 @@ def summarise_positions(positions: DataFrame, applications: DataFrame) -> DataFr
         .agg(*(_quantile(share).alias(name) for name, share in _QUARTILES.items()))
     )
     counts = ["application_count", "applicant_count"]
-    share = percent(F.col("application_count"), applications.agg(F.count("*")).scalar())
+    # The window sees one row per position, unknown ones included, since their applications count too.
+    share = percent(F.col("application_count"), F.sum("application_count").over(Window.partitionBy()))
     return (
         position_names(positions)
-        .join(volumes, "position_id", "left")
+        .withColumn("is_stored", F.lit(True))
+        .join(volumes, "position_id", "full")
         .join(quartiles, "position_id", "left")
         .fillna(0, counts)
-        .select("position_id", "position_name", *counts, share.alias("percent_of_all"), *_QUARTILES)
+        .withColumn("percent_of_all", share)
+        .where("is_stored")
+        .select("position_id", "position_name", *counts, "percent_of_all", *_QUARTILES)
     )
 
 

@@ -2,7 +2,10 @@
 
 A batch is written to a hidden folder and then renamed to ``batch=<number>-<since>-<name>``.
 Readers therefore never see half a write, and a writer that repeats a name after a restart adds
-nothing. Like a streaming checkpoint, this needs atomic renames and one writer at a time.
+nothing. Like a streaming checkpoint, this needs atomic renames.
+
+A single marker under ``_head`` names the last commit. A writer commits by renaming the marker that
+it saw when it began, so of two that overlap only one can, and the other fails.
 """
 
 import re
@@ -13,6 +16,11 @@ from dataclasses import dataclass
 from hirestream.sources.folders import Folder
 
 _BATCH_FOLDER = re.compile(r"batch=(\d+)-(\d+)-(.+)")
+_MARKER = re.compile(r"(\w+)@(.+)@(batch=.+)")
+
+
+class ConcurrentWriteError(OSError):
+    """Another writer committed first. Nothing of this write counts, and the job can be run again."""
 
 
 @dataclass(frozen=True)
@@ -30,9 +38,22 @@ class Batch:
         return self.since < self.number
 
 
+@dataclass(frozen=True)
+class Head:
+    """The last commit as it was seen at some moment: its ``marker`` among ``markers``, and its ``batch``."""
+
+    markers: Folder
+    marker: str | None = None
+    batch: Batch | None = None
+
+
+def _batch_at(folder: Folder) -> Batch | None:
+    found = _BATCH_FOLDER.fullmatch(folder.name)
+    return found and Batch(int(found[1]), int(found[2]), found[3], folder)
+
+
 def _finished_batches(folder: Folder) -> list[Batch]:
-    matches = filter(None, map(_BATCH_FOLDER.fullmatch, folder.children()))
-    return [Batch(int(m[1]), int(m[2]), m[3], folder / m[0]) for m in matches]
+    return [batch for name in folder.children() if (batch := _batch_at(folder / name))]
 
 
 def _split_by_liveness(folder: Folder) -> tuple[list[Batch], list[Batch]]:
@@ -54,23 +75,66 @@ def superseded_batches(folder: Folder) -> list[Batch]:
     return _split_by_liveness(folder)[1]
 
 
+def _finish(staging: Folder, batch: Batch) -> None:
+    (batch.folder.parent / "_names" / batch.name).make()
+    if not staging.rename(batch.folder) and not batch.folder.exists():
+        raise OSError(f"Cannot rename {staging.location} to {batch.folder.location}")
+
+
+def read_head(folder: Folder) -> Head:
+    """Look up the last commit, and finish it if its writer stopped right after moving the marker."""
+    markers = folder / "_head"
+    found = next(filter(None, map(_MARKER.fullmatch, markers.children())), None)
+    if not found:
+        return Head(markers)
+    attempt, table, name = found.groups()
+    home = folder if table == folder.name else folder.parent / table
+    staging, batch = home / "_staging" / attempt, _batch_at(home / name)
+    if staging.exists():
+        _finish(staging, batch)
+    return Head(markers, found[0], batch)
+
+
+def newest_batch(folder: Folder, head: Head) -> Batch | None:
+    """The folder's last batch. The folder is listed only if ``head`` does not name one of its own."""
+    if head.batch and head.batch.folder.parent.name == folder.name:
+        return head.batch
+    return next(reversed(_finished_batches(folder)), None)
+
+
 def has_batch(folder: Folder, name: str | None) -> bool:
     """Whether a batch of this name was finished."""
-    return name is not None and any(batch.name == name for batch in _finished_batches(folder))
+    return name is not None and (folder / "_names" / name).exists()
 
 
 def commit_batch(
-    folder: Folder, write: Callable[[Folder, int], None], name: str | None = None, since: int | None = None
+    folder: Folder,
+    write: Callable[[Folder, int], None],
+    name: str | None = None,
+    since: int | None = None,
+    head: Head | None = None,
 ) -> None:
     """Have ``write(target, number)`` fill the next batch, unless one of this name exists.
 
     With ``since``, the new batch takes the place of the one of that number and all later ones.
+    The commit fails if another has followed ``head``, which is the folder's present one by default.
     """
-    done = _finished_batches(folder)
-    if any(batch.name == name for batch in done):
+    head = head or read_head(folder)
+    if has_batch(folder, name):
         return
-    attempt = uuid.uuid4().hex
-    number = done[-1].number + 1 if done else 0
-    staging = folder / "_staging" / attempt
+    attempt, last = uuid.uuid4().hex, newest_batch(folder, head)
+    number = last.number + 1 if last else 0
+    batch = _batch_at(folder / f"batch={number:010d}-{number if since is None else since}-{name or attempt}")
+    staging, marker = folder / "_staging" / attempt, f"{attempt}@{folder.name}@{batch.folder.name}"
     write(staging, number)
-    staging.rename(folder / f"batch={number:010d}-{number if since is None else since}-{name or attempt}")
+
+    if head.marker:
+        won = (head.markers / head.marker).rename(head.markers / marker)
+    else:
+        first_head = folder / "_staging" / f"{attempt}-head"
+        (first_head / marker).make()
+        head.markers.parent.make()
+        won = first_head.rename(head.markers) and (head.markers / marker).exists()
+    if not won:
+        raise ConcurrentWriteError(f"Another writer committed while this one wrote to {folder.location}.")
+    _finish(staging, batch)

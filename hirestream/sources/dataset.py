@@ -55,9 +55,12 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
     return [read_table(spark, data_dir, name) for name in names]
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read one table in place as a stream, otherwise like ``read_table``."""
-    limit = _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+def stream_table(spark: SparkSession, data_dir: str, name: str, whole: bool = False) -> DataFrame:
+    """Read one table in place as a stream, otherwise like ``read_table``.
+
+    Its files are in no order, so a job that depends on arrival order takes it ``whole``, in one batch.
+    """
+    limit = None if whole else _BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     rows = stream_parquet(spark, table_location(data_dir, name), SCHEMAS[name], bytes_per_batch=limit)
     if name not in _WITH_PAYLOADS:
         return rows

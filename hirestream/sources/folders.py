@@ -27,6 +27,16 @@ class Folder:
         """The last part of the location."""
         return self.location.rstrip("/").rpartition("/")[2]
 
+    @property
+    def parent(self) -> Folder:
+        """The folder that holds this one."""
+        return Folder(self.spark, self.location.rstrip("/").rpartition("/")[0] or ".")
+
+    def exists(self) -> bool:
+        """Whether anything lies at the location."""
+        system, path = self._open()
+        return system.exists(path)
+
     def children(self) -> list[str]:
         """The sorted names of what the folder holds; none if it does not exist."""
         system, path = self._open()
@@ -43,12 +53,11 @@ class Folder:
         if not system.mkdirs(path):
             raise OSError(f"Cannot make {self.location}")
 
-    def rename(self, target: Folder) -> None:
-        """Give the folder a new location, which must be free."""
+    def rename(self, target: Folder) -> bool:
+        """Give the folder a new location; false if it is gone or that location is taken."""
         system, path = self._open()
         _, new_path = target._open()
-        if system.exists(new_path) or not system.rename(path, new_path):
-            raise OSError(f"Cannot rename {self.location} to {target.location}")
+        return system.exists(path) and not system.exists(new_path) and system.rename(path, new_path)
 
     def size(self) -> int:
         """The bytes of all files in the folder."""

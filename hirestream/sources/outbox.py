@@ -3,9 +3,10 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from hirestream.operators.joins import lookup
-from hirestream.plans.scratch import materialize
+from hirestream.plans.scratch import materialize_counted
 from hirestream.sources.tables import FolderTable
 
 Delivery = Callable[[DataFrame, str], None]
@@ -25,10 +26,9 @@ class Outbox:
 
     def deliver_pending(self) -> None:
         """Make every delivery that has no receipt yet. Only the newest batch can lack any."""
-        batches = self.journal.live_batches()
-        if not batches or batches[-1].is_rewrite:
+        newest = self.journal.newest_batch()
+        if not newest or newest.is_rewrite:
             return
-        newest = batches[-1]
         rows, receipts = self.journal.read([newest]), newest.folder / "_receipts"
         delivered = receipts.children()
         for destination, deliver in self._deliveries.items():
@@ -36,18 +36,31 @@ class Outbox:
                 deliver(rows, newest.name)
                 (receipts / destination).make()
 
-    def send(self, decisions: DataFrame, batch: str | None = None) -> None:
-        """Finish earlier deliveries, then save the decisions and deliver them."""
-        self.deliver_pending()
-        self.journal.append(decisions, batch)
+    def send(self, decide: Callable[[], DataFrame | None], batch: str | None = None) -> None:
+        """Finish earlier deliveries, then save and deliver what ``decide`` returns, unless ``batch`` is a repeat.
+
+        If another job saves decisions in the meantime, these rest on an old state, and saving fails.
+        """
+        journal = self.journal.pinned()
         self.deliver_pending()
+        if not journal.holds(batch) and (decisions := decide()) is not None:
+            journal.append(decisions, batch)
+            self.deliver_pending()
+
+    def undecided(self, rows: DataFrame, key: str) -> DataFrame:
+        """The rows whose ``key`` is not in the journal, of which only their range of keys is read."""
+        in_range = F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
+        return lookup(rows, self.journal.read().where(in_range).select(key), key, "left_anti")
 
     def send_undecided(self, rows: DataFrame, key: str, decide: Callable[[DataFrame], DataFrame]) -> None:
         """Decide and send the rows whose ``key`` is new. ``decide`` sees all earlier deliveries made."""
-        if self.journal.live_batches():
-            self.deliver_pending()
-            self.journal.compact()
-            rows = materialize(lookup(rows, self.journal.read().select(key), key, "left_anti"))
-            if rows.isEmpty():
-                return
-        self.send(decide(rows))
+
+        def decide_new() -> DataFrame | None:
+            if not self.journal.newest_batch():
+                return decide(rows)
+            new, count = materialize_counted(self.undecided(rows, key))
+            return decide(new) if count else None
+
+        self.deliver_pending()
+        self.journal.compact()
+        self.send(decide_new)

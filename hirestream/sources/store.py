@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DataType, StructType
 
 from hirestream import schemas
 from hirestream.plans.scratch import scratch_folder
-from hirestream.sources.batches import superseded_batches
+from hirestream.sources.batches import Head, read_head, superseded_batches
 from hirestream.sources.folders import Folder
 from hirestream.sources.jdbc import JdbcTable
 from hirestream.sources.tables import FolderTable, GrowingTable, Table
@@ -34,12 +34,20 @@ class Store:
     folder: Folder
     topics_at: str | None = None
     database_url: str | None = None
+    pinned_heads: Mapping[str, Head] = field(default_factory=dict, compare=False)
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> Store:
         """A new, empty store in the shared checkpoint folder."""
         return cls(scratch_folder(spark))
 
+    def pinned(self) -> Store:
+        """The store for a job that reads stored tables and then writes each at most once.
+
+        Such a write fails, rather than undoing it, if another job has written the table since this call.
+        """
+        return replace(self, pinned_heads={name: read_head(self.folder / "tables" / name) for name in _STORED})
+
     @property
     def candidates(self) -> Table:
         """The candidate table."""
@@ -73,7 +81,7 @@ class Store:
             # Spark would drop the table and its constraints, outside any transaction.
             raise ValueError(f"Table {name} is in a database, where jobs only read and append.")
         table = self.table(name, schemas.record(_STORED[name], **notes))
-        table.replace(rows)
+        replace(table, pinned_head=self.pinned_heads.get(name)).replace(rows)
         return table.read()
 
     def table(self, name: str, schema: StructType) -> FolderTable:
@@ -106,4 +114,4 @@ class Store:
     def _stored(self, name: str) -> Table:
         if self.database_url:
             return JdbcTable(self.folder.spark, self.database_url, name, _STORED[name])
-        return self.growing_table(name, _STORED[name])
+        return replace(self.growing_table(name, _STORED[name]), pinned_head=self.pinned_heads.get(name))

@@ -1,13 +1,13 @@
 """Parquet tables that jobs append to, replace or upsert into, one atomic batch at a time."""
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
-from typing import Protocol
+from dataclasses import dataclass, replace
+from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
-from hirestream.sources.batches import Batch, commit_batch, has_batch, live_batches
+from hirestream.sources.batches import Batch, Head, commit_batch, has_batch, live_batches, newest_batch, read_head
 from hirestream.sources.folders import Folder
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -44,24 +44,37 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
 
 @dataclass(frozen=True)
 class FolderTable:
-    """A Parquet table with a declared schema, optionally divided by some of its columns."""
+    """A Parquet table with a declared schema, optionally divided by some of its columns.
+
+    A table that ``shares_head_with`` a sibling never commits at the same time as that one.
+    """
 
     folder: Folder
     schema: StructType
     divided_by: Sequence[str] = ()
+    shares_head_with: Folder | None = None
+    pinned_head: Head | None = None
+
+    def pinned(self) -> Self:
+        """The same table for one write, which fails if any other has been committed since this call."""
+        return replace(self, pinned_head=self._head())
 
     def create(self) -> None:
         """Write a first batch without rows, which records the schema, unless the table exists."""
-        if not self.live_batches():
+        if not self.newest_batch():
             self.append(no_rows(self.folder.spark, self.schema), "created")
 
+    def newest_batch(self) -> Batch | None:
+        """The last write, if there was any."""
+        return newest_batch(self.folder, self._head())
+
     def live_batches(self) -> list[Batch]:
         """The batches that make up the table, oldest first."""
         return live_batches(self.folder)
 
     def holds(self, batch: str | None) -> bool:
         """Whether a batch of this name was written."""
-        return has_batch(self.folder, batch)
+        return bool(self.newest_batch()) and has_batch(self.folder, batch)
 
     def read(self, batches: Sequence[Batch] | None = None) -> DataFrame:
         """The current rows, or those of the given batches. Later writes do not affect them."""
@@ -73,7 +86,8 @@ class FolderTable:
 
     def read_newest(self) -> DataFrame:
         """The rows of the last write."""
-        return self.read(self.live_batches()[-1:])
+        newest = self.newest_batch()
+        return self.read([newest] if newest else [])
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
         """Add rows, unless a batch of this name was written before."""
@@ -89,13 +103,16 @@ class FolderTable:
         An older batch takes part only if it is no larger than all newer ones together. A row is
         thus rewritten about once per doubling of the table, however often small batches arrive.
         """
-        batches = self.live_batches()
+        table, batches = self.pinned(), self.live_batches()
         if len(batches) < most_batches:
             return
         sizes = [batch.folder.size() for batch in batches]
         first = next((at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :])), -2)
         rows = self.read(batches[first:])
-        self._commit(merge(rows) if merge else rows, None, since=batches[first].since)
+        table._commit(merge(rows) if merge else rows, None, since=batches[first].since)
+
+    def _head(self) -> Head:
+        return read_head(self.shares_head_with or self.folder)
 
     def _commit(self, rows: DataFrame, batch: str | None, since: int | None) -> None:
         rows = conform(rows, self.schema)
@@ -106,17 +123,18 @@ class FolderTable:
         def write(target: Folder, _number: int) -> None:
             rows.write.partitionBy(*self.divided_by).parquet(target.location)
 
-        commit_batch(self.folder, write, batch, since)
+        commit_batch(self.folder, write, batch, since, self.pinned_head or self._head())
 
 
 class GrowingTable(FolderTable):
     """A table that a stream can append to for years, without small batches piling up."""
 
     def append(self, rows: DataFrame, batch: str | None = None) -> None:
-        """Compact the earlier batches if they are many, and add the rows as a batch of their own."""
-        if not self.holds(batch):
+        """Add the rows as a batch of their own. Every sixteenth write looks whether to compact first."""
+        newest = self.newest_batch()
+        if newest and (newest.number + 1) % _MOST_BATCHES == 0 and not self.pinned_head and not self.holds(batch):
             self.compact()
-            super().append(rows, batch)
+        super().append(rows, batch)
 
 
 @dataclass(frozen=True)

@@ -7,7 +7,6 @@ a job does not know which kind it works on.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -159,24 +158,6 @@ class ArchivedTopic:
             files = len(input_files(ArchivedTopic(self.spark, location).read()))
         return ArchivedTopic(self.spark, location, math.ceil(files / count))
 
-    def replay(self, periods: int) -> Iterator[DataFrame]:
-        """Yield one stream several times, each time grown by the next period of ``msg_time``.
-
-        A job with a watermark needs this: an archive's files are in no order, so reading them a
-        few at a time would make most of the messages late.
-        """
-        sent = F.unix_micros("msg_time")
-        first, last = (moment or 0 for moment in self.read().agg(F.min(sent), F.max(sent)).first())
-        period = F.call_function("div", sent - first, F.lit((last - first) // periods + 1))
-        waiting, arrived = scratch_folder(self.spark) / "messages", scratch_folder(self.spark)
-        self._spread().withColumn("period", period).write.partitionBy("period").parquet(waiting.location)
-        stream = stream_parquet(self.spark, (arrived / "*").location, MESSAGE)
-        written = waiting.children()
-        for number in range(periods):
-            if f"period={number}" in written:
-                (waiting / f"period={number}").rename(arrived / str(number))
-                yield stream
-
     def _spread(self) -> DataFrame:
         messages = self.read()
         return spread_for_decoding(messages, input_files(messages))

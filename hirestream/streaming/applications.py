@@ -37,7 +37,7 @@ def draft_applications(
     noise are drawn from the candidate's id, so they are the same in every run.
     """
     events = candidate_events(messages).withColumnRenamed("id", "candidate_id")
-    probed = candidate_events(probe(messages), "id").withColumnRenamed("id", "candidate_id")
+    probed = probe(messages.select(F.col("msg_key").alias("candidate_id")))
     years = draw("candidate_id", "experience", *EXPERIENCE_LIMITS)
     drafts = flag_listed(events, candidate_keys(candidates), "is_stored", probed).withColumns(
         {
@@ -72,17 +72,14 @@ def apply_for_candidates(
     if not opening_count:
         _log.warning("There are no positions, so no candidate can apply.")
         return None
-    openings = materialize(with_serial_ids(position_names(positions), "opening", ["position_id"], after=0))
-    outbox = announcement_outbox(store)
-    last_id = last_application_id(store)
+    openings = materialize(with_serial_ids(position_names(positions), "opening", ["position_id"], 0, opening_count))
 
-    def submit(rows: DataFrame, batch: str) -> None:
-        nonlocal last_id
-        if outbox.journal.holds(batch):
-            return
+    def decide(rows: DataFrame) -> DataFrame:
         drafts = draft_applications(with_known_size(rows), read_candidates(), openings, opening_count)
-        outbox.send(drafts.withColumn("ids_after", F.lit(last_id)), batch)
-        last_id += accepted(outbox.journal.read_newest()).count()
+        return drafts.withColumn("ids_after", F.lit(last_application_id(store)))
+
+    def submit(rows: DataFrame, batch: str) -> None:
+        announcement_outbox(store).send(lambda: decide(rows), batch)
 
     return run_stream("applications", messages, submit, store, options)
 

@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirestream.functions.times import HOUR, MILLISECOND, elapsed
+from hirestream.functions.times import HOUR, MILLISECOND, elapsed, utc_date
 from hirestream.operators.joins import lookup
 from hirestream.operators.running import max_before, running
 from hirestream.plans.scratch import materialize
-from hirestream.schemas import INT, LONG, MESSAGE, MESSAGE_ADDRESS, TEXT, TIME, pick, record
+from hirestream.schemas import DATE, INT, LONG, MESSAGE, MESSAGE_ADDRESS, TEXT, TIME, pick, record
 from hirestream.sources.dataset import archived_topic
 from hirestream.sources.store import Store
-from hirestream.sources.tables import MergedTable
+from hirestream.sources.tables import GrowingTable, MergedTable
 from hirestream.streaming.runner import CATCH_UP, StreamOptions, run_stream
 
 MATCH_WINDOW = HOUR
@@ -24,7 +24,7 @@ MATCH_WINDOW = HOUR
 # At equal times, announcements sort first, so that they match.
 _ANNOUNCEMENT, _APPLICATION = 0, 1
 _ADDRESS = record(pick(MESSAGE, *MESSAGE_ADDRESS), candidate_id=TEXT)
-_SIGHTING = record(_ADDRESS, moment=LONG, kind=INT)
+_SIGHTING = record(_ADDRESS, moment=LONG, kind=INT, day=DATE)
 
 
 def _sightings(messages: DataFrame, kind: int) -> DataFrame:
@@ -33,6 +33,7 @@ def _sightings(messages: DataFrame, kind: int) -> DataFrame:
         F.col("msg_key").alias("candidate_id"),
         F.unix_micros("msg_time").alias("moment"),
         F.lit(kind).alias("kind"),
+        utc_date("msg_time").alias("day"),
     )
 
 
@@ -48,15 +49,23 @@ def _match(sightings: DataFrame) -> DataFrame:
 
 
 def _within_reach(earlier: DataFrame, new: DataFrame) -> DataFrame:
-    """The earlier sightings that may match a new one: same key, same or adjacent period."""
-    first, last = (moment or 0 for moment in new.agg(F.min("moment"), F.max("moment")).first())
-    recent = earlier.where(F.col("moment").between(first - MATCH_WINDOW, last + MATCH_WINDOW))
+    """The earlier sightings that may match a new one: same key, same or adjacent period.
+
+    Only the dates that the new ones touch are read. The calendar bounds their number.
+    """
+    ends = (utc_date(F.timestamp_micros(F.col("moment") + shift)) for shift in (-MATCH_WINDOW, MATCH_WINDOW))
+    days = [row[0] for row in new.select(F.explode(F.array(*ends))).distinct().collect()]
+    recent = earlier.where(F.col("day").isin(days))
     period = F.floor(F.col("moment") / MATCH_WINDOW)
     touched = new.select("candidate_id", F.explode(F.sequence(period - 1, period + 1)).alias("period"))
     near = lookup(recent.withColumn("period", period), touched.distinct(), touched.columns, "left_semi")
     return near.drop("period")
 
 
+def _sighting_log(store: Store) -> GrowingTable:
+    return store.growing_table("latency_sightings", _SIGHTING, divided_by=["day"])
+
+
 def _matches(store: Store) -> MergedTable:
     def keep_latest(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*_ADDRESS.names, "applied_at").agg(F.max("announced_at").alias("announced_at"))
@@ -73,7 +82,7 @@ def track_latency(
     The keys and times of all messages are logged, so that a late message of either stream still
     finds its partners, or improves an earlier match.
     """
-    log = store.growing_table("latency_sightings", _SIGHTING)
+    log = _sighting_log(store)
 
     def update(rows: DataFrame, batch: str) -> None:
         log.append(rows, batch)

@@ -1,20 +1,15 @@
--- The messages arrive in three equal periods of msg_time. Each meets the watermark of those before it.
-WITH sent AS (
-    SELECT id, coalesce(submitted_at, msg_time) AS event_time, epoch_us(msg_time) AS moment
+-- Each event meets the watermark that the earlier offsets of its partition have set.
+WITH events AS (
+    SELECT coalesce(submitted_at, msg_time) AS event_time,
+        least(event_time, msg_time) - INTERVAL 1 MINUTE AS mark, msg_partition, msg_offset
     FROM application_events
-), events AS (
-    SELECT event_time, time_bucket(INTERVAL 1 MINUTE, event_time) AS minute_start,
-        (moment - min(moment) OVER ()) // ((max(moment) OVER () - min(moment) OVER ()) // 3 + 1) AS period
-    FROM sent
-    QUALIFY id IS NOT NULL
-), watermarks AS (
-    SELECT period, max(max(event_time)) OVER earlier - INTERVAL 1 MINUTE AS watermark
+    WHERE id IS NOT NULL AND event_time <= msg_time + INTERVAL 24 HOUR
+), in_time AS (
+    SELECT time_bucket(INTERVAL 1 MINUTE, event_time) AS minute_start
     FROM events
-    GROUP BY period
-    WINDOW earlier AS (ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+    QUALIFY event_time >= max(mark) OVER (PARTITION BY msg_partition ORDER BY msg_offset)
 )
 SELECT minute_start, count(*) AS application_count
-FROM events JOIN watermarks USING (period)
-WHERE minute_start + INTERVAL 1 MINUTE > greatest(watermark, to_timestamp(0))
+FROM in_time
+WHERE minute_start + INTERVAL 1 MINUTE <= (SELECT max(mark) FROM events)
 GROUP BY minute_start
-HAVING minute_start + INTERVAL 2 MINUTE <= (SELECT max(event_time) FROM events)

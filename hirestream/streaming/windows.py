@@ -1,28 +1,33 @@
 """Application counts by event time: hours that stay open for late events, and minutes that close."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from hirestream.functions.times import utc_hour
+from hirestream.functions.constraints import first_reason
+from hirestream.functions.times import DAY, MINUTE, SECOND, elapsed, period_number, utc_hour
+from hirestream.metrics.totals import add_up
 from hirestream.operators.groups import latest_per_key
-from hirestream.schemas import DOUBLE, INT, LONG, TIME, record
-from hirestream.sources.dataset import archived_topic, stream_table
+from hirestream.operators.running import max_before, running
+from hirestream.operators.verdicts import accepted, refused
+from hirestream.plans.scratch import materialize, materialize_measured
+from hirestream.schemas import DOUBLE, FLAG, INT, LONG, MESSAGE, MESSAGE_ORDER, TIME, pick, record
+from hirestream.sources.dataset import stream_table
 from hirestream.sources.events import ALLOWED_LAG_SECONDS, application_events, event_time
-from hirestream.sources.folders import Folder
 from hirestream.sources.store import Store
 from hirestream.sources.tables import GrowingTable, MergedTable
-from hirestream.sources.topics import ArchivedTopic
 from hirestream.streaming.runner import CATCH_UP, State, StreamOptions, run_stream
 
+# An event that claims to be further ahead of its own message would keep a minute open for too long.
+ALLOWED_LEAD = DAY
+
 _HOUR_KEY = record(hour_start=TIME, position_id=INT)
-# The watermark moves only between batches, so a replay in a single batch would find nothing late.
-_REPLAY_PERIODS = 3
+_MINUTE_COUNT = record(minute_start=TIME, application_count=LONG)
 
 
 def _timed_events(messages: DataFrame, *fields: str) -> DataFrame:
     events = application_events(messages, "id", "submitted_at", *fields)
-    return events.dropna(subset="id").select(event_time().alias("event_time"), *fields)
+    return events.select(*MESSAGE_ORDER, "id", event_time().alias("event_time"), *fields)
 
 
 def _hourly_metrics(store: Store) -> MergedTable:
@@ -35,6 +40,7 @@ def track_hours(messages: DataFrame, store: Store, options: StreamOptions = CATC
     """Keep the hourly metrics, correcting an hour however late its events arrive."""
     hours = (
         _timed_events(messages, "position_id", "score")
+        .dropna(subset="id")
         .groupBy(utc_hour("event_time").alias("hour_start"), "position_id")
         .agg(F.count("*").alias("application_count"), F.avg("score").alias("avg_score"))
     )
@@ -46,45 +52,76 @@ def read_hours(store: Store) -> DataFrame:
     return _hourly_metrics(store).read()
 
 
-def _minute_counts(store: Store) -> GrowingTable:
-    return store.growing_table("minute_counts", record(minute_start=TIME, application_count=LONG))
+def _minute_log(store: Store) -> GrowingTable:
+    """Each step's newly closed and still open minutes, and a row without a minute for its ``watermark``."""
+    return store.growing_table("minute_counts", record(_MINUTE_COUNT, closed=FLAG, step=LONG, watermark=LONG))
+
+
+def _last_step(store: Store) -> tuple[int, int | None]:
+    step, watermark = _minute_log(store).read_newest().agg(F.max("step"), F.max("watermark")).first()
+    return step or 0, watermark
+
+
+def _left_open(store: Store, step: int) -> DataFrame:
+    return _minute_log(store).read_newest().where((F.col("step") == step) & ~F.col("closed")).select(_MINUTE_COUNT.names)
+
+
+def dropped_events(store: Store) -> GrowingTable:
+    """The messages that no minute counts, each with its ``reason``."""
+    return store.quarantine("minute_counts", record(pick(MESSAGE, *MESSAGE_ORDER), event_time=TIME))
+
+
+def _judge_lateness(messages: DataFrame, watermark: int | None) -> tuple[DataFrame, Column]:
+    """The batch's events with the ``reason`` for dropping each, if any, and the watermark after them."""
+    unusable = first_reason(
+        missing_id=F.col("id").isNull(), too_far_ahead=elapsed("msg_time", "event_time") > ALLOWED_LEAD
+    )
+    believable = F.least("event_time", "msg_time")
+    mark = F.when(unusable.isNull() & (believable <= F.current_timestamp()), F.unix_micros(believable))
+    marked = _timed_events(messages).withColumns({"reason": unusable, "mark": mark - ALLOWED_LAG_SECONDS * SECOND})
+    events, count, highest = materialize_measured(marked.drop("id"), F.count("*"), F.max("mark"))
+
+    before, reached = (F.lit(value).cast("long") for value in (watermark, highest))
+    ordered = running(events, ["msg_partition"], ["msg_offset"], count, passed=max_before(F.col("mark")))
+    late = first_reason(late=F.unix_micros("event_time") < F.greatest("passed", before))
+    judged = ordered.select(*MESSAGE_ORDER, "event_time", F.coalesce("reason", late).alias("reason"))
+    return materialize(judged), F.greatest(before, reached)
 
 
 def close_minutes(messages: DataFrame, store: Store, options: StreamOptions = CATCH_UP) -> StreamingQuery:
     """Append each minute's count once the watermark has passed it, and then forget the minute.
 
-    The watermark trails the newest event by the allowed lag. Events of a closed minute are
-    dropped, which the query's progress reports, and the newest minutes stay open until a later
-    run closes them.
+    The watermark trails the newest event by the allowed lag. It moves with every message along its
+    partition, not just between batches, and the highest one carries over to the next batch. No
+    event moves it beyond its own ``msg_time``, and none that lies ahead of the clock moves it at
+    all. Events behind the watermark go to a quarantine.
     """
-    minutes = (
-        _timed_events(messages)
-        .withWatermark("event_time", f"{ALLOWED_LAG_SECONDS} seconds")
-        .groupBy(F.window("event_time", "1 minute"))
-        .agg(F.count("*").alias("application_count"))
-        .select(F.col("window.start").alias("minute_start"), "application_count")
-    )
-    append = _minute_counts(store).append
-    return run_stream("minute_counts", minutes, append, store, options, State.SMALL, mode="append")
 
+    def advance(rows: DataFrame, batch: str) -> None:
+        if _minute_log(store).holds(batch):
+            return
+        step, before = _last_step(store)
+        judged, watermark = _judge_lateness(rows, before)
+        dropped_events(store).append(refused(judged), batch)
 
-def replay_minutes(
-    archive: ArchivedTopic, periods: int, store: Store, options: StreamOptions = CATCH_UP
-) -> None:
-    """Run ``close_minutes`` over an archive, one period of time after another.
+        minute = F.timestamp_micros(period_number("event_time", MINUTE) * MINUTE)
+        no_minute = rows.sparkSession.range(1, numPartitions=1).select(F.lit(None), F.lit(0))
+        counts = _left_open(store, step).union(accepted(judged).select(minute, F.lit(1))).union(no_minute)
+        closed = F.unix_micros("minute_start") + MINUTE <= F.coalesce(watermark, F.lit(-(2**63)))
+        state = {"closed": closed, "step": F.lit(step + 1), "watermark": watermark}
+        _minute_log(store).append(add_up(counts, ["minute_start"]).withColumns(state), batch)
 
-    A replay cannot be resumed: to an earlier checkpoint, all of its messages would look new.
-    """
-    checkpoint = options.checkpoint or store.checkpoint("minute_counts")
-    if Folder(archive.spark, checkpoint).children():
-        raise ValueError(f"A replay needs a new store and checkpoint, but {checkpoint} is in use.")
-    for messages in archive.replay(periods):
-        close_minutes(messages, store, StreamOptions(checkpoint, state_partitions=options.state_partitions))
+    return run_stream("minute_counts", messages, advance, store, options)
 
 
 def read_minutes(store: Store) -> DataFrame:
     """The final number of applications in each closed minute."""
-    return _minute_counts(store).read()
+    return _minute_log(store).read().where("closed").select(_MINUTE_COUNT.names)
+
+
+def read_open_minutes(store: Store) -> DataFrame:
+    """The applications so far in each minute that the watermark has not passed: all that the job remembers."""
+    return _left_open(store, _last_step(store)[0])
 
 
 def stream_hourly_position_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +132,7 @@ def stream_hourly_position_metrics(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def stream_closed_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the application topic in order of time; return the minutes that the watermark closed."""
+    """Stream the application topic; return the counts of the minutes that the watermark closed."""
     store = Store.scratch(spark)
-    replay_minutes(archived_topic(spark, data_dir, "application_messages"), _REPLAY_PERIODS, store)
+    close_minutes(stream_table(spark, data_dir, "application_messages", whole=True), store)
     return read_minutes(store)

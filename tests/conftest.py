@@ -65,6 +65,12 @@ def sample_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd_dir(data_root: Path) -> str:
+    """The sample with nulls and repeated rows, or the smallest sample where that one is not at hand."""
+    return str(next(folder for folder in (data_root / "odd", data_root / "sf0.001") if folder.exists()))
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return awkward.write_data(tmp_path_factory.mktemp("awkward"), awkward.make_tables(seed=1))

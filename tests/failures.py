@@ -23,10 +23,11 @@ def stop_after(owner: object, name: str, calls: int = 1) -> Iterator[None]:
 
     def crash_after(*args, **kwargs):
         nonlocal made
-        original(*args, **kwargs)
+        result = original(*args, **kwargs)
         made += 1
         if made == calls:
             raise Stopped
+        return result
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(owner, name, crash_after)

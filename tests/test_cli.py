@@ -39,6 +39,17 @@ def test_a_query_is_saved_before_its_scratch_files_go(spark, awkward_dir, tmp_pa
     assert_same_rows(spark.read.parquet(output), run_sql(plain_sql("score_standing"), awkward_dir))
 
 
+def test_a_printed_result_is_never_cut(spark, awkward_dir, capsys):
+    main(["query", "score_standing", "--data", awkward_dir], spark)
+    assert len(capsys.readouterr().out.splitlines()) - 1 == run_sql(plain_sql("score_standing"), awkward_dir).num_rows > 200
+
+
+def test_a_new_store_needs_no_setup(run, store):
+    run("run-all --responses @profile_responses")
+    assert store.positions.read().count() == 9
+    assert not store.applications.read().isEmpty()
+
+
 def test_a_check_can_fail_a_scheduled_run(spark, awkward_dir, empty_dir):
     main(["query", "length_violations", "--data", empty_dir, "--expect-empty"], spark)
     with pytest.raises(SystemExit, match="should have found none"):
@@ -65,7 +76,8 @@ def test_from_an_empty_store_to_the_dashboard(run, awkward_dir):
 
 
 def test_maintenance_commands_work_on_an_imported_store(run, awkward_dir, tmp_path):
-    run(f"import --data {awkward_dir}")
+    assert "unknown_reference" in run(f"import --data {awkward_dir}")
+    assert {line.split("\t")[4] for line in run("audit").splitlines()} == {"violation_count", "0"}
     assert "inserted" in run("upsert --loads @candidate_loads")
     assert "unknown_position" in run("submit --requests @application_requests")
     run("delete --requests @delete_requests")
@@ -77,7 +89,7 @@ def test_maintenance_commands_work_on_an_imported_store(run, awkward_dir, tmp_pa
     assert "application_messages" in run("erase --requests @delete_requests")
     assert "null_cells" in run(f"snapshot --to {tmp_path}/snapshots")
     assert "2025-03-10" in run("daily")
-    assert "tables/application/batch=" in run("superseded")
+    assert "tables/application/batch=" in run(f"superseded --snapshots {tmp_path}/snapshots")
     assert "predicted_score" in run("predict scores --cutoff 2025-03-12")
     assert "Borland" in run("countries --requests @application_requests")
 
@@ -90,7 +102,7 @@ def test_maintenance_commands_work_on_an_imported_store(run, awkward_dir, tmp_pa
         ("replay-safe-metrics --source @application_messages", "Former name"),
         ("hours --source @application_messages", "hour_start"),
         ("minutes --source @application_messages", "minute_start"),
-        ("minutes --source @application_messages --replay-periods 2", "minute_start"),
+        ("restore --candidates @candidate_messages --applications @application_messages", "total_positions"),
         ("bursts --source @application_messages --batch-size 2", "message_count"),
         ("latency --candidates @candidate_messages --applications @application_messages", "latency_ms"),
     ],

@@ -1,17 +1,22 @@
 """What the batch jobs write, and that a stop or a second run neither loses nor doubles it."""
 
+import json
 import logging
 import shutil
+import uuid
+from collections import Counter
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from hirestream.jobs import backfill, deletes, end_to_end, export, ingest, setup, submit, upsert
+from hirestream.jobs import backfill, deletes, end_to_end, export, ingest, restore, setup, submit, upsert
+from hirestream.jobs.importing import import_rows
 from hirestream.metrics import daily, dashboard
 from hirestream.metrics.changelog import published_messages
 from hirestream.plain_sql import plain_sql
+from hirestream.quality.audit import audit_tables
 from hirestream.quality.messages import split_events
 from hirestream.schemas import (
     APPLICATION,
@@ -22,13 +27,18 @@ from hirestream.schemas import (
     MESSAGE_ADDRESS,
     POSITION,
     PROFILE_RESPONSE,
+    TEXT,
+    record,
 )
-from hirestream.sources.dataset import STORED_TABLES, read_table, read_tables, table_location
+from hirestream.sources.batches import ConcurrentWriteError, superseded_batches
+from hirestream.sources.dataset import STORED_TABLES, read_table, read_tables, stream_table, table_location
 from hirestream.sources.events import application_events, candidate_events
 from hirestream.sources.store import APPLICATION_TOPIC, CANDIDATE_TOPIC
 from hirestream.sources.topics import FolderTopic, stream_parquet
+from hirestream.streaming.applications import apply_for_candidates
 from hirestream.streaming.metrics import last_published
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests import awkward
+from tests.compare import assert_same_rows, physical_plan, rows_of, run_sql
 from tests.failures import Stopped, data_files, lost_once, stop_after
 
 
@@ -162,6 +172,25 @@ def test_a_second_snapshot_replaces_the_first(spark, store, awkward_dir):
         assert_same_rows(read_table(spark, export.latest_snapshot(store.folder), name), rows)
 
 
+def test_only_a_changed_value_costs_another_snapshot(spark, store):
+    def export_name(name):
+        export.export_snapshot({"positions": spark.range(1).withColumn("name", F.lit(name))}, store.folder)
+        return data_files(store)
+
+    assert export_name("old") == export_name("old") < export_name("new")
+    assert rows_of(read_table(spark, export.latest_snapshot(store.folder), "positions")) == [(0, "new")]
+    assert len(superseded_batches(store.folder)) == 1
+
+
+def test_a_backfill_returns_what_it_published_and_refuses_a_used_topic(spark, store, awkward_dir):
+    tables, topic = read_tables(spark, awkward_dir, *STORED_TABLES), store.topic(APPLICATION_TOPIC)
+    returned = backfill.publish_stored_applications(*tables, topic)
+    assert "Join" not in physical_plan(returned)
+    assert rows_of(returned, "msg_key", "msg_value") == rows_of(topic.read().selectExpr("msg_key", "string(msg_value)"))
+    with pytest.raises(ValueError, match="new topic"):
+        backfill.publish_stored_applications(*tables, topic)
+
+
 def test_a_snapshot_refuses_a_table_of_another_schema(spark, store):
     with pytest.raises(ValueError, match="positions"):
         export.export_snapshot({"positions": spark.range(1)}, store.folder)
@@ -204,15 +233,11 @@ def test_a_second_run_of_all_stages_writes_nothing(spark, store, awkward_dir):
 def test_running_stages_take_each_arriving_file_through_to_the_metrics(spark, store, awkward_dir, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    setup.add_default_positions(store)
     responses = stream_parquet(spark, str(inbox), PROFILE_RESPONSE)
     with end_to_end.running_stages(responses, store, "200 milliseconds") as queries:
         for file in sorted(Path(table_location(awkward_dir, "profile_responses")).iterdir())[:2]:
             Path(shutil.copy(file, inbox / "_arriving")).rename(inbox / file.name)
-            for query in queries:
-                # The first wait may end on a look at the source that began before the arrival.
-                query.processAllAvailable()
-                query.processAllAvailable()
+            end_to_end.drain(queries)
     assert not any(query.isActive for query in queries)
 
     totals, candidates = end_to_end.stage_totals(store).first(), store.candidates.read()
@@ -221,3 +246,84 @@ def test_running_stages_take_each_arriving_file_through_to_the_metrics(spark, st
     assert candidates.dropna(subset="email").groupBy("email").count().where("count > 1").isEmpty()
     assert totals.total_applications == candidates.dropna(subset="age").count() > 0
     assert totals.total_applications == totals.position_total == totals.score_range_total
+
+
+def test_a_new_installation_admits_the_same_candidates_wherever_it_is_stopped(spark, tmp_path):
+    # Made-up people by id and email. The second, fourth and sixth lose their email, and with it their id.
+    people = [(1, "a"), (2, "a"), (3, "b"), (4, "b"), (2, "c"), (5, "a"), (5, "d"), (6, "c")]
+    profiles = [{"login": {"uuid": str(uuid.UUID(int=n))}, "email": email, "dob": {"age": n}} for n, email in people]
+    responses = [
+        {"response_id": at, "fetched_at": awkward.START, "http_status": 200, "body": json.dumps({"results": [profile]})}
+        for at, profile in enumerate(profiles)
+    ]
+    data_dir = awkward.write_data(tmp_path, {"profile_responses": responses * 2})
+    made = end_to_end.serve_new_installation(spark, data_dir).collect()
+    assert sorted(row.age for row in made) == [1, 3, 6]
+    counts = Counter(row.position_id for row in made)
+    for row in made:
+        assert row.position_name == setup.DEFAULT_POSITIONS[row.position_id - 1]
+        assert (row.status, row.published_count) == ("submitted", counts[row.position_id])
+
+
+def test_ids_never_repeat_when_requests_and_announcements_overlap(spark, store, awkward_dir, monkeypatch):
+    requests, candidates, positions = read_tables(spark, awkward_dir, "application_requests", "candidates", "positions")
+    review = submit.review_requests
+
+    def overtaken(*arguments):
+        apply_for_candidates(stream_table(spark, awkward_dir, "candidate_messages"), lambda: candidates, positions, store)
+        return review(*arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(ConcurrentWriteError):
+        patch.setattr(submit, "review_requests", overtaken)
+        submit.submit_requests(requests, candidates, positions, store)
+    announced = store.applications.read().count()
+    submit.submit_requests(requests, candidates, positions, store)
+    ids = rows_of(store.applications.read(), "id")
+    assert len(set(ids)) == len(ids) > announced > 0
+
+
+def test_an_import_checks_against_stored_rows_and_is_safe_to_repeat(spark, store):
+    store.positions.append(spark.createDataFrame([(1, "Stored")], POSITION))
+    offers = [(1, "Other"), (2, "Stored"), (2, None), (3, None), (4, "x" * 101), (None, "No id")]
+    rows = spark.createDataFrame([(*row, at) for at, row in enumerate(offers)], "id long, name string, at int").coalesce(1)
+    reasons = [reason for _, reason in rows_of(import_rows(rows, "positions", store, ["at"]), "at", "reason")]
+    assert reasons == ["duplicate_id", "duplicate_value", None, None, "too_long", "bad_id"]
+    assert rows_of(store.positions.read()) == [(1, "Stored"), (2, None), (3, None)]
+    assert store.quarantine("imported_positions", POSITION).read().count() == 4
+
+    written = data_files(store)
+    import_rows(rows, "positions", store, ["at"])
+    assert data_files(store) == written
+    with pytest.raises(ValueError, match="has the columns"):
+        import_rows(rows, "positions", store)
+
+
+def test_the_audit_reports_each_offending_row(spark, store, tmp_path):
+    known = str(uuid.UUID(int=0xABC))
+    tables = {
+        "positions": [{"id": 1, "name": ""}, {"id": 1, "name": None}, {"id": 2, "name": ""}, {"id": 3, "name": None}],
+        "candidates": [{"id": known, "gender": "😀" * 10}, {"id": known.upper()}, {"id": "x", "gender": "g" * 11}],
+        "applications": [{"id": None, "position_id": 1}, {"id": 5, "candidate_id": "X", "status": "s" * 21}],
+    }
+    data_dir = awkward.write_data(tmp_path, tables)
+    counts = audit_tables({name: read_table(spark, data_dir, name) for name in tables}, store).collect()
+    assert (len(counts), sum(row.violation_count for row in counts)) == (16, 11)
+    report = store.table("constraint_offences", record(column_name=TEXT, rule=TEXT, id=TEXT)).read()
+    assert rows_of(report) == [
+        ("candidate_id", "foreign_key", "5"),
+        ("gender", "length", "x"),
+        *(("id", "primary_key", key) for key in (None, known.upper(), known, "1", "1", "x")),
+        *(("name", "unique", key) for key in "12"),
+        ("status", "length", "5"),
+    ]
+
+
+def test_restored_tables_are_complete_and_the_same_in_a_rerun(spark, store, awkward_dir):
+    states = []
+    for _ in range(2):
+        restore.restore_tables(*read_tables(spark, awkward_dir, "candidate_messages", "application_messages"), store)
+        states.append({name: rows_of(rows) for name, rows in store.read_stored().items()})
+    assert states[0] == states[1]
+    applications, candidates, positions = states[0].values()
+    assert {row[1] for row in applications} < {row[0] for row in candidates}
+    assert {row[2] for row in applications} - {None} == {row[0] for row in positions}

@@ -1,4 +1,4 @@
-"""Every query that SQL can state gives the same rows as that SQL, on three kinds of data."""
+"""Every query that SQL can state gives the same rows as that SQL, on four kinds of data."""
 
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -41,7 +41,7 @@ def checks(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if has_plain_sql(name)])
-@pytest.mark.parametrize("data", ["sample_dir", "awkward_dir", "empty_dir"])
+@pytest.mark.parametrize("data", ["sample_dir", "odd_dir", "awkward_dir", "empty_dir"])
 def test_query_equals_its_plain_sql(request, checks, name, data):
     checks[request.node.name].result()
 

@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from hirestream.catalog import QUERIES
 from hirestream.schemas import DATE, LONG, record
+from hirestream.sources.outbox import Outbox
+from hirestream.streaming import latency
 from tests.compare import physical_plan
 
 
@@ -64,3 +66,23 @@ def test_filters_reach_the_files_of_a_divided_table(spark, store):
     wanted = table.read().where("day = DATE '2025-02-03' AND id > 1").select("id")
     assert re.search(r"PartitionFilters: \[[^]]*2025-02-03.*GreaterThan\(id,1\)", physical_plan(wanted))
     assert scanned_columns(wanted) == {"id"}
+
+
+def test_a_batch_reads_only_its_own_range_of_the_journal(spark, store):
+    outbox = Outbox(store.table("journal", record(id=LONG)))
+    outbox.send(lambda: spark.range(100))
+    new = outbox.undecided(spark.range(98, 102), "id")
+    assert "GreaterThanOrEqual(id,98), LessThanOrEqual(id,101)" in physical_plan(new)
+    assert sorted(row.id for row in new.collect()) == [100, 101]
+
+
+def test_a_late_message_does_not_widen_the_scan_of_the_latency_log(spark, store):
+    def noons(days):
+        columns = ("0 AS msg_partition", "id AS msg_offset", "'a' AS msg_key")
+        return latency._sightings(days.selectExpr(*columns, "timestamp_seconds(86400 * id + 43200) AS msg_time"), 0)
+
+    log = latency._sighting_log(store)
+    log.append(noons(spark.range(6)))
+    near = latency._within_reach(log.read(), noons(spark.range(0, 6, 5)))
+    assert re.search(r"PartitionFilters: \[day#\d+ IN \(1970-01-0[16],1970-01-0[16]\)", physical_plan(near))
+    assert near.count() == 2

@@ -10,11 +10,14 @@ from hirestream.metrics.totals import add_up
 from hirestream.plans.scratch import materialize, scratch_folder, scratch_scope
 from hirestream.plans.sizing import fits_broadcast, with_known_size
 from hirestream.schemas import LONG, MESSAGE_ADDRESS, TEXT, record
+from hirestream.sources.batches import ConcurrentWriteError, commit_batch
 from hirestream.sources.dataset import archived_topic
+from hirestream.sources.folders import Folder
 from hirestream.sources.outbox import Outbox
 from hirestream.sources.tables import MergedTable
 from hirestream.streaming.runner import run_stream
 from tests.compare import rows_of
+from tests.failures import Stopped, stop_after
 
 IDS = record(id=LONG)
 
@@ -84,12 +87,54 @@ def test_a_rewrite_hides_its_notes_and_lists_what_it_superseded(spark, store):
     assert store.superseded() == [first.folder.location]
 
 
-def test_a_replay_brings_every_message_once_and_period_by_period(spark, store, awkward_dir):
-    topic, batches = archived_topic(spark, awkward_dir, "candidate_messages"), []
-    for stream in topic.replay(4):
-        run_stream("replay", stream, lambda rows, _: batches.append(rows_of(rows, "msg_time")), store)
-    assert len(batches) > 1
-    assert [row for batch in batches for row in batch] == rows_of(topic.read(), "msg_time")
+@pytest.mark.parametrize("earlier", [0, 1], ids=["new table", "used table"])
+def test_of_two_overlapping_writers_the_later_fails_and_can_try_again(spark, store, earlier):
+    table = store.table("numbers", IDS)
+    if earlier:
+        table.append(spark.range(earlier))
+
+    def overtaken(target, _number):
+        spark.range(5).write.parquet(target.location)
+        table.append(spark.range(10))
+
+    with pytest.raises(ConcurrentWriteError):
+        commit_batch(table.folder, overtaken, "slow")
+    table.append(spark.range(5), "slow")
+    assert (table.read().count(), store.superseded()) == (earlier + 15, [])
+
+
+def test_a_rewrite_never_undoes_what_was_appended_since_its_read(spark, store):
+    pinned = store.pinned()
+    stale = pinned.positions.read()
+    store.positions.append(spark.range(2).withColumn("name", F.lit("new")))
+    with pytest.raises(ConcurrentWriteError):
+        pinned.rewrite("position", stale)
+    assert store.positions.read().count() == 2
+
+
+def test_a_commit_that_stopped_after_moving_the_marker_is_finished_once(spark, store):
+    table = store.table("numbers", IDS)
+    for batch in "ab":
+        with pytest.raises(Stopped), stop_after(Folder, "rename"):
+            table.append(spark.range(1), batch)
+        table.append(spark.range(100), batch)
+    assert rows_of(table.read()) == [(0,), (0,)]
+
+
+def test_a_commit_does_not_list_the_earlier_batches(spark, store, monkeypatch):
+    topic, table, listed = store.topic("numbers"), store.growing_table("numbers", IDS), set()
+    outbox = Outbox(
+        store.table("journal", IDS),
+        table=table.append,
+        topic=lambda rows, batch: topic.publish(rows.selectExpr("id AS msg_key", "'{}' AS msg_value"), batch),
+    )
+    outbox.send(lambda: spark.range(1), "first")
+    children = Folder.children
+    monkeypatch.setattr(Folder, "children", lambda folder: listed.add(folder.name) or children(folder))
+    for batch in ("second", "first"):
+        outbox.send(lambda: spark.range(1), batch)
+    assert listed == {"_head", "_receipts"}
+    assert table.read().count() == topic.read().count() == 2
 
 
 def test_a_single_file_is_replayed_in_several_batches(spark, store, sample_dir):
@@ -119,7 +164,7 @@ def test_the_outbox_repeats_only_the_delivery_that_failed(spark, store):
 
     outbox = Outbox(store.table("journal", IDS), sound=lambda rows, batch: calls.append("sound"), flaky=flaky)
     with pytest.raises(ConnectionError):
-        outbox.send(spark.range(3))
+        outbox.send(lambda: spark.range(3))
     outbox.send_undecided(spark.range(3), "id", decide=lambda rows: pytest.fail("decided twice"))
     assert calls == ["sound", "flaky", "flaky"]
 

@@ -13,16 +13,16 @@ from hirestream.metrics.definitions import PER_SCORE_RANGE
 from hirestream.operators.verdicts import accepted
 from hirestream.plain_sql import plain_sql
 from hirestream.schemas import MESSAGE, MESSAGE_ADDRESS
-from hirestream.sources import dataset
+from hirestream.sources import batches, dataset
 from hirestream.sources.dataset import SCHEMAS, read_tables, table_location
 from hirestream.sources.events import application_events
-from hirestream.sources.folders import Folder
 from hirestream.sources.store import APPLICATION_TOPIC
 from hirestream.sources.topics import stream_parquet
 from hirestream.streaming import archive, bursts, deduplicated, latency, leaderboard, replicas, windows
 from hirestream.streaming.applications import apply_for_candidates
 from hirestream.streaming.metrics import last_published, serve_metrics
 from hirestream.streaming.runner import StreamOptions, run_stream
+from tests import awkward
 from tests.compare import assert_same_rows, rows_of, run_sql
 from tests.failures import stop_after
 
@@ -84,7 +84,7 @@ def test_a_crash_after_a_write_neither_loses_nor_doubles_its_batch(spark, store,
     job, streamed, fixed, read = JOBS[name]
     inputs = [file_by_file(spark, awkward_dir, table) for table in streamed]
     inputs += read_tables(spark, awkward_dir, *fixed)
-    with pytest.raises(StreamingQueryException, match="Stopped"), stop_after(Folder, "rename", calls=2):
+    with pytest.raises(StreamingQueryException, match="Stopped"), stop_after(batches, "_finish", calls=2):
         job(*inputs, store)
     job(*inputs, store)
     expected = run_sql(plain_sql(name), awkward_dir)
@@ -94,7 +94,7 @@ def test_a_crash_after_a_write_neither_loses_nor_doubles_its_batch(spark, store,
 def test_each_usable_candidate_message_becomes_one_application(spark, store, awkward_dir):
     candidates, positions, archived = read_tables(spark, awkward_dir, "candidates", "positions", CANDIDATES)
     inputs = file_by_file(spark, awkward_dir, CANDIDATES), lambda: candidates, positions
-    with pytest.raises(StreamingQueryException, match="Stopped"), stop_after(Folder, "rename", calls=6):
+    with pytest.raises(StreamingQueryException, match="Stopped"), stop_after(batches, "_finish", calls=6):
         apply_for_candidates(*inputs, store)
     apply_for_candidates(*inputs, store)
 
@@ -173,12 +173,46 @@ def test_a_closed_minute_is_final(spark, store):
     minute = F.unix_seconds("minute_start") - int(start.timestamp())
     counts = windows.read_minutes(store).select(minute, "application_count")
     assert rows_of(counts) == [(0, 2), (60, 2), (120, 1)]
-
-
-def test_a_replay_refuses_a_checkpoint_that_has_counted_before(spark, store, awkward_dir):
-    (Folder(spark, store.checkpoint("minute_counts")) / "commits").make()
-    with pytest.raises(ValueError, match="in use"):
-        windows.replay_minutes(dataset.archived_topic(spark, awkward_dir, APPLICATIONS), 2, store)
+    assert rows_of(windows.read_open_minutes(store).select(minute, "application_count")) == [(300, 1)]
+    assert rows_of(windows.dropped_events(store).read(), "reason") == [("late",)]
+
+
+def test_the_watermark_moves_with_every_message_but_not_with_a_wrong_clock(spark, store, tmp_path):
+    start, years = datetime(2025, 2, 3, 10, tzinfo=UTC), 365 * 86_400
+    # Each message's partition, the seconds at which it was sent and says it happened, and its fate.
+    sent = [
+        (0, 0, 0, None),
+        (0, 5, 5 * years, "too_far_ahead"),
+        (0, 500 * years, 500 * years, None),
+        (0, 10, 600, None),
+        (0, 100, 100, None),
+        (0, 101, 40, None),
+        (0, 102, 39, "late"),
+        (1, 103, 20, None),
+        (1, 180, 180, None),
+    ]
+    messages = [
+        {
+            "msg_partition": partition,
+            "msg_offset": offset,
+            "msg_time": start + timedelta(seconds=at),
+            "msg_value": json.dumps({"id": "a", "submitted_at": int(start.timestamp()) + happened}).encode(),
+        }
+        for offset, (partition, at, happened, _) in enumerate(sent)
+    ]
+    data_dir = awkward.write_data(tmp_path, {APPLICATIONS: [*messages, messages[0] | {"msg_offset": 9, "msg_value": b""}]})
+    minute = F.unix_seconds("minute_start") - int(start.timestamp())
+    closed = windows.stream_closed_minute_counts(spark, data_dir).select(minute, "application_count")
+    assert rows_of(closed) == [(0, 3), (60, 1)]
+
+    stream = dataset.archived_topic(spark, data_dir, APPLICATIONS).stream()
+    with pytest.raises(StreamingQueryException, match="Stopped"), stop_after(batches, "_finish"):
+        windows.close_minutes(stream, store)
+    windows.close_minutes(stream, store)
+    dropped = [(offset, row[-1]) for offset, row in enumerate(sent) if row[-1]] + [(9, "missing_id")]
+    assert rows_of(windows.dropped_events(store).read(), "msg_offset", "reason") == dropped
+    still_open = windows.read_open_minutes(store).select(minute, "application_count")
+    assert rows_of(still_open) == [(180, 1), (600, 1), (500 * years, 1)]
 
 
 def test_batches_of_different_checkpoints_never_share_a_name(spark, store):
