@@ -44,6 +44,7 @@ DETECTORS = (
         IDENTIFIER,
         f"(?i:user(?:_?name|_?id)?|login|(?:account|client|key)_?id){_IS}[A-Za-z0-9_.@-]{{3,}}",
     ),
+    Detector("email", IDENTIFIER, r"(?<![\w.+-])[\w.+-]++@[\w-]++(?:\.[\w-]++)++"),
     Detector("url", ENDPOINT, r"""(?<![a-z])[a-z][a-z0-9+]{1,15}+://[^\s"'<>]+"""),
     Detector("host", ENDPOINT, f"(?i:host(?:name)?|server|endpoint){_IS}[A-Za-z0-9.-]{{3,}}+(?!://)(?::[0-9]+)?"),
 )

@@ -41,6 +41,8 @@ def test_weak_parts_are_reported_only_beside_a_complement(spark):
             ("account", "user=ada"),
             ("short_password", "passwd=abc"),
         ],
+        "Write to ada@mail.example.": [],
+        "ada@mail.example pwd:abc": [("email", "ada@mail.example"), ("short_password", "pwd:abc")],
         f"{url}{' ' * 200}pwd=abc": [("url", url), ("short_password", "pwd=abc")],
         f"{url}{' ' * 201}pwd=abc": [],
     }
