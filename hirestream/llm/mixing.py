@@ -130,15 +130,23 @@ def _with_lots(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"rate": rate, "whole": F.floor(rate), "lot": lot.cast("long")})
 
 
-def _last_lots(sized: DataFrame, rated: DataFrame) -> DataFrame:
-    """For each source the ``last_lot`` that wins a copy: the one that brings it nearest to its target."""
+def _winning_lots(sized: DataFrame, rated: DataFrame) -> DataFrame:
+    """For each source the ``last_lot`` that wins a copy, which brings it within half a document of its target.
+
+    A small source can still be far off then, so the one ``swapped_lot`` that helps most has its fate reversed.
+    """
     whole = F.zip_with("sizes", "rates", lambda size, rate: size * F.floor(F.round(rate, 9)))
     rated = rated.select("key", "rates", (F.col("target") - _total(whole)).alias("missing"))
     entered = _with_lots(lookup(sized, rated, "key", "inner")).where(F.col("lot").isNotNull())
     lots = save_step(entered.groupBy("key", "missing", "lot").agg(F.sum("size").alias("size")))
     summed = running(lots, ["key"], ["lot"], so_far=running_sum(F.col("size")))
     winners = summed.where(F.col("so_far") - F.col("size") / 2 < F.col("missing"))
-    return winners.groupBy("key").agg(F.max("lot").alias("last_lot"))
+    cuts = save_step(winners.groupBy("key").agg(F.max("lot").alias("last_lot"), F.max("so_far").alias("won")))
+
+    miss = F.col("missing") - F.zeroifnull("won")
+    new_miss = F.abs(miss + F.when(F.col("lot") <= F.col("last_lot"), F.col("size")).otherwise(-F.col("size")))
+    best_swap = F.min(F.when(new_miss < F.abs(miss), F.struct(new_miss, "lot")))["lot"]
+    return lookup(lots, cuts, "key").groupBy("key", "last_lot").agg(best_swap.alias("swapped_lot"))
 
 
 def mix_sources(
@@ -186,9 +194,11 @@ def mix_sources(
     multipliers = _balance(sources, np.array([others, *largest.values()], float), max_copies)
 
     rated = save_step(_with_rates(sources, multipliers, max_copies))
-    plan = save_step(rated.drop("sizes").join(_last_lots(sized, rated), "key", "left"))
+    plan = save_step(rated.drop("sizes").join(_winning_lots(sized, rated), "key", "left"))
     planned = _with_lots(lookup(rows.withColumn("stratum", stratum), plan, "key"))
-    copies = F.col("whole") + F.when(F.col("lot") <= F.col("last_lot"), 1).otherwise(0)
+    lot = F.col("lot")
+    wins = (lot <= F.col("last_lot")).eqNullSafe(True) != (lot == F.col("swapped_lot")).eqNullSafe(True)
+    copies = F.col("whole") + wins.cast("int")
     results = {name: F.col(name) for name in ("size", "source_size", "target", "rate")}
     return unpacked(planned, **results, copies=F.when(F.col("size") > 0, copies).otherwise(0))
 

@@ -54,7 +54,7 @@ def test_tilted_rates_keep_the_languages_in_balance_and_reruns_agree(spark):
     assert in_any_order(found) == in_any_order(again)
 
     taken = taken_by(found, "source")
-    assert all(abs(taken[row.source] - row.target) <= 20 and abs(row.copies - row.rate) < 1 for row in found)
+    assert all(abs(taken[row.source] - row.target) <= 1 and abs(row.copies - row.rate) < 1 for row in found)
     # At one rate per source, English would have 58% of the mix.
     assert taken_by(found, "lang")["en"] / taken.total() == pytest.approx(0.5, abs=0.03)
     rates = {(row.source, row.lang): row.rate for row in found}
