@@ -79,7 +79,7 @@ def export_table_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the three stored tables to a scratch folder and return the copy's manifest."""
     # Read with the files' own schemas, so that the check sees what is really stored.
     tables = {name: spark.read.parquet(table_location(data_dir, name)) for name in STORED_TABLES}
-    return export_snapshot(tables, scratch_folder(spark))
+    return export_snapshot(tables, scratch_folder(spark)).drop("checksum")
 
 
 def positions_as_json(spark: SparkSession, data_dir: str) -> DataFrame:
