@@ -28,9 +28,9 @@ def import_rows(rows: DataFrame, table: str, store: Store, order: Sequence[str]
     create_tables(store)
     store = store.pinned()
 
-    ordered = rows.orderBy(*order) if order else rows
-    prepared = {name: ascii_lower(name) for name in CONSTRAINTS[table].uuids} | {"turn": F.monotonically_increasing_id()}
-    offers, offered, content = materialize_measured(ordered.withColumns(prepared), F.count("*"), checksum(*schema.names))
+    lowered = {name: ascii_lower(name) for name in CONSTRAINTS[table].uuids}
+    queued = (rows.orderBy(*order) if order else rows).withColumns(lowered | {"turn": F.monotonically_increasing_id()})
+    offers, offered, content = materialize_measured(queued, F.count("*"), checksum(*schema.names))
     refusals, turned_down = materialize_counted(refused(judge_inserts(offers, table, store.read_stored())))
     judged = offers.join(refusals, "turn", "left").drop("turn")
 

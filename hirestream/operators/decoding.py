@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StructType
 
-from hirestream.schemas import DOUBLE, LONG, TEXT, TIME, record
+from hirestream.schemas import LONG, TEXT, TIME, record
 
 _STANDARD_JSON = """map(
     'allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false', 'columnNameOfCorruptRecord', 'fault'
@@ -185,7 +185,8 @@ def decode_json(rows: DataFrame, payload: str, schema: StructType, flag_mistyped
         values["is_mistyped"] = f"_fields IS NOT NULL AND (_bad_number OR {bad_times})"
 
     in_doubt = _any(_may_be_no_text(f"{_FIRST_READING}.{path}", kind) for path, kind in texts.items())
-    value = f"if(_frame.fault IS NOT NULL OR {in_doubt}, {_as_sent(_tagged(payload), _sealed(schema))}, {_FIRST_READING})"
+    second_reading = _as_sent(_tagged(payload), _sealed(schema))
+    value = f"if(_frame.fault IS NOT NULL OR {in_doubt}, {second_reading}, {_FIRST_READING})"
     decoded = _open(framed, payload, value, "_fields")
     return decoded.selectExpr("*", *(f"{value} AS {name}" for name, value in values.items())).drop(
         "_fields", "_bad_number"

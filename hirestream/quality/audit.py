@@ -28,7 +28,7 @@ def _offences(table: str, tables: Mapping[str, DataFrame]) -> Iterator[DataFrame
     rows, rules = tables[table], CONSTRAINTS[table]
 
     def report(offenders: DataFrame, column: Column | str, rule: str) -> DataFrame:
-        return offenders.select(F.lit(table), F.lit(column), F.lit(rule), F.col("id").cast("string")).toDF(*_OFFENCE.names)
+        return offenders.select(*map(F.lit, (table, column, rule)), F.col("id").cast("string")).toDF(*_OFFENCE.names)
 
     key = ascii_lower("id") if "id" in rules.uuids else F.col("id")
     yield report(rows.where(~rules.has_valid_id()), "id", "primary_key")
@@ -54,8 +54,13 @@ def _coverage(table: str, rows: DataFrame) -> DataFrame:
             (F.max(F.length(name)) if rule == "length" else F.lit(None).cast("int")).alias("longest"),
         )
 
-    columns = {"primary_key": ["id"], "unique": [rules.unique], "length": rules.text_limits, "foreign_key": rules.references}
-    checks = F.array(*(covered(name, rule) for rule, names in columns.items() for name in names if name))
+    columns = {
+        "primary_key": ["id"],
+        "unique": [rules.unique] if rules.unique else [],
+        "length": rules.text_limits,
+        "foreign_key": rules.references,
+    }
+    checks = F.array(*(covered(name, rule) for rule, names in columns.items() for name in names))
     return rows.agg(checks.alias("checks")).select(F.lit(table).alias("table_name"), F.inline("checks"))
 
 

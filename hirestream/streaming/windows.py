@@ -63,7 +63,8 @@ def _last_step(store: Store) -> tuple[int, int | None]:
 
 
 def _left_open(store: Store, step: int) -> DataFrame:
-    return _minute_log(store).read_newest().where((F.col("step") == step) & ~F.col("closed")).select(_MINUTE_COUNT.names)
+    is_open = (F.col("step") == step) & ~F.col("closed")
+    return _minute_log(store).read_newest().where(is_open).select(_MINUTE_COUNT.names)
 
 
 def dropped_events(store: Store) -> GrowingTable:

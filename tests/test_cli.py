@@ -41,7 +41,8 @@ def test_a_query_is_saved_before_its_scratch_files_go(spark, awkward_dir, tmp_pa
 
 def test_a_printed_result_is_never_cut(spark, awkward_dir, capsys):
     main(["query", "score_standing", "--data", awkward_dir], spark)
-    assert len(capsys.readouterr().out.splitlines()) - 1 == run_sql(plain_sql("score_standing"), awkward_dir).num_rows > 200
+    _, *printed = capsys.readouterr().out.splitlines()
+    assert len(printed) == run_sql(plain_sql("score_standing"), awkward_dir).num_rows > 200
 
 
 def test_a_new_store_needs_no_setup(run, store):

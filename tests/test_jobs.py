@@ -267,10 +267,10 @@ def test_a_new_installation_admits_the_same_candidates_wherever_it_is_stopped(sp
 
 def test_ids_never_repeat_when_requests_and_announcements_overlap(spark, store, awkward_dir, monkeypatch):
     requests, candidates, positions = read_tables(spark, awkward_dir, "application_requests", "candidates", "positions")
-    review = submit.review_requests
+    review, messages = submit.review_requests, stream_table(spark, awkward_dir, "candidate_messages")
 
     def overtaken(*arguments):
-        apply_for_candidates(stream_table(spark, awkward_dir, "candidate_messages"), lambda: candidates, positions, store)
+        apply_for_candidates(messages, lambda: candidates, positions, store)
         return review(*arguments)
 
     with monkeypatch.context() as patch, pytest.raises(ConcurrentWriteError):
@@ -285,7 +285,8 @@ def test_ids_never_repeat_when_requests_and_announcements_overlap(spark, store,
 def test_an_import_checks_against_stored_rows_and_is_safe_to_repeat(spark, store):
     store.positions.append(spark.createDataFrame([(1, "Stored")], POSITION))
     offers = [(1, "Other"), (2, "Stored"), (2, None), (3, None), (4, "x" * 101), (None, "No id")]
-    rows = spark.createDataFrame([(*row, at) for at, row in enumerate(offers)], "id long, name string, at int").coalesce(1)
+    numbered = [(*row, at) for at, row in enumerate(offers)]
+    rows = spark.createDataFrame(numbered, "id long, name string, at int").coalesce(1)
     reasons = [reason for _, reason in rows_of(import_rows(rows, "positions", store, ["at"]), "at", "reason")]
     assert reasons == ["duplicate_id", "duplicate_value", None, None, "too_long", "bad_id"]
     assert rows_of(store.positions.read()) == [(1, "Stored"), (2, None), (3, None)]

@@ -200,7 +200,8 @@ def test_the_watermark_moves_with_every_message_but_not_with_a_wrong_clock(spark
         }
         for offset, (partition, at, happened, _) in enumerate(sent)
     ]
-    data_dir = awkward.write_data(tmp_path, {APPLICATIONS: [*messages, messages[0] | {"msg_offset": 9, "msg_value": b""}]})
+    messages.append(messages[0] | {"msg_offset": 9, "msg_value": b""})
+    data_dir = awkward.write_data(tmp_path, {APPLICATIONS: messages})
     minute = F.unix_seconds("minute_start") - int(start.timestamp())
     closed = windows.stream_closed_minute_counts(spark, data_dir).select(minute, "application_count")
     assert rows_of(closed) == [(0, 3), (60, 1)]

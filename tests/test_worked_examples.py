@@ -111,7 +111,9 @@ NARROWED = {
     "refresh_deltas": lambda rows: rows.drop("session_id", "refreshed_at"),
     "dashboard_staleness": lambda rows: rows.drop("session_id", "refreshed_at"),
     "reconcile_published_metrics": lambda rows: rows.select("topic", "group_value", "finding"),
-    "restore_tables_from_topics": lambda rows: rows.select("msg_offset", "submitted_at", "position_name", "age", "city"),
+    "restore_tables_from_topics": lambda rows: rows.select(
+        "msg_offset", "submitted_at", "position_name", "age", "city"
+    ),
 }
 
 EXPECTED = {
