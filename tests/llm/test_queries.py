@@ -39,7 +39,9 @@ def test_token_digests(spark, sample_dir, docs):
     ranks = {token: rank for rank, token in enumerate(load_vocabulary())}
     reference = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     encoded = {key: reference.encode_ordinary(doc.text) for key, doc in docs.items()}
-    expected = {(key, len(ids), sha256(" ".join(map(str, ids))), sha256(docs[key].text)) for key, ids in encoded.items()}
+    expected = {
+        (key, len(ids), sha256(" ".join(map(str, ids))), sha256(docs[key].text)) for key, ids in encoded.items()
+    }
     assert set(map(tuple, queries.token_round_trip(spark, sample_dir).collect())) == expected
 
 
