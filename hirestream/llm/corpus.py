@@ -45,10 +45,12 @@ def words(text: Column | str) -> Column:
 def document_key() -> Column:
     """Identifies and orders documents even where ids are null or used twice; never null itself.
 
-    The order is by ``doc_id``, null last, then by a hash of the text. Rows with the same id and
+    The order is by the integer ``doc_id``, null last, then by a hash of the text. Rows with the same id and
     text have the same key.
     """
-    return F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", F.xxhash64("text").alias("text_hash"))
+    key = F.struct(F.isnull("doc_id"), "doc_id", F.xxhash64("text"))
+    # This is also its type when read back from Parquet. A cast in a join would cost another shuffle.
+    return key.cast("struct<no_id: boolean, doc_id: long, text_hash: long>")
 
 
 def join_by_document(docs: DataFrame, notes: DataFrame, how: str = "inner") -> DataFrame:

@@ -7,6 +7,7 @@ import pytest
 from hirestream.llm import jaccard_join as module
 from hirestream.llm.jaccard_join import choose_bands, drop_near_duplicates, jaccard_join
 from tests import brute_force
+from tests.compare import physical_plan
 from tests.llm.samples import (
     ODD_TEXTS,
     documents,
@@ -65,7 +66,9 @@ def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text, long = prose(1, 200), prose(2, 100_000)
     rows = [(5, text, "en"), (3, edited(text, 9), "fr"), (3, edited(text, 9), "de"), (None, text, "en")]
     rows += [(7, long, "en"), (7, long, "en"), (8, long + " more", "en"), (9, None, "en"), (10, "", "en")]
-    kept = drop_near_duplicates(with_clashing_columns(documents(spark, rows))).collect()
+    result = drop_near_duplicates(with_clashing_columns(documents(spark, rows)))
+    assert physical_plan(result).count("Exchange hashpartitioning") == 2
+    kept = result.collect()
     assert sorted((row.doc_id, row.lang) for row in kept) == [(3, "de"), (7, "en"), (9, "en"), (10, "en")]
     assert replaced_columns(kept[0]) == set()
 
