@@ -49,6 +49,8 @@ def test_classes_and_links_equal_those_of_all_pairs_across_many_tiles(shuffling,
     monkeypatch.setattr(module, "_MATRIX_CELLS", 2_000)
     chance = random.Random(0)
     crowd = [edited(prose(1, 150), *chance.sample(range(150), chance.randint(1, 4))) for _ in range(70)]
+    # Most of these lie in one core, some just outside it, and some beyond the threshold.
+    crowd += [edited(prose(8, 600), *chance.sample(range(600), count)) for count in [*range(3)] * 15 + [*range(5, 18)]]
     chain = [" ".join(prose(2, 400).split()[start : start + 100]) for start in range(0, 300, 8)]
     # The second text has exactly four fifths of the first's n-grams, and the fourth just less of the third's.
     at_the_threshold = [prose(3, 104), prose(3, 84), prose(4, 104), prose(4, 83)]
@@ -62,6 +64,16 @@ def test_classes_and_links_equal_those_of_all_pairs_across_many_tiles(shuffling,
     assert in_any_order(found.collect()) == in_any_order(all_pairs(rows))
 
 
+def test_close_variants_of_one_text_are_counted_without_comparing_them(spark, monkeypatch):
+    def never(*_):
+        raise AssertionError("A tile was verified.")
+
+    monkeypatch.setattr(module, "_verify", never)
+    # No variant has an n-gram of its own, so all stand in the same buckets.
+    rows = [(doc_id, prose(1, 100) + " again" * (5 + doc_id)) for doc_id in range(600)]
+    assert set(jaccard_join(documents(spark, rows)).select("class_id", "n_links").collect()) == {(0, 599)}
+
+
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
     text, long = prose(1, 200), prose(2, 100_000)
     rows = [(5, text, "en"), (3, edited(text, 9), "fr"), (3, edited(text, 9), "de"), (None, text, "en")]
