@@ -13,11 +13,11 @@ SINGLE_BYTES = [bytes([byte]) for byte in range(256)]
 
 def assert_like_tiktoken(spark, vocabulary, texts):
     ranks = {token: rank for rank, token in enumerate(vocabulary)}
-    reference = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoder = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     docs = with_clashing_columns(documents(spark, [(None, text) for text in texts]))
     found = decode_tokens(encode_texts(docs, vocabulary), vocabulary).collect()
     for text, row in zip(texts, found, strict=True):
-        same = row.token_ids == reference.encode_ordinary(text or "") and row.decoded == (text or "").encode()
+        same = row.token_ids == encoder.encode_ordinary(text or "") and row.decoded == (text or "").encode()
         assert same, ascii(text[:100])
     assert replaced_columns(found[0]) == set()
 

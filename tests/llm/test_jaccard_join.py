@@ -6,37 +6,15 @@ import pytest
 
 from hirestream.llm import jaccard_join as module
 from hirestream.llm.jaccard_join import choose_bands, drop_near_duplicates, jaccard_join
-from tests import brute_force
 from tests.compare import physical_plan
-from tests.llm.samples import (
-    ODD_TEXTS,
-    documents,
-    in_any_order,
-    prose,
-    replaced_columns,
-    with_clashing_columns,
-    words_of,
-)
+from tests.llm import direct
+from tests.llm.samples import ODD_TEXTS, documents, in_any_order, prose, replaced_columns, with_clashing_columns
 
 
 def edited(text, *places):
     return " ".join(f"new{at}" if at in places else word for at, word in enumerate(text.split()))
 
 
-def all_pairs(rows):
-    sets = []
-    for _, text in rows:
-        own = words_of(text and text.lower())
-        sets.append({tuple(own[at : at + 5]) for at in range(max(len(own) - 4, 1))} if own else set())
-    places = range(len(rows))
-    links = [(a, b) for a in places for b in places[:a] if 0 < 4 * len(sets[a] | sets[b]) <= 5 * len(sets[a] & sets[b])]
-    expected = []
-    for members in brute_force.components([*links, *zip(places, places, strict=True)]):
-        least = min((rows[at][0] for at in members if rows[at][0] is not None), default=None)
-        expected += [(rows[at][0], least, sum(at in link for link in links)) for at in members]
-    return expected
-
-
 def test_bands_reach_the_recall_with_as_many_rows_as_the_hashes_allow():
     assert choose_bands(0.8, 0.9999, 128) == (24, 5)
     assert choose_bands(0.8, 0.9, 128) == (13, 8)
@@ -61,7 +39,7 @@ def test_classes_and_links_equal_those_of_all_pairs_across_many_tiles(shuffling,
 
     found = jaccard_join(with_clashing_columns(documents(shuffling, rows)))
     assert found.columns == ["doc_id", "class_id", "n_links"]
-    assert in_any_order(found.collect()) == in_any_order(all_pairs(rows))
+    assert in_any_order(found.collect()) == in_any_order(direct.jaccard_classes(rows))
 
 
 def test_close_variants_of_one_text_are_counted_without_comparing_them(spark, monkeypatch):

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hirestream.llm.line_dedup import _within_edits, dedup_lines
+from tests.llm.direct import deduplicated_lines, edit_distance
 from tests.llm.samples import (
     assert_runs_no_python,
     documents,
@@ -13,38 +14,11 @@ from tests.llm.samples import (
     prose,
     replaced_columns,
     with_clashing_columns,
-    words_of,
 )
 
 RESULT = ("doc_id", "text", "n_lines", "n_exact_removed", "n_near_removed")
 
 
-def distance(left, right):
-    costs = list(range(len(right) + 1))
-    for row, word in enumerate(left, 1):
-        above, costs = costs, [row]
-        for column, other in enumerate(right):
-            costs.append(min(above[column] + (word != other), above[column + 1] + 1, costs[-1] + 1))
-    return costs[-1]
-
-
-def line_by_line(rows, max_edits, min_words):
-    seen, results = [], []
-    for doc_id, text in sorted(rows):
-        kept, fates = [], []
-        for line in text.split("\n"):
-            own = words_of(line)
-            comparable = (other for other in seen if min(len(own), len(other)) >= min_words)
-            near = any(distance(own, other) <= max_edits for other in comparable)
-            if own:
-                fates.append("exact" if own in seen else "near" if near else "kept")
-                seen.append(own)
-            if not own or fates[-1] == "kept":
-                kept.append(line)
-        results.append((doc_id, "\n".join(kept), len(fates), fates.count("exact"), fates.count("near")))
-    return results
-
-
 def scrambled(chance, words, edits):
     words = list(words)
     for _ in range(edits):
@@ -60,7 +34,7 @@ def test_the_kept_lines_are_those_without_an_earlier_one_in_reach(shuffling, max
     stems = [chance.choices("abc", k=size) for size in range(20) for _ in range(2)]
     lines = [" ".join(scrambled(chance, chance.choice(stems), chance.randint(0, 4))) for _ in range(240)]
     rows = [(doc_id, "\n".join(lines[doc_id::40])) for doc_id in range(40)]
-    expected = line_by_line(rows, max_edits, min_words)
+    expected = deduplicated_lines(rows, max_edits, min_words)
     assert sum(row[-1] for row in expected) > 40
 
     found = dedup_lines(documents(shuffling, rows), max_edits, min_words)
@@ -74,7 +48,7 @@ def test_the_verification_agrees_with_the_full_table_of_distances(spark):
     pairs = [(stem, scrambled(chance, stem, 4) or ["a"]) for stem in stems]
     verdicts = (_within_edits(F.col("a"), F.col("b"), bound).eqNullSafe(True) for bound in (1, 2))
     found = spark.createDataFrame(pairs, "a array<string>, b array<string>").select(*verdicts).collect()
-    assert list(map(tuple, found)) == [(distance(*pair) <= 1, distance(*pair) <= 2) for pair in pairs]
+    assert list(map(tuple, found)) == [(edit_distance(*pair) <= 1, edit_distance(*pair) <= 2) for pair in pairs]
 
 
 def test_odd_rows_a_hot_template_and_very_long_lines(spark):

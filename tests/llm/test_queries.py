@@ -3,15 +3,21 @@
 import hashlib
 import re
 import zlib
+from collections import Counter
+from itertools import cycle
 from statistics import mean
 
 import pytest
 import tiktoken
+from pyspark.sql import DataFrameWriter
 
 from hirestream.llm import queries
 from hirestream.llm.byte_bpe import SPLIT_PATTERN, load_vocabulary
 from hirestream.llm.corpus import read_corpus_table, read_documents
 from hirestream.llm.quality_rules import apply_quality_rules, train_quality_model
+from tests.failures import lost_once
+from tests.llm import direct
+from tests.llm.samples import in_any_order, words_of
 
 # For each kind of secret: its pattern, the group that must be long enough, and that length.
 STRONG_SECRETS = {
@@ -35,10 +41,44 @@ def quality(spark, sample_dir):
     return dict(read_corpus_table(spark, sample_dir, "labels").select("doc_id", "quality").collect())
 
 
+def test_near_duplicate_classes_equal_those_of_all_pairs(spark, data_root):
+    data_dir = str(data_root / "sf0.001")
+    expected = direct.jaccard_classes(read_documents(spark, data_dir).select("doc_id", "text").collect())
+    assert any(links for _, _, links in expected)
+    assert in_any_order(queries.near_duplicate_classes(spark, data_dir).collect()) == in_any_order(expected)
+
+
+def test_lines_are_deduplicated_alike_when_every_writing_task_is_lost_once(spark, data_root, monkeypatch):
+    data_dir = str(data_root / "sf0.001")
+    expected = direct.deduplicated_lines(read_documents(spark, data_dir).select("doc_id", "text").collect(), 1, 5)
+    monkeypatch.setattr(type(spark.range(1)), "write", property(lambda rows: DataFrameWriter(lost_once(rows))))
+    found = queries.deduplicated_lines(spark, data_dir).collect()
+    assert sorted((row.doc_id, row.text, *row[1:4]) for row in found) == expected
+
+
+def test_each_source_comes_near_its_share_of_the_mix(spark, odd_dir):
+    given, sizes = read_documents(spark, odd_dir).collect(), Counter()
+    for doc in given:
+        sizes[doc.source] += len(words_of(doc.text))
+    weights, full = dict(zip(sorted(sizes, key=lambda name: (name is None, name)), cycle((3, 1, 2)))), set()
+    for _ in sizes:
+        left = 1.5 * sizes.total() - sum(2 * sizes[name] for name in full)
+        level = left / sum(weights[name] for name in sizes.keys() - full)
+        full = {name for name in sizes if level * weights[name] > 2 * sizes[name]}
+
+    rows, taken = {row.doc_id: row for row in queries.source_mix(spark, odd_dir).collect()}, Counter()
+    for doc in given:
+        row, own = rows[doc.doc_id], sizes[doc.source]
+        assert row[1:4] == (len(words_of(doc.text)), own, pytest.approx(min(level * weights[doc.source], 2 * own)))
+        assert row.taken in (0, row.size, 2 * row.size)
+        taken[doc.source] += row.taken
+    assert all(taken[row.source] == pytest.approx(row.target, rel=0.05) for row in rows.values())
+
+
 def test_token_digests(spark, sample_dir, docs):
     ranks = {token: rank for rank, token in enumerate(load_vocabulary())}
-    reference = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
-    encoded = {key: reference.encode_ordinary(doc.text) for key, doc in docs.items()}
+    encoder = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoded = {key: encoder.encode_ordinary(doc.text) for key, doc in docs.items()}
     expected = {
         (key, len(ids), sha256(" ".join(map(str, ids))), sha256(docs[key].text)) for key, ids in encoded.items()
     }
