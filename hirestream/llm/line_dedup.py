@@ -15,7 +15,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirestream.llm.arrays import let, prefix_scan
-from hirestream.llm.corpus import WHITE_SPACE, blanked, document_key, join_by_document, packed, save_step, unpacked, words
+from hirestream.llm.corpus import (
+    WHITE_SPACE,
+    blanked,
+    document_key,
+    join_by_document,
+    packed,
+    save_step,
+    unpacked,
+    words,
+)
 from hirestream.operators.groups import stack
 from hirestream.operators.joins import lookup
 
@@ -40,7 +49,8 @@ def _anchors(line: Column, count: Column, max_edits: int) -> Column:
             return F.call_function("substring_index", text, F.lit(" "), length)
 
         ends = [(nth, (nth + 1) * size + shift) for nth in range(1, max_edits) for shift in range(-nth, nth + 1)]
-        found = [(0, cut(line, size)), *((nth, cut(cut(line, end), -size)) for nth, end in ends), (-1, cut(line, -size))]
+        inner = [(nth, cut(cut(line, end), -size)) for nth, end in ends]
+        found = [(0, cut(line, size)), *inner, (-1, cut(line, -size))]
         return F.array(*(F.xxhash64(F.lit(nth), stretch) for nth, stretch in found))
 
     widths = F.array_distinct(F.array(*(width(count - fewer) for fewer in range(max_edits + 1))))
