@@ -8,7 +8,7 @@ import base64
 import os
 import struct
 from collections.abc import Iterator, Sequence
-from functools import lru_cache
+from functools import lru_cache, partial
 from pathlib import Path
 
 import numpy as np
@@ -18,11 +18,11 @@ import regex
 import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
+from pyspark.sql.types import ArrayType
 
 from hirestream.llm.corpus import packed, unpacked
 from hirestream.llm.hashing import bounds_of, chunks, readable
-from hirestream.schemas import BYTES, INT
+from hirestream.schemas import BYTES, INT, pick, record
 
 # The pre-tokens of the public 50k byte-level vocabularies. No merge crosses from one to the next.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -90,18 +90,30 @@ def sentencepiece_model(vocabulary: Sequence[bytes]) -> bytes:
     )
 
 
-def encode_texts(docs: DataFrame, vocabulary: Sequence[bytes], pattern: str = SPLIT_PATTERN) -> DataFrame:
+def _decoded(lists: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
+    ids = lists.flatten()
+    known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
+    bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
+    return pc.binary_join(pa.ListArray.from_arrays(bounds, tokens.take(known), mask=lists.is_null()), b"")
+
+
+def encode_texts(
+    docs: DataFrame, vocabulary: Sequence[bytes], pattern: str = SPLIT_PATTERN, round_trip: bool = False
+) -> DataFrame:
     """Replace ``text`` by ``token_ids``, the ranks of its tokens. Nothing is shuffled.
 
+    With ``round_trip`` the ids are also ``decoded``, as by ``decode_tokens`` but in the same worker.
+
     Every row is encoded on its own and whole, so repeated rows stay repeated. A null or empty
     text has no tokens, and the strings of special tokens are ordinary text. Other columns pass
-    through, nulls included, but for an existing ``token_ids``.
+    through, nulls included, unless a new one has their name.
     """
+    tokens = pa.array(vocabulary, pa.binary())
     model = sentencepiece_model(vocabulary)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        split = regex.compile(pattern).findall
+        split = partial(regex.compile(pattern).findall, concurrent=False)
         unknown = processor.unk_id()
 
         @lru_cache(_CACHED_PRETOKENS)
@@ -115,15 +127,17 @@ def encode_texts(docs: DataFrame, vocabulary: Sequence[bytes], pattern: str = SP
         for batch in batches:
             done = 0
             for texts in chunks(batch["text"]):
-                encoded = [b"".join(map(ids_of, split(text))) for text in texts]
-                bounds = bounds_of([len(ids) // _ID_BYTES for ids in encoded]).astype(np.int32)
-                token_ids = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(encoded), np.int32))
-                yield pa.record_batch({"row": batch["row"].slice(done, len(texts)), "token_ids": token_ids})
+                by_text = [b"".join(map(ids_of, split(text))) for text in texts]
+                bounds = bounds_of([len(ids) // _ID_BYTES for ids in by_text]).astype(np.int32)
+                token_ids = pa.ListArray.from_arrays(bounds, np.frombuffer(b"".join(by_text), np.int32))
+                encoded = pa.record_batch({"row": batch["row"].slice(done, len(texts)), "token_ids": token_ids})
+                yield encoded.append_column("decoded", _decoded(token_ids, tokens)) if round_trip else encoded
                 done += len(texts)
 
+    results = {"token_ids": ArrayType(INT)} | ({"decoded": BYTES} if round_trip else {})
     rows = packed(docs, text=readable("text")).withColumn("row", F.col("row").withField("text", F.lit("")))
-    encoded = rows.mapInArrow(encode, StructType([rows.schema["row"]]).add("token_ids", ArrayType(INT)))
-    return unpacked(encoded, token_ids=F.col("token_ids")).drop("text")
+    found = rows.mapInArrow(encode, record(pick(rows.schema, "row"), **results))
+    return unpacked(found, **{name: F.col(name) for name in results}).drop("text")
 
 
 def decode_tokens(rows: DataFrame, vocabulary: Sequence[bytes]) -> DataFrame:
@@ -136,13 +150,8 @@ def decode_tokens(rows: DataFrame, vocabulary: Sequence[bytes]) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lists = batch["row"].field("token_ids")
-            ids = lists.flatten()
-            known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
-            bounds = bounds_of(lists.value_lengths().fill_null(0).to_numpy()).astype(np.int32)
-            pieces = pa.ListArray.from_arrays(bounds, tokens.take(known), mask=lists.is_null())
-            yield batch.append_column("decoded", pc.binary_join(pieces, b""))
+            yield batch.append_column("decoded", _decoded(batch["row"].field("token_ids"), tokens))
 
     rows = packed(rows)
-    decoded = rows.mapInArrow(decode, StructType([rows.schema["row"]]).add("decoded", BYTES))
+    decoded = rows.mapInArrow(decode, record(rows.schema, decoded=BYTES))
     return unpacked(decoded, decoded=F.col("decoded"))

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hirestream.llm.byte_bpe import decode_tokens, encode_texts, load_vocabulary
+from hirestream.llm.byte_bpe import encode_texts, load_vocabulary
 from hirestream.llm.corpus import read_corpus_table, read_documents
 from hirestream.llm.jaccard_join import jaccard_join
 from hirestream.llm.language_id import identify_languages, learn_languages
@@ -22,13 +22,12 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_checked_tokens(docs: DataFrame) -> DataFrame:
     """Replace ``text`` by its ``token_ids``, their number, and digests of them and of what they decode to."""
-    vocabulary = load_vocabulary()
     digests = {
         "n_tokens": F.size("token_ids").cast("long"),
         "ids_sha256": F.sha2(F.concat_ws(" ", F.col("token_ids").cast("array<string>")), 256),
         "decoded_sha256": F.sha2("decoded", 256),
     }
-    return decode_tokens(encode_texts(docs, vocabulary), vocabulary).withColumns(digests).drop("decoded")
+    return encode_texts(docs, load_vocabulary(), round_trip=True).withColumns(digests).drop("decoded")
 
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
