@@ -35,6 +35,14 @@ def _salted_join(
     return spread.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def shuffled_lookup(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, probed: DataFrame | None = None
+) -> DataFrame:
+    """The path that ``lookup`` takes for two large sides, for tables that are known to grow with the rows."""
+    hot_hashes = _hot_hashes(probe(rows.select(keys)) if probed is None else probed, keys)
+    return _salted_join(rows, table, keys, how, hot_hashes) if hot_hashes else rows.join(table, keys, how)
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -57,10 +65,7 @@ def lookup(
     if fits_broadcast(rows):
         wanted = F.broadcast(rows.select(keys).distinct())
         return rows.join(table.join(wanted, keys, "left_semi"), keys, how)
-    hot_hashes = _hot_hashes(probe(rows.select(keys)) if probed is None else probed, keys)
-    if not hot_hashes:
-        return rows.join(table, keys, how)
-    return _salted_join(rows, table, keys, how, hot_hashes)
+    return shuffled_lookup(rows, table, keys, how, probed)
 
 
 def flag_listed(
