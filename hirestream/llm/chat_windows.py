@@ -11,6 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hirestream.llm.arrays import let
 from hirestream.llm.corpus import or_empty, save_step
 from hirestream.operators.joins import lookup
 
@@ -37,12 +38,12 @@ def estimate_tokens(text: Column) -> Column:
 
 def _in_sections(turns: DataFrame, section_turns: int) -> DataFrame:
     """Cut very long conversations into equal ranges of turn numbers, each with a copy of the system turn."""
-    opening = F.struct(F.isnull("turn"), "turn", "role", F.when(F.col("role") == "system", F.col("text")))
+    system_text = F.when(F.col("role") == "system", F.col("text")).alias("text")
     sizes = turns.groupBy("conversation").agg(
         F.ceil(F.count("*") / section_turns).alias("sections"),
         F.min("turn").cast("double").alias("low"),
         F.max("turn").cast("double").alias("high"),
-        F.min(opening)["col4"].alias("system_text"),
+        F.min(F.struct(F.isnull("turn"), "turn", "role", system_text))["text"].alias("system_text"),
     )
     long = save_step(sizes.where("sections > 1 AND low < high"))
 
@@ -111,39 +112,47 @@ def _spans(turns: DataFrame, budget: int, history: int) -> DataFrame:
     )
 
 
-def _windows(spans: DataFrame, budget: int, history: int) -> DataFrame:
-    """Put the system turn, and what fits of the previous span's end, before each span."""
+def _with_context(spans: DataFrame, history: int) -> DataFrame:
+    """Give each span its ``window`` number, the ``system`` turn, and what fits of the turns ``before`` it."""
     in_order = Window.partitionBy(*_SECTION).orderBy("frame", "fits")
-    first, last = F.get("turns", 0), F.try_element_at("turns", F.lit(-1))
-    earliest = F.greatest(first["start"] - history, last["end"] - F.col("room"))
-    spans = spans.withColumns(
+    earliest = F.greatest(F.array_min("turns.start") - history, F.array_max("turns.end") - F.col("room"))
+    placed = spans.withColumns(
         {
             "window": F.row_number().over(in_order) - 1,
             "system": or_empty(F.first("system").over(in_order)),
             "before": F.coalesce(F.lag("turns").over(in_order), F.array()),
         }
-    ).withColumn("before", F.filter("before", lambda turn: turn["start"] >= earliest))
+    )
+    recent = let(earliest, lambda start: F.filter("before", lambda turn: turn["start"] >= start))
+    return placed.withColumn("before", recent)
+
 
+def _windows(spans: DataFrame, budget: int) -> DataFrame:
+    """Write each span behind its context, and mask its own assistant texts."""
     shown = F.concat("before", "turns")
-    opening = F.coalesce(F.get("before", 0), first)
+    opening = F.coalesce(F.get("before", 0), F.get("turns", 0))
 
-    def target(turn: Column) -> Column:
-        at = F.col("shift") + turn["char_start"]
+    def target(turn: Column, shift: Column) -> Column:
+        at = shift + turn["char_start"]
         return F.struct((at + turn["target_at"]).alias("start"), (at + turn["chars"] - len(_CLOSE)).alias("end"))
 
-    repeats_system = (F.col("system") != "") & (F.col("section") + F.col("window") > 0)
-    n_tokens = F.col("system_tokens") + F.coalesce(last["end"] - opening["start"], F.lit(0))
-    return spans.withColumn("shift", F.length("system") - opening["char_start"]).select(
+    def targets(shift: Column) -> Column:
+        answers = F.filter("turns", lambda turn: turn["target_at"].isNotNull())
+        return F.transform(answers, lambda turn: target(turn, shift))
+
+    is_first = (F.col("section") == 0) & (F.col("window") == 0)
+    repeats_system = (F.col("system") != "") & ~is_first
+    n_tokens = F.col("system_tokens") + F.zeroifnull(F.array_max("turns.end") - opening["start"])
+    return spans.where(is_first | (F.size("turns") > 0)).select(
         "conversation.conv_id",
         "section",
         "window",
         F.concat_ws("", "system", shown["rendered"]).alias("text"),
-        F.transform(F.filter("turns", lambda turn: turn["target_at"].isNotNull()), target).alias("loss_mask"),
+        let(F.length("system") - opening["char_start"], targets).alias("loss_mask"),
         (F.size("before") + repeats_system.cast("int")).alias("n_repeated"),
         n_tokens.alias("n_tokens"),
         (n_tokens > budget).alias("over_budget"),
-        ((F.size("turns") > 0) | ~repeats_system).alias("has_news"),
-    ).where("has_news").drop("has_news")
+    )
 
 
 def format_chats(
@@ -161,8 +170,8 @@ def format_chats(
     of whole turns. Nothing is ever cut off. A window is ``over_budget`` only if a single turn does
     not fit beside the system turn, or if that takes over three quarters of the budget.
 
-    A conversation of more than ``section_turns`` turns is worked on in sections, so that no task
-    gets all of it; the system turn is repeated across sections, but history is not.
+    A conversation of more than ``section_turns`` turns is cut by turn number into sections, which
+    go to different tasks; the system turn is repeated across sections, but history is not.
 
     Turns go by number, null last, then by role and text. A null role or text is empty, repeated rows
     are repeated turns, and rows without ``conv_id`` form one conversation. Other columns are ignored.
@@ -176,7 +185,7 @@ def format_chats(
         or_empty("text").alias("text"),
     )
     measured = _measured(_in_sections(plain, section_turns), count_tokens)
-    return _windows(_spans(measured, budget, history), budget, history)
+    return _windows(_with_context(_spans(measured, budget, history), history), budget)
 
 
 def parse_turns(text: Column) -> Column:

@@ -126,10 +126,12 @@ def _predict(texts: list[str], filters: LanguageFilters) -> pa.Array:
         probes, offsets = _probes(grams.values), grams.owners() * np.uint32(256)
         for number, cells in enumerate(filters.cells):
             masks = np.bitwise_and.reduce([cells.take(probe) for probe in probes])
-            hits[:, number] += np.bincount(offsets + masks, minlength=256 * len(texts)).reshape(-1, 256) @ bits_of_mask
+            mask_counts = np.bincount(offsets + masks, minlength=256 * len(texts)).reshape(-1, 256)
+            hits[:, number] += mask_counts @ bits_of_mask
 
     chance = filters.false_positive_rates
     shares = hits.reshape(len(texts), 8 * len(filters.cells))[:, : len(chance)] / np.maximum(sizes, 1)[:, None]
+    # The added column stands for "undetermined". It never beats a language, since ties go to the first.
     scores = np.column_stack([np.clip((shares - chance) / (1 - chance), 0, 1), np.zeros(len(texts))])
     best = np.where(sizes > 0, scores.argmax(axis=1), len(chance))
     return struct_array(lang=pa.array([*filters.languages, UNDETERMINED]).take(best), score=scores.max(axis=1))

@@ -46,6 +46,15 @@ def repeating_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     return ranked.select("source", weight.alias("weight"))
 
 
+def _sources(sized: DataFrame, weights: DataFrame, strata: int) -> DataFrame:
+    """One row per source with its ``weight``, its words, and their ``sizes`` stratum by stratum."""
+    sizes = F.array(*(F.sum(F.when(F.col("stratum") == n, F.col("size")).otherwise(0)) for n in range(strata)))
+    sources = sized.groupBy("key").agg(F.sum("size").alias("source_size"), sizes.alias("sizes"))
+    weight = F.max("weight").cast("double").alias("weight")
+    weighed = weights.where("weight > 0").groupBy(_source().alias("key")).agg(weight)
+    return sources.join(weighed, "key", "left").fillna(0.0, ["weight"])
+
+
 def _with_targets(sources: DataFrame, scale: float, max_copies: int) -> DataFrame:
     """Share ``scale`` times all words by weight, and share again what exceeds a source's ``max_copies``."""
     size, weight = F.col("source_size"), F.col("weight")
@@ -182,14 +191,10 @@ def mix_sources(
 
     values = sized.groupBy("value").agg(F.sum("size").alias("size")).orderBy(F.desc("size"), "value")
     largest = dict(values.take(_MOST_STRATA))
+    # Stratum 0 holds all values that are not among the largest.
     stratum = F.array_position(F.lit(list(largest)).cast("array<long>"), F.col("value")).cast("int")
     sized = sized.withColumn("stratum", stratum)
-    sizes = [F.sum(F.when(F.col("stratum") == n, F.col("size")).otherwise(0)) for n in range(len(largest) + 1)]
-
-    weighed = weights.where("weight > 0").groupBy(_source().alias("key"))
-    sources = sized.groupBy("key").agg(F.sum("size").alias("source_size"), F.array(*sizes).alias("sizes"))
-    sources = sources.join(weighed.agg(F.max("weight").cast("double").alias("weight")), "key", "left")
-    sources = _with_targets(save_step(sources.fillna(0.0, ["weight"])), scale, max_copies)
+    sources = _with_targets(save_step(_sources(sized, weights, len(largest) + 1)), scale, max_copies)
     others = sources.agg(F.sum(F.col("sizes")[0])).first()[0] or 0
     multipliers = _balance(sources, np.array([others, *largest.values()], float), max_copies)
 
