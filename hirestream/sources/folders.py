@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -57,7 +58,13 @@ class Folder:
         """Give the folder a new location; false if it is gone or that location is taken."""
         system, path = self._open()
         _, new_path = target._open()
-        return system.exists(path) and not system.exists(new_path) and system.rename(path, new_path)
+        try:
+            return not system.exists(new_path) and system.rename(path, new_path)
+        except Py4JJavaError:
+            # Some file systems raise where others answer no.
+            if system.exists(path):
+                raise
+            return False
 
     def size(self) -> int:
         """The bytes of all files in the folder."""

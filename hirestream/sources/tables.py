@@ -69,8 +69,8 @@ class FolderTable:
         return newest_batch(self.folder, self._head())
 
     def live_batches(self) -> list[Batch]:
-        """The batches that make up the table, oldest first."""
-        return live_batches(self.folder)
+        """The batches that make up the table, oldest first; a commit that stopped halfway is finished."""
+        return live_batches(self.folder) if self.newest_batch() else []
 
     def holds(self, batch: str | None) -> bool:
         """Whether a batch of this name was written."""

@@ -114,9 +114,10 @@ def test_a_rewrite_never_undoes_what_was_appended_since_its_read(spark, store):
 
 def test_a_commit_that_stopped_after_moving_the_marker_is_finished_once(spark, store):
     table = store.table("numbers", IDS)
-    for batch in "ab":
+    for count, batch in enumerate("ab", start=1):
         with pytest.raises(Stopped), stop_after(Folder, "rename"):
             table.append(spark.range(1), batch)
+        assert table.read().count() == count
         table.append(spark.range(100), batch)
     assert rows_of(table.read()) == [(0,), (0,)]
 
