@@ -1,45 +1,24 @@
 """A self-join of documents on the Jaccard similarity of their word n-grams, by MinHash banding.
 
 1. Each text gets its band hashes, and texts with the same words become one node.
-2. Nodes are shuffled on their band hashes. A bucket of several is named after its least node.
-3. The buckets of one such leader form a group, so a text travels once per leader, not per band.
-4. In a large group, the texts close to its centre form a core. Jaccard distance obeys the triangle
-   inequality, so they are all linked to each other, and are only counted.
-5. What is left of the group is cut into blocks, and each pair of blocks is one tile of bounded size.
-6. A tile verifies its candidates on their full n-gram sets. It returns one row per node, with
-   a count of links and an edge to a node it is connected to, and never the pairs themselves.
+2. Nodes are shuffled on their band hashes. A bucket of several is named after its least node, its leader.
+3. Nodes that share a bucket are verified on their full n-gram sets; see ``jaccard_links``.
+4. The connected components of the links are the classes.
 """
 
-import math
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hirestream.llm.corpus import document_key, join_by_document, packed, save_step, unpacked
-from hirestream.llm.hashing import (
-    Runs,
-    bounds_of,
-    characters,
-    chunks,
-    map_texts,
-    mix,
-    readable,
-    struct_array,
-    word_hashes,
-)
+from hirestream.llm.hashing import map_texts, mix, struct_array
+from hirestream.llm.jaccard_links import verified_links, word_ngrams
 from hirestream.operators.components import connected_components
 from hirestream.operators.groups import top_per_key
 from hirestream.operators.joins import lookup
 
-# A block has about this many nodes or n-grams, whichever is reached first.
-_BLOCK_NODES = 512
-_BLOCK_NGRAMS = 500_000
-_MATRIX_CELLS = 2**22
-
 
 def choose_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int, int]:
     """The bands, and rows per band, that find a pair at ``threshold`` with probability ``recall``.
@@ -55,16 +34,8 @@ def choose_bands(threshold: float, recall: float, max_hashes: int) -> tuple[int,
     raise ValueError(f"{max_hashes} hashes cannot reach a recall of {recall} at {threshold}.")
 
 
-def _ngrams(texts: list[str], n: int) -> Runs:
-    """The hashed n-grams of each text's lower-cased words. One to n words make a single n-gram."""
-    found = word_hashes(characters([text.lower() for text in texts]))
-    missing = np.where(found.sizes() > 0, np.maximum(n - found.sizes(), 0), 0)
-    filled = np.insert(found.values, np.repeat(found.bounds[1:], missing), 0)
-    return Runs(filled, bounds_of(found.sizes() + missing)).ngrams(n)
-
-
 def _signatures(texts: list[str], n: int, bands: int, rows: int) -> pa.Array:
-    grams = _ngrams(texts, n)
+    grams = word_ngrams(texts, n)
     filled = grams.sizes() > 0
     values, starts = (grams.values >> np.uint64(32)).astype(np.uint32), grams.bounds[:-1][filled]
     least = np.zeros((bands * rows, len(texts)), np.uint64)
@@ -95,144 +66,8 @@ def _candidates(nodes: DataFrame) -> DataFrame:
     return nodes.join(led, "node").select("doc", "node", "copies", "size", "company", leaders.alias("leaders"))
 
 
-def _in_groups(candidates: DataFrame) -> DataFrame:
-    return candidates.withColumn("leader", F.explode(F.array_distinct("leaders")))
-
-
-def _blocks(count: Column, size: Column) -> Column:
-    """How many blocks it takes to hold ``count`` nodes with ``size`` n-grams in all."""
-    return F.least(F.ceil(F.greatest(count / _BLOCK_NODES, size / _BLOCK_NGRAMS)), count).cast("int")
-
-
-def _with_cores(candidates: DataFrame, n: int, closeness: float) -> DataFrame:
-    """Add ``core``: the centre of the node's largest group if it is that close to it, or else the node itself.
-
-    A large group's centre is its member with the most company, and so the most typical text.
-    """
-
-    def similarity(texts: pa.Array, centres: pa.Array) -> pa.Array:
-        found = []
-        for own, centre in zip(_ngram_sets(texts, n), _ngram_sets(centres, n), strict=True):
-            common = len(np.intersect1d(own, centre, assume_unique=True))
-            found.append(common / (len(own) + len(centre) - common))
-        return pa.array(found, pa.float64())
-
-    members = _in_groups(candidates.drop("text"))
-    groups = members.groupBy("leader").agg(
-        F.count("*").alias("count"), F.sum("size").alias("size"), F.max(F.struct("company", "node")).node.alias("core")
-    )
-    large = save_step(groups.where(_blocks(F.col("count"), F.col("size")) > 1).drop("size"))
-    centres = save_step(lookup(candidates.select("node", "text").toDF("core", "centre"), large, "core", "left_semi"))
-    chosen = lookup(members, large, "leader", "inner").groupBy("node").agg(F.max(F.struct("count", "core")).core)
-    paired = lookup(candidates.join(chosen.toDF("node", "core"), "node"), centres, "core", "inner")
-    is_close = F.arrow_udf(similarity, "double")(readable("text"), readable("centre")) >= closeness
-    cores = save_step(paired.where(is_close).select("node", "core"))
-    return lookup(candidates, cores, "node").withColumn("core", F.coalesce("core", "node"))
-
-
-def _links_within_cores(candidates: DataFrame) -> DataFrame:
-    members = candidates.select("node", "core", "copies")
-    cores = members.groupBy("core").agg(F.sum("copies").alias("total"), F.count("*").alias("count"))
-    linked = lookup(members, save_step(cores.where("count > 1")), "core", "inner")
-    return linked.select("node", F.col("core").alias("root"), (F.col("total") - F.col("copies")).alias("links"))
-
-
-def _tiles(candidates: DataFrame) -> DataFrame:
-    """Each candidate once for every tile (``leader``, ``low``, ``high``) that has its block.
-
-    A large group's largest core gets blocks of its own, which meet only the blocks outside it.
-    """
-    members = _in_groups(candidates)
-    cores = members.groupBy("leader", "core").agg(F.count("*").alias("count"), F.sum("size").alias("size"))
-    count, size, main = F.sum("count"), F.sum("size"), F.max(F.struct("count", "size", "core"))
-    layouts = cores.groupBy("leader").agg(
-        (_blocks(count, size) > 1).alias("is_large"),
-        main["core"].alias("main_core"),
-        _blocks(main["count"], main["size"]).alias("inner"),
-        _blocks(count - main["count"], size - main["size"]).alias("outer"),
-    )
-    inner, outer, lot = F.col("inner"), F.col("outer"), F.xxhash64("node")
-    is_inner = F.col("core") == F.col("main_core")
-    partners = F.array_repeat(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner))
-    return (
-        lookup(members, save_step(layouts.where("is_large")), "leader")
-        .fillna({"inner": 0, "outer": 1})
-        .withColumn("block", F.when(is_inner, outer + F.pmod(lot, inner)).otherwise(F.pmod(lot, outer)))
-        .withColumn("other", F.explode(F.transform(partners, lambda _, block: block)))
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other"), "text": readable("text")})
-        .select("leader", "low", "high", "block", "node", "core", "copies", "leaders", "text")
-    )
-
-
-def _distinct(values: np.ndarray) -> np.ndarray:
-    ordered = np.sort(values)
-    return ordered[np.concatenate([[True], ordered[1:] != ordered[:-1]])]
-
-
-def _ngram_sets(texts: pa.Array | pa.ChunkedArray, n: int) -> Iterator[np.ndarray]:
-    for chunk in chunks(texts):
-        grams = _ngrams(chunk, n)
-        yield from map(_distinct, np.split(grams.values, grams.bounds[1:-1]))
-
-
-def _similarities(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The exact Jaccard similarity of each ``left`` set to each ``right`` one, by products of 0/1 matrices."""
-    sizes = np.array([len(own) for own in sets])
-    _, grams, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    shared = counts[grams] > 1
-    owners = np.repeat(np.arange(len(sets)), sizes)[shared]
-    columns = (np.cumsum(counts > 1) - 1)[grams[shared]]
-
-    total = columns.max(initial=0) + 1
-    width = min(total, math.ceil(_MATRIX_CELLS / len(sets)))
-    common = np.zeros((len(left), len(right)))
-    for start in range(0, total, width):
-        here = (columns >= start) & (columns < start + width)
-        matrix = np.zeros((len(sets), width), np.float32)
-        matrix[owners[here], columns[here] - start] = 1
-        common += matrix[left] @ matrix[right].T
-    return common / (sizes[left, None] + sizes[right] - common)
-
-
-def _roots(count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``count`` places the least one that the links, given in both directions, lead to."""
-    roots = np.arange(count)
-    while (roots[a] != roots[b]).any():
-        np.minimum.at(roots, a, roots[b])
-        roots = roots[roots]
-    return roots
-
-
-def _verify(tile: pa.Table, n: int, threshold: float) -> pa.Table:
-    """The ``links`` that each node has in this tile, copies counted, and the ``root`` they connect it to."""
-    tile = tile.sort_by("node")
-    nodes, cores, copies, blocks = (tile[name].to_numpy() for name in ("node", "core", "copies", "block"))
-    leader, low, high = (tile[name][0].as_py() for name in ("leader", "low", "high"))
-    leaders = tile["leaders"].combine_chunks().flatten().to_numpy().reshape(len(nodes), -1)
-    left, right = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-
-    # A pair belongs to the group of the first band that it shares, so it is counted once.
-    same = leaders[left, None, :] == leaders[None, right, :]
-    linked = same.any(axis=2) & (leaders[left[:, None], same.argmax(axis=2)] == leader)
-    linked &= cores[left, None] != cores[right]
-    if low == high:
-        linked = np.triu(linked, 1)
-    if linked.any():
-        linked &= _similarities(list(_ngram_sets(tile["text"], n)), left, right) >= threshold
-
-    at_left, at_right = np.nonzero(linked)
-    a, b = np.concatenate([left[at_left], right[at_right]]), np.concatenate([right[at_right], left[at_left]])
-    links = np.bincount(a, copies[b], len(nodes)).astype(np.int64)
-    found = links > 0
-    return pa.table({"node": nodes[found], "root": nodes[_roots(len(nodes), a, b)[found]], "links": links[found]})
-
-
 def _classes(docs: DataFrame, n: int, threshold: float, recall: float, max_hashes: int, closeness: float) -> DataFrame:
-    """For each row its key ``doc``, the key of the ``first`` document of its class, and ``n_links``.
-
-    The classes are right if cores need a ``closeness`` of ``threshold`` to their centre. The numbers
-    of links are right only if they need half of that distance or less.
-    """
+    """For each row its key ``doc``, the key of the ``first`` document of its class, and ``n_links``."""
     bands, rows = choose_bands(threshold, recall, max_hashes)
     texts = docs.select(document_key().alias("doc"), "text")
     signature = map_texts(
@@ -244,10 +79,7 @@ def _classes(docs: DataFrame, n: int, threshold: float, recall: float, max_hashe
     nodes = save_step(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     candidates = join_by_document(top_per_key(texts, ["doc"], ["doc"], 1), save_step(_candidates(nodes)))
-    candidates = _with_cores(save_step(candidates.drop("doc", "place")), n, closeness)
-    tiles = _tiles(candidates).groupBy("leader", "low", "high")
-    verified = tiles.applyInArrow(lambda tile: _verify(tile, n, threshold), "node long, root long, links long")
-    found = save_step(verified.union(_links_within_cores(candidates)))
+    found = save_step(verified_links(save_step(candidates.drop("doc", "place")), n, threshold, closeness))
     components = connected_components(found.where("node != root").select("node", "root").toDF("a", "b"))
     linked = found.groupBy("node").agg(F.sum("links").alias("links")).join(components, "node")
 
@@ -274,8 +106,8 @@ def jaccard_join(
     links. Repeated rows are copies of each other. Null and repeated ids are carried along, and
     ``class_id`` is null only if all ids of the class are. Other columns are ignored.
 
-    The cost is linear in exact copies and in close variants of one text. Only g texts that share
-    buckets without such a centre take g² comparisons, which are spread over tasks.
+    The cost is linear in exact copies, close variants of one text and texts that only share a
+    template. Of any other g texts in one bucket all g² pairs are compared, spread over tasks.
     """
     classes = _classes(docs, n, threshold, recall, max_hashes, closeness=(1 + threshold) / 2)
     return classes.select("doc.doc_id", F.col("first.doc_id").alias("class_id"), "n_links")
@@ -289,6 +121,7 @@ def drop_near_duplicates(
     That is the one with the least ``doc_id``, null last. Ties go by a hash of the text and then
     by the other columns, and of identical rows one stays.
     """
+    # No numbers of links are needed here, which allows the widest cores.
     classes = _classes(docs, n, threshold, recall, max_hashes, closeness=threshold)
     firsts = classes.where("doc = first").select("doc").distinct()
     other_columns = F.col("row").dropFields("text").cast("string")

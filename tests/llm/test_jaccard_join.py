@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from hirestream.llm import jaccard_join as module
+from hirestream.llm import jaccard_links
 from hirestream.llm.jaccard_join import choose_bands, drop_near_duplicates, jaccard_join
 from tests.compare import physical_plan
 from tests.llm import direct
@@ -23,12 +23,15 @@ def test_bands_reach_the_recall_with_as_many_rows_as_the_hashes_allow():
 
 
 def test_classes_and_links_equal_those_of_all_pairs_across_many_tiles(shuffling, monkeypatch):
-    monkeypatch.setattr(module, "_BLOCK_NODES", 16)
-    monkeypatch.setattr(module, "_MATRIX_CELLS", 2_000)
+    monkeypatch.setattr(jaccard_links, "_BLOCK_NODES", 16)
+    monkeypatch.setattr(jaccard_links, "_MATRIX_CELLS", 2_000)
     chance = random.Random(0)
     crowd = [edited(prose(1, 150), *chance.sample(range(150), chance.randint(1, 4))) for _ in range(70)]
     # Most of these lie in one core, some just outside it, and some beyond the threshold.
     crowd += [edited(prose(8, 600), *chance.sample(range(600), count)) for count in [*range(3)] * 15 + [*range(5, 18)]]
+    # A template with own parts: short enough to link, too long, shared by two, or one n-gram over and over.
+    own_parts = [*(prose(20 + seed, seed) for seed in range(40)), f"{prose(55, 35)} end", "again " * 90]
+    crowd += [f"{prose(9, 100)} {own}" for own in own_parts]
     chain = [" ".join(prose(2, 400).split()[start : start + 100]) for start in range(0, 300, 8)]
     # The second text has exactly four fifths of the first's n-grams, and the fourth just less of the third's.
     at_the_threshold = [prose(3, 104), prose(3, 84), prose(4, 104), prose(4, 83)]
@@ -42,14 +45,20 @@ def test_classes_and_links_equal_those_of_all_pairs_across_many_tiles(shuffling,
     assert in_any_order(found.collect()) == in_any_order(direct.jaccard_classes(rows))
 
 
-def test_close_variants_of_one_text_are_counted_without_comparing_them(spark, monkeypatch):
-    def never(*_):
-        raise AssertionError("A tile was verified.")
+def test_crowds_of_close_variants_and_of_one_template_reach_no_large_tile(spark, monkeypatch):
+    verify = jaccard_links._verify
 
-    monkeypatch.setattr(module, "_verify", never)
-    # No variant has an n-gram of its own, so all stand in the same buckets.
-    rows = [(doc_id, prose(1, 100) + " again" * (5 + doc_id)) for doc_id in range(600)]
-    assert set(jaccard_join(documents(spark, rows)).select("class_id", "n_links").collect()) == {(0, 599)}
+    def verify_if_small(tile, n, threshold):
+        if tile["high"][0].as_py() > 0:
+            raise AssertionError("A group was cut into tiles.")
+        return verify(tile, n, threshold)
+
+    monkeypatch.setattr(jaccard_links, "_BLOCK_NODES", 50)
+    monkeypatch.setattr(jaccard_links, "_verify", verify_if_small)
+    variants = [(doc_id, edited(prose(1, 400), doc_id)) for doc_id in range(200)]
+    pages = [(doc_id, f"{prose(2, 100)} {prose(doc_id, 30)}") for doc_id in range(200, 500)]
+    expected = [(doc_id, 0, 199) for doc_id, _ in variants] + [(doc_id, doc_id, 0) for doc_id, _ in pages]
+    assert sorted(jaccard_join(documents(spark, variants + pages)).collect()) == expected
 
 
 def test_one_row_of_each_class_stays_with_all_its_columns(spark):
