@@ -26,7 +26,7 @@ from hirestream.llm.corpus import (
     words,
 )
 from hirestream.operators.groups import stack
-from hirestream.operators.joins import lookup
+from hirestream.operators.joins import lookup, shuffled_lookup
 
 _LENGTH_BITS = 4
 
@@ -82,7 +82,7 @@ def _suspects(docs: DataFrame, firsts: DataFrame) -> DataFrame:
     """The distinct lines that share an anchor with another one, with a ``rank`` that follows their place."""
     anchored = firsts.select("doc", "line_no", F.explode("anchors").alias("anchor"))
     shared = save_step(anchored.groupBy("anchor").count().where("count > 1").select("anchor"))
-    wanted = lookup(anchored, shared, "anchor", "left_semi").groupBy("doc")
+    wanted = shuffled_lookup(anchored, shared.hint("shuffle_hash"), ["anchor"], "left_semi").groupBy("doc")
     wanted = save_step(wanted.agg(F.collect_set("line_no").alias("line_nos")))
 
     def picked(lines: Column) -> Column:
@@ -165,7 +165,7 @@ def _near_repeats(suspects: DataFrame, max_edits: int) -> DataFrame:
     keys = variants.groupBy("key").agg(F.array(*by_spare).alias("earliest"), F.max("rank").alias("latest"))
     shared = save_step(keys.where(F.col("earliest")[max_edits] < F.col("latest")).drop("latest"))
     pairs = (
-        lookup(variants, shared, "key", "inner")
+        shuffled_lookup(variants, shared.hint("shuffle_hash"), ["key"], "inner")
         .select("rank", F.col("earliest")[max_edits - F.col("edits")].alias("partner"))
         .where(F.col("partner") < F.col("rank"))
         .groupBy("rank")
