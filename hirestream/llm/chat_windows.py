@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from hirestream.llm.arrays import let
 from hirestream.llm.corpus import or_empty, save_step
+from hirestream.operators.groups import stack
 from hirestream.operators.joins import lookup
 
 _OPEN, _SAYS, _CLOSE = "<turn>", "<text>", "</turn>\n"
@@ -36,36 +37,42 @@ def estimate_tokens(text: Column) -> Column:
     return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]{1,4}|\S"))
 
 
+def _turn_order() -> list[Column]:
+    return [F.asc_nulls_last("turn"), F.asc("role"), F.asc("text")]
+
+
+def _with_places(turns: DataFrame) -> DataFrame:
+    """Add each turn's ``place`` in its conversation, from 0, by one sort that spreads it over many tasks."""
+    task = F.spark_partition_id()
+    # Identical turns may come in any order, so the task that read them breaks the tie and keeps them apart.
+    ordered = turns.withColumn("task", task).orderBy("conversation", *_turn_order(), "task")
+    ordered = save_step(ordered.withColumns({"task": task, "at": F.monotonically_increasing_id()}))
+    runs = ordered.groupBy("conversation", "task").agg(F.count("*").alias("count"), F.max("at").alias("last"))
+    last_place = F.sum("count").over(Window.partitionBy("conversation").orderBy("task")) - 1
+    shifts = save_step(runs.select("conversation", "task", (last_place - F.col("last")).alias("shift")))
+    place = (F.col("at") + F.col("shift")).alias("place")
+    return lookup(ordered, shifts, ["conversation", "task"], "inner").select(*turns.columns, place)
+
+
 def _in_sections(turns: DataFrame, section_turns: int) -> DataFrame:
-    """Cut very long conversations into equal ranges of turn numbers, each with a copy of the system turn."""
-    system_text = F.when(F.col("role") == "system", F.col("text")).alias("text")
-    sizes = turns.groupBy("conversation").agg(
-        F.ceil(F.count("*") / section_turns).alias("sections"),
-        F.min("turn").cast("double").alias("low"),
-        F.max("turn").cast("double").alias("high"),
-        F.min(F.struct(F.isnull("turn"), "turn", "role", system_text))["text"].alias("system_text"),
-    )
-    long = save_step(sizes.where("sections > 1 AND low < high"))
+    """Cut very long conversations after every ``section_turns`` turns, and copy the system turn to each part."""
+    last_section = F.floor((F.count("*") - 1) / section_turns).alias("last_section")
+    long = save_step(turns.groupBy("conversation").agg(last_section).where("last_section > 0"))
+    short = lookup(turns, long, "conversation", "left_anti")
+    placed = _with_places(lookup(turns, long, "conversation", "inner"))
 
-    last = F.col("sections") - 1
-    section = F.least(F.width_bucket("turn", "low", "high", "sections") - 1, last)
-    own = lookup(turns, long.drop("system_text"), "conversation").select(
-        *turns.columns, F.coalesce(section, F.lit(0)).alias("section"), F.lit(False).alias("copy")
-    )
-    copies = long.where(F.col("system_text").isNotNull()).select(
-        "conversation",
-        F.lit("system").alias("role"),
-        F.col("system_text").alias("text"),
-        F.explode(F.sequence(F.lit(1), last)).alias("section"),
-        F.lit(True).alias("copy"),
-    )
-    return own.unionByName(copies, allowMissingColumns=True)
+    def part(rows: DataFrame, section: Column, copy: bool = False) -> DataFrame:
+        return rows.select(*turns.columns, section.alias("section"), F.lit(copy).alias("copy"))
+
+    later_sections = F.explode(F.sequence(F.lit(1), "last_section"))
+    copies = part(placed.where("place = 0 AND role = 'system'"), later_sections, copy=True)
+    return stack([part(short, F.lit(0)), part(placed, F.floor(F.col("place") / section_turns)), copies])
 
 
 def _measured(turns: DataFrame, count_tokens: Callable[[Column], Column]) -> DataFrame:
     """Render the turns, and add the prefix sums of their tokens and characters after the system turn."""
     head = F.concat(F.lit(_OPEN), escape(F.col("role")), F.lit(_SAYS))
-    order = [F.desc("copy"), F.asc_nulls_last("turn"), "role", "text"]
+    order = [F.desc("copy"), *_turn_order()]
     so_far = Window.partitionBy(*_SECTION).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     is_system = (F.row_number().over(so_far) == 1) & (F.col("role") == "system")
 
@@ -170,7 +177,7 @@ def format_chats(
     of whole turns. Nothing is ever cut off. A window is ``over_budget`` only if a single turn does
     not fit beside the system turn, or if that takes over three quarters of the budget.
 
-    A conversation of more than ``section_turns`` turns is cut by turn number into sections, which
+    A conversation is cut into sections of ``section_turns`` turns, however they are numbered, which
     go to different tasks; the system turn is repeated across sections, but history is not.
 
     Turns go by number, null last, then by role and text. A null role or text is empty, repeated rows
@@ -178,6 +185,8 @@ def format_chats(
     """
     if budget < _MARKER_TOKENS or history < 0:
         raise ValueError(f"budget must be at least {_MARKER_TOKENS}, and history must not be negative.")
+    if section_turns < 2:
+        raise ValueError("section_turns must leave room for a turn beside the system turn.")
     plain = turns.select(
         F.struct("conv_id").alias("conversation"),
         "turn",

@@ -3,6 +3,7 @@
 import random
 from itertools import groupby
 
+import pytest
 from pyspark.sql import functions as F
 
 from hirestream.llm.chat_windows import format_chats, masked_texts, parse_turns
@@ -71,5 +72,21 @@ def test_every_turn_and_target_is_read_back_once_and_windows_keep_their_limits(s
         assert seen == expected
 
 
+@pytest.mark.parametrize(
+    "numbers", [[*range(1, 229), 2**62], [7] * 229, [None] * 229], ids=["one far off", "all equal", "all null"]
+)
+def test_sections_have_the_same_size_however_the_turns_are_numbered(spark, numbers):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = [(key, number, "assistant", "again") for key in (1, None) for number in numbers]
+    rows += [(key, 0, "system", "rules") for key in (1, None)]
+    found = read_back(format_chats(session.createDataFrame(rows, TURN), section_turns=50))
+    for key in (1, None):
+        sizes = [(window.section, len(window.turns) - window.n_repeated) for window in found[key]]
+        assert sizes == [(0, 50), (1, 50), (2, 50), (3, 50), (4, 30)]
+        assert {window.turns[0].text for window in found[key]} == {"rules"}
+        assert sum(len(window.targets) for window in found[key]) == 229
+
+
 def test_an_empty_table_has_no_windows(spark):
     assert format_chats(spark.createDataFrame([], TURN)).collect() == []
