@@ -7,8 +7,9 @@ With one character per byte, scores of minus the rank and no normalisation, that
 import base64
 import os
 import struct
-from collections.abc import Iterator, Sequence
-from functools import lru_cache, partial
+import unicodedata
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 import sentencepiece
+import tokenizers
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
@@ -32,6 +34,7 @@ DEFAULT_RANKS = "byte_bpe_50k.tiktoken"
 _BYTE_LETTERS = {byte: 0x100 + byte for byte in range(256)}
 _CACHED_PRETOKENS = 2**17
 _ID_BYTES = 4
+_UNASSIGNED = "Cn"
 
 # Field numbers and enum values of sentencepiece's model format.
 _MODEL_PIECE, _MODEL_TRAINER, _MODEL_NORMALIZER = 1, 2, 3
@@ -90,6 +93,24 @@ def sentencepiece_model(vocabulary: Sequence[bytes]) -> bytes:
     )
 
 
+def _splitter(pattern: str) -> Callable[[str], list[str]]:
+    """A function that finds a text's pre-tokens.
+
+    ``regex`` is the faster engine, but it knows letters and digits that are too new for the public
+    tokenizers. The rare texts with a code point that Python takes for unassigned go to ``tokenizers``.
+    """
+    fast = regex.compile(pattern)
+    faithful = tokenizers.pre_tokenizers.Split(tokenizers.Regex(pattern), "removed", invert=True)
+
+    def split(text: str) -> list[str]:
+        is_plain = text.isascii() or text.replace("\n", " ").isprintable()
+        if is_plain or _UNASSIGNED not in map(unicodedata.category, set(text)):
+            return fast.findall(text, concurrent=False)
+        return [pretoken for pretoken, _ in faithful.pre_tokenize_str(text)]
+
+    return split
+
+
 def _decoded(lists: pa.ListArray, tokens: pa.BinaryArray) -> pa.BinaryArray:
     ids = lists.flatten()
     known = pc.if_else(pc.and_(pc.greater_equal(ids, 0), pc.less(ids, len(tokens))), ids, None)
@@ -113,7 +134,7 @@ def encode_texts(
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model)
-        split = partial(regex.compile(pattern).findall, concurrent=False)
+        split = _splitter(pattern)
         unknown = processor.unk_id()
 
         @lru_cache(_CACHED_PRETOKENS)

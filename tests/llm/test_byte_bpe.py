@@ -30,6 +30,13 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark):
     assert_like_tiktoken(spark, load_vocabulary(), texts)
 
 
+def test_the_newest_letters_and_digits_end_a_word_where_they_do_in_tiktoken(spark):
+    # Letters and digits of Unicode 16, later ones, and a code point that is still free.
+    signs = "\u1c89\U00010d4a\U00010d40\u088f\ua7ce\U000323b0\U00011de0\u0378"
+    texts = [f"{sign}'s a{sign}'ll 1{sign}'d {sign}!  \n {sign}" for sign in signs]
+    assert_like_tiktoken(spark, load_vocabulary(), [*texts, prose(1, 2_000) + " ".join(texts)])
+
+
 def test_ties_merge_from_the_left_and_a_whole_token_needs_no_merges(spark):
     vocabulary = [*SINGLE_BYTES, b"aa", b"bc", b"ab", b"xyz", b""]
     assert_like_tiktoken(spark, vocabulary, ["aaa", "aaaaa", "abc", "xyz", "xyzxyz"])
