@@ -97,6 +97,11 @@ def _tagged(payload: str) -> str:
     return f"""regexp_replace({strings}, r'{next_number}', '$1"n$2"')"""
 
 
+def _untagged(tagged: str) -> str:
+    """The inverse of ``_tagged``, for any part of its result."""
+    return f"""regexp_replace({tagged}, r'"n([^"]*+)"|(")s({_CHARACTERS}")', '$1$2$3')"""
+
+
 def _members(tagged: str, names: Iterable[str]) -> str:
     """The tagged text of each named member's last value, under its tagged name."""
     fields = ", ".join(f"s{name} string" for name in names)
@@ -144,13 +149,16 @@ def with_json_list(rows: DataFrame, payload: str, key: str, column: str) -> Data
     """Add as ``column`` what the payload lists under ``key``; null unless it is one complete JSON object.
 
     Its ``size`` is null unless the key holds a list. Its ``first`` is the JSON text of the first
-    element if that is an object, and not merely a text that spells one.
+    element if that is an object, and not merely a text that spells one. Its numbers stay as written.
     """
     items, sent = f"{_FIRST_READING}.{key}", f"{_members(_tagged(payload), [key])}.s{key}"
     is_list = f"_frame.fault IS NULL OR startswith({sent}, '[')"
     may_be_text = rf"""contains({payload}, '"{{') OR contains({payload}, r'"\u007')"""
     is_object = rf"startswith(get({items}, 0), '{{') AND (NOT ({may_be_text}) OR {sent} RLIKE r'^\[\s*\{{')"
-    listed = f"struct(array_size({items}) AS size, if({is_object}, get({items}, 0), NULL) AS first)"
+    may_be_respelled = rf"""get({items}, 0) RLIKE r'":(?:-?\d++\.|0|"?-?Infinity)'"""
+    as_written = _untagged(f"get(from_json({sent}, 'array<string>'), 0)")
+    first = f"if({may_be_respelled}, {as_written}, get({items}, 0))"
+    listed = f"struct(array_size({items}) AS size, if({is_object}, {first}, NULL) AS first)"
     value = f"if({is_list}, {listed}, struct(int(NULL) AS size, string(NULL) AS first))"
     return _open(_with_frame(rows, payload, record(**{key: ArrayType(TEXT)})), payload, value, column)
 

@@ -119,6 +119,15 @@ def test_the_last_repeated_key_counts_inside_a_profile(spark):
     assert rows_of(fields) == [(2, "B", None, 0)]
 
 
+def test_a_number_in_a_text_field_of_a_profile_reads_as_written(spark):
+    literals = ["12345678.5", "1.50", "1e2", "-2E-3", "-0", "0", "1e999", "12"]
+    rest = r'"nat": "n\"s\\", "email": "n1", "dob": {"age": 3}, "registered": {"date": 5}, "x": [1.0, "s", true]'
+    bodies = [f'{{"results": [{{"phone": {literal}, {rest}}}, 2.5]}}' for literal in literals]
+    profiles = read_profiles(spark.createDataFrame([(1, None, 200, body) for body in bodies], PROFILE_RESPONSE))
+    fields = profiles.selectExpr("phone", "nationality", "email", "age", "unix_seconds(registered_at)")
+    assert set(rows_of(fields)) == {(literal, 'n"s\\', "n1", 3, 5) for literal in literals}
+
+
 def test_a_repeated_branch_of_another_type_hides_the_earlier_one(spark):
     expected = {
         '{"results": [{"nat": "A"}], "results": 5}': (None, None, None, "no_results"),
