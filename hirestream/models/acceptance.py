@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hirestream.functions.scoring import clamp
 from hirestream.models.training import DEFAULT_CUTOFF, submitted_before
-from hirestream.plans.scratch import materialize
+from hirestream.plans.scratch import materialize, scratch_folder
 from hirestream.sources.dataset import read_table
 
 _INPUTS = ["score", "experience_years", "position_id"]
@@ -35,6 +35,19 @@ def _with_features(rows: DataFrame) -> DataFrame:
     return hasher.transform(rows.withColumns(features))
 
 
+def _fit(cells: DataFrame, decided: int) -> LogisticRegressionModel:
+    """Fit under a unit normal prior, which keeps rare positions near the average.
+
+    The model is saved and read back to shed its training summary. That would take the session along
+    into every scoring task, and a session that has ever observed a write cannot be serialised.
+    """
+    spark = cells.sparkSession
+    learner = LogisticRegression(weightCol="rows", regParam=1 / decided, standardization=False, tol=1e-4)
+    location = (scratch_folder(spark) / "model").location
+    learner.fit(_with_features(cells)).write().session(spark).save(location)
+    return LogisticRegressionModel.read().session(spark).load(location)
+
+
 def estimate_acceptance(applications: DataFrame, cutoff: datetime = DEFAULT_CUTOFF) -> DataFrame:
     """Learn from the applications decided before ``cutoff``, and estimate all the others.
 
@@ -51,9 +64,7 @@ def estimate_acceptance(applications: DataFrame, cutoff: datetime = DEFAULT_CUTO
 
     asked = rows.where(~is_past)
     if 0 < accepted < decided:
-        # The penalty is a unit normal prior, which keeps rare positions near the average.
-        learner = LogisticRegression(weightCol="rows", regParam=1 / decided, standardization=False, tol=1e-4)
-        asked = learner.fit(_with_features(cells)).transform(_with_features(asked))
+        asked = _fit(cells, decided).transform(_with_features(asked))
         chance = vector_to_array(F.col("probability"))[1]
     else:
         chance = F.lit((accepted + 1) / (decided + 2))

@@ -10,6 +10,7 @@ from hirestream.models.recommendations import recommend_positions, suggest_posit
 from hirestream.models.scores import estimate_scores, fit_rule_weights, predict_scores
 from hirestream.models.segments import applicant_segments
 from hirestream.models.training import DEFAULT_CUTOFF, submitted_before
+from hirestream.plans.scratch import materialize_counted
 from hirestream.sources.dataset import read_table, read_tables
 from tests.compare import assert_same_rows, run_sql
 
@@ -62,6 +63,13 @@ def test_acceptance_chances_ignore_later_decisions_and_are_never_certain(spark,
     assert seeing.toPandas().probability.between(0, 1, inclusive="neither").all()
 
 
+@pytest.mark.parametrize("predict", [predict_acceptance, predict_scores])
+def test_models_predict_in_a_session_that_has_run_other_jobs(spark, awkward_dir, predict):
+    used = spark.newSession()
+    materialize_counted(used.range(1))
+    assert_same_rows(predict(used, awkward_dir), predict(spark.newSession(), awkward_dir))
+
+
 def test_segments_are_settled_and_compact(spark, sample_dir):
     rows = applicant_segments(spark, sample_dir).toPandas()
     traits = rows[["age", "avg_score", "avg_experience_years"]]
