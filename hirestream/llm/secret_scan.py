@@ -2,7 +2,8 @@
 
 A credential has up to three parts: who (an identifier), the proof (a secret) and where (an
 endpoint). Strong patterns are always reported. Weak ones, such as a URL or a user name, are
-reported only where a part of another role stands close by in the same paragraph.
+reported only where a part of another role stands close by in the same paragraph, and one of the
+two is a secret: an email address beside a URL is just a way to get in touch.
 """
 
 import operator
@@ -107,7 +108,7 @@ def find_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, rea
 
     Null and empty texts have no findings, and long ones are scanned whole. Rows are told apart by
     position, so null or repeated ids and repeated rows each get their own result. Other columns
-    are ignored.
+    are ignored, and an empty table gives no rows.
     """
     if reach < 1:
         raise ValueError("reach must be positive.")
@@ -120,10 +121,11 @@ def find_secrets(docs: DataFrame, detectors: Sequence[Detector] = DETECTORS, rea
     parts = scanned.select("row_id", F.inline("candidates")).withColumn("role", of_detector("role"))
 
     finding = F.struct("start", "rank", "end", "kind", "role", "strong", "linked")
+    is_completed = F.when(F.col("role") == SECRET, F.size("linked") > 0).otherwise(F.array_contains("linked", SECRET))
     reported = (
         _linked(parts, reach)
         .withColumns({"kind": of_detector("kind"), "strong": of_detector("strong")})
-        .where(F.col("strong") | (F.size("linked") > 0))
+        .where(F.col("strong") | is_completed)
         .groupBy("row_id")
         .agg(F.sort_array(F.collect_list(finding)).alias("findings"))
     )

@@ -23,7 +23,7 @@ def all_pairs(text, reach):
     for start, rank, end, scope in parts:
         own = DETECTORS[rank]
         near = {DETECTORS[r].role for s, r, e, at in parts if at == scope and max(s - end, start - e) <= reach}
-        if own.strong or near - {own.role}:
+        if own.strong or (len(near) > 1 and "secret" in near):
             findings.append((start, end, own.kind, own.role, own.strong, sorted(near - {own.role})))
     return findings
 
@@ -42,6 +42,8 @@ def test_weak_parts_are_reported_only_beside_a_complement(spark):
             ("short_password", "passwd=abc"),
         ],
         "Write to ada@mail.example.": [],
+        f"Write to ada@mail.example or visit {url}": [],
+        "host=db.example user=ada": [],
         "ada@mail.example pwd:abc": [("email", "ada@mail.example"), ("short_password", "pwd:abc")],
         f"{url}{' ' * 200}pwd=abc": [("url", url), ("short_password", "pwd=abc")],
         f"{url}{' ' * 201}pwd=abc": [],
