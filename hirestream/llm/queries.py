@@ -4,11 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hirestream.llm.byte_bpe import encode_texts, load_vocabulary
+from hirestream.llm.chat_windows import format_chats
 from hirestream.llm.corpus import read_corpus_table, read_documents
 from hirestream.llm.jaccard_join import jaccard_join
 from hirestream.llm.language_id import identify_languages, learn_languages
 from hirestream.llm.line_dedup import dedup_lines
 from hirestream.llm.mixing import mix_sources, repeating_weights
+from hirestream.llm.order_minhash import fingerprint_documents
 from hirestream.llm.quality_rules import apply_quality_rules, train_quality_model
 from hirestream.llm.secret_scan import DETECTORS, find_secrets
 from hirestream.llm.text_statistics import COUNTS
@@ -20,6 +22,21 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return jaccard_join(read_documents(spark, data_dir))
 
 
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's Order MinHash fingerprint."""
+    return fingerprint_documents(read_documents(spark, data_dir)).select("doc_id", "fingerprint")
+
+
+def training_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conversations as windows of 2,048 tokens, each with its loss mask."""
+    return format_chats(read_corpus_table(spark, data_dir, "conversations"))
+
+
+def document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's byte-level BPE token ids."""
+    return encode_texts(read_documents(spark, data_dir).select("doc_id", "text"), load_vocabulary())
+
+
 def with_checked_tokens(docs: DataFrame) -> DataFrame:
     """Replace ``text`` by its ``token_ids``, their number, and digests of them and of what they decode to."""
     digests = {
