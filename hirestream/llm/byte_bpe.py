@@ -127,7 +127,7 @@ def encode_texts(
 
     Every row is encoded on its own and whole, so repeated rows stay repeated. A null or empty
     text has no tokens, and the strings of special tokens are ordinary text. Other columns pass
-    through, nulls included, unless a new one has their name.
+    through, nulls included, unless a new one has their name. An empty table stays empty.
     """
     tokens = pa.array(vocabulary, pa.binary())
     model = sentencepiece_model(vocabulary)

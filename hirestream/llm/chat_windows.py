@@ -181,7 +181,8 @@ def format_chats(
     go to different tasks; the system turn is repeated across sections, but history is not.
 
     Turns go by number, null last, then by role and text. A null role or text is empty, repeated rows
-    are repeated turns, and rows without ``conv_id`` form one conversation. Other columns are ignored.
+    are repeated turns, and rows without ``conv_id`` form one conversation. Other columns are ignored,
+    and an empty table gives no windows.
     """
     if budget < _MARKER_TOKENS or history < 0:
         raise ValueError(f"budget must be at least {_MARKER_TOKENS}, and history must not be negative.")

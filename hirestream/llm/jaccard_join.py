@@ -104,7 +104,8 @@ def jaccard_join(
 
     A text of fewer than ``n`` words is one n-gram. A text without words, or a null one, has no
     links. Repeated rows are copies of each other. Null and repeated ids are carried along, and
-    ``class_id`` is null only if all ids of the class are. Other columns are ignored.
+    ``class_id`` is null only if all ids of the class are. Long texts are compared whole, other
+    columns are ignored, and an empty table gives no rows.
 
     The cost is linear in exact copies, close variants of one text and texts that only share a
     template. Of any other g texts in one bucket all g² pairs are compared, spread over tasks.
@@ -119,7 +120,8 @@ def drop_near_duplicates(
     """Keep one row, with all its columns, of each class that ``jaccard_join`` finds.
 
     That is the one with the least ``doc_id``, null last. Ties go by a hash of the text and then
-    by the other columns, and of identical rows one stays.
+    by the other columns, and of identical rows one stays. Texts without words resemble nothing,
+    so they stay. Columns of any name pass through, and an empty table stays empty.
     """
     # No numbers of links are needed here, which allows the widest cores.
     classes = _classes(docs, n, threshold, recall, max_hashes, closeness=threshold)

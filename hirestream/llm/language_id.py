@@ -147,7 +147,8 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
     Only the whole ``text`` is looked at, row by row and without a shuffle. A tie goes to the language
     that had more training text. A null text or one without a letter is ``und`` with score 0, as is
-    every text if no language was learned. The two columns replace any of the same names.
+    every text if no language was learned. The two columns replace any of the same names. Other
+    columns and repeated rows pass through, and an empty table stays empty.
     """
     return unpacked(_with_guess(docs, filters), lang_pred=F.col("guess.lang"), score=F.col("guess.score"))
 

@@ -203,7 +203,8 @@ def dedup_lines(
     ``n_near_removed``, which replace columns of those names. Earlier means a lower ``doc_id`` (null
     last, equal ids by a hash of the text) and then a lower line. Rows with the same id and text
     are one document and get the same result. Blank lines stay, and a null text stays null.
-    With ``drop_emptied``, rows that are left without a word do not come back.
+    With ``drop_emptied``, rows that are left without a word do not come back. Lines of any
+    length are compared whole, other columns pass through, and an empty table stays empty.
     """
     if not 0 < max_edits < min_words:
         raise ValueError("max_edits must be positive and less than min_words.")

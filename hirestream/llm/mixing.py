@@ -176,7 +176,8 @@ def mix_sources(
     Every row comes back with ``size`` (its words), ``source_size``, ``target``, ``rate`` and
     ``copies``, which replace columns of those names. A source misses its target by at most half of
     one document. Rows with the same id and text draw the same lot, so they count as one document
-    there. A null or empty text has size 0 and no copies. The same ``seed`` gives the same mix.
+    there. A null or empty text has size 0 and no copies, a long one is taken whole or not at all,
+    and an empty table stays empty. The same ``seed`` gives the same mix.
     """
     if scale < 0 or max_copies < 1:
         raise ValueError("scale must not be negative, and max_copies must be positive.")

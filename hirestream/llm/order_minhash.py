@@ -80,6 +80,7 @@ def fingerprint_documents(docs: DataFrame, k: int = 2, picks: int = 2, slots: in
     """Add ``fingerprint``, the ``order_minhash`` of ``text``, in place of any column of that name.
 
     Each row is handled on its own without a shuffle, so null ids and repeated rows pass through.
+    Null and empty texts share one fingerprint, long ones count whole, and an empty table stays empty.
     """
     return docs.withColumn("fingerprint", order_minhash("text", k, picks, slots))
 

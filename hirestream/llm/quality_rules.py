@@ -79,7 +79,8 @@ def apply_quality_rules(
     its probability is ``min_probability`` or more.
 
     A null or empty text has no words, and fails. Rows are scored on their own without a shuffle, so
-    nulls elsewhere and repeated rows pass through. The new columns replace any of the same names.
+    nulls elsewhere and repeated rows pass through. The new columns replace any of the same names,
+    and an empty table stays empty.
     """
 
     def measure(texts: list[str]) -> pa.Array:

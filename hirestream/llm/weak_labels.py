@@ -161,7 +161,7 @@ def classify_quality(docs: DataFrame, classifier: WeakClassifier, min_score: flo
     A score equal to ``min_score`` is kept. A text without words, or a null one, scores 0; a
     classifier that had nothing to learn from scores all others 0.5. Rows are scored on their own
     without a shuffle, so nulls elsewhere and repeated rows pass through. The two columns replace
-    any of the same names.
+    any of the same names, and an empty table stays empty.
     """
 
     def score(texts: list[str]) -> pa.Array:

@@ -2,6 +2,9 @@
 
 from collections import Counter
 
+import pytest
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from hirestream.llm.byte_bpe import load_vocabulary
 from hirestream.llm.corpus import save_step
@@ -36,6 +39,25 @@ def test_every_stage_s_decisions_take_effect(spark):
     assert decoded == Counter((row.doc_id, row.text) for row in mixed)
 
 
+@pytest.mark.parametrize(
+    ("name", "expected"),
+    [
+        ("language_id", [1, 1, 2, 3, None]),
+        ("line_dedup", [1, 1, 3, None]),
+        ("jaccard_join", [1, 3, 4, 5, None, None]),
+        ("source_mixing", [1, 1, 1, 1, 2, 2, 3, None, None]),
+        ("byte_bpe", [1, 1, 2, 3, 4, 5, None, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_that_no_earlier_stage_has_cleaned(spark, name, expected):
+    rows = [(1, prose(1, 40), "en", "a")] * 2 + [(2, prose(1, 40), None, "a"), (3, prose(3, 30_000), "en", "b")]
+    rows += [(4, None, "en", "a"), (5, "", "en", "a"), (None, prose(6, 40), "en", None), (None, None, None, None)]
+    docs = with_clashing_columns(documents(spark, rows).withColumn("n_chars", F.lit(None).cast("long")))
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, "")
+    assert name == "byte_bpe" or result.columns == corpus_pipeline.DOCUMENT_COLUMNS
+    assert Counter(row.doc_id for row in result.collect()) == Counter(expected)
+
+
 def test_without_any_label_the_texts_with_letters_stay(spark):
     kept = corpus_pipeline.keep_known_languages(spark, documents(spark, [(1, "words"), (2, "12"), (3, None)]), "")
     assert [row.doc_id for row in kept.collect()] == [1]
