@@ -1,9 +1,10 @@
 """Identify languages with bit-sliced Bloom filters of character n-grams.
 
-Each language has a Bloom filter of its typical n-grams. All filters have the same size and hash
-functions and are stored cell by cell, one bit per language, so the AND of an n-gram's cells is
-the bitmask of all languages that have it. A text's bits are counted per language, the hits that
-chance alone would give are taken off, and the highest share wins.
+Each language has a Bloom filter of its typical n-grams, large enough for however many those are.
+Eight filters at a time have the same size and hash functions and are stored cell by cell, one bit
+per language, so the AND of an n-gram's cells is the bitmask of the languages that have it. A text's
+bits are counted per language, the hits that chance alone would give are taken off, and the highest
+share wins.
 """
 
 from collections.abc import Iterator
@@ -12,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hirestream.llm.corpus import packed, save_step, unpacked
@@ -21,101 +22,173 @@ from hirestream.llm.hashing import Runs, characters, chunks, map_texts, mix, rea
 UNDETERMINED = "und"
 
 _ORDERS = (3, 5)
-_CELL_BITS = 20
+# Scripts with a letter per syllable or word. Three such letters in a row seldom recur, so their
+# n-grams are single letters and pairs.
+_LARGE_ALPHABETS = (
+    (0x1200, 0x139F),  # Ethiopic
+    (0x1400, 0x167F),  # Canadian syllabics
+    (0x3000, 0xA4CF),  # Kana, Han and Yi
+    (0xA500, 0xA63F),  # Vai
+    (0xAC00, 0xFAFF),  # Hangul and Han variants
+    (0x12000, 0x1467F),  # Cuneiform and hieroglyphs
+    (0x17000, 0x1B2FF),  # Tangut, Khitan, old Kana and Nushu
+    (0x20000, 0x3FFFF),  # Rare Han
+)
+_BLANK = np.uint32(32)
 _PROBES = 3
-# A filter takes the n-grams with at least this share of its language's, so never more than 100,000.
-_LEAST_SHARE = 1e-5
+# Ten cells for each n-gram keep false positives under 2%.
+_CELLS_PER_NGRAM = 10
+_LEAST_CELL_BITS = 20
+# A language's commonest n-grams are taken until they make up this share of its texts, with all that tie.
+_COVERAGE = 0.99
 # An n-gram that is this much rarer than in another language comes from quotes or wrong labels.
 _LEAST_RATIO = 0.2
-# This bounds the filters, which every task gets, at 64 MB.
+_HELD_OUT_ONE_IN = 5
+# Every task gets the filters, which take 128 KB or more per language.
 _MOST_LANGUAGES = 512
 _PENDING_COUNTS = 2**20
+# The size of the bitmaps that Spark aggregates.
+_BITMAP_CELLS = 2**15
 
 
 class LanguageFilters(NamedTuple):
-    """Bit ``i % 8`` of ``cells[i // 8]`` is the Bloom filter of ``languages[i]``; the commonest comes first."""
+    """Bit ``i % 8`` of ``cells[i // 8]`` is the Bloom filter of ``languages[i]``; the commonest comes first.
+
+    ``held_out_scores`` says what each language's own texts score if they were not learned from.
+    """
 
     languages: list[str]
-    cells: np.ndarray
+    cells: list[np.ndarray]
     false_positive_rates: np.ndarray
+    held_out_scores: np.ndarray | float = 1.0
+
+
+def _spelled(chars: Runs, is_letter: np.ndarray) -> Runs:
+    """The flagged letters, with one blank before, between and after their runs."""
+    wanted = is_letter | np.roll(is_letter, 1)
+    wanted[chars.bounds[:-1]] = True
+    return Runs(np.where(is_letter, chars.values, _BLANK), chars.bounds).where(wanted)
 
 
 def _letter_ngrams(texts: list[str]) -> list[Runs]:
     """32-bit hashes of the n-grams of each order, over lower-case letters with one blank between words."""
     chars = characters([text.lower() for text in texts])
-    is_letter = np.char.isalpha(chars.values.view("U1"))
-    wanted = is_letter | np.roll(is_letter, 1)
-    wanted[chars.bounds[:-1]] = True
-    letters = Runs(np.where(is_letter, chars.values, np.uint32(32)), chars.bounds).where(wanted)
-    grams = (letters.ngrams(order) for order in _ORDERS)
+    codes = chars.values
+    is_letter = np.char.isalpha(codes.view("U1"))
+    is_large = np.logical_or.reduce([(codes >= first) & (codes <= last) for first, last in _LARGE_ALPHABETS])
+    small = _spelled(chars, is_letter & ~is_large)
+    grams = [small.ngrams(order) for order in _ORDERS]
+    if is_large.any():
+        large = _spelled(chars, is_letter & is_large)
+        grams += [large.where(large.values != _BLANK).ngrams(1), large.ngrams(2)]
     return [Runs((values >> np.uint64(32)).astype(np.uint32), bounds) for values, bounds in grams]
 
 
-def _probes(grams: np.ndarray) -> list[np.ndarray]:
-    """The cells of each n-gram, by multiply-shift hashing."""
+def _probes(grams: np.ndarray, size: int) -> list[np.ndarray]:
+    """The cells of each n-gram among ``size``, a power of two, by multiply-shift hashing."""
     factors = mix(np.arange(_PROBES)).astype(np.uint32) | np.uint32(1)
-    return [(grams * factor) >> np.uint32(32 - _CELL_BITS) for factor in factors]
+    return [(grams * factor) >> np.uint32(32 - (size - 1).bit_length()) for factor in factors]
+
 
+def _by_language(languages: list[str], values: list, language: str = "lang") -> Column:
+    return F.map_from_arrays(F.lit(languages).cast("array<string>"), F.lit(values))[F.col(language)]
 
-def _summed(language: str, pending: list[tuple[np.ndarray, np.ndarray]]) -> pa.RecordBatch:
-    grams, counts = map(np.concatenate, zip(*pending, strict=True))
-    table = pa.table({"gram": grams.astype(np.int64), "count": counts})
-    sums = table.group_by("gram", use_threads=False).aggregate([("count", "sum")])
-    columns = {"gram": sums["gram"].combine_chunks(), "count": sums["count_sum"].combine_chunks()}
-    return pa.record_batch({"lang": pa.repeat(language, len(sums)), **columns})
+
+def _summed(language: str, pending: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    grams, counts, held_out = map(np.concatenate, zip(*pending, strict=True))
+    table = pa.table({"gram": grams.astype(np.int64), "count": counts, "held_out": held_out})
+    sums = table.group_by("gram", use_threads=False).aggregate([("count", "sum"), ("held_out", "sum")])
+    columns = {name: sums[f"{name}_sum"].combine_chunks() for name in ("count", "held_out")}
+    return pa.record_batch({"lang": pa.repeat(language, len(sums)), "gram": sums["gram"].combine_chunks(), **columns})
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts of each language's n-grams, summed up in bounded memory before they leave Python."""
     for batch in batches:
         for language in batch["lang"].unique().to_pylist():
-            pending = []
-            for texts in chunks(batch["text"].filter(pc.equal(batch["lang"], language))):
-                if sum(len(grams) for grams, _ in pending) > _PENDING_COUNTS:
-                    yield _summed(language, pending)
-                    pending = []
-                pending += [np.unique(grams.values, return_counts=True) for grams in _letter_ngrams(texts)]
+            pending, is_own = [], pc.equal(batch["lang"], language)
+            for held_out in (False, True):
+                for texts in chunks(batch["text"].filter(pc.and_(is_own, pc.equal(batch["held_out"], held_out)))):
+                    if sum(len(grams) for grams, *_ in pending) > _PENDING_COUNTS:
+                        yield _summed(language, pending)
+                        pending = []
+                    counted = (np.unique(grams.values, return_counts=True) for grams in _letter_ngrams(texts))
+                    pending += [(grams, counts, counts * held_out) for grams, counts in counted]
             yield _summed(language, pending)
 
 
-def _bloom_filter(typical: pa.Table) -> pa.Table:
-    bits = np.zeros(2**_CELL_BITS, bool)
-    bits[np.concatenate(_probes(typical["gram"].to_numpy().astype(np.uint32)))] = True
-    return pa.table({"lang": typical["lang"][:1], "bits": [np.packbits(bits).tobytes()]})
+def _typical(counts: DataFrame, total: Column) -> DataFrame:
+    """Each filter's n-grams, with their ``hits``: the held-out uses of those that the other texts alone teach."""
+    commoner = Window.partitionBy("lang").orderBy(F.desc("count"))
+    levels = counts.groupBy("lang", "count").agg(F.sum("count").alias("uses"))
+    enough = levels.withColumn("covered", F.sum("uses").over(commoner) / total).where(F.col("covered") >= _COVERAGE)
+    least_counts = dict(enough.groupBy("lang").agg(F.max("count")).collect())
+    least = _by_language(list(least_counts), list(least_counts.values()))
+    hits = F.when(F.col("count") - F.col("held_out") >= least, F.col("held_out")).otherwise(0)
+    return (
+        counts.where(F.col("count") >= least)
+        .withColumn("share", F.col("count") / total)
+        .withColumn("highest", F.max("share").over(Window.partitionBy("gram")))
+        .where(F.col("share") >= _LEAST_RATIO * F.col("highest"))
+        .select("lang", "gram", hits.alias("hits"))
+    )
+
+
+def _bitmaps(typical: DataFrame, sizes: dict[str, int]) -> DataFrame:
+    """Each language's Bloom filter in pieces: the ``start`` of a run of cells, and its ``bits``."""
+
+    def probed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for language in batch["lang"].unique().to_pylist():
+                grams = batch["gram"].filter(pc.equal(batch["lang"], language)).to_numpy().astype(np.uint32)
+                cells = np.concatenate(_probes(grams, sizes[language])).astype(np.int64)
+                yield pa.record_batch({"lang": pa.repeat(language, len(cells)), "cell": cells})
+
+    place = F.col("cell") % _BITMAP_CELLS
+    cells = typical.select("lang", "gram").mapInArrow(probed, "lang string, cell long")
+    pieces = cells.groupBy("lang", (F.col("cell") - place).alias("start"))
+    return pieces.agg(F.bitmap_construct_agg(place).alias("bits"))
 
 
 def learn_languages(labelled: DataFrame) -> LanguageFilters:
     """Build the filters from ``text`` and ``lang`` of all rows. More than 512 languages are refused.
 
-    Rows whose ``lang`` is null or ``und``, or whose text has no letter, teach nothing. Repeated rows
-    count each time. Without any usable row there are no languages.
+    Rows whose ``lang`` is null or ``und``, or whose text has no letter, teach nothing. A text counts
+    once per language, so its copies crowd out no others. Without any usable row there are no languages.
+
+    A language's held-out score is that of a fifth of its texts, taken together, against what the
+    others teach. Where it has too few texts for a single hit, that score is taken as 1.
     """
-    rows = labelled.where(F.col("lang") != UNDETERMINED).select("lang", readable("text").alias("text"))
-    partial = rows.mapInArrow(_count_ngrams, "lang string, gram long, count long")
-    counts = save_step(partial.groupBy("lang", "gram").agg(F.sum("count").alias("count")))
-    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"))
-    totals = dict(totals.orderBy(F.desc("total"), "lang").take(_MOST_LANGUAGES + 1))
+    rows = labelled.where(F.col("lang") != UNDETERMINED).select("lang", readable("text").alias("text")).distinct()
+    rows = rows.withColumn("held_out", F.xxhash64("text") % _HELD_OUT_ONE_IN == 0)
+    partial = rows.mapInArrow(_count_ngrams, "lang string, gram long, count long, held_out long")
+    sums = (F.sum(name).alias(name) for name in ("count", "held_out"))
+    counts = save_step(partial.groupBy("lang", "gram").agg(*sums))
+    totals = counts.groupBy("lang").agg(F.sum("count").alias("total"), F.sum("held_out").alias("held_out"))
+    totals = totals.orderBy(F.desc("total"), "lang").take(_MOST_LANGUAGES + 1)
     if len(totals) > _MOST_LANGUAGES:
         raise ValueError(f"lang has more than {_MOST_LANGUAGES} values.")
-    languages = list(totals)
-    cells = np.zeros(((len(languages) + 7) // 8, 2**_CELL_BITS), np.uint8)
-    filters = LanguageFilters(languages, cells, np.zeros(len(languages)))
+    languages = [row.lang for row in totals]
+    filters = LanguageFilters(languages, [], np.zeros(len(languages)), np.ones(len(languages)))
     if not languages:
         return filters
 
-    total = F.map_from_arrays(F.lit(languages), F.lit(list(totals.values())))[F.col("lang")]
-    typical = (
-        counts.select("lang", "gram", (F.col("count") / total).alias("share"))
-        .where(F.col("share") >= _LEAST_SHARE)
-        .withColumn("highest", F.max("share").over(Window.partitionBy("gram")))
-        .where(F.col("share") >= _LEAST_RATIO * F.col("highest"))
-        .select("lang", "gram")
-    )
-    for language, data in typical.groupBy("lang").applyInArrow(_bloom_filter, "lang string, bits binary").collect():
-        number, bits = languages.index(language), np.unpackbits(np.frombuffer(data, np.uint8))
-        filters.cells[number // 8] |= bits << number % 8
-        filters.false_positive_rates[number] = bits.mean() ** _PROBES
-    return filters
+    typical = save_step(_typical(counts, _by_language(languages, [row.total for row in totals])))
+    cell_bits = [_LEAST_CELL_BITS] * ((len(languages) + 7) // 8)
+    for language, grams, hits in typical.groupBy("lang").agg(F.count("*"), F.sum("hits")).collect():
+        number = languages.index(language)
+        cell_bits[number // 8] = max(cell_bits[number // 8], (grams * _CELLS_PER_NGRAM).bit_length())
+        if hits:
+            filters.held_out_scores[number] = hits / totals[number].held_out
+    filters.cells.extend(np.zeros(2**bits, np.uint8) for bits in cell_bits)
+
+    sizes = {language: len(filters.cells[number // 8]) for number, language in enumerate(languages)}
+    filled = np.zeros(len(languages))
+    for language, start, data in _bitmaps(typical, sizes).collect():
+        number, bits = languages.index(language), np.unpackbits(np.frombuffer(data, np.uint8), bitorder="little")
+        filters.cells[number // 8][start : start + _BITMAP_CELLS] |= bits << number % 8
+        filled[number] += bits.sum() / sizes[language]
+    return filters._replace(false_positive_rates=filled**_PROBES)
 
 
 def _predict(texts: list[str], filters: LanguageFilters) -> pa.Array:
@@ -123,9 +196,10 @@ def _predict(texts: list[str], filters: LanguageFilters) -> pa.Array:
     hits, sizes = np.zeros((len(texts), len(filters.cells), 8)), np.zeros(len(texts))
     for grams in _letter_ngrams(texts):
         sizes += grams.sizes()
-        probes, offsets = _probes(grams.values), grams.owners() * np.uint32(256)
+        probes = {size: _probes(grams.values, size) for size in set(map(len, filters.cells))}
+        offsets = grams.owners() * np.uint32(256)
         for number, cells in enumerate(filters.cells):
-            masks = np.bitwise_and.reduce([cells.take(probe) for probe in probes])
+            masks = np.bitwise_and.reduce([cells.take(probe) for probe in probes[len(cells)]])
             mask_counts = np.bincount(offsets + masks, minlength=256 * len(texts)).reshape(-1, 256)
             hits[:, number] += mask_counts @ bits_of_mask
 
@@ -154,6 +228,12 @@ def identify_languages(docs: DataFrame, filters: LanguageFilters) -> DataFrame:
 
 
 def keep_identified(docs: DataFrame, filters: LanguageFilters, min_score: float = 0.25) -> DataFrame:
-    """The rows that reach ``min_score`` in a learned language, with that language as their ``lang``."""
-    identified = (F.col("guess.lang") != UNDETERMINED) & (F.col("guess.score") >= min_score)
+    """The rows that fit a learned language, with that language as their ``lang``.
+
+    A text fits if it reaches ``min_score`` times the language's held-out score, so a language whose
+    n-grams seldom recur is judged by what its own texts can reach.
+    """
+    least = np.full(len(filters.languages), min_score) * filters.held_out_scores
+    fits = F.col("guess.score") >= _by_language(filters.languages, least.tolist(), "guess.lang")
+    identified = (F.col("guess.lang") != UNDETERMINED) & fits
     return unpacked(_with_guess(docs, filters).where(identified), lang=F.col("guess.lang"))

@@ -1,6 +1,7 @@
 """Language identification on made-up languages."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -16,6 +17,21 @@ def speak(language, count, seed):
     return " ".join(random.Random(seed).choices(VOCABULARIES[language], k=count))
 
 
+def zipf_texts(first_letter, letters, count, seed):
+    """Made-up texts of 600 letters without blanks. The k-th letter is k times rarer than the first."""
+    weights = 1 / np.arange(1, letters + 1)
+    codes = first_letter + np.random.default_rng(seed).choice(letters, (count, 600), p=weights / weights.sum())
+    return ["".join(map(chr, text)) for text in codes.tolist()]
+
+
+def labelled(spark, **texts):
+    return documents(spark, [(None, text, language) for language, own in texts.items() for text in own])
+
+
+def kept_languages(spark, filters, texts):
+    return Counter(row.lang for row in keep_identified(labelled(spark, und=texts), filters).select("lang").collect())
+
+
 def guesses(spark, filters, texts):
     rows = identify_languages(documents(spark, [(None, text, "l9") for text in texts]), filters).collect()
     return [(row.lang_pred, row.score) for row in rows]
@@ -60,7 +76,38 @@ def test_only_identified_rows_are_kept_and_other_columns_pass_through(spark, fil
     assert replaced_columns(identify_languages(docs, filters).first()) == {"score"}
 
 
+@pytest.mark.parametrize("count", [50, 4_000])
+def test_a_large_alphabet_keeps_its_texts_in_a_corpus_of_any_size(spark, count):
+    han, latin = zipf_texts(0x4E00, 3_000, count, 0), [speak("l0", 200, seed) for seed in range(20)]
+    learned = learn_languages(labelled(spark, zh=han, l0=latin))
+    assert kept_languages(spark, learned, han + latin) == {"zh": count, "l0": 20}
+    assert kept_languages(spark, learned, zipf_texts(0x4E00, 3_000, 100, 1)) == {"zh": 100}
+    assert not kept_languages(spark, learned, [*zipf_texts(0xAC00, 3_000, 100, 2), prose(99, 200)])
+
+
+def test_a_filter_grows_with_its_language(spark):
+    texts = [prose(seed, 1_000) for seed in range(300)]
+    learned = learn_languages(labelled(spark, rich=texts))
+    assert min(score for _, score in guesses(spark, learned, texts)) > 0.98
+    assert len(learned.cells[0]) > 2**20 and learned.false_positive_rates[0] < 0.02
+
+
+def test_each_language_is_judged_by_its_own_held_out_score(spark):
+    varied = [prose(seed, 50, "абвгдежзиклмнопрстуфхцчшщыэюя") for seed in range(40)]
+    learned = learn_languages(labelled(spark, varied=varied[:20], l0=[speak("l0", 200, seed) for seed in range(20)]))
+    unseen = [*varied[20:], f"{speak('l0', 10, 0)} {prose(99, 90)}"]
+    assert all(0.1 < score < 0.25 for _, score in guesses(spark, learned, unseen))
+    assert kept_languages(spark, learned, unseen) == {"varied": 20}
+
+
+def test_copies_of_one_text_crowd_out_no_others(spark):
+    texts = [speak("l0", 20, seed) for seed in range(10)]
+    learned = learn_languages(labelled(spark, l0=texts + [speak("l1", 200, 0)] * 2_000))
+    assert kept_languages(spark, learned, texts) == {"l0": 10}
+
+
 def test_an_empty_table_teaches_no_language(spark):
     nothing = learn_languages(documents(spark, []))
     assert guesses(spark, nothing, ["some text"]) == [("und", 0)]
     assert guesses(spark, nothing, []) == []
+    assert not kept_languages(spark, nothing, ["some text"])
