@@ -10,9 +10,14 @@ from pyspark.sql import functions as F
 from hirestream.operators.components import connected_components
 from hirestream.operators.groups import stack, top_per_key
 from hirestream.operators.joins import lookup
-from hirestream.plans.scratch import materialize, materialize_counted
+from hirestream.operators.running import row_number, running
+from hirestream.plans.scratch import materialize, materialize_counted, materialize_measured
 
 _FIRST_DEPTH = 16
+# A task walks, and holds the keys of, at most this many claims of one component at a time.
+_CLAIMS_PER_RANGE = 100_000
+# A round that leaves more than this share of the claims waiting has met long chains.
+_STALLED_SHARE = 0.75
 
 
 def _unopposed(claims: DataFrame) -> DataFrame:
@@ -22,17 +27,28 @@ def _unopposed(claims: DataFrame) -> DataFrame:
     return first_for_a.join(first_for_b, "turn")
 
 
-def _chains(claims: DataFrame, depth: int) -> DataFrame:
-    """The claims among the first ``depth`` for both keys, with their places there and their ``component``."""
+def _front(claims: DataFrame, depth: int) -> DataFrame:
+    """The claims among the first ``depth`` for both keys, with their places there."""
     for_a = top_per_key(claims.drop("b"), ["a"], ["turn"], depth).withColumnRenamed("place", "place_a")
     for_b = top_per_key(claims.drop("a"), ["b"], ["turn"], depth).withColumnRenamed("place", "place_b")
-    front = materialize(for_a.join(for_b, "turn"))
+    return for_a.join(for_b, "turn")
+
+
+def _ranges(claims: DataFrame, depth: int) -> list[DataFrame]:
+    """The front's ``turn`` and ``component``, in parts that each hold the next few turns of every component."""
     nodes = {end: F.xxhash64(F.lit(end), end) for end in "ab"}
-    components = connected_components(front.withColumns(nodes).select("a", "b"))
-    return lookup(front.withColumn("node", nodes["a"]), components, "node")
+    links = materialize(_front(claims, depth).withColumns(nodes).select("turn", "a", "b"))
+    components = connected_components(links.select("a", "b")).withColumnRenamed("node", "a")
+    chains, count = materialize_counted(lookup(links, components, "a").select("turn", "component"))
+    numbered = running(chains, ["component"], ["turn"], count, number=row_number())
+    numbered, longest = materialize_measured(numbered, F.max("number"))
+    return [
+        numbered.where(F.col("number").between(done + 1, done + _CLAIMS_PER_RANGE)).drop("number")
+        for done in range(0, longest, _CLAIMS_PER_RANGE)
+    ]
 
 
-def _grant_along_chains(claims: DataFrame, depth: int) -> DataFrame:
+def _grant_along_chains(chains: DataFrame) -> DataFrame:
     """Walk each chain in order of turn, and grant a claim if all before it for both keys were refused."""
 
     def grant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -51,7 +67,7 @@ def _grant_along_chains(claims: DataFrame, depth: int) -> DataFrame:
                     taken.update(places)
             yield batch.filter(granted)
 
-    chains = _chains(claims, depth).repartition("component").sortWithinPartitions("component", "turn")
+    chains = chains.repartition("component").sortWithinPartitions("component", "turn")
     return chains.mapInArrow(grant, chains.schema).select("turn", "a", "b")
 
 
@@ -60,16 +76,27 @@ def grant_first_come(claims: DataFrame) -> DataFrame:
 
     A claim succeeds if no earlier successful claim has its key ``a`` or its key ``b``. A failed
     claim blocks nothing, so outcomes form chains. Each step grants the claims that are certain and
-    drops those that they block, until none is left. Only the first few claims of a key enter a
-    step, so a key that many want burdens no task; the others wait for a later, deeper step.
+    drops those that they block, until none is left.
+
+    Rounds that grant the unopposed claims go on while they settle many. Then the chains are walked,
+    all components side by side, and a large one in consecutive ranges of turns. Only the first few
+    claims of a key enter a walk, so a key that many want burdens no task; the others wait for a
+    later, deeper one.
     """
-    claims = materialize(claims)
-    granted, depth = [materialize(_unopposed(claims))], _FIRST_DEPTH
+    claims, waiting = materialize_counted(claims)
+    granted, ranges, depth = [], [], _FIRST_DEPTH
     while True:
+        is_walk, before = bool(ranges), waiting
+        if is_walk:
+            granted.append(materialize(_grant_along_chains(_front(claims, depth).join(ranges.pop(0), "turn"))))
+        else:
+            granted.append(materialize(_unopposed(claims)))
         for end in "ab":
             claims = lookup(claims, granted[-1].select(end), end, "left_anti")
         claims, waiting = materialize_counted(claims)
         if not waiting:
             return stack(granted)
-        granted.append(materialize(_grant_along_chains(claims, depth)))
-        depth *= 2
+        if is_walk and not ranges:
+            depth *= 2
+        elif not is_walk and waiting > _STALLED_SHARE * before:
+            ranges = _ranges(claims, depth)

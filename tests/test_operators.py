@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from hirestream.operators import kmeans
+from hirestream.operators import first_come, kmeans
 from hirestream.operators import running as measures
 from hirestream.operators.components import connected_components
 from hirestream.operators.cooccurrence import cooccurrence
@@ -129,6 +129,38 @@ def test_first_come_follows_chains_of_any_length(spark):
     assert rows_of(granted, "turn", "a", "b") == brute_force.first_come(claims)
 
 
+@pytest.fixture
+def walked(spark, monkeypatch):
+    """For each walk in Python, the number of claims in its largest component."""
+    frame, sizes = type(spark.range(0)), []
+    map_in_arrow = frame.mapInArrow
+
+    def recording(chains, *arguments):
+        sizes.append(max(Counter(row.component for row in chains.collect()).values(), default=0))
+        return map_in_arrow(chains, *arguments)
+
+    monkeypatch.setattr(frame, "mapInArrow", recording)
+    return sizes
+
+
+def test_first_come_walks_a_large_component_in_bounded_ranges(spark, monkeypatch, walked):
+    monkeypatch.setattr(first_come, "_CLAIMS_PER_RANGE", 50, raising=False)
+    chance = random.Random(5)
+    claims = [(turn << 33, f"a{turn // 2}", f"b{(turn + 1) // 2}") for turn in range(120)]
+    claims += [((turn << 33) + 1, f"a{turn // 2}", f"b{chance.randrange(turn // 2)}") for turn in range(10, 120, 4)]
+    granted = grant_first_come(spark.createDataFrame(claims, "turn long, a string, b string"))
+    assert rows_of(granted, "turn", "a", "b") == brute_force.first_come(claims)
+    assert max(walked) <= 50 < sum(walked)
+
+
+def test_first_come_settles_a_wide_but_shallow_component_without_a_walk(spark, walked):
+    links = [link for at in range(50) for link in [(f"p{at}", f"q{at}"), (f"r{at}", f"q{at}"), (f"r{at}", "hub")]]
+    claims = [(turn, *link) for turn, link in enumerate(links)]
+    granted = grant_first_come(spark.createDataFrame(claims, "turn long, a string, b string"))
+    assert rows_of(granted, "turn", "a", "b") == brute_force.first_come(claims)
+    assert not walked
+
+
 def test_stable_matching_is_best_for_the_guests(spark):
     chance = random.Random(4)
     met = sorted({(chance.randrange(30), chance.choice([0, 0, 1, 2, 3])) for _ in range(70)})
