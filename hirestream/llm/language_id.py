@@ -7,6 +7,7 @@ bits are counted per language, the hits that chance alone would give are taken o
 share wins.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -63,6 +64,14 @@ class LanguageFilters(NamedTuple):
     held_out_scores: np.ndarray | float = 1.0
 
 
+class _Counts(NamedTuple):
+    """Some n-grams with their ``uses``, and how many of those are in ``held_out`` texts."""
+
+    grams: np.ndarray
+    uses: np.ndarray
+    held_out: np.ndarray
+
+
 def _spelled(chars: Runs, is_letter: np.ndarray) -> Runs:
     """The flagged letters, with one blank before, between and after their runs."""
     wanted = is_letter | np.roll(is_letter, 1)
@@ -94,27 +103,48 @@ def _by_language(languages: list[str], values: list, language: str = "lang") ->
     return F.map_from_arrays(F.lit(languages).cast("array<string>"), F.lit(values))[F.col(language)]
 
 
-def _summed(language: str, pending: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
-    grams, counts, held_out = map(np.concatenate, zip(*pending, strict=True))
-    table = pa.table({"gram": grams.astype(np.int64), "count": counts, "held_out": held_out})
-    sums = table.group_by("gram", use_threads=False).aggregate([("count", "sum"), ("held_out", "sum")])
-    columns = {name: sums[f"{name}_sum"].combine_chunks() for name in ("count", "held_out")}
-    return pa.record_batch({"lang": pa.repeat(language, len(sums)), "gram": sums["gram"].combine_chunks(), **columns})
-
-
-def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of each language's n-grams, summed up in bounded memory before they leave Python."""
+def _chunk_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Counts]]:
+    """The n-gram counts of one chunk of texts after another, each with the language of its texts."""
     for batch in batches:
         for language in batch["lang"].unique().to_pylist():
-            pending, is_own = [], pc.equal(batch["lang"], language)
+            is_own = pc.equal(batch["lang"], language)
             for held_out in (False, True):
                 for texts in chunks(batch["text"].filter(pc.and_(is_own, pc.equal(batch["held_out"], held_out)))):
-                    if sum(len(grams) for grams, *_ in pending) > _PENDING_COUNTS:
-                        yield _summed(language, pending)
-                        pending = []
-                    counted = (np.unique(grams.values, return_counts=True) for grams in _letter_ngrams(texts))
-                    pending += [(grams, counts, counts * held_out) for grams, counts in counted]
-            yield _summed(language, pending)
+                    for runs in _letter_ngrams(texts):
+                        grams, uses = np.unique(runs.values, return_counts=True)
+                        uses = uses.astype(np.int32)
+                        yield language, _Counts(grams, uses, uses * held_out)
+
+
+def _summed(parts: list[_Counts]) -> _Counts:
+    table = pa.table([np.concatenate(column) for column in zip(*parts, strict=True)], names=_Counts._fields)
+    sums = table.group_by("grams", use_threads=False).aggregate([("uses", "sum"), ("held_out", "sum")])
+    return _Counts(*(sums[name].to_numpy() for name in ("grams", "uses_sum", "held_out_sum")))
+
+
+def _summed_batches(pending: dict[str, list[_Counts]]) -> Iterator[pa.RecordBatch]:
+    for language, parts in pending.items():
+        grams, uses, held_out = _summed(parts)
+        # In this order most neighbours differ only in their n-gram, so a shuffle compresses them better.
+        order = np.lexsort((held_out, uses))
+        columns = {"gram": grams[order].astype(np.int64), "count": uses[order], "held_out": held_out[order]}
+        yield pa.record_batch({"lang": pa.repeat(language, len(order)), **columns})
+
+
+def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task's counts of each language's n-grams, summed up in bounded memory before they leave Python."""
+    pending, size = defaultdict(list), 0
+    for language, counts in _chunk_counts(batches):
+        pending[language].append(counts)
+        size += len(counts.grams)
+        if size > _PENDING_COUNTS:
+            for parts in pending.values():
+                parts[:] = [_summed(parts)]
+            size = sum(len(sums.grams) for (sums,) in pending.values())
+            if size > _PENDING_COUNTS // 2:
+                yield from _summed_batches(pending)
+                pending, size = defaultdict(list), 0
+    yield from _summed_batches(pending)
 
 
 def _typical(counts: DataFrame, total: Column) -> DataFrame:
@@ -163,7 +193,8 @@ def learn_languages(labelled: DataFrame) -> LanguageFilters:
     rows = rows.withColumn("held_out", F.xxhash64("text") % _HELD_OUT_ONE_IN == 0)
     partial = rows.mapInArrow(_count_ngrams, "lang string, gram long, count long, held_out long")
     sums = (F.sum(name).alias(name) for name in ("count", "held_out"))
-    counts = save_step(partial.groupBy("lang", "gram").agg(*sums))
+    # Each task has summed its own counts, so they need no hash table before the shuffle.
+    counts = save_step(partial.repartition("lang", "gram").groupBy("lang", "gram").agg(*sums))
     totals = counts.groupBy("lang").agg(F.sum("count").alias("total"), F.sum("held_out").alias("held_out"))
     totals = totals.orderBy(F.desc("total"), "lang").take(_MOST_LANGUAGES + 1)
     if len(totals) > _MOST_LANGUAGES:

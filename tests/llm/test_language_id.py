@@ -4,8 +4,10 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from hirestream.llm import language_id
 from hirestream.llm.language_id import LanguageFilters, identify_languages, keep_identified, learn_languages
 from tests.llm.samples import documents, prose, replaced_columns, with_clashing_columns
 
@@ -37,6 +39,19 @@ def guesses(spark, filters, texts):
     return [(row.lang_pred, row.score) for row in rows]
 
 
+def task_counts(*batches):
+    """The rows that one task makes of these batches of ``lang``, ``text`` and ``held_out``."""
+    given = (pa.record_batch([*map(list, zip(*rows, strict=True))], ["lang", "text", "held_out"]) for rows in batches)
+    return [row for batch in language_id._count_ngrams(given) for row in batch.to_pylist()]
+
+
+def added_up(counts):
+    sums = Counter()
+    for row in counts:
+        sums.update({(row["lang"], row["gram"], name): row[name] for name in ("count", "held_out")})
+    return sums
+
+
 @pytest.fixture(scope="module")
 def filters(spark):
     rows = [(None, speak(language, 200, seed), language) for language in VOCABULARIES for seed in range(20)]
@@ -106,6 +121,21 @@ def test_copies_of_one_text_crowd_out_no_others(spark):
     assert kept_languages(spark, learned, texts) == {"l0": 10}
 
 
+def test_a_task_hands_on_each_ngram_once_for_all_its_batches():
+    counts = task_counts([("l0", "a", False), ("l1", "a", True)], [("l0", "A!", True), ("l0", "", False)])
+    assert sorted((row["lang"], row["count"], row["held_out"]) for row in counts) == [("l0", 2, 1), ("l1", 1, 1)]
+    assert task_counts() == task_counts([("digits", "123", False)]) == []
+
+
+def test_counts_that_outgrow_a_tasks_memory_leave_in_parts_and_none_is_lost(monkeypatch):
+    batches = [[(language, prose(seed, 30), seed % 5 == 0) for language in ("l0", "l1")] for seed in range(20)]
+    whole = task_counts(*batches)
+    monkeypatch.setattr(language_id, "_PENDING_COUNTS", 1_000)
+    parts = task_counts(*batches)
+    assert len(parts) > len(whole)
+    assert added_up(parts) == added_up(whole) == added_up(row for batch in batches for row in task_counts(batch))
+
+
 def test_an_empty_table_teaches_no_language(spark):
     nothing = learn_languages(documents(spark, []))
     assert guesses(spark, nothing, ["some text"]) == [("und", 0)]
