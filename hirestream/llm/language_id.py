@@ -47,6 +47,8 @@ _LEAST_RATIO = 0.2
 _HELD_OUT_ONE_IN = 5
 # Every task gets the filters, which take 128 KB or more per language.
 _MOST_LANGUAGES = 512
+# Every task gets the list of repeated texts: at most this many rows of at most 256 one-byte tags.
+_REPEAT_BUCKETS = 2**16
 _PENDING_COUNTS = 2**20
 # The size of the bitmaps that Spark aggregates.
 _BITMAP_CELLS = 2**15
@@ -103,6 +105,21 @@ def _by_language(languages: list[str], values: list, language: str = "lang") ->
     return F.map_from_arrays(F.lit(languages).cast("array<string>"), F.lit(values))[F.col(language)]
 
 
+def _distinct_texts(rows: DataFrame) -> DataFrame:
+    """Each pair of ``lang`` and ``text`` once. Only the texts that may have a copy are shuffled.
+
+    Repeated hashes are listed by just a bucket and a tag, which bounds the list for any corpus.
+    A text that matches it by chance is compared in full like the copies, so it is not lost.
+    """
+    hashed = rows.withColumn("hash", F.xxhash64("lang", "text"))
+    bucket, tag = F.pmod("hash", F.lit(_REPEAT_BUCKETS)), F.shiftright("hash", 56).cast("byte")
+    repeated = hashed.groupBy("hash").count().where(F.col("count") > 1)
+    listed = F.broadcast(save_step(repeated.groupBy(bucket.alias("bucket")).agg(F.collect_set(tag).alias("tags"))))
+    is_listed = (bucket == F.col("bucket")) & F.array_contains("tags", tag)
+    unique, doubtful = (hashed.join(listed, is_listed, how).drop("hash") for how in ("left_anti", "left_semi"))
+    return unique.unionByName(doubtful.distinct())
+
+
 def _chunk_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, _Counts]]:
     """The n-gram counts of one chunk of texts after another, each with the language of its texts."""
     for batch in batches:
@@ -188,9 +205,11 @@ def learn_languages(labelled: DataFrame) -> LanguageFilters:
 
     A language's held-out score is that of a fifth of its texts, taken together, against what the
     others teach. Where it has too few texts for a single hit, that score is taken as 1.
+
+    ``labelled`` is read three times, so save it first if it is costly to compute or differs between reads.
     """
-    rows = labelled.where(F.col("lang") != UNDETERMINED).select("lang", readable("text").alias("text")).distinct()
-    rows = rows.withColumn("held_out", F.xxhash64("text") % _HELD_OUT_ONE_IN == 0)
+    rows = labelled.where(F.col("lang") != UNDETERMINED).select("lang", readable("text").alias("text"))
+    rows = _distinct_texts(rows).withColumn("held_out", F.xxhash64("text") % _HELD_OUT_ONE_IN == 0)
     partial = rows.mapInArrow(_count_ngrams, "lang string, gram long, count long, held_out long")
     sums = (F.sum(name).alias(name) for name in ("count", "held_out"))
     # Each task has summed its own counts, so they need no hash table before the shuffle.

@@ -34,6 +34,23 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(frame: DataFrame, column: str) -> int:
+    """Run the frame, and count the rows that go through those of its shuffles that carry ``column``."""
+
+    def below(step) -> int:
+        name = step.nodeName()
+        if name == "AdaptiveSparkPlan":
+            return below(step.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(step.plan())
+        carries = name == "Exchange" and column in step.schema().fieldNames()
+        own = step.metrics().apply("shuffleRecordsWritten").value() if carries else 0
+        return own + sum(below(step.children().apply(at)) for at in range(step.children().size()))
+
+    frame.collect()
+    return below(frame._jdf.queryExecution().executedPlan())
+
+
 def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     """The frame's rows, or the named columns of them, as sorted tuples."""
     rows = (frame.select(*columns) if columns else frame).collect()

@@ -6,10 +6,13 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from hirestream.llm import language_id
+from hirestream.llm.corpus import save_step
 from hirestream.llm.language_id import LanguageFilters, identify_languages, keep_identified, learn_languages
-from tests.llm.samples import documents, prose, replaced_columns, with_clashing_columns
+from tests.compare import shuffled_rows
+from tests.llm.samples import ODD_TEXTS, documents, prose, replaced_columns, with_clashing_columns
 
 # More than eight, so that the bitmasks take two bytes. All have the same letters, but other words.
 VOCABULARIES = {f"l{number}": prose(number, 60).split() for number in range(10)}
@@ -121,6 +124,34 @@ def test_copies_of_one_text_crowd_out_no_others(spark):
     assert kept_languages(spark, learned, texts) == {"l0": 10}
 
 
+def test_texts_without_a_copy_are_not_shuffled(shuffling, monkeypatch):
+    steps = []
+
+    def recorded(rows):
+        steps.append(rows)
+        return save_step(rows)
+
+    monkeypatch.setattr(language_id, "save_step", recorded)
+    docs = labelled(shuffling, l0=[speak("l0", 20, seed) for seed in range(300)] + [speak("l0", 20, 0)] * 300)
+    learn_languages(docs)
+    assert 0 < sum(shuffled_rows(step, "text") for step in steps) <= docs.rdd.getNumPartitions()
+
+
+@pytest.mark.parametrize("crowded", [False, True])
+def test_odd_and_repeated_rows_teach_what_the_distinct_ones_do(shuffling, monkeypatch, crowded):
+    if crowded:
+        # With one bucket, many texts without a copy have the tag of one that has.
+        monkeypatch.setattr(language_id, "_REPEAT_BUCKETS", 1)
+    rows = [(seed % 7, speak("l0", 10, seed), "l0") for seed in (*range(400), *range(200), *range(5))]
+    rows += [(None, text, language) for text in [*ODD_TEXTS, rows[0][1]] * 2 for language in ("l0", "l1", "und", None)]
+    # Made-up broken UTF-8: two texts that differ only in a byte that cannot be read.
+    broken = documents(shuffling, [(1, "6162ff63", "l1"), (1, "6162fe63", "l1")])
+    docs = documents(shuffling, rows).union(broken.withColumn("text", F.unhex("text").cast("string")))
+    learned = learn_languages(docs)
+    monkeypatch.setattr(language_id, "_distinct_texts", lambda texts: texts.distinct())
+    np.testing.assert_equal(learned, learn_languages(docs))
+
+
 def test_a_task_hands_on_each_ngram_once_for_all_its_batches():
     counts = task_counts([("l0", "a", False), ("l1", "a", True)], [("l0", "A!", True), ("l0", "", False)])
     assert sorted((row["lang"], row["count"], row["held_out"]) for row in counts) == [("l0", 2, 1), ("l1", 1, 1)]
