candidate_application_summary: shuffle applications once

Symptom: The summary wrote and read 50 MB of shuffle for 0.02 GB of tables.
Evidence: Counting distinct positions shuffled wide partial sums twice, by candidate and position (25 MB) and again by candidate (20 MB), while 450,000 rows shrank only to 332,941 and 267,896.
Fix: Gather the applications by candidate once, which serves the distinct count and the join; candidates that a probe shows to be hot are still reduced before their shuffles, so none swamps a task.
Effect: at 1 GB of input CPU 252 -> 221 s, shuffle 0.53 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.30 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 113 -> 113 MB; at 6 GB of input CPU 492 -> 374 s, shuffle 3.23 -> 1.36 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 1.78 GB, longest task 12 -> 9 s, peak JVM execution memory of a task 235 -> 218 MB; with hot keys, at 1 GB of input CPU 212 -> 245 s, shuffle 0.46 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.29 GB, longest task 4 -> 6 s, peak JVM execution memory of a task 113 -> 80 MB.

@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hirestream.plans.sizing import fits_broadcast, shuffle_partitions
 
 _PROBE_FRACTION = 0.01
 _HOT_KEY_ROWS = 10_000
+_LEAST_SIGHTINGS = 10
 _MOST_HOT_KEYS = 1_000
 _MOST_SALTS = 1_000
 
@@ -18,6 +19,17 @@ def probe(rows: DataFrame) -> DataFrame:
     return rows.sample(_PROBE_FRACTION, seed=0)
 
 
+def has_hot_key(rows: DataFrame, keys: list[str]) -> Column:
+    """Whether a row's ``keys`` are among the commonest in a ``probe`` of ``rows``; never null.
+
+    Unlike salting, setting a key aside copies nothing, so it need only be seen more often than by chance.
+    """
+    key_hash = F.xxhash64(*keys)
+    counts = probe(rows.select(keys)).groupBy(key_hash.alias("key_hash")).count()
+    hot = counts.where(F.col("count") >= _LEAST_SIGHTINGS).orderBy(F.desc("count"))
+    return key_hash.isin([row.key_hash for row in hot.take(_MOST_HOT_KEYS)])
+
+
 def _hot_hashes(probed: DataFrame, keys: list[str]) -> list[int]:
     counts = probed.groupBy(F.xxhash64(*keys).alias("key_hash")).count()
     hot = counts.where(F.col("count") >= _HOT_KEY_ROWS * _PROBE_FRACTION)

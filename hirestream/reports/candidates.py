@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hirestream.functions.numbers import percent
 from hirestream.functions.times import DAY, HOUR, WEEK, elapsed, utc_week
 from hirestream.operators.groups import stack
-from hirestream.operators.joins import lookup
+from hirestream.operators.joins import has_hot_key, lookup
 from hirestream.operators.running import next_row, previous_row, row_number, running
 from hirestream.plans.scratch import materialize
 from hirestream.schemas import CANDIDATE, CANDIDATE_DETAILS, MESSAGE_ORDER
@@ -17,8 +17,7 @@ from hirestream.sources.events import candidate_events
 _WAIT_LIMITS = {"within_hour": HOUR, "within_day": DAY, "within_week": WEEK}
 
 
-def summarise_candidates(candidates: DataFrame, applications: DataFrame) -> DataFrame:
-    """One row per candidate with their application history and their latest application."""
+def _with_histories(keys: DataFrame, applications: DataFrame) -> DataFrame:
     # Structs compare field by field with null first, so an undated application is the earliest.
     latest = F.max(F.struct("submitted_at", "id", "position_id", "status"))
     histories = applications.groupBy("candidate_id").agg(
@@ -31,8 +30,17 @@ def summarise_candidates(candidates: DataFrame, applications: DataFrame) -> Data
         latest["position_id"].alias("latest_position_id"),
         latest["status"].alias("latest_status"),
     )
-    everyone = candidate_keys(candidates).join(histories, "candidate_id", "left")
-    return everyone.fillna(0, ["application_count", "position_count"])
+    return keys.join(histories, "candidate_id", "left").fillna(0, ["application_count", "position_count"])
+
+
+def summarise_candidates(candidates: DataFrame, applications: DataFrame) -> DataFrame:
+    """One row per candidate with their application history and their latest application."""
+    everyone, hot = candidate_keys(candidates), has_hot_key(applications, ["candidate_id"])
+    # A distinct count takes two shuffles unless each candidate's rows are gathered first. A hot
+    # candidate's rows would swamp one task, so those are left to shrink before their shuffles.
+    gathered = applications.where(~hot).repartition("candidate_id")
+    ordinary = _with_histories(everyone.where(~hot), gathered)
+    return ordinary.unionByName(_with_histories(everyone.where(hot), applications.where(hot)))
 
 
 def after_registration(applications: DataFrame, candidates: DataFrame) -> DataFrame:
